@@ -4,7 +4,8 @@ from palitan.plans.common_sql import CURRENT_RATES, QUOTES, TODAY, shortest_form
 from palitan.plans.marts_sql import TREND_MART
 
 
-def _alerts_on(days: str) -> str:
+def alerts_on(days: str) -> str:
+    """The alert of each pair and date in ``days``, a query that may read the current ``rates``."""
     size = f"{shortest_form('abs(change)', 2)}::VARCHAR"
     return f"""
 WITH rates AS MATERIALIZED ({CURRENT_RATES}),
@@ -27,10 +28,10 @@ FROM ({days}) LEFT JOIN moves USING (currency_pair, rate_date)
 
 TODAYS_ALERTS = f"""
 SELECT * EXCLUDE (rate_date)
-FROM ({_alerts_on(f"SELECT DISTINCT currency_pair, {TODAY} AS rate_date FROM rates")})
+FROM ({alerts_on(f"SELECT DISTINCT currency_pair, {TODAY} AS rate_date FROM rates")})
 """
 
-ALERT_HISTORY = _alerts_on(f"SELECT currency_pair, rate_date FROM rates WHERE rate_date <= {TODAY}")
+ALERT_HISTORY = alerts_on(f"SELECT currency_pair, rate_date FROM rates WHERE rate_date <= {TODAY}")
 
 THRESHOLD_SWEEP = f"""
 SELECT currency_pair, threshold_pct, count(daily_change_pct) AS n_days,

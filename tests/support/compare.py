@@ -11,15 +11,22 @@ from palitan.sources import inputs
 
 INPUTS = [value for value in vars(inputs).values() if isinstance(value, inputs.Input)]
 
+# A difference of two large doubles is only as precise as the column that it is taken from.
+TAKEN_FROM = {"forecast_margin": "forecast_value"}
+
 
 class Sql:
-    """Runs DuckDB SQL on a folder of input tables."""
+    """Runs DuckDB SQL on a folder of input tables, some of which may be given in memory instead."""
 
-    def __init__(self, data_dir: str) -> None:
+    def __init__(self, data_dir: str, **in_memory: pa.Table) -> None:
         self._connection = duckdb.connect()
         self._connection.execute("SET TimeZone = 'UTC'")
         for table in INPUTS:
-            self._connection.execute(f"CREATE VIEW {table.name} AS FROM '{table.path(data_dir)}'")
+            if table.name in in_memory:
+                self._connection.register(table.name, in_memory[table.name])
+            else:
+                path = table.path(data_dir)
+                self._connection.execute(f"CREATE VIEW {table.name} AS FROM '{path}'")
 
     def table(self, query: str) -> pa.Table:
         return self._connection.sql(query).to_arrow_table()
@@ -65,10 +72,16 @@ def assert_same_rows(
         got, wanted = actual[field.name], expected[field.name]
         if field.type == pa.float64():
             assert got.is_null().equals(wanted.is_null()), f"nulls differ in {field.name}"
-            np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=atol, err_msg=field.name)
-        elif not got.equals(wanted):
-            at = next(i for i, (one, other) in enumerate(zip(got, wanted)) if one != other)
-            assert actual.slice(at, 1).to_pylist() == expected.slice(at, 1).to_pylist()
+            scale = expected[TAKEN_FROM.get(field.name, field.name)]
+            got, wanted, scale = (c.fill_null(0).to_numpy() for c in (got, wanted, scale))
+            wrong = np.flatnonzero(~(np.abs(got - wanted) <= atol + 1e-9 * np.abs(scale)))
+        else:
+            same = got.equals(wanted)
+            wrong = [] if same else [i for i in range(len(got)) if got[i] != wanted[i]]
+        assert not len(wrong), (
+            f"{field.name} differs in {len(wrong)} rows, first in"
+            f" {actual.slice(wrong[0], 1).to_pylist()} != {expected.slice(wrong[0], 1).to_pylist()}"
+        )
 
 
 def _described(schema: pa.Schema) -> list[tuple[str, str]]:
