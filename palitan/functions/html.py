@@ -17,11 +17,13 @@ from palitan.functions.text import WHITE_SPACE
 # Elements that never have content or an end tag.
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
-# Text, then the markup that ends it. Of the markup, only the parts of a tag are captured.
+# Text, then the markup that ends it. Most cells hold nothing but text, and are taken in one piece.
+# Of other markup, only the parts of a tag are captured.
 _TOKEN = re.compile(
     r"""
-    ( (?: [^<]++ | <(?![a-z/!?]) )*+ )
-    (?: <script[\s/>] .*? (?: </script\s*> | \Z )
+    ( [^<]*+ (?: <(?![a-z/!?]) [^<]*+ )*+ )
+    (?: < (t[dh]) (?: \s++ \w++ = "[^"]*+" )*+ \s*+ > ([^<]*+) </ \2 \s*+ >
+      | <script[\s/>] .*? (?: </script\s*> | \Z )
       | <style[\s/>]  .*? (?: </style\s*>  | \Z )
       | < (/?) ([a-z][^\s/>]*+)
           (?: [^>=/]++ | /(?!>) | =\s*+ (?: "[^"]*+" | '[^']*+' | [^\s>]*+ ) )*+ (/?) >
@@ -51,9 +53,14 @@ def read_table_rows(page: str) -> list[list[str]]:
     opened: dict[str, list[list]] = defaultdict(list)
     open_tables, open_rows, open_cells = opened["table"], opened["tr"], opened["td"]
 
-    for text, is_end_tag, name, closes_itself in _TOKEN.findall(page):
+    for text, plain_cell, content, is_end_tag, name, closes_itself in _TOKEN.findall(page):
         if text and open_cells:
             pieces.append(unescape(text).strip(WHITE_SPACE))
+        if plain_cell:
+            pieces.append(unescape(content).strip(WHITE_SPACE))
+            for row in open_rows if plain_cell.lower() == "td" else ():
+                row.append([len(pieces) - 1, len(pieces)])
+            continue
         name = name.lower()
         if not name or name in VOID_ELEMENTS:
             continue

@@ -33,11 +33,11 @@ def is_pair(text: str) -> Column:
 
 
 def parse_rate(text: str) -> Column:
-    """An ASCII decimal numeral as a positive rate, rounded half away from zero to four places."""
+    """A positive ASCII decimal numeral, rounded half away from zero to four places."""
     # The test as a double keeps absurd exponents away from decimal arithmetic.
+    in_range = f"try_cast({text} AS DOUBLE) BETWEEN 1e-5 AND 1e8"
     return F.expr(
-        f"""CASE WHEN {text} RLIKE r'{_NUMERAL}' AND try_cast({text} AS DOUBLE) BETWEEN 1e-5 AND 1e8
-            THEN nullif(try_cast({text} AS DECIMAL(12, 4)), 0) END"""
+        f"IF({text} RLIKE r'{_NUMERAL}' AND {in_range}, try_cast({text} AS DECIMAL(12, 4)), NULL)"
     )
 
 

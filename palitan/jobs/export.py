@@ -91,7 +91,7 @@ def export_report(
         rows.write.save(f"{out_dir}/{dataset.name}", file_format, mode="overwrite", **options)
 
     # A pair stays in one partition from here on, so sorting within partitions orders its rows.
-    with cached(quotes_through(loads, as_of).repartition("currency_pair")) as quotes:
+    with cached(quotes_through(loads, as_of)) as quotes:
         series = fill_calendar(quotes, as_of)
         recent = fill_calendar(quotes, as_of, trend_horizon(as_of - timedelta(days=REPORT_DAYS)))
         summary = reports.monthly_summary(volatility_mart(series))

@@ -6,6 +6,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from palitan.defaults import FIRST_HISTORY_YEAR
 from palitan.functions.dates import date_sql
@@ -13,7 +14,7 @@ from palitan.jobs.load import LoadReport, new_load_id
 from palitan.jobs.refresh import refresh_from_warehouse
 from palitan.operators import extract
 from palitan.runtime import cached, run_together
-from palitan.sources.tables import CROSS_RATES, HOME_CPI, RATES, REJECTED_CELLS, Table
+from palitan.sources.tables import CROSS_RATES, RATES, REJECTED_CELLS, Table
 from palitan.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,8 +28,8 @@ MODES = {
 
 # How an extracted record becomes a row of each table.
 _ROW_OF_TABLE = {
-    RATES.name: ("symbol AS currency_pair", "rate"),
-    CROSS_RATES.name: ("symbol AS base_currency", "rate AS php_rate"),
+    RATES.name: ("rate_date", "symbol AS currency_pair", "rate"),
+    CROSS_RATES.name: ("rate_date", "symbol AS base_currency", "rate AS php_rate"),
 }
 
 
@@ -43,20 +44,20 @@ def ingest(
 ) -> LoadReport:
     """Extract and validate the documents of ``mode`` and upsert them into the ``targets``.
 
-    To resume an ingest that stopped, repeat it with the same ``load_id``. Tables that have the
-    load already are skipped, and their documents are not parsed again.
+    An ingest that stopped can simply be run again. If it is given a ``load_id``, which must name
+    this batch of documents alone, it resumes: tables that have the load already are skipped, and
+    their documents are not parsed again.
     """
     if mode not in MODES:
         raise ValueError(f"unknown mode {mode!r}; choose from {', '.join(MODES)}")
-    load_id = load_id or new_load_id()
-    warehouse.create(RATES, CROSS_RATES, HOME_CPI)
+    warehouse.create(*targets)
     pending = [
         table
         for table in targets
-        if _kinds_feeding(table, MODES[mode]) and not warehouse.has_load(table, load_id)
+        if _kinds_feeding(table, MODES[mode]) and not (load_id and warehouse.has_load(table, load_id))
     ]
     if not pending:
-        return LoadReport(load_id, 0, 0)
+        return LoadReport(load_id or new_load_id(), 0, 0)
     kinds = [kind for table in pending for kind in _kinds_feeding(table, MODES[mode])]
     records = extract.extract_records(documents, kinds, first_year)
     return _store(records, kinds, warehouse, pending, load_id)
@@ -71,7 +72,7 @@ def backfill(documents: DataFrame, warehouse: Warehouse, start: date, end: date)
     records = extract.extract_records(documents, kinds).where(
         f"rate_date IS NULL OR rate_date BETWEEN {date_sql(start)} AND {date_sql(end)}"
     )
-    return _store(records, kinds, warehouse, [RATES], new_load_id())
+    return _store(records, kinds, warehouse, [RATES])
 
 
 def daily_run(
@@ -100,31 +101,29 @@ def _store(
     kinds: Sequence[str],
     warehouse: Warehouse,
     targets: Sequence[Table],
-    load_id: str,
+    resumable_as: str | None = None,
 ) -> LoadReport:
     """Set rejected records aside first, so that a table noted as loaded lacks nothing."""
+    load_id = resumable_as or new_load_id()
+    has_fallback = {extract.DAILY_PAGE, extract.LATEST_PAYLOAD} <= set(kinds)
+    choose = extract.submitted_records if has_fallback else extract.valid_records
 
-    def store_rejected() -> None:
-        if n_rejected:
-            warehouse.insert_new(REJECTED_CELLS, records.where("reject_reason IS NOT NULL"))
-
-    def choose_submitted() -> DataFrame:
-        has_fallback = {extract.DAILY_PAGE, extract.LATEST_PAYLOAD} <= set(kinds)
-        return extract.submitted_records(records) if has_fallback else extract.valid_records(records)
-
-    def store_submitted(table: Table) -> int:
-        rows = submitted.where(submitted.kind.isin(_kinds_feeding(table, kinds))).selectExpr(
-            "rate_date", *_ROW_OF_TABLE[table.name], "source", "fetched_at AS loaded_at", *extract.LOAD_ORDER
+    def upsert(table: Table, submitted: DataFrame) -> int:
+        rows = submitted.where(F.col("kind").isin(_kinds_feeding(table, kinds))).selectExpr(
+            *_ROW_OF_TABLE[table.name], "source", "fetched_at AS loaded_at", *extract.LOAD_ORDER
         )
-        warehouse.upsert(table, rows, extract.LOAD_ORDER, load_id)
-        warehouse.note_load(table, load_id)
-        return rows.count()
+        extent = warehouse.upsert(table, rows, extract.LOAD_ORDER, load_id)
+        if resumable_as:
+            warehouse.note_load(table, load_id)
+        return extent.n_rows
 
-    spark = warehouse.spark
     with cached(records):
-        n_rejected = records.where("reject_reason IS NOT NULL").count()
-        submitted, _ = run_together(spark, choose_submitted, store_rejected)
-        counts = run_together(spark, *(partial(store_submitted, table) for table in targets))
-    report = LoadReport(load_id, sum(counts), n_rejected)
+        submitted, rejected = run_together(
+            warehouse.spark,
+            lambda: choose(records),
+            lambda: warehouse.insert_new(REJECTED_CELLS, extract.rejected_records(records)),
+        )
+        counts = run_together(warehouse.spark, *(partial(upsert, t, submitted) for t in targets))
+    report = LoadReport(load_id, sum(counts), rejected.n_rows)
     log.info("ingested %s: %s", ", ".join(kinds), report)
     return report

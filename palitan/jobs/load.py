@@ -53,16 +53,11 @@ def load_records(feed: Feed, records: DataFrame, warehouse: Warehouse) -> LoadRe
     load_id = new_load_id()
     warehouse.create(feed.table)
     with cached(feed.check(records)) as checked:
-        counts = checked.selectExpr("count_if(reject_reason IS NULL)", "count(reject_reason)")
-        report = LoadReport(load_id, *counts.first())
-
-        def store_accepted() -> None:
-            warehouse.upsert(feed.table, validate.accepted(checked), RECORD_ORDER, load_id)
-
-        def store_rejected() -> None:
-            if report.n_rejected:
-                warehouse.insert_new(feed.rejects, validate.rejected(checked))
-
-        run_together(warehouse.spark, store_accepted, store_rejected)
+        submitted, rejected = run_together(
+            warehouse.spark,
+            lambda: warehouse.upsert(feed.table, validate.accepted(checked), RECORD_ORDER, load_id),
+            lambda: warehouse.insert_new(feed.rejects, validate.rejected(checked)),
+        )
+    report = LoadReport(load_id, submitted.n_rows, rejected.n_rows)
     log.info("loaded %s: %s", feed.table.name, report)
     return report

@@ -29,7 +29,7 @@ def refresh_marts(loads: DataFrame, cpi: DataFrame, warehouse: Warehouse, as_of:
 
     A mart that fails keeps its earlier content and fails the job.
     """
-    with cached(quotes_through(loads, as_of).repartition("currency_pair")) as quotes:
+    with cached(quotes_through(loads, as_of)) as quotes:
         series = fill_calendar(quotes, as_of)
         builds = {
             TREND_MART: partial(trend_mart, series),

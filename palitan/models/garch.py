@@ -8,8 +8,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from palitan.runtime import task_count
-
 MIN_RETURNS = 100
 MAX_PERSISTENCE = 0.99
 GRID_STEP = 0.02
@@ -23,13 +21,8 @@ _SCHEMA = (
 
 def garch_volatility(quotes: DataFrame) -> DataFrame:
     """The model of each pair with enough returns, and the volatility of its next quote."""
-    # The search is heavy on processors, so its partitions must not be merged for being small.
-    return (
-        quotes.selectExpr("currency_pair", "unix_date(rate_date) AS day", "ticks")
-        .repartition(task_count(quotes.sparkSession), "currency_pair")
-        .groupBy("currency_pair")
-        .applyInPandas(_fit_pair, _SCHEMA)
-    )
+    days = quotes.selectExpr("currency_pair", "unix_date(rate_date) AS day", "ticks")
+    return days.groupBy("currency_pair").applyInPandas(_fit_pair, _SCHEMA)
 
 
 def _fit_pair(pair: pd.DataFrame) -> pd.DataFrame:

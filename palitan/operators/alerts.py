@@ -1,5 +1,6 @@
 """Alerts on large daily moves."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -47,11 +48,13 @@ def daily_alert_check(
     return _judge(rates, ["currency_pair"], threshold_pct)
 
 
-def alert_history(quotes: DataFrame, threshold_pct: float = ALERT_THRESHOLD_PCT) -> DataFrame:
-    """The daily check replayed for every pair and quoted date."""
+def alert_history(
+    quotes: DataFrame, threshold_pct: float = ALERT_THRESHOLD_PCT, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The daily check replayed for every pair and quoted date, with any columns to ``keep``."""
     follows = f"datediff(rate_date, lag(rate_date) OVER {BY_DATE}) = 1"
     rates = quotes.selectExpr("*", f"IF({follows}, lag(rate) OVER {BY_DATE}, NULL) AS day_before")
-    return _judge(rates, ["currency_pair", "rate_date"], threshold_pct)
+    return _judge(rates, ["currency_pair", "rate_date", *keep], threshold_pct)
 
 
 def with_alert_banner(trend: DataFrame, threshold_pct: float = ALERT_THRESHOLD_PCT) -> DataFrame:
@@ -135,6 +138,25 @@ def subscriber_alerts(
     )
 
 
+def due_notifications(
+    rules: DataFrame, latest: DataFrame, default_pct: float = ALERT_THRESHOLD_PCT
+) -> DataFrame:
+    """The active rules whose own threshold is reached by their pair's ``latest`` trend row."""
+    moves = latest.select("currency_pair", "rate_date", "rate", "daily_change_pct")
+    threshold = f"coalesce(threshold_pct, {default_pct}D)"
+    matched = Lookup(moves, ["currency_pair"]).join(rules, "inner")
+    fired = matched.where(
+        f"abs(daily_change_pct) >= {threshold} AND coalesce(active_from <= rate_date, true)"
+    )
+    return fired.selectExpr(
+        "rule_id",
+        "exporter_id",
+        *moves.columns,
+        f"{threshold} AS threshold_pct",
+        f"{direction_sql('daily_change_pct')} AS direction",
+    )
+
+
 def _move_tiers(series: DataFrame, rules: DataFrame) -> DataFrame:
     """The moves that reach any rule of their pair, in arrays of equal length, largest first."""
     floors = rules.groupBy("currency_pair").agg(F.expr("min(threshold) AS least_threshold"))

@@ -12,7 +12,7 @@ from palitan.functions.arrays import collect_in_order
 from palitan.functions.dates import date_sql
 from palitan.operators.lookup import Lookup
 from palitan.operators.series import BY_DATE, daily_series
-from palitan.operators.valuation import with_current_values
+from palitan.operators.valuation import pesos, with_current_values
 
 
 def open_on(contracts: DataFrame, day: date) -> DataFrame:
@@ -45,6 +45,24 @@ def exporter_exposure(contracts: DataFrame, latest: DataFrame, as_of: date) -> D
     )
 
 
+def break_even(contracts: DataFrame, latest: DataFrame, as_of: date) -> DataFrame:
+    """For each open contract, the rate that just covers its cost and how far off that rate is.
+
+    ``headroom_pct`` is the fall of the current rate that wipes out the margin; it is negative once
+    the margin is gone. Contracts need a positive amount, a cost and a rate.
+    """
+    costed = open_on(contracts, as_of).where("amount > 0 AND cost_php IS NOT NULL")
+    rates = Lookup(latest.select("currency_pair", "rate", "ytd_low"), ["currency_pair"])
+    return rates.join(costed, "inner").selectExpr(
+        "contract_id",
+        "currency_pair",
+        f"{pesos('amount * rate - cost_php')} AS margin_now",
+        f"{pesos('amount * ytd_low - cost_php')} AS margin_at_ytd_low",
+        "double(cost_php) / amount AS break_even_rate",
+        "100 * double(amount * rate - cost_php) / (amount * rate) AS headroom_pct",
+    )
+
+
 def value_at_risk(
     contracts: DataFrame,
     loads: DataFrame,

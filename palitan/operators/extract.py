@@ -129,7 +129,7 @@ def extract_records(
         f"CASE kind {sources} END AS source",
         f"IF(kind = '{MONTHLY_PAGE}', 2, 1) AS step",
         """CASE WHEN rate_date IS NULL THEN 'rate_date' WHEN symbol IS NULL THEN 'currency_pair'
-                WHEN rate IS NULL THEN 'rate' END AS reject_reason""",
+                WHEN rate IS NULL OR rate = 0 THEN 'rate' END AS reject_reason""",
     )
 
 
@@ -138,6 +138,11 @@ def valid_records(records: DataFrame) -> DataFrame:
     return records.where("reject_reason IS NULL")
 
 
+def rejected_records(records: DataFrame) -> DataFrame:
+    """The extracted records that failed validation."""
+    return records.where("reject_reason IS NOT NULL")
+
+
 def submitted_records(records: DataFrame) -> DataFrame:
     """The valid records, without the fallback quotes that a run did not need.
 
@@ -178,7 +183,7 @@ def run_totals(documents: DataFrame) -> DataFrame:
 
 def _once_each(records: DataFrame) -> DataFrame:
     """Reduce the records that compete for one slot of a document, copies included, to one."""
-    is_valid = "rate_date IS NOT NULL AND symbol IS NOT NULL AND rate IS NOT NULL"
+    is_valid = "rate_date IS NOT NULL AND symbol IS NOT NULL AND rate > 0"
     slotted = records.selectExpr(
         "*",
         f"""CASE WHEN kind = '{DAILY_PAGE}' AND {is_valid} THEN 'quote'

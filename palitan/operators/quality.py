@@ -146,16 +146,17 @@ def series_coverage(quotes: DataFrame, as_of: date) -> DataFrame:
 
 def suspect_quotes(quotes: DataFrame, reach: int = 5, tolerance_pct: float = 20) -> DataFrame:
     """Quotes far from the median of themselves and ``reach`` quotes on each side."""
-    window = ", ".join(f"lag(ticks, {n}) OVER {BY_DATE}" for n in range(-reach, reach + 1) if n)
-    # Sorted downwards, the nulls of missing neighbours come last.
-    ranked = quotes.selectExpr("*", f"sort_array(array(ticks, {window}), false) AS around")
-    present = " + ".join(f"int(around[{place}] IS NOT NULL)" for place in range(2 * reach + 1))
-    centred = ranked.selectExpr("*", f"{present} AS n").selectExpr(
-        "*", "around[int((n - 1) div 2)] + around[int(n div 2)] AS twice_median"
+    neighbours = [f"lag(ticks, {n}) OVER {BY_DATE}" for n in range(-reach, reach + 1) if n]
+    whole, tolerance = TICKS_PER_WHOLE, tick_count(tolerance_pct)
+    # Only a neighbourhood that spans more than the tolerance is worth sorting.
+    wide = quotes.selectExpr("*", f"array(ticks, {', '.join(neighbours)}) AS around").where(
+        f"(array_max(around) - array_min(around)) * {whole} > array_min(around) * {tolerance}"
     )
-    strays = centred.where(
-        f"n >= 3 AND abs(2 * ticks - twice_median) * {TICKS_PER_WHOLE}"
-        f" > twice_median * {tick_count(tolerance_pct)}"
+    middle = "ranked[int((size(ranked) - 1) div 2)] + ranked[int(size(ranked) div 2)]"
+    strays = (
+        wide.selectExpr("*", "sort_array(array_compact(around)) AS ranked")
+        .selectExpr("*", f"IF(size(ranked) >= 3, {middle}, NULL) AS twice_median")
+        .where(f"abs(2 * ticks - twice_median) * {whole} > twice_median * {tolerance}")
     )
     return strays.selectExpr(
         "currency_pair",

@@ -14,7 +14,7 @@ from palitan.functions.fixed_point import (
     tick_quotient,
     to_ticks,
 )
-from palitan.operators.series import last_loaded_rate, with_previous, with_ticks
+from palitan.operators.series import by_pair, last_loaded_rate, with_previous, with_ticks
 
 
 def source_disagreement(
@@ -112,4 +112,4 @@ def cross_rate_reconciliation(cross_rates: DataFrame, quotes: DataFrame, as_of:
 def _quotes_per_source(loads: DataFrame) -> DataFrame:
     """Each source's own current quotes, gathered by pair so that no later grouping shuffles."""
     quotes = last_loaded_rate(loads, "rate_date", "currency_pair", "source")
-    return with_ticks(quotes).repartition("currency_pair")
+    return with_ticks(by_pair(quotes))

@@ -9,6 +9,8 @@ from palitan.defaults import ALERT_THRESHOLD_PCT, REPORT_DAYS, REPORT_MONTHS
 from palitan.functions.dates import date_sql, month_of
 from palitan.functions.fixed_point import rounded_quotient, tick_quotient, to_ticks
 from palitan.operators.alerts import with_alert_banner
+from palitan.operators.merge import last_per_key
+from palitan.operators.series import usable
 
 CARD_COLUMNS = ("rate", "daily_change_pct", "avg_30d", "ytd_low", "ytd_high", "change_30d_pct")
 
@@ -60,6 +62,13 @@ def recent_real_rates(months: DataFrame, n_rows: int = REPORT_MONTHS) -> DataFra
     )
 
 
+def latest_rates(loads: DataFrame, as_of: date) -> DataFrame:
+    """Each pair's newest quote up to ``as_of``, with its source, load time and age in days."""
+    known = usable(loads).where(f"rate_date <= {date_sql(as_of)}")
+    newest = last_per_key(known, ["currency_pair"], ["rate_date", "loaded_at", "rate", "source"])
+    return newest.selectExpr("*", f"datediff({date_sql(as_of)}, rate_date) AS age_days")
+
+
 def latest_cross_rates(cross_rates: DataFrame) -> DataFrame:
     """The currencies quoted on the whole table's latest date."""
     latest_date = cross_rates.agg(F.max("rate_date").alias("rate_date"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palitan.functions.arrays import count_up_to
-from palitan.functions.dates import date_sql, utc_date
+from palitan.functions.dates import date_sql, month_of, utc_date
 from palitan.functions.fixed_point import from_ticks, percent_change
 from palitan.operators.lookup import Lookup
 from palitan.operators.merge import last_per_key
@@ -78,6 +78,26 @@ def month_end_restatements(loads: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def load_delays(loads: DataFrame) -> DataFrame:
+    """Per source and month, the days from a quote's date to its first usable load by that source.
+
+    A quote is on time if it was loaded by the end of its own day in UTC.
+    """
+    first_loads = (
+        usable(loads)
+        .where("loaded_at IS NOT NULL")
+        .groupBy(*_QUOTE, "source")
+        .agg(F.min(utc_date("loaded_at")).alias("loaded_on"))
+        .selectExpr("*", "greatest(datediff(loaded_on, rate_date), 0) AS delay")
+    )
+    return first_loads.groupBy("source", month_of("rate_date")).agg(
+        F.expr("count(*) AS n_quotes"),
+        F.expr("count_if(delay = 0) AS n_on_time"),
+        F.expr("avg(delay) AS mean_delay_days"),
+        F.expr("max(delay) AS max_delay_days"),
+    )
+
+
 def _distinct_loads(loads: DataFrame) -> DataFrame:
     return last_per_key(loads, [*_QUOTE, "loaded_at"], ["rate", "source"])
 

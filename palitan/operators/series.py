@@ -9,6 +9,7 @@ from palitan.defaults import FILLED_SOURCE
 from palitan.functions.dates import date_sql
 from palitan.functions.fixed_point import to_ticks
 from palitan.operators.merge import last_per_key
+from palitan.runtime import task_count
 
 # Window clauses over one pair's rows in date order: all of them, and those up to the current one.
 BY_DATE = "(PARTITION BY currency_pair ORDER BY rate_date)"
@@ -28,8 +29,10 @@ def usable(loads: DataFrame) -> DataFrame:
 
 def current_rates(loads: DataFrame) -> DataFrame:
     """The last usable load per pair and date; ties go to the greater rate, then source."""
-    key, order = ["rate_date", "currency_pair"], ["loaded_at", "rate", "source"]
-    return last_per_key(usable(loads), key, order)
+    # Spark sorts by the first eight bytes of a key where it can; a leading hash makes them decisive.
+    hashed = usable(loads).selectExpr("*", "xxhash64(rate_date, currency_pair) AS key_hash")
+    key, order = ["key_hash", "rate_date", "currency_pair"], ["loaded_at", "rate", "source"]
+    return last_per_key(hashed, key, order).drop("key_hash")
 
 
 def last_loaded_rate(loads: DataFrame, *key: str) -> DataFrame:
@@ -45,7 +48,7 @@ def quotes_through(loads: DataFrame, as_of: date, since: date | None = None) ->
     """
     known = loads.where(f"rate_date <= {date_sql(as_of)}")
     if since is None:
-        return with_ticks(last_loaded_rate(known, "rate_date", "currency_pair"))
+        return with_ticks(by_pair(last_loaded_rate(known, "rate_date", "currency_pair")))
     quotes = (
         usable(known)
         .groupBy(F.expr(f"greatest(rate_date, {date_sql(since)}) AS slot"), "currency_pair")
@@ -54,7 +57,16 @@ def quotes_through(loads: DataFrame, as_of: date, since: date | None = None) ->
             _last_rate_by(f"unix_date(rate_date) * {10**18}BD + {_LOAD_TIME}"),
         )
     )
-    return with_ticks(quotes.drop("slot"))
+    return with_ticks(by_pair(quotes.drop("slot")))
+
+
+def by_pair(quotes: DataFrame) -> DataFrame:
+    """Gather each pair's quotes in one partition, which all later steps by pair reuse.
+
+    The number of partitions is stated, as Spark would merge them by their bytes, unaware of how
+    much work filling, windows and models add.
+    """
+    return quotes.repartition(task_count(quotes.sparkSession), "currency_pair")
 
 
 def with_ticks(rates: DataFrame) -> DataFrame:
@@ -81,7 +93,7 @@ def fill_calendar(quotes: DataFrame, as_of: date, since: date | str | None = Non
     """Repeat each quote until the pair's next one, or through ``as_of``, marking ``is_filled``.
 
     Each quote generates its own days, so there is no calendar to join. With ``since``, a date or
-    the name of a date column, earlier days are not generated; the later ones are unaffected.
+    a SQL expression, earlier days are not generated; the later ones are unaffected.
     """
     first_day = "rate_date"
     if since is not None:
@@ -108,7 +120,8 @@ def daily_series(loads: DataFrame, as_of: date, since: date | None = None) -> Da
 
 def staged_rates(loads: DataFrame, as_of: date, fill: bool = True) -> DataFrame:
     """The clean daily series with the source of each day; quoted days only unless ``fill``."""
-    quotes = current_rates(loads.where(f"rate_date <= {date_sql(as_of)}")).drop("loaded_at")
+    known = loads.where(f"rate_date <= {date_sql(as_of)}")
+    quotes = by_pair(current_rates(known).drop("loaded_at"))
     return mark_filled_days(fill_calendar(quotes, as_of)) if fill else quotes
 
 

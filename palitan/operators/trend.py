@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from palitan.functions.dates import date_sql
-from palitan.functions.fixed_point import percent_change, tick_quotient
+from palitan.functions.fixed_point import from_ticks, percent_change, tick_quotient
 from palitan.operators.series import BY_DATE, SO_FAR, daily_series
 
 MEAN_SPANS = (7, 30, 90)
@@ -22,26 +23,27 @@ YEAR_SO_FAR = (
 )
 
 
-def with_rolling_means(series: DataFrame, spans: Sequence[int] = MEAN_SPANS) -> DataFrame:
-    """Add ``avg_<n>d``, the mean of the last ``n`` rows, or of fewer at the start.
+def with_trend(
+    series: DataFrame, spans: Sequence[int] = MEAN_SPANS, lags: Sequence[int] = CHANGE_LAGS
+) -> DataFrame:
+    """Add the mean over each of ``spans`` rows and the percent change over each of ``lags`` rows.
 
-    A span's total is the difference of two running totals, so its length costs nothing.
+    At a pair's start, means take fewer rows and changes are null. A span's total is the difference
+    of two running totals, so its length costs nothing.
     """
     running = series.selectExpr(
         "*", f"row_number() OVER {BY_DATE} AS n_so_far", f"sum(ticks) OVER {SO_FAR} AS total"
     )
-    spanned = running.selectExpr(
-        "*", *(f"total - lag(total, {n}, 0) OVER {BY_DATE} AS total_{n}" for n in spans)
+    looked_back = running.selectExpr(
+        "*",
+        *(f"total - lag(total, {n}, 0) OVER {BY_DATE} AS total_{n}" for n in spans),
+        *(f"lag(ticks, {n}) OVER {BY_DATE} AS ticks_{n}" for n in lags),
     )
-    means = {mean_name(n): tick_quotient(f"total_{n}", f"least(n_so_far, {n})") for n in spans}
-    return _add(spanned, series.columns, means)
-
-
-def with_percent_changes(series: DataFrame, lags: Sequence[int] = CHANGE_LAGS) -> DataFrame:
-    """Add the percent change against the rate each of ``lags`` rows back; null without one."""
-    lagged = series.selectExpr("*", *(f"lag(ticks, {n}) OVER {BY_DATE} AS lag_{n}" for n in lags))
-    changes = {change_name(n): percent_change("ticks", f"lag_{n}") for n in lags}
-    return _add(lagged, series.columns, changes)
+    measures = {
+        **{mean_name(n): tick_quotient(f"total_{n}", f"least(n_so_far, {n})") for n in spans},
+        **{change_name(n): percent_change("ticks", f"ticks_{n}") for n in lags},
+    }
+    return looked_back.withColumns(measures).selectExpr(*series.columns, *measures)
 
 
 def with_year_range(series: DataFrame, running: bool = False) -> DataFrame:
@@ -54,7 +56,7 @@ def with_year_range(series: DataFrame, running: bool = False) -> DataFrame:
 
 def trend_mart(series: DataFrame) -> DataFrame:
     """Per pair and day: the rate, its rolling means, the year's range and its percent changes."""
-    return with_year_range(with_rolling_means(with_percent_changes(series))).selectExpr(
+    return with_trend(with_year_range(series)).selectExpr(
         "currency_pair",
         "rate_date",
         "rate",
@@ -79,8 +81,26 @@ def trend_since(loads: DataFrame, first_day: date, as_of: date) -> DataFrame:
 
 
 def latest_trend(loads: DataFrame, as_of: date) -> DataFrame:
-    """Each pair's trend row of ``as_of``."""
-    return trend_since(loads, as_of, as_of)
+    """The headline figures of each pair's trend row of ``as_of``, aggregated from recent days."""
+    days = daily_series(loads, as_of, since=trend_horizon(as_of))
+    age, this_year = f"datediff({date_sql(as_of)}, rate_date)", f"year(rate_date) = {as_of.year}"
+    recent = days.groupBy("currency_pair").agg(
+        *(F.expr(f"max(ticks) FILTER (WHERE {age} = {n}) AS ticks_{n}") for n in (0, 1, 30)),
+        F.expr(f"sum(ticks) FILTER (WHERE {age} < 30) AS total"),
+        F.expr(f"count_if({age} < 30) AS n_days"),
+        F.expr(f"min(rate) FILTER (WHERE {this_year}) AS ytd_low"),
+        F.expr(f"max(rate) FILTER (WHERE {this_year}) AS ytd_high"),
+    )
+    return recent.select(
+        "currency_pair",
+        F.expr(f"{date_sql(as_of)} AS rate_date"),
+        from_ticks("ticks_0").alias("rate"),
+        percent_change("ticks_0", "ticks_1").alias(change_name(1)),
+        tick_quotient("total", "n_days").alias(mean_name(30)),
+        "ytd_low",
+        "ytd_high",
+        percent_change("ticks_0", "ticks_30").alias(change_name(30)),
+    )
 
 
 def running_year_range(series: DataFrame) -> DataFrame:
@@ -111,7 +131,3 @@ def mean_name(span: int) -> str:
 def change_name(lag: int) -> str:
     """The name of the column with the change over ``lag`` rows."""
     return "daily_change_pct" if lag == 1 else f"change_{lag}d_pct"
-
-
-def _add(rows: DataFrame, kept: Sequence[str], added: dict[str, Column]) -> DataFrame:
-    return rows.withColumns(added).selectExpr(*kept, *added)

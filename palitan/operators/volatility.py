@@ -10,7 +10,7 @@ from palitan.defaults import REGIME_CUTS, REGIMES, TRADING_DAYS_PER_YEAR
 from palitan.functions.fixed_point import from_ticks, rounded_quotient, six_places, tick_count
 from palitan.operators.monthly import monthly_totals
 from palitan.operators.series import BY_DATE, SO_FAR, log_returns, with_previous
-from palitan.operators.trend import with_percent_changes, with_rolling_means
+from palitan.operators.trend import with_trend
 
 # Squares of ticks overflow 64 bits, so ticks are split into two digits of this base. The running
 # totals below then stay exact, and a deviation suffers no cancellation however high the rate is.
@@ -53,7 +53,7 @@ def with_rolling_deviation(series: DataFrame, spans: Mapping[str, int]) -> DataF
 
 def with_volatility(series: DataFrame, cuts: tuple[float, float] = REGIME_CUTS) -> DataFrame:
     """Add ``vol_30d``, ``vol_7d``, ``annualized_vol``, ``vol_regime`` and ``log_return``."""
-    measured = with_rolling_deviation(with_previous(series), {"long_term": 30, "short_term": 7})
+    measured = with_previous(with_rolling_deviation(series, {"long_term": 30, "short_term": 7}))
     measures = {
         "vol_30d": six_places("long_term"),
         "vol_7d": six_places("short_term"),
@@ -80,7 +80,7 @@ def volatility_mart(series: DataFrame, cuts: tuple[float, float] = REGIME_CUTS)
 
 def trading_day_metrics(quotes: DataFrame) -> DataFrame:
     """Trend and volatility with spans that count quotes, so that closed days do not damp them."""
-    measured = with_volatility(with_rolling_means(with_percent_changes(quotes, lags=(1, 30))))
+    measured = with_trend(with_volatility(quotes), lags=(1, 30))
     return measured.selectExpr(
         "currency_pair",
         "rate_date",

@@ -4,3 +4,33 @@ Each function takes a session and the folder, as described in :mod:`palitan.sour
 returns a DataFrame. Plans that run a job do so in a temporary warehouse and never change their
 input. A ``*_sql`` module states the results of its neighbour in DuckDB SQL, for the tests.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+AREAS = (
+    "documents",
+    "loading",
+    "marts",
+    "reports",
+    "alerts",
+    "contracts",
+    "audits",
+    "markets",
+    "modelling",
+    "streams",
+)
+
+
+def catalog() -> dict[str, Callable[..., DataFrame]]:
+    """Every plan by name: the public functions that the modules in ``AREAS`` define."""
+    modules = (importlib.import_module(f"{__name__}.{area}") for area in AREAS)
+    return {
+        name: value
+        for module in modules
+        for name, value in vars(module).items()
+        if inspect.isfunction(value) and value.__module__ == module.__name__ and name[0] != "_"
+    }

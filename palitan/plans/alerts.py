@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from palitan.defaults import ALERT_THRESHOLD_PCT, REPORT_DATE
 from palitan.operators import alerts, exposure
-from palitan.plans.marts import read_quotes, read_series
+from palitan.operators.trend import latest_trend
+from palitan.plans.common import read_quotes, read_series
 from palitan.sources.inputs import ALERT_RULES, CONTRACTS, RATE_LOADS
 
 
@@ -41,6 +42,12 @@ def subscriber_alerts(spark: SparkSession, data_dir: str, as_of: date = REPORT_D
     return alerts.subscriber_alerts(rules, read_series(spark, data_dir, as_of))
 
 
+def due_notifications(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The users to notify today, because their pair moved by their own threshold."""
+    latest = latest_trend(RATE_LOADS.read(spark, data_dir), as_of)
+    return alerts.due_notifications(ALERT_RULES.read(spark, data_dir), latest)
+
+
 def alert_contract_impact(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """For every past alert, the contracts and exporters it hit and the pesos it moved."""
     contracts = CONTRACTS.read(spark, data_dir)

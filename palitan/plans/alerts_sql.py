@@ -52,6 +52,14 @@ LEFT JOIN ({TREND_MART}) t
 GROUP BY rule_id
 """
 
+DUE_NOTIFICATIONS = f"""
+SELECT rule_id, exporter_id, currency_pair, rate_date, rate, daily_change_pct,
+       coalesce(threshold_pct, 1.5) AS threshold_pct,
+       if(daily_change_pct > 0, 'weakened', 'strengthened') AS direction
+FROM alert_rules JOIN ({SUBSCRIBER_ALERTS}) USING (rule_id) JOIN ({TREND_MART}) USING (currency_pair)
+WHERE last_alert = {TODAY} AND rate_date = {TODAY}
+"""
+
 ALERT_IMPACT = f"""
 WITH alerts AS (
     SELECT currency_pair, rate_date, (u - p)::DECIMAL(14, 0) * 0.0001 AS move

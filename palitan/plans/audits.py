@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from palitan.defaults import REPORT_DATE
 from palitan.operators import quality, reconcile, revisions, series, sketches
-from palitan.plans.marts import read_quotes
+from palitan.plans.common import read_quotes
 from palitan.sources.inputs import CROSS_RATES, HOME_CPI, RATE_LOADS
 
 
@@ -68,6 +68,11 @@ def month_end_restatements(
     return revisions.month_end_restatements(RATE_LOADS.read(spark, data_dir), as_of)
 
 
+def load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How promptly each source's quotes were first loaded, month by month."""
+    return revisions.load_delays(RATE_LOADS.read(spark, data_dir))
+
+
 def approx_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many distinct pairs and quotes each source delivers, beside its number of loads."""
     return sketches.load_profile(RATE_LOADS.read(spark, data_dir))

@@ -154,3 +154,13 @@ SELECT currency_pair, month_end, final_rate, known.day AS known_date, known.rate
        {percent("u", units("known.rate"))} AS restated_pct
 FROM closes
 """
+
+LOAD_DELAYS = f"""
+SELECT source, {MONTH} AS month, count(*) AS n_quotes, count(*) FILTER (delay = 0) AS n_on_time,
+       avg(delay) AS mean_delay_days, max(delay)::INT AS max_delay_days
+FROM (SELECT source, rate_date,
+             greatest(make_timestamp(epoch_us(min(loaded_at)))::DATE - rate_date, 0) AS delay
+      FROM fx_daily WHERE rate > 0 AND loaded_at IS NOT NULL
+      GROUP BY source, currency_pair, rate_date)
+GROUP BY ALL
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from palitan.defaults import REPORT_DATE
 from palitan.operators import exposure, sketches, valuation
 from palitan.operators.trend import latest_trend
-from palitan.plans.marts import read_series
+from palitan.plans.common import read_series
 from palitan.sources.inputs import CONTRACTS, RATE_LOADS
 
 
@@ -34,6 +34,12 @@ def contract_margin_erosion(
     return valuation.margin_erosion(CONTRACTS.read(spark, data_dir), history, as_of)
 
 
+def contract_break_even(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """How far the rate may fall before each open contract stops covering its cost."""
+    latest = latest_trend(RATE_LOADS.read(spark, data_dir), as_of)
+    return exposure.break_even(CONTRACTS.read(spark, data_dir), latest, as_of)
+
+
 def exporter_exposure(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Each exporter's open contracts in pesos, with the pair that weighs most."""
     latest = latest_trend(RATE_LOADS.read(spark, data_dir), as_of)

@@ -47,6 +47,15 @@ SELECT contract_id, count(*) AS n_days, {pesos("min(margin)")} AS worst_margin,
 FROM days WHERE margin IS NOT NULL GROUP BY contract_id
 """
 
+BREAK_EVEN = f"""
+SELECT contract_id, currency_pair, {pesos("amount * rate - cost_php")} AS margin_now,
+       {pesos("amount * ytd_low - cost_php")} AS margin_at_ytd_low,
+       cost_php / amount AS break_even_rate,
+       100 * (amount * rate - cost_php)::DOUBLE / (amount * rate) AS headroom_pct
+FROM ({WIDE_CONTRACTS}) JOIN ({KPI_SNAPSHOT}) USING (currency_pair)
+WHERE {_IS_OPEN} AND amount > 0 AND cost_php IS NOT NULL
+"""
+
 EXPORTER_EXPOSURE = f"""
 WITH held AS MATERIALIZED (
     SELECT exporter_id, v.* FROM export_contracts JOIN ({CURRENT_VALUES}) v USING (contract_id)

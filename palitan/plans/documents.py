@@ -3,19 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from palitan.operators import extract, fetches
+from palitan.plans.common import landed_documents
 from palitan.runtime import checkpoint, scratch_folder
 from palitan.sources import landing
-from palitan.sources.inputs import DOCUMENTS
 
 _DOCUMENT = ("doc_id", "run_id", "fetched_at")
 _QUOTE = ("rate_date", "symbol AS currency_pair", "rate", "source")
 
 
-def landed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed documents, ready for parsing."""
-    return landing.read_documents(spark, DOCUMENTS.path(data_dir))
-
-
 def scan_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the documents out as text files, read them back and list each with its digest."""
     folder = scratch_folder(spark, "landing")
@@ -66,5 +61,13 @@ def ingest_run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.run_totals(landed_documents(spark, data_dir))
 
 
+def rejected_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell or entry that should have given a rate and did not, as found and with the reason."""
+    records = extract.extract_records(landed_documents(spark, data_dir), list(extract.SOURCE_OF_KIND))
+    return extract.rejected_records(records).selectExpr(
+        *_DOCUMENT, "kind", "row_pos", "cell_pos", "label", "cell", "reject_reason"
+    )
+
+
 def _valid(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
     return extract.valid_records(extract.extract_records(landed_documents(spark, data_dir), kinds))

@@ -1,44 +1,17 @@
 """Validating records, and running the jobs that fill the raw tables."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from palitan.defaults import FIRST_HISTORY_YEAR, REPORT_DATE
 from palitan.jobs import ingest, load
 from palitan.operators import reports, validate
-from palitan.operators.series import current_rates
-from palitan.plans.documents import landed_documents
-from palitan.runtime import run_together
+from palitan.plans.common import landed_documents, stack_rate_tables, starting_warehouse
 from palitan.sources import inputs
-from palitan.sources.tables import CROSS_RATES, HOME_CPI, RATES, TREND_MART, VOLATILITY_MART, Table
+from palitan.sources.tables import CROSS_RATES, HOME_CPI, RATES, TREND_MART, VOLATILITY_MART
 from palitan.sources.warehouse import Warehouse
 
-_INPUT_OF_TABLE = {RATES: inputs.RATE_LOADS, CROSS_RATES: inputs.CROSS_RATES, HOME_CPI: inputs.HOME_CPI}
-
-
-def starting_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
-    """A temporary warehouse whose raw ``tables`` hold the current rows of the input tables."""
-    warehouse = Warehouse.temporary(spark)
-
-    def copy(table: Table) -> None:
-        rows = _INPUT_OF_TABLE[table].read(spark, data_dir)
-        warehouse.replace(table, current_rates(rows) if table == RATES else rows)
-
-    run_together(spark, *(partial(copy, table) for table in tables))
-    return warehouse
-
-
-def stack_rate_tables(rates: DataFrame, cross_rates: DataFrame) -> DataFrame:
-    """The rate and cross-rate tables as one, told apart by ``table_name``."""
-    names = {"currency_pair": "symbol", "base_currency": "symbol", "php_rate": "rate"}
-    first, second = (
-        rows.withColumnsRenamed(names).selectExpr(f"'{table.name}' AS table_name", "*")
-        for table, rows in ((RATES, rates), (CROSS_RATES, cross_rates))
-    )
-    return first.unionByName(second)
-
 
 def validate_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every incoming rate record."""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from palitan.defaults import REPORT_DATE
 from palitan.operators import comovement, moves, sketches, volatility
-from palitan.plans.marts import read_quotes, read_series, volatility_mart
+from palitan.plans.common import read_quotes, read_series
+from palitan.plans.marts import volatility_mart
 from palitan.sources.inputs import RATE_LOADS
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from palitan.defaults import REPORT_DATE
 from palitan.jobs import load, refresh
 from palitan.operators import monthly, series, trend, volatility
+from palitan.plans.common import read_quotes, read_series, stored_marts
 from palitan.runtime import cached, run_together
 from palitan.sources.inputs import FOREIGN_CPI, HOME_CPI, RATE_LOADS, RATE_RECORDS
 from palitan.sources.tables import RATES, TREND_MART
@@ -15,26 +16,6 @@ from palitan.sources.warehouse import Warehouse
 BASE_MONTH = date(2010, 1, 1)
 
 
-def read_quotes(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
-    """The current quote of each pair and quoted date through ``as_of``."""
-    return series.quotes_through(RATE_LOADS.read(spark, data_dir), as_of)
-
-
-def read_series(
-    spark: SparkSession, data_dir: str, as_of: date, since: date | None = None
-) -> DataFrame:
-    """The rate of each pair on every calendar day through ``as_of``."""
-    return series.daily_series(RATE_LOADS.read(spark, data_dir), as_of, since)
-
-
-def stored_marts(spark: SparkSession, data_dir: str, as_of: date) -> Warehouse:
-    """A temporary warehouse with the three marts freshly built."""
-    warehouse = Warehouse.temporary(spark)
-    loads, cpi = RATE_LOADS.read(spark, data_dir), HOME_CPI.read(spark, data_dir)
-    refresh.refresh_marts(loads, cpi, warehouse, as_of)
-    return warehouse
-
-
 def deduped_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of loads reduced to the current usable quote per pair and date."""
     return series.current_rates(RATE_LOADS.read(spark, data_dir))
@@ -45,6 +26,11 @@ def staged_rates(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE)
     return series.staged_rates(RATE_LOADS.read(spark, data_dir), as_of)
 
 
+def quoted_rates(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The staged series without its filled days, for uses that must not see a carried rate."""
+    return series.staged_rates(RATE_LOADS.read(spark, data_dir), as_of, fill=False)
+
+
 def trend_mart(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Daily rolling means, yearly range and percent changes of every pair."""
     return trend.trend_mart(read_series(spark, data_dir, as_of))
@@ -96,7 +82,7 @@ def incremental_mart_refresh(
 ) -> DataFrame:
     """Store the trend mart, load the waiting rate records, and list the mart rows that change."""
     warehouse = Warehouse.temporary(spark)
-    with cached(deduped_rates(spark, data_dir)) as rates:
+    with cached(series.by_pair(deduped_rates(spark, data_dir))) as rates:
         old_mart = trend.trend_mart(series.fill_calendar(series.with_ticks(rates), as_of))
         run_together(
             spark,

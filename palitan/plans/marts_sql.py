@@ -69,6 +69,8 @@ FROM (SELECT *, {spread(30)} AS s30, count(*) OVER {last_rows(30)} AS n30,
 
 STAGED_RATES = f"SELECT rate_date, currency_pair, rate, source FROM ({SERIES})"
 
+QUOTED_RATES = f"SELECT rate_date, currency_pair, rate, source FROM ({QUOTES})"
+
 TREND_MART = _trend_of(SERIES)
 
 VOLATILITY_MART = _volatility_of(SERIES)

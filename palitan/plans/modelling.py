@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from palitan.defaults import REPORT_DATE
 from palitan.models import alert_risk, bands, basket, clusters, eras, forecast, garch, seasonal
-from palitan.plans.marts import read_quotes, read_series, volatility_mart
+from palitan.plans.common import read_quotes, read_series
+from palitan.plans.marts import volatility_mart
 from palitan.sources.inputs import CONTRACTS
 
 # The alert model learns from the quotes before this day and scores the rest.

@@ -8,7 +8,8 @@ from palitan import defaults
 from palitan.defaults import REPORT_DATE
 from palitan.jobs import export
 from palitan.operators import monthly, reports, trend, volatility
-from palitan.plans.marts import read_series, stored_marts, volatility_mart
+from palitan.plans.common import read_series, stored_marts
+from palitan.plans.marts import volatility_mart
 from palitan.runtime import scratch_folder
 from palitan.sources.inputs import CROSS_RATES, HOME_CPI, RATE_LOADS
 from palitan.sources.tables import REAL_RATE_MART, TREND_MART, VOLATILITY_MART
@@ -54,6 +55,11 @@ def recent_real_rates(
     return reports.recent_real_rates(months, n_rows)
 
 
+def latest_rates(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The newest real quote of every pair, where it came from and how old it is."""
+    return reports.latest_rates(RATE_LOADS.read(spark, data_dir), as_of)
+
+
 def latest_cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-rate board: every currency quoted on the table's latest date."""
     return reports.latest_cross_rates(CROSS_RATES.read(spark, data_dir))

@@ -1,6 +1,6 @@
 """DuckDB SQL for the dashboard's datasets and the report's manifest."""
 
-from palitan.plans.common_sql import MONTH, TODAY, four_places, last_rows, nearest, units
+from palitan.plans.common_sql import MONTH, QUOTES, TODAY, four_places, last_rows, nearest, units
 from palitan.plans.marts_sql import (
     DEFLATED_MONTHS,
     MONTHLY_TOTALS,
@@ -50,6 +50,11 @@ FROM ({DEFLATED_MONTHS})
 QUALIFY row_number() OVER (PARTITION BY currency_pair ORDER BY month DESC, period_date DESC) <= 60
 """
 
+LATEST_RATES = f"""
+SELECT * EXCLUDE (u, p), ({TODAY} - rate_date)::INT AS age_days FROM ({QUOTES})
+QUALIFY rate_date = max(rate_date) OVER (PARTITION BY currency_pair)
+"""
+
 LATEST_CROSS_RATES = """
 SELECT base_currency, php_rate, rate_date FROM cross_rates
 QUALIFY rank() OVER (ORDER BY rate_date DESC) = 1

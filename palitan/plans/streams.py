@@ -9,9 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from palitan.defaults import REPORT_DATE
 from palitan.operators.valuation import RateHistory
-from palitan.plans.documents import landed_documents
-from palitan.plans.loading import stack_rate_tables
-from palitan.plans.marts import read_series
+from palitan.plans.common import landed_documents, read_series, stack_rate_tables
 from palitan.sources import tables
 from palitan.sources.inputs import CONTRACTS, DOCUMENTS, RATE_LOADS, RATE_RECORDS, Input
 from palitan.sources.warehouse import Warehouse

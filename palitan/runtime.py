@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="palitan-")
     if context.getCheckpointDir() is None:
@@ -72,6 +72,12 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
 
 def task_count(spark: SparkSession) -> int:
-    """The number of partitions for work that is heavy on processors but light on bytes."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    """How many tasks keep all cores busy; on a cluster, no fewer than its shuffles use."""
+    context = spark.sparkContext
+    if _is_local(spark):
+        return context.defaultParallelism
+    return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -2,22 +2,31 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+# These can only be chosen before the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Calendar filling and windows multiply the work behind a shuffle, so small shuffle
-    # partitions are still worth a task of their own.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Recording the Python call site of every column takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These apply unless the cluster or the caller has chosen otherwise.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Rates compress well, so even a small shuffle partition is worth a task of its own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A century of one pair's days fits a window's plain in-memory buffer.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "40000",
+}
+
 
 def build_session(name: str = "palitan", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or fetch the session; ``settings`` take precedence over the recommended ones."""
-    conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).appName(name).getOrCreate()
+    """Start the session, or fetch the running one, with any further ``settings``."""
+    builder = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = builder.getOrCreate()
+    for setting, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    return spark

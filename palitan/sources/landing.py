@@ -31,7 +31,9 @@ def write_bundles(documents: DataFrame, folder: str) -> None:
 
 def read_bundles(spark: SparkSession, folder: str) -> DataFrame:
     """The documents in a folder of JSON Lines. A line without a body is a failed fetch."""
-    return spark.read.schema(DOCUMENTS.schema).json(folder, mode="FAILFAST")
+    # By default, the reader refuses strings of more than 20 million characters.
+    reader = spark.read.schema(DOCUMENTS.schema).option("maxStringLen", 2**31 - 1)
+    return reader.json(folder, mode="FAILFAST")
 
 
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:

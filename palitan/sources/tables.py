@@ -71,6 +71,7 @@ REAL_RATE_MART = Table(
     " inflation_gap decimal(18,4), cpi_index decimal(10,4), inflation_pct decimal(8,4)",
     key=(),
 )
+MARTS = (TREND_MART, VOLATILITY_MART, REAL_RATE_MART)
 
 ALERTS = Table(
     "alerts",
@@ -83,7 +84,6 @@ CARD_QUOTES = Table(
     "card_quotes",
     "slot date, currency_pair string, rate_date date, rate decimal(12,4), loaded_at timestamp",
     ("slot", "currency_pair"),
-    "year(slot)",
 )
 CARDS = Table(
     "cards",
@@ -97,13 +97,12 @@ BOOKINGS = Table(
     "currency_pair string, month date, n_contracts bigint, n_unpriced bigint,"
     " booked_php decimal(38,2)",
     ("month", "currency_pair"),
-    "year(month)",
 )
 
 FETCH_LOG = Table(
     "fetch_log",
     "doc_id bigint, kind string, fetch_date date, body_bytes bigint",
-    ("doc_id",),
+    ("fetch_date", "doc_id"),
     "year(fetch_date)",
 )
 FETCH_HEALTH = Table(

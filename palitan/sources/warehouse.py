@@ -7,11 +7,14 @@ takes one writer at a time.
 """
 
 from collections.abc import Collection, Sequence
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from palitan.operators import merge
+from palitan.operators.merge import upsert
 from palitan.runtime import scratch_folder
 from palitan.sources.folders import Folder
 from palitan.sources.tables import Table
@@ -22,6 +25,22 @@ PARTITION = "part"
 _AUDIT_SCHEMA = "created_by string, updated_by string"
 
 
+class Extent(NamedTuple):
+    """Where some rows fall in a table: their partitions, and their range of the first key column."""
+
+    n_rows: int
+    partitions: list[int]
+    low: date | int | str | None
+    high: date | int | str | None
+
+    @classmethod
+    def of(cls, table: Table, rows: DataFrame) -> "Extent":
+        """Measure ``rows``. Partitions are years or buckets, so they are few at any volume."""
+        leading = table.key[0]
+        measures = ("count(*)", f"collect_set({table.partition})", f"min({leading})", f"max({leading})")
+        return cls(*rows.selectExpr(*measures).first())
+
+
 class Warehouse:
     """The tables below one root folder."""
 
@@ -46,66 +65,76 @@ class Warehouse:
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """The table, or some partitions of it, with its declared schema; empty if it is absent."""
         if not self._folder(table).exists():
-            return self.spark.read.schema(table.schema).parquet()
+            return self._no_rows(table)
         rows = self.spark.read.schema(f"{table.schema}, {PARTITION} int").parquet(self.path(table))
         if partitions is not None:
-            rows = rows.where(F.col(PARTITION).isin(*partitions))
+            rows = rows.where(f"{PARTITION} IN ({', '.join(map(str, partitions)) or 'NULL'})")
         return rows.drop(PARTITION)
 
-    def read_matching(self, table: Table, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``wanted``, reading only the partitions they can be in."""
-        stored = self.read(table, partitions_of(table, wanted))
-        return stored.join(wanted, wanted.columns, "left_semi")
+    def read_within(self, table: Table, extent: Extent) -> DataFrame:
+        """The rows within an extent. Other partitions and row groups are skipped unread."""
+        in_range = F.col(table.key[0]).between(extent.low, extent.high)
+        return self.read(table, extent.partitions).where(in_range)
 
     def read_written(self, table: Table, load_id: str) -> DataFrame:
         """The rows that this load was the last to write."""
         audited = self.read(table.with_columns(_AUDIT_SCHEMA))
         return audited.where(F.col("updated_by") == load_id).drop("created_by", "updated_by")
 
-    def read_outcomes(self, table: Table, load_id: str) -> DataFrame:
+    def read_outcomes(
+        self, table: Table, load_id: str, partitions: Collection[int] | None = None
+    ) -> DataFrame:
         """The table with each row's ``outcome`` in the latest load: inserted, replaced or kept."""
         outcome = (
             F.when(F.col("created_by") == load_id, "inserted")
             .when(F.col("updated_by") == load_id, "replaced")
             .otherwise("kept")
         )
-        audited = self.read(table.with_columns(_AUDIT_SCHEMA))
+        audited = self.read(table.with_columns(_AUDIT_SCHEMA), partitions)
         return audited.withColumn("outcome", outcome).drop("created_by", "updated_by")
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
         self.create(table)
         earlier = self._stored_partitions(table)
-        if not earlier:
-            self.replace_partitions(table, rows)
-            return
-        written = Observation()
-        self.replace_partitions(table, rows, written)
-        for stale in earlier - set(written.get["partitions"]):
-            nothing = self.read(table).limit(0)
-            nothing.write.mode("overwrite").parquet(f"{self.path(table)}/{PARTITION}={stale}")
-
-    def replace_partitions(
-        self, table: Table, rows: DataFrame, written: Observation | None = None
-    ) -> None:
-        """Replace the partitions that ``rows`` fall into and leave the others."""
+        written = Observation() if earlier else None
         self._write(table, rows, "overwrite", written)
+        for stale in earlier - set(written.get["partitions"]) if written else ():
+            emptied = self._no_rows(table).write.mode("overwrite")
+            emptied.parquet(f"{self.path(table)}/{PARTITION}={stale}")
+
+    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` fall into and leave the others."""
+        self._write(table, rows, "overwrite")
 
     def upsert(
         self, table: Table, rows: DataFrame, order: Sequence[str] = (), load_id: str | None = None
+    ) -> Extent:
+        """Merge ``rows`` into the partitions that they touch. Without rows nothing is written.
+
+        ``rows`` is read twice, so it should be cached.
+        """
+        extent = Extent.of(table, rows)
+        if extent.n_rows:
+            self.merge(table, rows, extent.partitions, order, load_id)
+        return extent
+
+    def merge(
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Collection[int] | None = None,
+        order: Sequence[str] = (),
+        load_id: str | None = None,
     ) -> None:
-        """Merge ``rows`` in by key, rewriting only the partitions that they touch.
+        """Rewrite the table, or ``partitions`` that cover all ``rows``, with the rows merged in.
 
-        See :func:`palitan.operators.merge.upsert` for which row wins. ``rows`` is read twice, so
-        it should be cached. Without rows nothing is written.
+        See :func:`palitan.operators.merge.upsert` for which row of a key wins.
         """
-        touched = partitions_of(table, rows)
-        if not touched:
-            return
         audited = table.with_columns(_AUDIT_SCHEMA)
         stamp = F.lit(load_id).cast("string")
-        merged = merge.upsert(
-            self.read(audited, touched),
+        merged = upsert(
+            self.read(audited, partitions),
             rows.withColumns({"created_by": stamp, "updated_by": stamp}),
             table.key,
             order,
@@ -113,12 +142,13 @@ class Warehouse:
         )
         self.replace_partitions(audited, merged)
 
-    def insert_new(self, table: Table, rows: DataFrame) -> None:
-        """Append the rows whose key is not stored yet. ``rows`` must have each key once."""
-        if self._folder(table).exists():
-            stored = self.read(table, partitions_of(table, rows))
-            rows = rows.join(stored, list(table.key), "left_anti")
-        self._write(table, rows, "append")
+    def insert_new(self, table: Table, rows: DataFrame) -> Extent:
+        """Append the rows whose key is not stored yet. ``rows`` should be cached, with unique keys."""
+        extent = Extent.of(table, rows)
+        if extent.n_rows:
+            unseen = rows.join(self.read_within(table, extent), list(table.key), "left_anti")
+            self._write(table, unseen, "append")
+        return extent
 
     def has_load(self, table: Table, load_id: str) -> bool:
         """Whether the load was noted as complete for this table."""
@@ -131,18 +161,22 @@ class Warehouse:
     def _write(
         self, table: Table, rows: DataFrame, mode: str, written: Observation | None = None
     ) -> None:
-        declared = rows.to(self.spark.read.schema(table.schema).parquet().schema)
         # Rebalancing splits large partitions and merges small ones into files of a good size.
         arranged = (
-            declared.selectExpr("*", f"{table.partition} AS {PARTITION}")
+            rows.to(StructType.fromDDL(table.schema))
+            .selectExpr("*", f"{table.partition} AS {PARTITION}")
             .hint("rebalance", PARTITION)
             .sortWithinPartitions(PARTITION, *table.key)
         )
-        if written is not None:
+        if written:
             arranged = arranged.observe(written, F.collect_set(PARTITION).alias("partitions"))
         writer = arranged.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(PARTITION).parquet(self.path(table))
 
+    def _no_rows(self, table: Table) -> DataFrame:
+        typed_null = f"CAST(NULL AS array<struct<{table.schema}>>)"
+        return self.spark.range(1).selectExpr(f"inline({typed_null})").limit(0)
+
     def _folder(self, table: Table) -> Folder:
         return Folder(self.spark, self.path(table))
 
@@ -153,8 +187,3 @@ class Warehouse:
 
     def _load_note(self, table: Table, load_id: str) -> Folder:
         return Folder(self.spark, f"{self.root}/_loads/{load_id}/{table.name}")
-
-
-def partitions_of(table: Table, rows: DataFrame) -> list[int]:
-    """The table's partitions that ``rows`` fall into: a few years or buckets, whatever the volume."""
-    return rows.selectExpr(f"collect_set({table.partition})").first()[0]

@@ -1,10 +1,11 @@
 """A stream that books contracts as they are signed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from palitan.operators.valuation import RateHistory, monthly_bookings
-from palitan.runtime import cached
 from palitan.sources.tables import BOOKINGS
 from palitan.sources.warehouse import Warehouse
 from palitan.streaming.runner import start
@@ -18,9 +19,5 @@ def stream_bookings(
     The running totals are Spark's own aggregation state, one row per pair and month. Each batch
     stores the totals that it changed, so a repeated batch writes the same rows again.
     """
-
-    def apply_batch(changed_totals: DataFrame) -> None:
-        with cached(changed_totals):
-            warehouse.upsert(BOOKINGS, changed_totals)
-
-    return start(monthly_bookings(contracts, history), warehouse, "bookings", apply_batch, every)
+    totals = monthly_bookings(contracts, history)
+    return start(totals, warehouse, "bookings", partial(warehouse.merge, BOOKINGS), every)

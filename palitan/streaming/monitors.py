@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from palitan.operators import fetches
 from palitan.runtime import cached
 from palitan.sources.tables import FAILED_FETCHES, FETCH_HEALTH, FETCH_LOG, OUTAGES
-from palitan.sources.warehouse import Warehouse, partitions_of
+from palitan.sources.warehouse import Warehouse
 from palitan.streaming.runner import start
 
 
@@ -21,10 +21,8 @@ def stream_fetch_health(
 
     def apply_batch(batch: DataFrame) -> None:
         with cached(fetches.fetch_log(batch)) as log:
-            warehouse.insert_new(FETCH_LOG, log)
-            logged = warehouse.read(FETCH_LOG, partitions_of(FETCH_LOG, log))
-        with cached(fetches.daily_health(logged)) as health:
-            warehouse.upsert(FETCH_HEALTH, health)
+            extent = warehouse.insert_new(FETCH_LOG, log)
+        warehouse.merge(FETCH_HEALTH, fetches.daily_health(warehouse.read_within(FETCH_LOG, extent)))
 
     return start(documents, warehouse, "fetch_health", apply_batch, every)
 
@@ -39,8 +37,8 @@ def stream_outages(
 
     def apply_batch(batch: DataFrame) -> None:
         with cached(fetches.failed_fetches(batch)) as failures:
-            warehouse.insert_new(FAILED_FETCHES, failures)
-            logged = warehouse.read(FAILED_FETCHES, partitions_of(FAILED_FETCHES, failures))
+            extent = warehouse.insert_new(FAILED_FETCHES, failures)
+        logged = warehouse.read(FAILED_FETCHES, extent.partitions)
         warehouse.replace_partitions(OUTAGES, fetches.outages(logged, gap_hours))
 
     return start(documents.where("body IS NULL"), warehouse, "outages", apply_batch, every)

@@ -9,14 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from palitan.defaults import ALERT_THRESHOLD_PCT
 from palitan.functions.dates import date_sql
 from palitan.jobs.ingest import ingest
-from palitan.jobs.load import RATE_FEED, Feed, load_records
+from palitan.jobs.load import RATE_FEED, Feed, load_records, new_load_id
 from palitan.operators.alerts import alert_history
-from palitan.operators.merge import last_per_key
 from palitan.operators.series import usable
 from palitan.operators.trend import latest_trend, trend_horizon
-from palitan.runtime import cached
 from palitan.sources.tables import ALERTS, CARD_QUOTES, CARDS, CROSS_RATES, RATES
-from palitan.sources.warehouse import Warehouse
+from palitan.sources.warehouse import Extent, Warehouse
 from palitan.streaming.runner import start
 
 # Streams store each row's place in the load order, so that a late arrival cannot undo a newer row.
@@ -46,11 +44,8 @@ def stream_alerts(
 
     def apply_batch(batch: DataFrame) -> None:
         report = ingest(batch, warehouse, targets=(_ORDERED_RATES,))
-        touched = warehouse.read_written(RATES, report.load_id)
-        rates = warehouse.read_matching(RATES, _days_around(touched, -1, 1))
-        judged = alert_history(rates, threshold_pct)
-        with cached(judged.join(_days_around(touched, 0, 1), list(ALERTS.key), "left_semi")) as alerts:
-            warehouse.upsert(ALERTS, alerts)
+        if report.n_submitted:
+            _judge_again(warehouse, report.load_id, threshold_pct)
 
     return start(documents, warehouse, "alerts", apply_batch, every)
 
@@ -79,18 +74,25 @@ def stream_cards(
     slot = f"greatest(rate_date, {date_sql(trend_horizon(as_of))}) AS slot"
 
     def apply_batch(batch: DataFrame) -> None:
+        load_id = new_load_id()
         slotted = usable(batch).selectExpr(slot, "currency_pair", *order)
-        with cached(last_per_key(slotted, CARD_QUOTES.key, order)) as quotes:
-            warehouse.upsert(CARD_QUOTES, quotes, order)
-            pairs = quotes.select("currency_pair").distinct()
-            stored = warehouse.read(CARD_QUOTES).join(pairs, "currency_pair", "left_semi")
-            with cached(latest_trend(stored, as_of)) as cards:
-                warehouse.upsert(CARDS, cards)
+        warehouse.merge(CARD_QUOTES, slotted, order=order, load_id=load_id)
+        pairs = warehouse.read_written(CARD_QUOTES, load_id).select("currency_pair")
+        stored = warehouse.read(CARD_QUOTES).join(pairs, "currency_pair", "left_semi")
+        warehouse.merge(CARDS, latest_trend(stored, as_of), load_id=load_id)
 
     return start(loads, warehouse, "cards", apply_batch, every)
 
 
-def _days_around(rates: DataFrame, first: int, last: int) -> DataFrame:
-    """The keys from ``first`` through ``last`` days after each rate's own."""
-    days = f"explode(sequence(date_add(rate_date, {first}), date_add(rate_date, {last})))"
-    return rates.selectExpr("currency_pair", f"{days} AS rate_date")
+def _judge_again(warehouse: Warehouse, load_id: str, threshold_pct: float) -> None:
+    """Upsert the alerts of the rates that a load wrote, and of the rates that follow them."""
+    years = Extent.of(RATES, warehouse.read_written(RATES, load_id)).partitions
+    # A New Year's Day is judged against the year before.
+    judged_years = {year + step for year in years for step in (0, 1)}
+    rates = warehouse.read_outcomes(RATES, load_id, judged_years | {year - 1 for year in years})
+    since_yesterday = (
+        "(PARTITION BY currency_pair ORDER BY rate_date RANGE BETWEEN 1 PRECEDING AND CURRENT ROW)"
+    )
+    marked = rates.selectExpr("*", f"bool_or(outcome != 'kept') OVER {since_yesterday} AS is_due")
+    alerts = alert_history(marked, threshold_pct, keep=["is_due"]).where("is_due")
+    warehouse.merge(ALERTS, alerts, judged_years, load_id=load_id)

@@ -70,3 +70,18 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def nothing_fits_a_broadcast(monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 0)
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(values):
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -52,14 +52,15 @@ class _TreeBuilder(HTMLParser):
             self.path.append(element)
 
     def handle_endtag(self, tag):
+        self.end_text(tag)
         depths = [depth for depth, element in enumerate(self.path) if element.name == tag]
         if depths:
             del self.path[depths[-1] :]
 
-    def handle_comment(self, data):
-        self.path[-1].children.append(Element("comment"))
+    def end_text(self, _markup):
+        self.path[-1].children.append(Element(""))
 
-    handle_decl = handle_pi = handle_comment
+    handle_comment = handle_decl = handle_pi = end_text
 
     def handle_data(self, data):
         parent = self.path[-1]

@@ -46,6 +46,11 @@ def daily_loads(spark: SparkSession, first_day: date, **rates_by_code: Sequence)
     return frame(spark, RATE_LOADS, rows)
 
 
+def quote_page(label: object, rate: object) -> str:
+    """A page with a heading and one row."""
+    return f"<table><tr><th>Rates</th></tr><tr><td>{label}</td><td>{rate}</td></tr></table>"
+
+
 def _typed(value: object, kind: pa.DataType) -> object:
     if value is None:
         return None

@@ -37,6 +37,7 @@ SQL_OF_PLAN = {
     loading.load_cpi: loading_sql.LOADED_CPI,
     marts.deduped_rates: common_sql.CURRENT_RATES,
     marts.staged_rates: marts_sql.STAGED_RATES,
+    marts.quoted_rates: marts_sql.QUOTED_RATES,
     marts.trend_mart: marts_sql.TREND_MART,
     marts.volatility_mart: marts_sql.VOLATILITY_MART,
     marts.real_rate_mart: marts_sql.REAL_RATE_MART,
@@ -51,6 +52,7 @@ SQL_OF_PLAN = {
     reports.six_month_volatility: reports_sql.SIX_MONTH_VOLATILITY,
     reports.recent_daily_rates: reports_sql.RECENT_DAILY_RATES,
     reports.recent_real_rates: reports_sql.RECENT_REAL_RATES,
+    reports.latest_rates: reports_sql.LATEST_RATES,
     reports.latest_cross_rates: reports_sql.LATEST_CROSS_RATES,
     reports.trend_overlay: reports_sql.TREND_OVERLAY,
     reports.export_report: reports_sql.REPORT_MANIFEST,
@@ -58,10 +60,12 @@ SQL_OF_PLAN = {
     alerts.alert_history: alerts_sql.ALERT_HISTORY,
     alerts.alert_threshold_sweep: alerts_sql.THRESHOLD_SWEEP,
     alerts.subscriber_alerts: alerts_sql.SUBSCRIBER_ALERTS,
+    alerts.due_notifications: alerts_sql.DUE_NOTIFICATIONS,
     alerts.alert_contract_impact: alerts_sql.ALERT_IMPACT,
     contracts.contract_valuation: contracts_sql.CURRENT_VALUES,
     contracts.contract_historical_value: contracts_sql.HISTORICAL_VALUES,
     contracts.contract_margin_erosion: contracts_sql.MARGIN_EROSION,
+    contracts.contract_break_even: contracts_sql.BREAK_EVEN,
     contracts.exporter_exposure: contracts_sql.EXPORTER_EXPOSURE,
     contracts.exporter_value_at_risk: contracts_sql.VALUE_AT_RISK,
     audits.warehouse_status: audits_sql.RAW_TABLE_STATUS,
@@ -74,6 +78,7 @@ SQL_OF_PLAN = {
     audits.cross_rate_reconciliation: audits_sql.CROSS_RATE_RECONCILIATION,
     audits.rate_revision_history: audits_sql.REVISION_HISTORY,
     audits.month_end_restatements: audits_sql.MONTH_END_RESTATEMENTS,
+    audits.load_delays: audits_sql.LOAD_DELAYS,
     markets.implied_dollar_rates: markets_sql.IMPLIED_DOLLAR_RATES,
     markets.top_daily_movers: markets_sql.TOP_DAILY_MOVERS,
     markets.yearly_drawdown: markets_sql.YEARLY_DRAWDOWN,
