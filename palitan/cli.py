@@ -14,7 +14,7 @@ from palitan.operators.series import daily_series, staged_rates
 from palitan.operators.valuation import RateHistory
 from palitan.session import build_session
 from palitan.sources import inputs, landing
-from palitan.sources.tables import CROSS_RATES, HOME_CPI, MARTS, RATES
+from palitan.sources.tables import CROSS_RATES, HOME_CPI, MARTS, RATES, RAW_TABLES
 from palitan.sources.warehouse import Warehouse
 from palitan.streaming import bookings, monitors, rates
 
@@ -139,7 +139,7 @@ def _check(warehouse: Warehouse, args: argparse.Namespace) -> int:
 
 def _status(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Show the size and freshness of the raw tables, and the latest rates."""
-    quality.raw_table_status(*map(warehouse.read, (RATES, CROSS_RATES, HOME_CPI))).show(truncate=False)
+    quality.raw_table_status(*map(warehouse.read, RAW_TABLES)).show(truncate=False)
     latest = reports.latest_rates(warehouse.read(RATES), args.as_of)
     latest.orderBy("currency_pair").show(args.rows, truncate=False)
 

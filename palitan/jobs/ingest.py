@@ -14,7 +14,7 @@ from palitan.jobs.load import LoadReport, new_load_id
 from palitan.jobs.refresh import refresh_from_warehouse
 from palitan.operators import extract
 from palitan.runtime import cached, run_together
-from palitan.sources.tables import CROSS_RATES, RATES, REJECTED_CELLS, Table
+from palitan.sources.tables import CROSS_RATES, RATES, RAW_TABLES, REJECTED_CELLS, Table
 from palitan.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -50,7 +50,7 @@ def ingest(
     """
     if mode not in MODES:
         raise ValueError(f"unknown mode {mode!r}; choose from {', '.join(MODES)}")
-    warehouse.create(*targets)
+    warehouse.create(*RAW_TABLES)
     pending = [
         table
         for table in targets

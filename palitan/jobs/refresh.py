@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from palitan.functions.dates import date_sql
 from palitan.jobs.load import new_load_id
+from palitan.operators.lookup import Lookup
 from palitan.operators.monthly import real_rate_mart
-from palitan.operators.series import fill_calendar, quotes_through, usable, with_ticks
+from palitan.operators.series import by_pair, fill_calendar, quotes_through, usable, with_ticks
 from palitan.operators.trend import LOOKBACK_DAYS, trend_mart
 from palitan.operators.volatility import volatility_mart
-from palitan.runtime import cached, checkpoint, run_together
+from palitan.runtime import cached, run_together
 from palitan.sources.tables import HOME_CPI, RATES, REAL_RATE_MART, TREND_MART, VOLATILITY_MART
 from palitan.sources.warehouse import Warehouse
 
@@ -51,28 +52,22 @@ def update_trend_mart(warehouse: Warehouse, touched: DataFrame, as_of: date) ->
     """Update the trend mart after the rates of ``touched`` pairs and dates were written.
 
     Only those pairs are recomputed, each from the start of its first touched year, as a rate bears
-    on its whole year's range. Returns the rows that changed, with their ``outcome``.
+    on its whole year's range. Returns the rows that changed, with their ``outcome``; they are read
+    from the mart, so use them before it is written again.
     """
     known = f"rate_date <= {date_sql(as_of)}"
-    starts = checkpoint(
-        touched.where(known).groupBy("currency_pair").agg(F.expr("trunc(min(rate_date), 'year') AS start"))
-    )
-    first_year = starts.selectExpr(f"coalesce(year(min(start)), {as_of.year})").first()[0]
-
-    quotes = with_ticks(usable(warehouse.read(RATES)).where(known)).join(starts, "currency_pair")
-    series = fill_calendar(quotes, as_of, since=f"date_sub(start, {LOOKBACK_DAYS})")
-    fresh = trend_mart(series).join(starts, "currency_pair").where("rate_date >= start").drop("start")
-
-    stored = warehouse.read(TREND_MART, range(first_year, as_of.year + 1))
-    whole_row = f"struct({', '.join(stored.columns)})"
-    before = stored.selectExpr(*TREND_MART.key, f"{whole_row} AS before").hint("shuffle_hash")
-    changes = checkpoint(
-        fresh.join(before, list(TREND_MART.key), "left")
-        .where(f"NOT (before <=> {whole_row})")
-        .selectExpr(*stored.columns, "IF(before IS NULL, 'inserted', 'updated') AS outcome")
-    )
-    warehouse.upsert(TREND_MART, changes, load_id=new_load_id())
-    return changes
+    earliest = F.expr("trunc(min(rate_date), 'year') AS start")
+    starts = Lookup(touched.where(known).groupBy("currency_pair").agg(earliest), ["currency_pair"])
+    first_year = touched.selectExpr(f"least(year(min(rate_date)), {as_of.year})").first()[0]
+
+    rates = starts.join(usable(warehouse.read(RATES)).where(known), "inner")
+    series = fill_calendar(with_ticks(by_pair(rates)), as_of, f"date_sub(start, {LOOKBACK_DAYS})")
+    fresh = starts.join(trend_mart(series), "inner").where("rate_date >= start")
+
+    years, load_id = range(first_year, as_of.year + 1), new_load_id()
+    warehouse.merge(TREND_MART, fresh, years, load_id=load_id, only_changes=True)
+    changes = warehouse.read_outcomes(TREND_MART, load_id, years).where("outcome != 'kept'")
+    return changes.replace("replaced", "updated", "outcome")
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palitan.defaults import ALERT_THRESHOLD_PCT
+from palitan.functions.arrays import count_up_to
 from palitan.functions.dates import date_sql
 from palitan.functions.fixed_point import TICKS_PER_UNIT, percent_change_ticks
 from palitan.operators.lookup import Lookup
@@ -114,27 +115,42 @@ def subscriber_alerts(
 ) -> DataFrame:
     """Per rule, how often its own threshold fired on its pair since it became active.
 
-    Rules are never joined to days. A pair's moves are ranked by size and packed into tiers, and a
-    rule looks only into the top tiers, which reach its threshold.
+    Rules are never joined to days. A pair's moves are ranked by size and packed into tiers. A rule
+    visits only the tiers that reach its threshold, sifts the one that straddles it, and finds its
+    first day in each by binary search.
     """
     settled = rules.selectExpr(
         "rule_id",
         "currency_pair",
         f"coalesce(threshold_pct, {default_pct}D) AS threshold",
-        f"coalesce(unix_date(active_from), {-(2**31)}) AS first_day",
+        f"coalesce(unix_date(active_from), {-(2**31)}L) AS first_day",
     )
-    tiers = Lookup(_move_tiers(series, settled), ["currency_pair"], row_bytes=48 * _MOVES_PER_TIER)
+    tiers = Lookup(_move_tiers(series, settled), ["currency_pair"])
     # Every rule keeps its first tier, or its row without a match, so that it stays in the result.
     visited = tiers.join(settled).where("coalesce(tier, 0) = 0 OR largest >= threshold")
-    hits = visited.selectExpr(
+    reached = visited.selectExpr(
         "rule_id",
-        "filter(coalesce(moves, array()), m -> m.day >= first_day AND abs(m.pct) >= threshold) AS hits",
-    )
-    return hits.groupBy("rule_id").agg(
-        F.expr("sum(size(hits)) AS n_alerts"),
-        F.expr("sum(size(filter(hits.pct, pct -> pct > 0))) AS n_weakened"),
-        F.expr("date_from_unix_date(min(array_min(hits.day))) AS first_alert"),
-        F.expr("date_from_unix_date(max(array_max(hits.day))) AS last_alert"),
+        "first_day",
+        """IF(smallest >= threshold, days,
+              filter(days, (day, i) -> abs(pcts[i]) >= threshold)) AS days""",
+        """IF(smallest >= threshold, rises,
+              filter(days, (day, i) -> pcts[i] > 0 AND pcts[i] >= threshold)) AS rises""",
+    )
+    too_early = {
+        f"early_{days}": count_up_to(days, "first_day - 1", _MOVES_PER_TIER) for days in ("days", "rises")
+    }
+    return (
+        reached.withColumns(too_early)
+        .groupBy("rule_id")
+        .agg(
+            F.expr("coalesce(sum(array_size(days) - early_days), 0) AS n_alerts"),
+            F.expr("coalesce(sum(array_size(rises) - early_rises), 0) AS n_weakened"),
+            F.expr("date_from_unix_date(min(get(days, early_days))) AS first_alert"),
+            F.expr(
+                "date_from_unix_date(max(IF(early_days < size(days), element_at(days, -1), NULL)))"
+                " AS last_alert"
+            ),
+        )
     )
 
 
@@ -163,14 +179,24 @@ def _move_tiers(series: DataFrame, rules: DataFrame) -> DataFrame:
     moves = (
         _with_change(series)
         .selectExpr("currency_pair", "unix_date(rate_date) AS day", f"change / {TICKS_PER_UNIT} AS pct")
-        .join(floors, "currency_pair")
+        .join(floors.hint("merge"), "currency_pair")
         .where("abs(pct) >= least_threshold")
     )
     rank = "row_number() OVER (PARTITION BY currency_pair ORDER BY abs(pct) DESC, day) - 1"
-    return (
+    tiers = (
         moves.selectExpr("*", f"({rank}) div {_MOVES_PER_TIER} AS tier")
         .groupBy("currency_pair", "tier")
-        .agg(F.expr("max(abs(pct)) AS largest"), F.expr("collect_list(struct(day, pct)) AS moves"))
+        .agg(
+            F.expr("min(abs(pct)) AS smallest"),
+            F.expr("max(abs(pct)) AS largest"),
+            F.expr("sort_array(collect_list(struct(day, pct))) AS moves"),
+        )
+    )
+    return tiers.selectExpr(
+        "* EXCEPT (moves)",
+        "moves.day AS days",
+        "moves.pct AS pcts",
+        "filter(moves, move -> move.pct > 0).day AS rises",
     )
 
 

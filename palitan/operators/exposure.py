@@ -13,6 +13,7 @@ from palitan.functions.dates import date_sql
 from palitan.operators.lookup import Lookup
 from palitan.operators.series import BY_DATE, daily_series
 from palitan.operators.valuation import pesos, with_current_values
+from palitan.runtime import task_count
 
 
 def open_on(contracts: DataFrame, day: date) -> DataFrame:
@@ -72,17 +73,19 @@ def value_at_risk(
 ) -> DataFrame:
     """What each exporter's open contracts would lose if past moves over the horizon came again.
 
-    Contracts are netted per exporter and pair first. A position's gains in all scenarios are one
-    vector, and vectors are summed in a buffer of fixed size, however many pairs an exporter holds.
+    Contracts are netted per exporter and pair, and gathered by exporter while they are still small.
+    A position's gains in all scenarios are one vector, and vectors are summed in a buffer of fixed
+    size, however many pairs an exporter holds.
     """
     positions = (
         open_on(contracts, as_of)
         .where("exporter_id IS NOT NULL AND amount IS NOT NULL")
         .groupBy("exporter_id", "currency_pair")
         .agg(F.expr("count(*) AS n_positions"), F.expr("double(sum(amount)) AS amount"))
+        .repartition(task_count(contracts.sparkSession), "exporter_id")
     )
     scenarios = _scenario_gains(loads, as_of, horizon_days, n_scenarios)
-    exposed = Lookup(scenarios, ["currency_pair"], 10 * n_scenarios).join(positions, "inner")
+    exposed = Lookup(scenarios, ["currency_pair"]).join(positions, "inner")
     gains = array_to_vector(F.expr("transform(unit_gains, gain -> gain * amount)"))
     totals = exposed.groupBy("exporter_id").agg(
         F.expr("sum(n_positions) AS n_positions"),

@@ -1,11 +1,12 @@
-"""Joins of a large, skewed table to a table with one row per key."""
+"""Joins of a large, skewed table to a table with few rows per key."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
-from palitan.runtime import checkpoint_counted, task_count
+from palitan.runtime import checkpoint_measured, task_count
 
 BROADCAST_LIMIT_BYTES = 128 * 2**20
 
@@ -14,24 +15,17 @@ STREAM_SPLITS = 16
 
 
 class Lookup:
-    """A table with one row per ``key``, computed once and measured so that joins can suit its size.
+    """A table with few rows per ``key``, computed once and measured so that joins suit its size.
 
-    ``row_bytes`` bounds the size of a row. While the counted rows stay within ``limit_bytes`` they
-    are broadcast and the other side is never shuffled. Beyond that, both sides are shuffled and
-    each hot key is split over as many tasks as its share of the rows calls for.
+    While it fits ``BROADCAST_LIMIT_BYTES`` it is broadcast, and the other side is never shuffled.
+    Beyond that, both sides are shuffled and each hot key is split over as many tasks as its share
+    of the rows calls for. Columns may be scalars or arrays of numbers.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        row_bytes: int = 128,
-        limit_bytes: int | None = None,
-    ) -> None:
-        self._rows, n_rows = checkpoint_counted(rows)
+    def __init__(self, rows: DataFrame, key: Sequence[str]) -> None:
+        self._rows, n_bytes = checkpoint_measured(rows, f"sum({_row_bytes(rows)})")
         self._key = list(key)
-        limit = BROADCAST_LIMIT_BYTES if limit_bytes is None else limit_bytes
-        self._is_small = n_rows * row_bytes <= limit
+        self._is_small = n_bytes <= BROADCAST_LIMIT_BYTES
 
     def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """Join ``facts`` to the lookup: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
@@ -61,3 +55,14 @@ class Lookup:
         hashed = rows.withColumn("key_hash", F.xxhash64(*self._key))
         marked = hashed.join(F.broadcast(hot_keys), "key_hash", "left")
         return marked.drop("key_hash").fillna(1, ["splits"])
+
+
+def _row_bytes(rows: DataFrame) -> str:
+    """A SQL expression for the most memory that a row takes in a hash table."""
+    terms = [str(64 + 16 * len(rows.columns))]
+    for field in rows.schema:
+        if isinstance(field.dataType, StringType):
+            terms.append(f"2L * coalesce(octet_length({field.name}), 0)")
+        elif isinstance(field.dataType, ArrayType):
+            terms.append(f"9L * coalesce(array_size({field.name}), 0)")
+    return " + ".join(terms)

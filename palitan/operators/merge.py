@@ -1,8 +1,4 @@
-"""Keyed deduplication and upserts.
-
-Both are aggregations, not windows: every task first reduces its own rows to one per key, so a key
-that is delivered millions of times reaches the shuffle once per task.
-"""
+"""Keyed deduplication and upserts."""
 
 from collections.abc import Sequence
 
@@ -17,6 +13,9 @@ def last_per_key(
 
     The columns in ``keep_first`` come from the least row instead. Rows that tie on ``order`` are
     told apart by their other columns, so the result never depends on how rows are partitioned.
+
+    This is an aggregation, not a window: a key that is delivered millions of times reaches the
+    shuffle once per task.
     """
     others = [column for column in rows.columns if column not in {*key, *order, *keep_first}]
     ends = rows.groupBy(*key).agg(
@@ -33,17 +32,40 @@ def upsert(
     key: Sequence[str],
     order: Sequence[str] = (),
     keep_first: Sequence[str] = (),
+    unless_equal: Sequence[str] = (),
 ) -> DataFrame:
-    """The ``stored`` table after the last ``incoming`` row of each key, by ``order``, is merged in.
+    """The ``stored`` table with the last ``incoming`` row of each key, by ``order``, merged in.
 
-    If the table stores the ``order`` columns, its rows compete on them too, and a delayed older
-    row cannot undo a newer one. If not, an incoming row always replaces the stored one. Columns
+    Without an order, ``incoming`` must have each key once. If the table stores the order's columns,
+    its rows compete on them too, and a delayed older row cannot undo a newer one. Otherwise the
+    incoming row wins, unless it equals the stored one in all columns of ``unless_equal``. Columns
     in ``keep_first`` hold on to the value that the key had first.
     """
-    remembers_order = set(order) <= set(stored.columns)
-    rank = [*order, "is_incoming"] if remembers_order else ["is_incoming", *order]
-    columns = list(dict.fromkeys([*stored.columns, *order]))
-    both = stored.selectExpr("*", "false AS is_incoming").unionByName(
-        incoming.selectExpr(*columns, "true AS is_incoming"), allowMissingColumns=True
+    values = [name for name in stored.columns if name not in key]
+    if order:
+        needed = dict.fromkeys([*stored.columns, *order])
+        incoming = last_per_key(incoming.selectExpr(*needed), key, order, keep_first)
+    old, new = (
+        rows.selectExpr(*key, f"true AS has_{side}", *(f"{v} AS {side}_{v}" for v in values))
+        for side, rows in (("old", stored), ("new", incoming))
+    )
+
+    reasons_to_stay = ["has_new IS NULL"]
+    if order and set(order) <= set(values):
+        reasons_to_stay.append(f"{_row('old', order)} > {_row('new', order)}")
+    if unless_equal:
+        reasons_to_stay.append(f"{_row('old', unless_equal)} = {_row('new', unless_equal)}")
+    decided = old.join(new, list(key), "full").selectExpr(
+        "*", f"has_old AND ({' OR '.join(reasons_to_stay)}) AS old_stays"
     )
-    return last_per_key(both, key, rank, keep_first).selectExpr(*stored.columns)
+
+    def chosen(name: str) -> str:
+        keeps_old = "has_old" if name in keep_first else "old_stays"
+        return name if name in key else f"IF({keeps_old}, old_{name}, new_{name}) AS {name}"
+
+    return decided.selectExpr(*map(chosen, stored.columns))
+
+
+def _row(side: str, columns: Sequence[str]) -> str:
+    """One side's columns as a struct. Within structs, null equals null and is less than all else."""
+    return f"struct({', '.join(f'{side}_{name} AS {name}' for name in columns)})"

@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palitan.defaults import MAJOR_PAIRS, REGIMES
@@ -22,7 +22,6 @@ from palitan.operators.series import (
 )
 from palitan.operators.trend import trend_mart
 from palitan.operators.volatility import volatility_mart
-from palitan.runtime import checkpoint
 
 
 @dataclass(frozen=True)
@@ -53,9 +52,8 @@ DECLARED_CHECKS = {
 
 
 def built_relations(loads: DataFrame, cpi: DataFrame, as_of: date) -> dict[str, DataFrame]:
-    """The staged series and the three marts by name, sharing one cleaning of the log."""
-    quotes = checkpoint(with_ticks(staged_rates(loads, as_of, fill=False)))
-    series = fill_calendar(quotes, as_of)
+    """The staged series and the three marts by name. In one query they share one scan of the log."""
+    series = fill_calendar(with_ticks(staged_rates(loads, as_of, fill=False)), as_of)
     return {
         "staged_rates": mark_filled_days(series),
         "trend_mart": trend_mart(series),
@@ -68,11 +66,7 @@ def quality_report(
     relations: Mapping[str, DataFrame], checks: Mapping[str, Checks] = DECLARED_CHECKS
 ) -> DataFrame:
     """One row per check of the named relations, with its number of failures."""
-    reports = (
-        report.select(F.lit(name).alias("relation"), "*")
-        for name, relation in relations.items()
-        for report in _run_checks(relation, checks[name])
-    )
+    reports = (_run_checks(name, relation, checks[name]) for name, relation in relations.items())
     return reduce(DataFrame.unionByName, reports)
 
 
@@ -168,24 +162,24 @@ def suspect_quotes(quotes: DataFrame, reach: int = 5, tolerance_pct: float = 20)
     )
 
 
-def _run_checks(relation: DataFrame, checks: Checks) -> list[DataFrame]:
-    """All checks of single values share one pass; each uniqueness check takes another."""
-    failures = {(name, "not_null"): F.expr(f"count_if({name} IS NULL)") for name in checks.not_null}
-    for name, values in checks.accepted_values.items():
-        stray = F.when(~F.col(name).isin(*values), F.col(name))
-        failures[name, "accepted_values"] = F.count_distinct(stray)
-    reports = [_count_failures(relation, failures)] if failures else []
-    for name in checks.unique:
-        keys = relation.where(f"{name} IS NOT NULL").groupBy("currency_pair", name).count()
-        reports.append(_count_failures(keys, {(name, "unique"): F.expr("count_if(count > 1)")}))
-    return reports
-
-
-def _count_failures(rows: DataFrame, failures: Mapping[tuple[str, str], Column]) -> DataFrame:
-    counts = rows.agg(F.array(*failures.values()).alias("counts"))
-    labelled = ", ".join(
-        f"'{column}', '{check}', counts[{place}]" for place, (column, check) in enumerate(failures)
+def _run_checks(name: str, relation: DataFrame, checks: Checks) -> DataFrame:
+    """All checks of a relation in one pass."""
+    failures = {(column, "not_null"): F.count_if(F.isnull(column)) for column in checks.not_null}
+    for column, values in checks.accepted_values.items():
+        stray = F.when(~F.col(column).isin(*values), F.col(column))
+        failures[column, "accepted_values"] = F.count_distinct(stray)
+    for column in checks.unique:
+        # A repeated value is counted at its second row, in the order that marts are built in.
+        in_order = f"(PARTITION BY currency_pair ORDER BY {column})"
+        previous, before_that = (f"lag({column}, {n}) OVER {in_order}" for n in (1, 2))
+        is_second = f"{column} = {previous} AND NOT ({column} <=> {before_that})"
+        relation = relation.selectExpr("*", f"{is_second} AS {column}_repeats")
+        failures[column, "unique"] = F.count_if(f"{column}_repeats")
+
+    rows = ", ".join(
+        f"'{name}', '{column}', '{check}', counts[{place}]"
+        for place, (column, check) in enumerate(failures)
     )
-    return counts.selectExpr(
-        f"stack({len(failures)}, {labelled}) AS (column_name, check_name, failures)"
+    return relation.agg(F.array(*failures.values()).alias("counts")).selectExpr(
+        f"stack({len(failures)}, {rows}) AS (relation, column_name, check_name, failures)"
     )

@@ -84,7 +84,7 @@ def within_years(rows: DataFrame, day: str, years: tuple[int, int]) -> DataFrame
 
 def with_volatility_measures(trend: DataFrame, volatility: DataFrame) -> DataFrame:
     """The trend and volatility marts side by side, one row per pair and day."""
-    return trend.join(volatility.drop("rate").hint("shuffle_hash"), ["currency_pair", "rate_date"])
+    return trend.join(volatility.drop("rate").hint("merge"), ["currency_pair", "rate_date"])
 
 
 def trend_overlay(

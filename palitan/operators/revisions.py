@@ -11,7 +11,7 @@ from palitan.functions.fixed_point import from_ticks, percent_change
 from palitan.operators.lookup import Lookup
 from palitan.operators.merge import last_per_key
 from palitan.operators.series import usable, with_ticks
-from palitan.runtime import checkpoint, checkpoint_counted, task_count
+from palitan.runtime import checkpoint, checkpoint_measured, task_count
 
 _QUOTE = ["rate_date", "currency_pair"]
 _BY_QUOTE = "PARTITION BY rate_date, currency_pair"
@@ -25,7 +25,7 @@ def revision_history(loads: DataFrame, max_loads_per_task: int = 500_000) -> Dat
     """
     timed = usable(loads).where("loaded_at IS NOT NULL")
     counts = timed.groupBy(*_QUOTE).count()
-    crowded, n_crowded = checkpoint_counted(counts.where(f"count > {max_loads_per_task}"))
+    crowded, n_crowded = checkpoint_measured(counts.where(f"count > {max_loads_per_task}"))
     if not n_crowded:
         return _versions(timed)
     lookup = Lookup(crowded, _QUOTE)
@@ -124,7 +124,7 @@ def _with_time_slice(loads: DataFrame) -> DataFrame:
     n_slices = max(task_count(loads.sparkSession), 2)
     shares = [cut / n_slices for cut in range(1, n_slices)]
     cuts = distinct.groupBy(*_QUOTE).agg(F.percentile_approx("loaded_at", shares).alias("cuts"))
-    with_cuts = Lookup(cuts, _QUOTE, row_bytes=128 + 8 * n_slices).join(distinct, "inner")
+    with_cuts = Lookup(cuts, _QUOTE).join(distinct, "inner")
     return with_cuts.withColumn("slice", count_up_to("cuts", "loaded_at", n_slices)).drop("cuts")
 
 

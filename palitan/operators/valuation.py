@@ -35,7 +35,7 @@ class RateHistory:
             F.expr("min(rate_date) AS block_start"),
             collect_in_order("ticks", "rate_date").alias("block_ticks"),
         )
-        self._blocks = Lookup(blocks, ["currency_pair", "block"], row_bytes=10 * _BLOCK_DAYS)
+        self._blocks = Lookup(blocks, ["currency_pair", "block"])
 
     def with_rate_on(self, rows: DataFrame, day: str, name: str) -> DataFrame:
         """Add ``name``, the rate of each row's pair on ``day``; null if the series lacks it."""

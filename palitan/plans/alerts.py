@@ -8,6 +8,7 @@ from palitan.defaults import ALERT_THRESHOLD_PCT, REPORT_DATE
 from palitan.operators import alerts, exposure
 from palitan.operators.trend import latest_trend
 from palitan.plans.common import read_quotes, read_series
+from palitan.runtime import spread
 from palitan.sources.inputs import ALERT_RULES, CONTRACTS, RATE_LOADS
 
 
@@ -38,7 +39,7 @@ def alert_threshold_sweep(spark: SparkSession, data_dir: str, as_of: date = REPO
 
 def subscriber_alerts(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Every user's own threshold applied to the history of their pair."""
-    rules = ALERT_RULES.read(spark, data_dir)
+    rules = spread(ALERT_RULES.read(spark, data_dir), "rule_id")
     return alerts.subscriber_alerts(rules, read_series(spark, data_dir, as_of))
 
 

@@ -8,6 +8,7 @@ from palitan.defaults import REPORT_DATE
 from palitan.operators import exposure, sketches, valuation
 from palitan.operators.trend import latest_trend
 from palitan.plans.common import read_series
+from palitan.runtime import spread
 from palitan.sources.inputs import CONTRACTS, RATE_LOADS
 
 
@@ -31,7 +32,8 @@ def contract_margin_erosion(
 ) -> DataFrame:
     """How far rate swings cut each contract's margin while it was open."""
     history = valuation.RateHistory(read_series(spark, data_dir, as_of))
-    return valuation.margin_erosion(CONTRACTS.read(spark, data_dir), history, as_of)
+    contracts = spread(CONTRACTS.read(spark, data_dir), "contract_id")
+    return valuation.margin_erosion(contracts, history, as_of)
 
 
 def contract_break_even(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:

@@ -9,7 +9,7 @@ from palitan.jobs import ingest, load
 from palitan.operators import reports, validate
 from palitan.plans.common import landed_documents, stack_rate_tables, starting_warehouse
 from palitan.sources import inputs
-from palitan.sources.tables import CROSS_RATES, HOME_CPI, RATES, TREND_MART, VOLATILITY_MART
+from palitan.sources.tables import CROSS_RATES, RATES, RAW_TABLES, TREND_MART, VOLATILITY_MART
 from palitan.sources.warehouse import Warehouse
 
 
@@ -73,7 +73,8 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both tables after an ingest that stops once the rates are stored and is then resumed."""
     warehouse = starting_warehouse(spark, data_dir, RATES, CROSS_RATES)
     documents = landed_documents(spark, data_dir)
-    load_id = ingest.ingest(documents, warehouse, targets=[RATES]).load_id
+    load_id = load.new_load_id()
+    ingest.ingest(documents, warehouse, load_id=load_id, targets=[RATES])
 
     reopened = Warehouse(spark, warehouse.root)
     ingest.ingest(documents, reopened, load_id=load_id)
@@ -84,7 +85,7 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_and_refresh(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The daily run from end to end, shown by the main measures of the marts that it wrote."""
-    warehouse = starting_warehouse(spark, data_dir, RATES, CROSS_RATES, HOME_CPI)
+    warehouse = starting_warehouse(spark, data_dir, *RAW_TABLES)
     ingest.daily_run(landed_documents(spark, data_dir), warehouse, as_of)
     marts = reports.with_volatility_measures(warehouse.read(TREND_MART), warehouse.read(VOLATILITY_MART))
     return marts.selectExpr(

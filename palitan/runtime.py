@@ -47,11 +47,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`checkpoint`, counting the rows in the same pass."""
+def checkpoint_measured(rows: DataFrame, measure: str = "count(*)") -> tuple[DataFrame, int]:
+    """Like :func:`checkpoint`, taking a SQL aggregate of the rows in the same pass; 0 if it is null."""
     observation = Observation()
-    saved = checkpoint(rows.observe(observation, F.count("*").alias("n_rows")))
-    return saved, observation.get["n_rows"]
+    saved = checkpoint(rows.observe(observation, F.expr(f"{measure} AS measure")))
+    return saved, observation.get["measure"] or 0
 
 
 @contextmanager
@@ -79,5 +79,15 @@ def task_count(spark: SparkSession) -> int:
     return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def spread(scan: DataFrame, *key: str) -> DataFrame:
+    """Spread a table over the cores if it has too few splits for heavy work on each row.
+
+    Rows are dealt out evenly, or by a unique ``key``. A table with enough splits is returned as it
+    is, so only small tables are ever shuffled.
+    """
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(n_cores, *key) if 2 * scan.rdd.getNumPartitions() <= n_cores else scan
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"

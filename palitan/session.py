@@ -10,6 +10,8 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job generates a few hundred classes, which each micro-batch would otherwise compile again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # These apply unless the cluster or the caller has chosen otherwise.

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from palitan.runtime import spread
 from palitan.sources.inputs import DOCUMENTS
 
 _RESPONSE_SCHEMA = (
@@ -11,16 +12,8 @@ _RESPONSE_SCHEMA = (
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Documents stored as Parquet.
-
-    Pages compress so well that a table with too few splits for the cores can still take long to
-    parse. Such a small table is spread out first; a large one is parsed where it is read.
-    """
-    documents = DOCUMENTS.read_path(spark, path)
-    n_cores = spark.sparkContext.defaultParallelism
-    if documents.rdd.getNumPartitions() * 2 <= n_cores:
-        return documents.repartition(n_cores, "doc_id")
-    return documents
+    """Documents stored as Parquet. They compress so well that even a few splits take long to parse."""
+    return spread(DOCUMENTS.read_path(spark, path))
 
 
 def write_bundles(documents: DataFrame, folder: str) -> None:

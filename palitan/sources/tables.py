@@ -4,6 +4,9 @@ from dataclasses import dataclass, replace
 
 from palitan.sources import inputs
 
+# The partitioning of tables that are always written whole.
+ONE_PARTITION = "0"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -16,7 +19,7 @@ class Table:
     name: str
     schema: str
     key: tuple[str, ...]
-    partition: str = "0"
+    partition: str = ONE_PARTITION
     keep_first: tuple[str, ...] = ()
 
     def with_columns(self, schema: str) -> "Table":
@@ -30,6 +33,7 @@ _BY_YEAR = "year(rate_date)"
 RATES = Table("fx_daily", inputs.RATE_LOADS.schema, _PAIR_AND_DAY, _BY_YEAR)
 CROSS_RATES = Table("cross_rates", inputs.CROSS_RATES.schema, ("rate_date", "base_currency"), _BY_YEAR)
 HOME_CPI = Table("cpi_monthly", inputs.HOME_CPI.schema, ("period_date",), keep_first=("source",))
+RAW_TABLES = (RATES, CROSS_RATES, HOME_CPI)
 
 
 def _rejects_of(records: inputs.Input) -> Table:

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from palitan.operators.merge import upsert
 from palitan.runtime import scratch_folder
 from palitan.sources.folders import Folder
-from palitan.sources.tables import Table
+from palitan.sources.tables import ONE_PARTITION, Table
 
 PARTITION = "part"
 
@@ -126,19 +126,23 @@ class Warehouse:
         partitions: Collection[int] | None = None,
         order: Sequence[str] = (),
         load_id: str | None = None,
+        only_changes: bool = False,
     ) -> None:
         """Rewrite the table, or ``partitions`` that cover all ``rows``, with the rows merged in.
 
-        See :func:`palitan.operators.merge.upsert` for which row of a key wins.
+        See :func:`palitan.operators.merge.upsert` for which row of a key wins. With
+        ``only_changes``, a row that equals the stored one does not count as written by this load.
         """
         audited = table.with_columns(_AUDIT_SCHEMA)
         stamp = F.lit(load_id).cast("string")
+        compared = StructType.fromDDL(table.schema).names if only_changes else []
         merged = upsert(
             self.read(audited, partitions),
             rows.withColumns({"created_by": stamp, "updated_by": stamp}),
             table.key,
             order,
             keep_first=[*table.keep_first, "created_by"],
+            unless_equal=[name for name in compared if name not in table.key],
         )
         self.replace_partitions(audited, merged)
 
@@ -161,13 +165,13 @@ class Warehouse:
     def _write(
         self, table: Table, rows: DataFrame, mode: str, written: Observation | None = None
     ) -> None:
+        typed = rows.to(StructType.fromDDL(table.schema))
         # Rebalancing splits large partitions and merges small ones into files of a good size.
-        arranged = (
-            rows.to(StructType.fromDDL(table.schema))
-            .selectExpr("*", f"{table.partition} AS {PARTITION}")
-            .hint("rebalance", PARTITION)
-            .sortWithinPartitions(PARTITION, *table.key)
+        balanced = typed.selectExpr("*", f"{table.partition} AS {PARTITION}").hint(
+            "rebalance", *([] if table.partition == ONE_PARTITION else [PARTITION])
         )
+        # Only appended tables are searched by key range, so only they are worth sorting by key.
+        arranged = balanced.sortWithinPartitions(PARTITION, *(table.key if mode == "append" else ()))
         if written:
             arranged = arranged.observe(written, F.collect_set(PARTITION).alias("partitions"))
         writer = arranged.write.mode(mode).option("partitionOverwriteMode", "dynamic")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from palitan.jobs import export, ingest, load, refresh
 from palitan.operators.reports import latest_cross_rates
-from palitan.operators.series import daily_series
+from palitan.operators.series import current_rates, daily_series
 from palitan.operators.trend import trend_mart
 from palitan.sources import inputs, landing, tables
 from palitan.sources.warehouse import Warehouse
@@ -157,7 +157,7 @@ def test_a_refresh_leaves_no_rows_of_an_earlier_one(spark, warehouse):
 
 def test_an_updated_trend_mart_equals_a_rebuilt_one(spark, awkward_dir, warehouse):
     as_of = date(2025, 10, 15)
-    warehouse.upsert(tables.RATES, inputs.RATE_LOADS.read(spark, awkward_dir))
+    warehouse.replace(tables.RATES, current_rates(inputs.RATE_LOADS.read(spark, awkward_dir)))
     refresh.refresh_from_warehouse(warehouse, as_of)
     report = load.load_records(load.RATE_FEED, inputs.RATE_RECORDS.read(spark, awkward_dir), warehouse)
     touched = warehouse.read_written(tables.RATES, report.load_id)

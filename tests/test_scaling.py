@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from palitan.defaults import REPORT_DATE
-from palitan.operators import comovement, revisions, volatility
+from palitan.operators import comovement, lookup, revisions, volatility
 from palitan.operators.components import component_roots
 from palitan.operators.lookup import Lookup
 from palitan.operators.series import quotes_through
@@ -25,21 +25,31 @@ def physical_plan(frame, capsys):
     return capsys.readouterr().out
 
 
+@pytest.mark.usefixtures("nothing_fits_a_broadcast")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, how):
     facts = spark.range(3_000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS k", "id")
     table = spark.range(0, 3_000, 2).selectExpr("id AS k", "-id AS value")
-    salted = Lookup(table, ["k"], limit_bytes=0).join(facts, how)
+    salted = Lookup(table, ["k"]).join(facts, how)
     assert tuples(salted) == tuples(facts.join(table, "k", how))
 
 
+def test_a_lookup_is_broadcast_only_while_its_measured_bytes_fit(spark, monkeypatch, capsys):
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 100_000)
+    for length, is_shuffled in ((10, False), (10_000, True)):
+        table = spark.range(10).selectExpr("id", f"sequence(1, {length}) AS values")
+        joined = Lookup(table, ["id"]).join(spark.range(100))
+        assert ("SortMergeJoin" in physical_plan(joined, capsys)) == is_shuffled
+
+
+@pytest.mark.usefixtures("nothing_fits_a_broadcast")
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
 def test_a_salted_lookup_spreads_a_hot_key_over_tasks(spark, settings, hot_key):
     if task_count(spark) < 4:
         pytest.skip("with so few cores, no key exceeds a task's share")
     settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"})
     facts = spark.range(20_000).selectExpr(f"IF(id % 4 > 0, {hot_key}, id) AS k", "id")
-    joined = Lookup(spark.range(100).toDF("k"), ["k"], limit_bytes=0).join(facts)
+    joined = Lookup(spark.range(100).toDF("k"), ["k"]).join(facts)
     sizes = joined.selectExpr("spark_partition_id() AS task").toArrow()["task"].value_counts()
     assert max(sizes.field("counts").to_pylist()) < 9_000
 
