@@ -166,7 +166,8 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
         options["as_of"] = args.as_of
     elif args.job == "bookings":
         options["history"] = RateHistory(daily_series(warehouse.read(RATES), args.as_of))
-    start_job(source.read_stream(warehouse.spark, args.inbox), warehouse, **options).awaitTermination()
+    stream = source.read_stream(warehouse.spark, args.inbox)
+    start_job(stream, warehouse, **options).awaitTermination()
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -23,8 +23,8 @@ _TOKEN = re.compile(
     r"""
     ( [^<]*+ (?: <(?![a-z/!?]) [^<]*+ )*+ )
     (?: < (t[dh]) (?: \s++ \w++ = "[^"]*+" )*+ \s*+ > ([^<]*+) </ \2 \s*+ >
-      | <script[\s/>] .*? (?: </script\s*> | \Z )
-      | <style[\s/>]  .*? (?: </style\s*>  | \Z )
+      | <script (?=[\s>]) (?![^>]*/>) .*? (?: </script\s*> | \Z )
+      | <style  (?=[\s>]) (?![^>]*/>) .*? (?: </style\s*>  | \Z )
       | < (/?) ([a-z][^\s/>]*+)
           (?: [^>=/]++ | /(?!>) | =\s*+ (?: "[^"]*+" | '[^']*+' | [^\s>]*+ ) )*+ (/?) >
       | <!-- .*? (?: --> | \Z )

@@ -11,6 +11,12 @@ from palitan.defaults import HOME_CURRENCY
 
 _OPTIONS = "map('allowSingleQuotes', 'false')"
 
+# Strings that spell an object get a mark, or the next level would take them for one.
+_OBJECT_IN_STRING = r'"(?=(?:\s|\\[nrt])*+\{)'
+
+# Rates with many digits are put in quotes, or they would be rounded to a double first.
+_LONG_RATE = rf'("{HOME_CURRENCY}"\s*+:\s*+)((?:0|[1-9]\d*+)\.\d{{7,}}+(?:[eE][+-]?\d++)?)'
+
 
 def latest_rows(body: str) -> Column:
     """A payload with one quote as a single row of two texts, the date and the rate."""
@@ -27,11 +33,11 @@ def history_rows(body: str) -> Column:
 
 def _whole_object(body: str) -> str:
     """An array holding the body's members, last first, if it is one complete object; else empty."""
-    # Strings that spell an object are marked, or the next level would take them for one.
-    marked = rf"""regexp_replace({body}, r'"(?=(?:\s|\\[nrt])*+\{{)', '"?')"""
+    marked = f"regexp_replace({body}, r'{_OBJECT_IN_STRING}', '\"?')"
+    quoted = f"regexp_replace({marked}, r'{_LONG_RATE}', '$1\"$2\"')"
     # Spark stops reading after the first value. Inside brackets, whatever follows is read too.
-    values = f"from_json(concat('[', {marked}, ',null]'), 'array<map<string,string>>', {_OPTIONS})"
-    complete = f"filter(array({values}), parsed -> size(parsed) = 2)"
+    values = f"from_json(concat('[', {quoted}, ',null]'), 'array<map<string,string>>', {_OPTIONS})"
+    complete = f"filter(array({values}), parsed -> size(parsed) = 2 AND parsed[0] IS NOT NULL)"
     return f"transform({complete}, parsed -> reverse(map_entries(parsed[0])))"
 
 

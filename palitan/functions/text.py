@@ -16,6 +16,7 @@ MONTH_NAMES = (
 ).split()
 
 _NUMERAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_YEAR = r"\A0*+[0-9]{1,4}\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _DASHED_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 _SLASHED_DATE = r"\A([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})\z"
@@ -43,7 +44,7 @@ def parse_rate(text: str) -> Column:
 
 def parse_year(text: str) -> Column:
     """A run of ASCII digits as a year up to 9999."""
-    return F.expr(rf"CASE WHEN {text} RLIKE r'\A0*+[0-9]{{1,4}}\z' THEN try_cast({text} AS INT) END")
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_YEAR}' THEN try_cast({text} AS INT) END")
 
 
 def parse_iso_date(text: str) -> Column:

@@ -84,7 +84,7 @@ def export_report(
     as_of: date,
     file_format: str = "parquet",
 ) -> None:
-    """Write each dataset, in its reading order, to a folder of its name, replacing an earlier one."""
+    """Write each dataset in reading order to a folder of its name, replacing an earlier one."""
     options = _options(file_format)
 
     def write(dataset: Dataset, rows: DataFrame) -> None:

@@ -1,9 +1,10 @@
 """Ingesting landed documents into the rate and cross-rate tables."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from palitan.jobs.refresh import refresh_from_warehouse
 from palitan.operators import extract
 from palitan.runtime import cached, run_together
 from palitan.sources.tables import CROSS_RATES, RATES, RAW_TABLES, REJECTED_CELLS, Table
-from palitan.sources.warehouse import Warehouse
+from palitan.sources.warehouse import Extent, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -51,16 +52,16 @@ def ingest(
     if mode not in MODES:
         raise ValueError(f"unknown mode {mode!r}; choose from {', '.join(MODES)}")
     warehouse.create(*RAW_TABLES)
-    pending = [
-        table
+    kinds_of = {
+        table: kinds
         for table in targets
-        if _kinds_feeding(table, MODES[mode]) and not (load_id and warehouse.has_load(table, load_id))
-    ]
-    if not pending:
-        return LoadReport(load_id or new_load_id(), 0, 0)
-    kinds = [kind for table in pending for kind in _kinds_feeding(table, MODES[mode])]
-    records = extract.extract_records(documents, kinds, first_year)
-    return _store(records, kinds, warehouse, pending, load_id)
+        if (kinds := _kinds_feeding(table, mode))
+        and not (load_id and warehouse.has_load(table, load_id))
+    }
+    if not kinds_of:
+        return LoadReport(load_id or new_load_id(), {}, 0)
+    records = extract.extract_records(documents, list(chain(*kinds_of.values())), first_year)
+    return _store(records, kinds_of, warehouse, load_id)
 
 
 def backfill(documents: DataFrame, warehouse: Warehouse, start: date, end: date) -> LoadReport:
@@ -72,7 +73,7 @@ def backfill(documents: DataFrame, warehouse: Warehouse, start: date, end: date)
     records = extract.extract_records(documents, kinds).where(
         f"rate_date IS NULL OR rate_date BETWEEN {date_sql(start)} AND {date_sql(end)}"
     )
-    return _store(records, kinds, warehouse, [RATES])
+    return _store(records, {RATES: kinds}, warehouse)
 
 
 def daily_run(
@@ -92,38 +93,45 @@ def daily_run(
     return report
 
 
-def _kinds_feeding(table: Table, kinds: Sequence[str]) -> list[str]:
-    return [kind for kind in kinds if (kind == extract.CROSS_PAGE) == (table.name == CROSS_RATES.name)]
+def _kinds_feeding(table: Table, mode: str) -> list[str]:
+    takes_cross_pages = table.name == CROSS_RATES.name
+    return [kind for kind in MODES[mode] if (kind == extract.CROSS_PAGE) == takes_cross_pages]
+
+
+def _rows_for(table: Table, kinds: Sequence[str], records: DataFrame) -> DataFrame:
+    """The records that these kinds of document submit, as rows of the table with their order."""
+    needs_fallback = {extract.DAILY_PAGE, extract.LATEST_PAYLOAD} <= set(kinds)
+    choose = extract.submitted_records if needs_fallback else extract.valid_records
+    return choose(records.where(F.col("kind").isin(*kinds))).selectExpr(
+        *_ROW_OF_TABLE[table.name], "source", "fetched_at AS loaded_at", *extract.LOAD_ORDER
+    )
 
 
 def _store(
     records: DataFrame,
-    kinds: Sequence[str],
+    kinds_of: Mapping[Table, Sequence[str]],
     warehouse: Warehouse,
-    targets: Sequence[Table],
     resumable_as: str | None = None,
 ) -> LoadReport:
-    """Set rejected records aside first, so that a table noted as loaded lacks nothing."""
+    """Write each table and the rejected records, side by side, from one extraction."""
     load_id = resumable_as or new_load_id()
-    has_fallback = {extract.DAILY_PAGE, extract.LATEST_PAYLOAD} <= set(kinds)
-    choose = extract.submitted_records if has_fallback else extract.valid_records
-
-    def upsert(table: Table, submitted: DataFrame) -> int:
-        rows = submitted.where(F.col("kind").isin(_kinds_feeding(table, kinds))).selectExpr(
-            *_ROW_OF_TABLE[table.name], "source", "fetched_at AS loaded_at", *extract.LOAD_ORDER
-        )
-        extent = warehouse.upsert(table, rows, extract.LOAD_ORDER, load_id)
-        if resumable_as:
-            warehouse.note_load(table, load_id)
-        return extent.n_rows
+    written: dict[Table, Extent] = {}
+
+    def write(table: Table) -> None:
+        if table == REJECTED_CELLS:
+            written[table] = warehouse.insert_new(table, extract.rejected_records(records))
+        else:
+            rows = _rows_for(table, kinds_of[table], records)
+            written[table] = warehouse.upsert(table, rows, extract.LOAD_ORDER, load_id)
+        # A table counts as loaded only once the rejects of its documents are stored as well.
+        if resumable_as and REJECTED_CELLS in written:
+            for loaded in [target for target in kinds_of if target in written]:
+                warehouse.note_load(loaded, load_id)
 
     with cached(records):
-        submitted, rejected = run_together(
-            warehouse.spark,
-            lambda: choose(records),
-            lambda: warehouse.insert_new(REJECTED_CELLS, extract.rejected_records(records)),
-        )
-        counts = run_together(warehouse.spark, *(partial(upsert, t, submitted) for t in targets))
-    report = LoadReport(load_id, sum(counts), rejected.n_rows)
-    log.info("ingested %s: %s", ", ".join(kinds), report)
+        tables = [*kinds_of, REJECTED_CELLS]
+        run_together(warehouse.spark, *(partial(write, table) for table in tables))
+    submitted = {table.name: written[table] for table in kinds_of}
+    report = LoadReport(load_id, submitted, written[REJECTED_CELLS].n_rows)
+    log.info("%s, %s", " and ".join(submitted), report)
     return report

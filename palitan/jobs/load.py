@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from palitan.operators import validate
 from palitan.runtime import cached, run_together
 from palitan.sources import inputs, tables
-from palitan.sources.warehouse import Warehouse
+from palitan.sources.warehouse import Extent, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -19,12 +19,20 @@ RECORD_ORDER = ("received_at", "record_id")
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load did. Records count as submitted even if a later one overwrites them."""
+    """What a load did: where its valid records fell in each table, and how many it set aside."""
 
     load_id: str
-    n_submitted: int
+    submitted: Mapping[str, Extent]
     n_rejected: int
 
+    @property
+    def n_submitted(self) -> int:
+        """The number of valid records, including those that a later one overwrote."""
+        return sum(extent.n_rows for extent in self.submitted.values())
+
+    def __str__(self) -> str:
+        return f"load {self.load_id}: {self.n_submitted} submitted, {self.n_rejected} rejected"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -38,7 +46,10 @@ class Feed:
 
 RATE_FEED = Feed(inputs.RATE_RECORDS, validate.check_rates, tables.RATES, tables.REJECTED_RATES)
 CROSS_RATE_FEED = Feed(
-    inputs.CROSS_RECORDS, validate.check_cross_rates, tables.CROSS_RATES, tables.REJECTED_CROSS_RATES
+    inputs.CROSS_RECORDS,
+    validate.check_cross_rates,
+    tables.CROSS_RATES,
+    tables.REJECTED_CROSS_RATES,
 )
 CPI_FEED = Feed(inputs.CPI_RECORDS, validate.check_cpi, tables.HOME_CPI, tables.REJECTED_CPI)
 
@@ -58,6 +69,6 @@ def load_records(feed: Feed, records: DataFrame, warehouse: Warehouse) -> LoadRe
             lambda: warehouse.upsert(feed.table, validate.accepted(checked), RECORD_ORDER, load_id),
             lambda: warehouse.insert_new(feed.rejects, validate.rejected(checked)),
         )
-    report = LoadReport(load_id, submitted.n_rows, rejected.n_rows)
-    log.info("loaded %s: %s", feed.table.name, report)
+    report = LoadReport(load_id, {feed.table.name: submitted}, rejected.n_rows)
+    log.info("%s, %s", feed.table.name, report)
     return report

@@ -10,16 +10,12 @@ from pyspark.sql import functions as F
 from palitan.defaults import ALERT_THRESHOLD_PCT
 from palitan.functions.dates import date_sql
 from palitan.functions.fixed_point import moved_by
-from palitan.operators.series import BY_DATE, log_returns
+from palitan.functions.windows import BY_DATE, EARLIER
+from palitan.operators.series import log_returns
 from palitan.runtime import checkpoint
 
 RECENT_SPANS = (5, 20, 100)
 
-_EARLIER = (
-    "(PARTITION BY currency_pair ORDER BY rate_date"
-    " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-)
-
 
 def alert_risk(
     quotes: DataFrame, cutoff: date, threshold_pct: float = ALERT_THRESHOLD_PCT
@@ -33,7 +29,8 @@ def alert_risk(
     later = cases.where(f"rate_date >= {date_sql(cutoff)}")
 
     n_cases, n_big = training.selectExpr("count(*)", "count_if(big_move)").first()
-    chance = _trained_chance(training) if 0 < n_big < n_cases else F.lit((n_big + 1) / (n_cases + 2))
+    smoothed_share = F.lit((n_big + 1) / (n_cases + 2))
+    chance = _trained_chance(training) if 0 < n_big < n_cases else smoothed_share
     return later.select("currency_pair", "rate_date", "big_move", chance.alias("probability"))
 
 
@@ -43,7 +40,7 @@ def labelled_cases(quotes: DataFrame, threshold_pct: float = ALERT_THRESHOLD_PCT
     The features are the logarithms of the wait since the last quote, of the pair's odds of a big
     move so far, and of its mean move over several recent spans.
     """
-    # Moves are measured in thresholds, and capped so that a slipped decimal point does not dominate.
+    # Moves are measured in thresholds, and clipped lest a slipped decimal point dominate.
     moves = log_returns(quotes).withColumns(
         {
             "big_move": moved_by("ticks", "previous_ticks", threshold_pct),
@@ -52,16 +49,16 @@ def labelled_cases(quotes: DataFrame, threshold_pct: float = ALERT_THRESHOLD_PCT
     )
     past = moves.selectExpr(
         "*",
-        f"count(*) OVER {_EARLIER} AS n_past",
-        f"coalesce(sum(int(big_move)) OVER {_EARLIER}, 0) AS n_big",
-        f"coalesce(sum(size) OVER {_EARLIER}, 0) AS total",
+        f"count(*) OVER {EARLIER} AS n_past",
+        f"coalesce(sum(int(big_move)) OVER {EARLIER}, 0) AS n_big",
+        f"coalesce(sum(size) OVER {EARLIER}, 0) AS total",
     )
     features = [
         "ln(datediff(rate_date, previous_date))",
         "ln((n_big + 0.5) / (n_past - n_big + 2))",
         *(
-            f"ln((total - lag(total, {span}, 0) OVER {BY_DATE} + 0.5) / (least(n_past, {span}) + 1))"
-            for span in RECENT_SPANS
+            f"ln((total - lag(total, {n}, 0) OVER {BY_DATE} + 0.5) / (least(n_past, {n}) + 1))"
+            for n in RECENT_SPANS
         ),
     ]
     return past.selectExpr(
@@ -70,7 +67,7 @@ def labelled_cases(quotes: DataFrame, threshold_pct: float = ALERT_THRESHOLD_PCT
 
 
 def _trained_chance(training: DataFrame) -> Column:
-    """The fitted model as an expression of ``features``, so that scoring stays in generated code."""
+    """The fitted model as an expression of ``features``, so that scoring needs no UDF."""
     examples = training.select(
         array_to_vector(F.col("features")).alias("features"), F.expr("double(big_move) AS label")
     )

@@ -27,12 +27,11 @@ def basket_weights(quotes: DataFrame, anchors: Sequence[str] = ANCHOR_CURRENCIES
     pair, is_anchor = F.col("currency_pair"), F.col("currency_pair").isin(anchor_pairs)
     inputs = [f"x{place}" for place in range(len(anchors))]
     returns = log_returns(quotes).where("datediff(rate_date, previous_date) = 1")
-    anchor_days = (
-        returns.where(is_anchor)
-        .groupBy("rate_date")
-        .agg(*(F.max(F.when(pair == p, F.col("log_return"))).alias(x) for p, x in zip(anchor_pairs, inputs)))
-        .dropna()
+    side_by_side = (
+        F.max(F.when(pair == anchor, F.col("log_return"))).alias(name)
+        for anchor, name in zip(anchor_pairs, inputs)
     )
+    anchor_days = returns.where(is_anchor).groupBy("rate_date").agg(*side_by_side).dropna()
     variables = [*inputs, "log_return"]
     covariances = (f"covar_pop({a}, {b})" for i, a in enumerate(variables) for b in variables[i:])
     # The anchors have one row per day, so the calendar bounds the broadcast.
@@ -47,7 +46,8 @@ def basket_weights(quotes: DataFrame, anchors: Sequence[str] = ANCHOR_CURRENCIES
         )
         .where(f"n_days >= {MIN_DAYS}")
     )
-    fitted = moments.withColumn("fit", F.pandas_udf(_solve_all, "array<double>")("means", "covariances"))
+    solve = F.pandas_udf(_solve_all, "array<double>")
+    fitted = moments.withColumn("fit", solve("means", "covariances"))
     figures = [*(f"w_{code.lower()}" for code in anchors), "intercept", "r_squared"]
     return fitted.selectExpr(
         "currency_pair", "n_days", *(f"get(fit, {i}) AS {name}" for i, name in enumerate(figures))
@@ -59,7 +59,7 @@ def _solve_all(means: pd.Series, covariances: pd.Series) -> pd.Series:
 
 
 def _solve(means: np.ndarray, upper_triangle: np.ndarray) -> list[float]:
-    """The weights, the intercept and the share of variance explained, as far as they are defined."""
+    """The weights, the intercept and the share of variance explained, as far as they exist."""
     matrix = np.empty((len(means), len(means)))
     rows, columns = np.triu_indices(len(means))
     matrix[rows, columns] = matrix[columns, rows] = upper_triangle

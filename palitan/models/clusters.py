@@ -20,6 +20,7 @@ MAX_STARTS = 8
 
 def risk_profiles(quotes: DataFrame, threshold_pct: float = ALERT_THRESHOLD_PCT) -> DataFrame:
     """Per pair with enough returns: their mean size, their mean, and the share that would alert."""
+    is_big = moved_by("ticks", "previous_ticks", threshold_pct)
     profiles = (
         log_returns(quotes)
         .groupBy("currency_pair")
@@ -27,7 +28,7 @@ def risk_profiles(quotes: DataFrame, threshold_pct: float = ALERT_THRESHOLD_PCT)
             F.expr("count(*) AS n_returns"),
             F.expr("avg(abs(log_return)) AS mean_move"),
             F.expr("avg(log_return) AS drift"),
-            F.avg(moved_by("ticks", "previous_ticks", threshold_pct).cast("int")).alias("alert_share"),
+            F.avg(is_big.cast("int")).alias("alert_share"),
         )
     )
     return profiles.where(f"n_returns >= {MIN_RETURNS}").drop("n_returns")

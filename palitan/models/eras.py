@@ -8,7 +8,9 @@ from palitan.operators.monthly import monthly_means
 
 SEGMENT_PENALTY = 0.02
 
-_SCHEMA = "currency_pair string, start_month date, end_month date, n_months bigint, level_rate double"
+_SCHEMA = (
+    "currency_pair string, start_month date, end_month date, n_months bigint, level_rate double"
+)
 
 
 def level_shifts(series: DataFrame, penalty: float = SEGMENT_PENALTY) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from palitan.functions.dates import date_sql
 from palitan.functions.fixed_point import TICKS_PER_UNIT
+from palitan.functions.windows import BY_DATE, SO_FAR
 from palitan.operators.lookup import Lookup
-from palitan.operators.series import BY_DATE, SO_FAR, with_previous
+from palitan.operators.series import with_previous
 
 HORIZON_DAYS = 30
 
@@ -26,13 +27,14 @@ _MOMENTS = {"n": "days", "sx": "days * x", "sxx": "days * x * x", "sd": "d", "sx
 
 def fit_models(series: DataFrame, as_of: date) -> DataFrame:
     """One model per pair with enough history, from a series that ends on ``as_of``."""
-    is_last = f"rate_date = {date_sql(as_of)}"
+    # Filled days need no rows of their own, as the next row counts them.
     totals = (
-        _steps(series.where(f"NOT is_filled OR {is_last}"))
+        _steps(series.where(f"NOT is_filled OR rate_date = {date_sql(as_of)}"))
         .groupBy("currency_pair")
         .agg(
             *(F.expr(f"sum({term}) AS {name}") for name, term in _MOMENTS.items()),
-            *(F.expr(f"max(IF({is_last}, {name}, NULL)) AS {name}") for name in ("ticks", "origin")),
+            F.expr("max_by(ticks, rate_date) AS ticks"),
+            F.expr("max(origin) AS origin"),
         )
     )
     return _with_model(totals).select("currency_pair", "ticks", "pull", "first_step")

@@ -47,7 +47,7 @@ def _fit_pair(pair: pd.DataFrame) -> pd.DataFrame:
 
 
 def _search(relative: np.ndarray) -> tuple[float, float, float]:
-    """The likelihood can have several peaks, so try the whole grid before closing in on the best."""
+    """The likelihood can have several peaks, so try the whole grid before closing in on one."""
     step = GRID_STEP
     grid = np.arange(0, MAX_PERSISTENCE, step)
     best = _best_on_grid(relative, grid, grid)

@@ -1,5 +1,7 @@
 """Transformations from DataFrames to DataFrames. None of them reads or writes a table.
 
+Most are lazy. Those that size a join or iterate compute a part at once, into a checkpoint.
+
 Rates pass through three shapes, which the argument names follow:
 
 ``loads``

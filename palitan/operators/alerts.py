@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from palitan.defaults import ALERT_THRESHOLD_PCT
 from palitan.functions.arrays import count_up_to
 from palitan.functions.dates import date_sql
-from palitan.functions.fixed_point import TICKS_PER_UNIT, percent_change_ticks
+from palitan.functions.fixed_point import TICKS_PER_UNIT
+from palitan.functions.windows import BEFORE_THIS_ROW, BY_DATE
 from palitan.operators.lookup import Lookup
-from palitan.operators.series import BY_DATE, last_loaded_rate, with_previous
+from palitan.operators.series import last_loaded_rate, with_change
 
 # The wording of alerts.
 TRIGGERED_MESSAGE = "⚠️ ALERT: Peso %s by %s%% today (₱%s → ₱%s)"
@@ -74,7 +75,7 @@ def threshold_sweep(quotes: DataFrame, as_of: date) -> DataFrame:
     A filled day never moves, so the quotes suffice. Each is counted once, at the highest step that
     it reaches, and the counts are then accumulated downwards.
     """
-    moves = _with_change(quotes).selectExpr(
+    moves = with_change(quotes).selectExpr(
         "*",
         f"least(coalesce(abs(change), 0) div {TICKS_PER_UNIT // 10}, {THRESHOLD_STEPS}) AS reach",
     )
@@ -84,10 +85,7 @@ def threshold_sweep(quotes: DataFrame, as_of: date) -> DataFrame:
         F.expr("max(rate_date) AS last_date"),
     )
     downwards = "(PARTITION BY currency_pair ORDER BY reach DESC)"
-    higher = (
-        "(PARTITION BY currency_pair ORDER BY reach DESC"
-        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    )
+    higher = f"(PARTITION BY currency_pair ORDER BY reach DESC {BEFORE_THIS_ROW})"
     # A row stands for the steps above its own, up to the next one reached. A pair's first quote
     # reaches step 0, so together the rows cover all steps.
     stretches = reached.selectExpr(
@@ -137,7 +135,8 @@ def subscriber_alerts(
               filter(days, (day, i) -> pcts[i] > 0 AND pcts[i] >= threshold)) AS rises""",
     )
     too_early = {
-        f"early_{days}": count_up_to(days, "first_day - 1", _MOVES_PER_TIER) for days in ("days", "rises")
+        "early_days": count_up_to("days", "first_day - 1", _MOVES_PER_TIER),
+        "early_rises": count_up_to("rises", "first_day - 1", _MOVES_PER_TIER),
     }
     return (
         reached.withColumns(too_early)
@@ -177,8 +176,8 @@ def _move_tiers(series: DataFrame, rules: DataFrame) -> DataFrame:
     """The moves that reach any rule of their pair, in arrays of equal length, largest first."""
     floors = rules.groupBy("currency_pair").agg(F.expr("min(threshold) AS least_threshold"))
     moves = (
-        _with_change(series)
-        .selectExpr("currency_pair", "unix_date(rate_date) AS day", f"change / {TICKS_PER_UNIT} AS pct")
+        with_change(series)
+        .selectExpr("*", "unix_date(rate_date) AS day", f"change / {TICKS_PER_UNIT} AS pct")
         .join(floors.hint("merge"), "currency_pair")
         .where("abs(pct) >= least_threshold")
     )
@@ -200,11 +199,6 @@ def _move_tiers(series: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def _with_change(rows: DataFrame) -> DataFrame:
-    """Add ``change``, the rounded percent change against the preceding row, in ticks."""
-    return with_previous(rows).withColumn("change", percent_change_ticks("ticks", "previous_ticks"))
-
-
 def _judge(rates: DataFrame, key: list[str], threshold_pct: float) -> DataFrame:
     """Turn ``rate`` and ``day_before`` into an alert. The change is taken in floating point."""
     both = rates.selectExpr(

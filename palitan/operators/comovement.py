@@ -23,7 +23,7 @@ BLOCK_SIZE = 512
 
 
 def return_vectors(loads: DataFrame, as_of: date, n_days: int = 365) -> DataFrame:
-    """The daily log ``returns`` up to ``as_of`` of each pair that has them all and not all equal."""
+    """The last daily log ``returns`` of each pair that has them all, and not all equal."""
     series = daily_series(loads, as_of, since=as_of - timedelta(days=n_days))
     vectors = (
         log_returns(series)
@@ -55,30 +55,34 @@ def closest_peers(vectors: DataFrame, n_peers: int = 3, block_size: int = BLOCK_
         best_in_tile, "currency_pair string, peer_pair string, correlation double, score double"
     )
     rank = "row_number() OVER (PARTITION BY currency_pair ORDER BY score DESC, peer_pair)"
-    ranked = candidates.selectExpr("currency_pair", f"{rank} AS peer_rank", "peer_pair", "correlation")
+    ranked = candidates.selectExpr(
+        "currency_pair", f"{rank} AS peer_rank", "peer_pair", "correlation"
+    )
     return ranked.where(f"peer_rank <= {n_peers}")
 
 
 def currency_blocs(
     vectors: DataFrame, min_correlation: float = 0.8, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """Groups of pairs joined by chains of strong correlation, each named after its first pair."""
+    """Groups of pairs joined by chains of strong correlation, each named after its first pair.
+
+    A tile gives one edge per pair, to the first pair that it reaches there, however dense the bloc.
+    """
 
     def link_in_tile(tile: pd.DataFrame) -> pd.DataFrame:
         names, correlations = _correlate(tile)
         linked = correlations >= min_correlation
-        return pd.DataFrame(
-            {"currency_pair": names, "reaches": names[_first_reached(linked)], "n_links": linked.sum(1)}
-        )
+        reaches, n_links = names[_first_reached(linked)], linked.sum(axis=1)
+        return pd.DataFrame({"currency_pair": names, "reaches": reaches, "n_links": n_links})
 
     links = checkpoint(
         _tiles(vectors, block_size).applyInPandas(
             link_in_tile, "currency_pair string, reaches string, n_links bigint"
         )
     )
-    roots = component_roots(links.select("currency_pair", "reaches")).toDF("currency_pair", "reaches")
+    roots = component_roots(links.select("currency_pair", "reaches"))
     members = (
-        links.unionByName(roots, allowMissingColumns=True)
+        links.unionByName(roots.toDF("currency_pair", "reaches"), allowMissingColumns=True)
         .groupBy("currency_pair")
         .agg(F.expr("min(reaches) AS bloc"), F.expr("sum(n_links) AS n_links"))
     )
@@ -98,7 +102,7 @@ def _tiles(vectors: DataFrame, block_size: int) -> GroupedData:
 
 
 def _correlate(tile: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """A tile's sorted names and their correlations; minus infinity for those that do not meet here."""
+    """A tile's sorted names and correlations; minus infinity for pairs that meet elsewhere."""
     tile = tile.sort_values("currency_pair")
     returns = np.stack(tile["returns"].to_list())
     returns -= returns.mean(axis=1, keepdims=True)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from palitan.functions.arrays import collect_in_order
 from palitan.functions.dates import date_sql
+from palitan.functions.windows import BY_DATE
 from palitan.operators.lookup import Lookup
-from palitan.operators.series import BY_DATE, daily_series
+from palitan.operators.series import daily_series
 from palitan.operators.valuation import pesos, with_current_values
 from palitan.runtime import task_count
 
@@ -151,7 +152,9 @@ def _book_changes(contracts: DataFrame) -> DataFrame:
     )
 
 
-def _scenario_gains(loads: DataFrame, as_of: date, horizon_days: int, n_scenarios: int) -> DataFrame:
+def _scenario_gains(
+    loads: DataFrame, as_of: date, horizon_days: int, n_scenarios: int
+) -> DataFrame:
     """Per pair, the pesos that one unit gains in each scenario; 0 where history is too short."""
     since = as_of - timedelta(days=n_scenarios + horizon_days - 1)
     moves = daily_series(loads, as_of, since).selectExpr(

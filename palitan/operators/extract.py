@@ -6,7 +6,8 @@ of them is extracted in one scan. Bodies are parsed where they are read and neve
 documents that were delivered twice are reduced to one afterwards, on their small records.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,29 +36,32 @@ HISTORY_PAYLOAD = "history_json"
 
 PAGES = (DAILY_PAGE, MONTHLY_PAGE, CROSS_PAGE)
 SCHEDULED_KINDS = (*PAGES, LATEST_PAYLOAD)
+ALL_KINDS = (*SCHEDULED_KINDS, HISTORY_PAYLOAD)
 
-SOURCE_OF_KIND = {
-    DAILY_PAGE: defaults.DAILY_PAGE_SOURCE,
-    MONTHLY_PAGE: defaults.MONTHLY_PAGE_SOURCE,
-    CROSS_PAGE: defaults.CROSS_PAGE_SOURCE,
-    LATEST_PAYLOAD: defaults.FALLBACK_SOURCE,
-    HISTORY_PAYLOAD: defaults.FALLBACK_SOURCE,
-}
-
-# The order in which records are loaded. A run's monthly means (step 2) follow its daily quote.
+# The order in which records are loaded, so that the last one of a key wins.
 LOAD_ORDER = ("run_id", "step", "doc_id", "row_pos")
 
+_PAYLOAD_READERS = {LATEST_PAYLOAD: payloads.latest_rows, HISTORY_PAYLOAD: payloads.history_rows}
+
+
+class _Layout(NamedTuple):
+    """How one kind of document makes records of a row's ``label`` and each following ``cell``."""
+
+    source: str
+    rate_date: Column
+    symbol: Column
+    rate: Column
+    holds_rates: Column | bool = True
+    n_rates: int = 1
+    step: int = 1
+
 
 def document_rows(documents: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """The rows of the documents of these kinds, as ``row_pos`` and an array of ``cells``."""
-    chosen = documents.where(F.col("kind").isin(*kinds))
-    rows = []
+    rows = [F.when(_is_kind(k), read("body")) for k, read in _PAYLOAD_READERS.items() if k in kinds]
     if set(kinds) & set(PAGES):
-        rows.append(table_rows(F.when(F.col("kind").isin(*PAGES), F.col("body"))))
-    readers = {LATEST_PAYLOAD: payloads.latest_rows, HISTORY_PAYLOAD: payloads.history_rows}
-    rows += [
-        F.when(F.col("kind") == kind, read("body")) for kind, read in readers.items() if kind in kinds
-    ]
+        rows.append(table_rows(F.when(_is_kind(*PAGES), F.col("body"))))
+    chosen = documents.where(_is_kind(*kinds))
     return chosen.withColumn("currency_pair", clean_code("currency_pair")).select(
         "doc_id",
         "run_id",
@@ -85,51 +89,28 @@ def extract_records(
     found. Of a daily page's valid rows only the first counts, and of a history payload's entries
     for one date only the last.
     """
+    layouts = {kind: _layout(kind, first_year, cross_currencies) for kind in kinds}
 
-    def by_kind(cases: Mapping[str, Callable[[], Column]]) -> Column:
-        return F.coalesce(*(F.when(F.expr(f"kind = '{kind}'"), cases[kind]()) for kind in kinds))
-
-    holds_rates = by_kind(
-        {
-            DAILY_PAGE: lambda: F.expr("row_pos > 0"),
-            MONTHLY_PAGE: lambda: parse_year("label") >= first_year,
-            CROSS_PAGE: lambda: F.upper("label").isin(*cross_currencies),
-            LATEST_PAYLOAD: lambda: F.lit(True),
-            HISTORY_PAYLOAD: lambda: F.lit(True),
-        }
-    )
-    rate_date = by_kind(
-        {
-            DAILY_PAGE: lambda: parse_page_date("label"),
-            MONTHLY_PAGE: lambda: F.make_date(parse_year("label"), F.expr("cell_pos + 1"), F.lit(1)),
-            CROSS_PAGE: lambda: utc_date("fetched_at"),
-            LATEST_PAYLOAD: lambda: parse_iso_date("label"),
-            HISTORY_PAYLOAD: lambda: parse_iso_date("label"),
-        }
-    )
-    symbol = F.when(F.expr(f"kind = '{CROSS_PAGE}'"), F.upper("label")).when(
-        is_pair("currency_pair"), F.col("currency_pair")
-    )
+    def by_kind(part: str) -> Column:
+        cases = (F.when(_is_kind(kind), getattr(layout, part)) for kind, layout in layouts.items())
+        return F.coalesce(*cases)
+
+    rate_cells = F.posexplode(F.slice("cells", 2, by_kind("n_rates")))
     cells = (
         document_rows(documents, kinds)
         .selectExpr("*", "get(cells, 0) AS label")
-        .where(holds_rates)
-        .selectExpr(
-            "*",
-            f"posexplode(slice(cells, 2, IF(kind = '{MONTHLY_PAGE}', 12, 1))) AS (cell_pos, cell)",
-        )
-    )
-    numeral = "IF(endswith(kind, 'html'), replace(cell, ',', ''), cell)"
-    parsed = cells.withColumns(
-        {"rate_date": rate_date, "symbol": symbol, "rate": parse_rate(numeral)}
+        .where(by_kind("holds_rates"))
+        .select("*", rate_cells.alias("cell_pos", "cell"))
     )
-    sources = " ".join(f"WHEN '{kind}' THEN '{SOURCE_OF_KIND[kind]}'" for kind in kinds)
-    return _once_each(parsed.drop("cells", "currency_pair")).selectExpr(
+    parsed = cells.withColumns({part: by_kind(part) for part in ("rate_date", "symbol", "rate")})
+    reject_reason = """CASE WHEN rate_date IS NULL THEN 'rate_date'
+                            WHEN symbol IS NULL THEN 'currency_pair'
+                            WHEN rate IS NULL OR rate = 0 THEN 'rate' END"""
+    return _once_each(parsed.drop("cells", "currency_pair")).select(
         "*",
-        f"CASE kind {sources} END AS source",
-        f"IF(kind = '{MONTHLY_PAGE}', 2, 1) AS step",
-        """CASE WHEN rate_date IS NULL THEN 'rate_date' WHEN symbol IS NULL THEN 'currency_pair'
-                WHEN rate IS NULL OR rate = 0 THEN 'rate' END AS reject_reason""",
+        by_kind("source").alias("source"),
+        by_kind("step").alias("step"),
+        F.expr(reject_reason).alias("reject_reason"),
     )
 
 
@@ -150,9 +131,10 @@ def submitted_records(records: DataFrame) -> DataFrame:
     ``records`` is read more than once, so it should be stored or cached.
     """
     valid, run_key = valid_records(records), ["run_id", "symbol"]
-    answered = valid.where(f"kind = '{DAILY_PAGE}'").select(*run_key).distinct()
-    needed = Lookup(answered, run_key).join(valid.where(f"kind = '{LATEST_PAYLOAD}'"), "left_anti")
-    return valid.where(f"kind != '{LATEST_PAYLOAD}'").unionByName(needed)
+    is_fallback = _is_kind(LATEST_PAYLOAD)
+    answered = valid.where(_is_kind(DAILY_PAGE)).select(*run_key).distinct()
+    needed = Lookup(answered, run_key).join(valid.where(is_fallback), "left_anti")
+    return valid.where(~is_fallback).unionByName(needed)
 
 
 def run_totals(documents: DataFrame) -> DataFrame:
@@ -181,6 +163,32 @@ def run_totals(documents: DataFrame) -> DataFrame:
     return totals.selectExpr("*", "n_daily + n_fallback + n_monthly + n_cross AS n_submitted")
 
 
+def _is_kind(*kinds: str) -> Column:
+    return F.expr(f"kind IN ({', '.join(map(repr, kinds))})")
+
+
+def _layout(kind: str, first_year: int, cross_currencies: Sequence[str]) -> _Layout:
+    pair = F.when(is_pair("currency_pair"), F.col("currency_pair"))
+    if kind in _PAYLOAD_READERS:
+        return _Layout(defaults.FALLBACK_SOURCE, parse_iso_date("label"), pair, parse_rate("cell"))
+
+    rate = parse_rate("replace(cell, ',', '')")
+    if kind == DAILY_PAGE:
+        below_heading = F.expr("row_pos > 0")
+        day = parse_page_date("label")
+        return _Layout(defaults.DAILY_PAGE_SOURCE, day, pair, rate, below_heading)
+    if kind == MONTHLY_PAGE:
+        year = parse_year("label")
+        month = F.make_date(year, F.expr("cell_pos + 1"), F.lit(1))
+        return _Layout(
+            defaults.MONTHLY_PAGE_SOURCE, month, pair, rate, year >= first_year, n_rates=12, step=2
+        )
+    if kind == CROSS_PAGE:
+        code, day = F.upper("label"), utc_date("fetched_at")
+        return _Layout(defaults.CROSS_PAGE_SOURCE, day, code, rate, code.isin(*cross_currencies))
+    raise ValueError(f"unknown kind of document {kind!r}")
+
+
 def _once_each(records: DataFrame) -> DataFrame:
     """Reduce the records that compete for one slot of a document, copies included, to one."""
     is_valid = "rate_date IS NOT NULL AND symbol IS NOT NULL AND rate > 0"

@@ -67,5 +67,5 @@ def upsert(
 
 
 def _row(side: str, columns: Sequence[str]) -> str:
-    """One side's columns as a struct. Within structs, null equals null and is less than all else."""
+    """One side's columns as a struct. There, null equals null and is less than all else."""
     return f"struct({', '.join(f'{side}_{name} AS {name}' for name in columns)})"

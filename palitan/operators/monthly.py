@@ -23,9 +23,6 @@ REAL_RATE_COLUMNS = (
 
 _MEAN = f"total / (n_days * {TICKS_PER_UNIT})"
 
-# A month's total of ticks, widened so that it can be multiplied by an index.
-_WIDE_TOTAL = "CAST(total AS DECIMAL(16, 0))"
-
 
 def monthly_totals(series: DataFrame) -> DataFrame:
     """Per pair and ``month``, the ``total`` of its ticks and ``n_days``: the unrounded mean."""
@@ -99,9 +96,10 @@ def inflation_differential(
     abroad = foreign_cpi.groupBy(pair, month_of("period_date")).agg(
         _last_positive_index().alias("foreign_index")
     )
-    indexed = Lookup(foreign_cpi.select(pair).distinct(), ["currency_pair"]).join(loads, "left_semi")
+    indexed = Lookup(foreign_cpi.select(pair).distinct(), ["currency_pair"])
+    # The home index has one row per month, so the calendar bounds the broadcast.
     return (
-        monthly_totals(daily_series(indexed, as_of))
+        monthly_totals(daily_series(indexed.join(loads, "left_semi"), as_of))
         .join(F.broadcast(home), "month", "left")
         .join(abroad, ["currency_pair", "month"], "left")
         .select(
@@ -121,4 +119,5 @@ def _last_positive_index() -> Column:
 
 def _mean_times(numerator: str, denominator: str) -> Column:
     """The month's unrounded mean times a ratio of whole numbers, to four places."""
-    return tick_quotient(f"{_WIDE_TOTAL} * ({numerator})", f"n_days * ({denominator})", precision=18)
+    scaled_total = f"CAST(total AS DECIMAL(16, 0)) * ({numerator})"
+    return tick_quotient(scaled_total, f"n_days * ({denominator})", precision=18)

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palitan.defaults import DOLLAR_PAIR
-from palitan.functions.fixed_point import from_ticks, percent_change, percent_change_ticks
+from palitan.functions.fixed_point import from_ticks, percent_change
+from palitan.functions.windows import BY_DATE, YEAR_SO_FAR
 from palitan.operators.alerts import direction_sql
-from palitan.operators.series import BY_DATE, with_previous
-from palitan.operators.trend import YEAR_SO_FAR
+from palitan.operators.series import with_change, with_previous
 
 
 def implied_dollar_rates(series: DataFrame, dollar_pair: str = DOLLAR_PAIR) -> DataFrame:
@@ -32,9 +32,8 @@ def implied_dollar_rates(series: DataFrame, dollar_pair: str = DOLLAR_PAIR) -> D
 
 def top_daily_movers(quotes: DataFrame, n_movers: int = 5) -> DataFrame:
     """The pairs that moved most on each day. A filled day never moves, so the quotes suffice."""
-    moves = with_previous(quotes).withColumn("change", percent_change_ticks("ticks", "previous_ticks"))
     rank = "row_number() OVER (PARTITION BY rate_date ORDER BY abs(change) DESC, currency_pair)"
-    ranked = moves.where("change != 0").selectExpr("*", f"{rank} AS move_rank")
+    ranked = with_change(quotes).where("change != 0").selectExpr("*", f"{rank} AS move_rank")
     return ranked.where(f"move_rank <= {n_movers}").select(
         "rate_date",
         "move_rank",
@@ -61,25 +60,27 @@ def yearly_drawdown(series: DataFrame) -> DataFrame:
     )
     # With 26 places, any two different ratios of ticks compare as they do exactly.
     share_left = "CAST(trough.ticks AS DECIMAL(25, 13)) / CAST(peak AS DECIMAL(12, 0))"
+    fall = f"struct({share_left}, trough.rate_date, trough.ticks, peak, peak_date)"
     years = reigns.groupBy("currency_pair", "year").agg(
-        F.expr(f"min(struct({share_left}, trough.rate_date, trough.ticks, peak, peak_date)) AS worst"),
+        F.expr(f"min({fall}) AS worst"),
         F.expr("flatten(collect_list(climbs)) AS climbs"),
     )
     from_this_year_on = "(PARTITION BY currency_pair ORDER BY year DESC)"
     ahead = years.selectExpr(
         "*", f"flatten(collect_list(climbs) OVER {from_this_year_on}) AS later_climbs"
     )
-    recoveries = "filter(later_climbs, c -> c.rate_date > worst.rate_date AND c.ticks >= worst.peak)"
+    recovers = "climb -> climb.rate_date > worst.rate_date AND climb.ticks >= worst.peak"
+    has_fallen = "worst.ticks < worst.peak"
     dates = {
         "peak_date": "worst.peak_date",
         "trough_date": "worst.rate_date",
-        "recovered_on": f"array_min({recoveries}.rate_date)",
+        "recovered_on": f"array_min(filter(later_climbs, {recovers}).rate_date)",
     }
     return ahead.select(
         "currency_pair",
         "year",
         F.abs(percent_change("worst.ticks", "worst.peak")).alias("drawdown_pct"),
-        *(F.expr(f"IF(worst.ticks < worst.peak, {day}, NULL) AS {name}") for name, day in dates.items()),
+        *(F.expr(f"IF({has_fallen}, {day}, NULL) AS {name}") for name, day in dates.items()),
     )
 
 
@@ -96,14 +97,12 @@ def rate_swings(quotes: DataFrame, swing_pct: float = 5) -> DataFrame:
         if not found:
             return pd.DataFrame()
         turns, kinds, confirming = map(list, zip(*found))
-        return pair.iloc[turns].assign(turn_kind=kinds, confirmed=pair["day"].to_numpy()[confirming])
-
-    turns = (
-        quotes.selectExpr("currency_pair", "unix_date(rate_date) AS day", "ticks")
-        .groupBy("currency_pair")
-        .applyInPandas(
-            find_turns, "currency_pair string, day int, ticks bigint, turn_kind string, confirmed int"
-        )
+        confirmed = pair["day"].to_numpy()[confirming]
+        return pair.iloc[turns].assign(turn_kind=kinds, confirmed=confirmed)
+
+    days = quotes.selectExpr("currency_pair", "unix_date(rate_date) AS day", "ticks")
+    turns = days.groupBy("currency_pair").applyInPandas(
+        find_turns, "currency_pair string, day int, ticks bigint, turn_kind string, confirmed int"
     )
     return turns.select(
         "currency_pair",

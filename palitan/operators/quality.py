@@ -12,14 +12,9 @@ from palitan.defaults import MAJOR_PAIRS, REGIMES
 from palitan.functions.dates import date_sql, weekdays_in
 from palitan.functions.fixed_point import TICKS_PER_UNIT, TICKS_PER_WHOLE, tick_count
 from palitan.functions.text import is_pair
+from palitan.functions.windows import BY_DATE
 from palitan.operators.monthly import real_rate_mart
-from palitan.operators.series import (
-    BY_DATE,
-    fill_calendar,
-    mark_filled_days,
-    staged_rates,
-    with_ticks,
-)
+from palitan.operators.series import fill_calendar, mark_filled_days, staged_rates, with_ticks
 from palitan.operators.trend import trend_mart
 from palitan.operators.volatility import volatility_mart
 
@@ -52,7 +47,7 @@ DECLARED_CHECKS = {
 
 
 def built_relations(loads: DataFrame, cpi: DataFrame, as_of: date) -> dict[str, DataFrame]:
-    """The staged series and the three marts by name. In one query they share one scan of the log."""
+    """The staged series and the three marts by name. A query over all scans the log once."""
     series = fill_calendar(with_ticks(staged_rates(loads, as_of, fill=False)), as_of)
     return {
         "staged_rates": mark_filled_days(series),

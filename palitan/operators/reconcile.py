@@ -14,6 +14,7 @@ from palitan.functions.fixed_point import (
     tick_quotient,
     to_ticks,
 )
+from palitan.functions.windows import UP_TO_THIS_ROW
 from palitan.operators.series import by_pair, last_loaded_rate, with_previous, with_ticks
 
 
@@ -86,10 +87,8 @@ def cross_rate_reconciliation(cross_rates: DataFrame, quotes: DataFrame, as_of:
     known = with_previous(quotes).selectExpr(
         "currency_pair", "rate_date", "struct(rate_date, ticks, previous_ticks) AS quote"
     )
-    in_force = (
-        "last(quote, true) OVER (PARTITION BY currency_pair ORDER BY rate_date, quote IS NULL"
-        " ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
-    )
+    timeline = f"(PARTITION BY currency_pair ORDER BY rate_date, quote IS NULL {UP_TO_THIS_ROW})"
+    in_force = f"last(quote, true) OVER {timeline}"
     matched = (
         checked.unionByName(known, allowMissingColumns=True)
         .selectExpr("*", f"IF(rate_date <= {date_sql(as_of)}, {in_force}, NULL) AS found")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from palitan.functions.arrays import count_up_to
 from palitan.functions.dates import date_sql, month_of, utc_date
 from palitan.functions.fixed_point import from_ticks, percent_change
+from palitan.functions.windows import BEFORE_THIS_ROW
 from palitan.operators.lookup import Lookup
 from palitan.operators.merge import last_per_key
 from palitan.operators.series import usable, with_ticks
@@ -119,7 +120,7 @@ def _versions(loads: DataFrame) -> DataFrame:
 
 
 def _with_time_slice(loads: DataFrame) -> DataFrame:
-    """Distinct loads with a ``slice`` number; a quote's slices are ordered and about equally full."""
+    """Distinct loads with their ``slice`` of time. A quote's slices are about equally full."""
     distinct = checkpoint(_distinct_loads(loads))
     n_slices = max(task_count(loads.sparkSession), 2)
     shares = [cut / n_slices for cut in range(1, n_slices)]
@@ -153,9 +154,8 @@ def _slice_context(numbered: DataFrame) -> DataFrame:
         F.expr("min(struct(position, loaded_at, rate)) FILTER (WHERE is_start) AS inner_start"),
         F.expr("max_by(rate, position) AS last_rate"),
     )
-    others = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    earlier = f"({_BY_QUOTE} ORDER BY slice {others})"
-    later = f"({_BY_QUOTE} ORDER BY slice DESC {others})"
+    earlier = f"({_BY_QUOTE} ORDER BY slice {BEFORE_THIS_ROW})"
+    later = f"({_BY_QUOTE} ORDER BY slice DESC {BEFORE_THIS_ROW})"
     continues = f"first_load.rate <=> lag(last_rate) OVER ({_BY_QUOTE} ORDER BY slice)"
     linked = summaries.selectExpr(
         "*",

@@ -7,17 +7,11 @@ from pyspark.sql import functions as F
 
 from palitan.defaults import FILLED_SOURCE
 from palitan.functions.dates import date_sql
-from palitan.functions.fixed_point import to_ticks
+from palitan.functions.fixed_point import percent_change_ticks, to_ticks
+from palitan.functions.windows import BY_DATE
 from palitan.operators.merge import last_per_key
 from palitan.runtime import task_count
 
-# Window clauses over one pair's rows in date order: all of them, and those up to the current one.
-BY_DATE = "(PARTITION BY currency_pair ORDER BY rate_date)"
-SO_FAR = (
-    "(PARTITION BY currency_pair ORDER BY rate_date"
-    " ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
-)
-
 # Microseconds of a load, with null before every timestamp. The values span less than 10^18.
 _LOAD_TIME = "greatest(unix_micros(loaded_at), -400000000000000000)"
 
@@ -29,7 +23,7 @@ def usable(loads: DataFrame) -> DataFrame:
 
 def current_rates(loads: DataFrame) -> DataFrame:
     """The last usable load per pair and date; ties go to the greater rate, then source."""
-    # Spark sorts by the first eight bytes of a key where it can; a leading hash makes them decisive.
+    # Spark sorts by the first eight bytes of a key first; a leading hash makes them decisive.
     hashed = usable(loads).selectExpr("*", "xxhash64(rate_date, currency_pair) AS key_hash")
     key, order = ["key_hash", "rate_date", "currency_pair"], ["loaded_at", "rate", "source"]
     return last_per_key(hashed, key, order).drop("key_hash")
@@ -83,6 +77,12 @@ def with_previous(quotes: DataFrame) -> DataFrame:
     )
 
 
+def with_change(quotes: DataFrame) -> DataFrame:
+    """Add ``change``, the rounded percent change against the preceding row, in ticks."""
+    change = percent_change_ticks("ticks", "previous_ticks")
+    return with_previous(quotes).withColumn("change", change)
+
+
 def log_returns(quotes: DataFrame) -> DataFrame:
     """Every row but a pair's first, with its ``log_return`` against the preceding row."""
     followers = with_previous(quotes).where("previous_ticks IS NOT NULL")

@@ -1,4 +1,4 @@
-"""Distributions and distinct counts from mergeable sketches, which take bounded memory per group."""
+"""Distributions and distinct counts from mergeable sketches, in bounded memory per group."""
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F

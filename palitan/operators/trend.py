@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from palitan.functions.dates import date_sql
 from palitan.functions.fixed_point import from_ticks, percent_change, tick_quotient
-from palitan.operators.series import BY_DATE, SO_FAR, daily_series
+from palitan.functions.windows import BY_DATE, SO_FAR, WHOLE_YEAR, YEAR_BY_DATE, YEAR_SO_FAR
+from palitan.operators.series import daily_series
 
 MEAN_SPANS = (7, 30, 90)
 CHANGE_LAGS = (1, 7, 30, 90)
@@ -16,12 +17,6 @@ CHANGE_LAGS = (1, 7, 30, 90)
 # The furthest that a row of the trend mart looks back, its year's range aside.
 LOOKBACK_DAYS = max(*MEAN_SPANS, *CHANGE_LAGS)
 
-_WHOLE_YEAR = "(PARTITION BY currency_pair, year)"
-YEAR_SO_FAR = (
-    "(PARTITION BY currency_pair, year ORDER BY rate_date"
-    " ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
-)
-
 
 def with_trend(
     series: DataFrame, spans: Sequence[int] = MEAN_SPANS, lags: Sequence[int] = CHANGE_LAGS
@@ -48,15 +43,18 @@ def with_trend(
 
 def with_year_range(series: DataFrame, running: bool = False) -> DataFrame:
     """Add ``year``, ``ytd_low`` and ``ytd_high``: of the whole year, or so far if ``running``."""
-    window = YEAR_SO_FAR if running else _WHOLE_YEAR
+    window = YEAR_SO_FAR if running else WHOLE_YEAR
     return series.selectExpr("*", "year(rate_date) AS year").selectExpr(
         "*", f"min(rate) OVER {window} AS ytd_low", f"max(rate) OVER {window} AS ytd_high"
     )
 
 
-def trend_mart(series: DataFrame) -> DataFrame:
-    """Per pair and day: the rate, its rolling means, the year's range and its percent changes."""
-    return with_trend(with_year_range(series)).selectExpr(
+def trend_mart(series: DataFrame, running: bool = False) -> DataFrame:
+    """Per pair and day: the rate, its rolling means, the year's range and its percent changes.
+
+    The range takes in the year's later days, unless it is ``running``.
+    """
+    return with_trend(with_year_range(series, running)).selectExpr(
         "currency_pair",
         "rate_date",
         "rate",
@@ -106,11 +104,10 @@ def latest_trend(loads: DataFrame, as_of: date) -> DataFrame:
 def running_year_range(series: DataFrame) -> DataFrame:
     """The year's low and high as known on each day, and the first days that reached them."""
     ranged = with_year_range(series, running=True)
-    by_date = "(PARTITION BY currency_pair, year ORDER BY rate_date)"
     records = ranged.selectExpr(
         "*",
-        f"IF(ytd_low = lag(ytd_low) OVER {by_date}, NULL, rate_date) AS new_low",
-        f"IF(ytd_high = lag(ytd_high) OVER {by_date}, NULL, rate_date) AS new_high",
+        f"IF(ytd_low = lag(ytd_low) OVER {YEAR_BY_DATE}, NULL, rate_date) AS new_low",
+        f"IF(ytd_high = lag(ytd_high) OVER {YEAR_BY_DATE}, NULL, rate_date) AS new_high",
     )
     return records.selectExpr(
         "currency_pair",

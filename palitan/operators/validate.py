@@ -30,9 +30,8 @@ def check_cross_rates(records: DataFrame) -> DataFrame:
     """Check cross-rate records. See :func:`check` for the result."""
     has_three_characters = F.expr("length(clean.base_currency) = 3")
     code = Rule("base_currency", clean_code("base_currency"), has_three_characters)
-    return check(
-        records, [_required("rate_date"), code, _positive("php_rate", 12), _source(CROSS_PAGE_SOURCE)]
-    )
+    rules = [_required("rate_date"), code, _positive("php_rate", 12), _source(CROSS_PAGE_SOURCE)]
+    return check(records, rules)
 
 
 def check_cpi(records: DataFrame) -> DataFrame:
@@ -42,9 +41,8 @@ def check_cpi(records: DataFrame) -> DataFrame:
         F.expr("try_cast(inflation_pct AS DECIMAL(8, 4))"),
         F.expr("inflation_pct IS NULL OR clean.inflation_pct IS NOT NULL"),
     )
-    return check(
-        records, [_required("period_date"), _positive("cpi_index", 10), inflation, _source(CPI_SOURCE)]
-    )
+    rules = [_required("period_date"), _positive("cpi_index", 10), inflation, _source(CPI_SOURCE)]
+    return check(records, rules)
 
 
 def check(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:

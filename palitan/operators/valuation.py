@@ -14,8 +14,8 @@ from palitan.functions.dates import date_sql, month_of
 from palitan.functions.fixed_point import TICKS_PER_UNIT, from_ticks
 from palitan.operators.lookup import Lookup
 
+# A block of rate history holds 2^7 days.
 _BLOCK_BITS = 7
-_BLOCK_DAYS = 2**_BLOCK_BITS
 
 # No rate reaches this many pesos.
 _RATE_CEILING = 10**8

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from palitan.defaults import REGIME_CUTS, REGIMES, TRADING_DAYS_PER_YEAR
 from palitan.functions.fixed_point import from_ticks, rounded_quotient, six_places, tick_count
+from palitan.functions.windows import BY_DATE, SO_FAR, UP_TO_THIS_ROW
 from palitan.operators.monthly import monthly_totals
-from palitan.operators.series import BY_DATE, SO_FAR, log_returns, with_previous
+from palitan.operators.series import log_returns, with_previous
 from palitan.operators.trend import with_trend
 
 # Squares of ticks overflow 64 bits, so ticks are split into two digits of this base. The running
@@ -154,11 +155,8 @@ def ewma_volatility(quotes: DataFrame, decay: float = 0.94) -> DataFrame:
         f"pow({decay}D, i % {block_rows} + 1) AS shrink",
         f"IF(i = 0, 1, 1 - {decay}D) * log_return * log_return AS term",
     )
-    in_block = terms.selectExpr(
-        "*",
-        "shrink * sum(term / shrink) OVER (PARTITION BY currency_pair, block ORDER BY rate_date"
-        " ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS own",
-    )
+    block_so_far = f"(PARTITION BY currency_pair, block ORDER BY rate_date {UP_TO_THIS_ROW})"
+    in_block = terms.selectExpr("*", f"shrink * sum(term / shrink) OVER {block_so_far} AS own")
     handed_over = in_block.selectExpr(
         "*", f"IF(i % {block_rows} = 0, lag(own, 1, 0) OVER {BY_DATE}, NULL) AS handed_over"
     )

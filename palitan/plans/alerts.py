@@ -32,7 +32,9 @@ def alert_history(
     return alerts.alert_history(read_quotes(spark, data_dir, as_of), threshold_pct)
 
 
-def alert_threshold_sweep(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def alert_threshold_sweep(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """How often each selectable threshold would have fired for each pair."""
     return alerts.threshold_sweep(read_quotes(spark, data_dir, as_of), as_of)
 
@@ -49,7 +51,9 @@ def due_notifications(spark: SparkSession, data_dir: str, as_of: date = REPORT_D
     return alerts.due_notifications(ALERT_RULES.read(spark, data_dir), latest)
 
 
-def alert_contract_impact(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def alert_contract_impact(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """For every past alert, the contracts and exporters it hit and the pesos it moved."""
     contracts = CONTRACTS.read(spark, data_dir)
     return exposure.alert_impact(alert_history(spark, data_dir, as_of), contracts)

@@ -12,7 +12,8 @@ WITH rates AS MATERIALIZED ({CURRENT_RATES}),
 moves AS (
     SELECT t.currency_pair, t.rate_date, t.rate AS today, y.rate AS yesterday,
            (t.rate::DOUBLE - y.rate::DOUBLE) / y.rate::DOUBLE * 100 AS change
-    FROM rates t JOIN rates y ON y.currency_pair = t.currency_pair AND y.rate_date = t.rate_date - 1)
+    FROM rates t
+    JOIN rates y ON y.currency_pair = t.currency_pair AND y.rate_date = t.rate_date - 1)
 SELECT currency_pair, rate_date, (abs(change) >= 1.5) IS TRUE AS triggered,
        today::DOUBLE AS today_rate, yesterday::DOUBLE AS yesterday_rate,
        {shortest_form("change", 4)}::DOUBLE AS change_pct,
@@ -56,7 +57,8 @@ DUE_NOTIFICATIONS = f"""
 SELECT rule_id, exporter_id, currency_pair, rate_date, rate, daily_change_pct,
        coalesce(threshold_pct, 1.5) AS threshold_pct,
        if(daily_change_pct > 0, 'weakened', 'strengthened') AS direction
-FROM alert_rules JOIN ({SUBSCRIBER_ALERTS}) USING (rule_id) JOIN ({TREND_MART}) USING (currency_pair)
+FROM alert_rules JOIN ({SUBSCRIBER_ALERTS}) USING (rule_id)
+JOIN ({TREND_MART}) USING (currency_pair)
 WHERE last_alert = {TODAY} AND rate_date = {TODAY}
 """
 

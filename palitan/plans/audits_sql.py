@@ -67,7 +67,8 @@ longest AS (
     SELECT currency_pair, count(*)::INT AS gap, min(rate_date) AS gap_start
     FROM days WHERE is_filled GROUP BY currency_pair, quote_no
     QUALIFY row_number() OVER (PARTITION BY currency_pair ORDER BY gap DESC, gap_start) = 1)
-SELECT totals.*, ({TODAY} - last_date)::INT AS stale_days, coalesce(gap, 0) AS longest_gap, gap_start
+SELECT totals.*, ({TODAY} - last_date)::INT AS stale_days,
+       coalesce(gap, 0) AS longest_gap, gap_start
 FROM (SELECT currency_pair, min(rate_date) AS first_date,
              max(rate_date) FILTER (NOT is_filled) AS last_date,
              count(*) FILTER (NOT is_filled) AS n_quotes,

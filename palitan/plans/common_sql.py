@@ -19,7 +19,8 @@ def units(decimal: str) -> str:
 
 def nearest(numerator: str, denominator: str) -> str:
     """A quotient of integers, rounded half away from zero."""
-    return f"(sign({numerator}) * ((2 * abs({numerator}) + {denominator}) // (2 * ({denominator}))))"
+    size = f"(2 * abs({numerator}) + {denominator}) // (2 * ({denominator}))"
+    return f"(sign({numerator}) * ({size}))"
 
 
 def four_places(numerator: str, denominator: str = "1", precision: int = 12) -> str:

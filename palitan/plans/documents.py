@@ -62,8 +62,8 @@ def ingest_run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cell or entry that should have given a rate and did not, as found and with the reason."""
-    records = extract.extract_records(landed_documents(spark, data_dir), list(extract.SOURCE_OF_KIND))
+    """Every cell or entry that should have given a rate and did not, with the reason."""
+    records = extract.extract_records(landed_documents(spark, data_dir), extract.ALL_KINDS)
     return extract.rejected_records(records).selectExpr(
         *_DOCUMENT, "kind", "row_pos", "cell_pos", "label", "cell", "reject_reason"
     )

@@ -87,8 +87,8 @@ def ingest_and_refresh(spark: SparkSession, data_dir: str, as_of: date = REPORT_
     """The daily run from end to end, shown by the main measures of the marts that it wrote."""
     warehouse = starting_warehouse(spark, data_dir, *RAW_TABLES)
     ingest.daily_run(landed_documents(spark, data_dir), warehouse, as_of)
-    marts = reports.with_volatility_measures(warehouse.read(TREND_MART), warehouse.read(VOLATILITY_MART))
-    return marts.selectExpr(
+    trend, volatility = warehouse.read(TREND_MART), warehouse.read(VOLATILITY_MART)
+    return reports.with_volatility_measures(trend, volatility).selectExpr(
         "currency_pair",
         "rate_date",
         "rate",

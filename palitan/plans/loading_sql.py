@@ -12,7 +12,9 @@ def _code(column: str) -> str:
 def _checked(records: str, rules: dict[str, tuple[str, str]]) -> str:
     """``rules`` maps each column to its cleaned value, which is named ``c_<column>``, and test."""
     cleaned = ", ".join(f"{value} AS c_{name}" for name, (value, _) in rules.items())
-    reasons = " ".join(f"WHEN ({test}) IS NOT TRUE THEN '{name}'" for name, (_, test) in rules.items())
+    reasons = " ".join(
+        f"WHEN ({test}) IS NOT TRUE THEN '{name}'" for name, (_, test) in rules.items()
+    )
     values = ", ".join(f"if(reason IS NULL, c_{name}, NULL) AS {name}" for name in rules)
     return f"""
 WITH cleaned AS (SELECT DISTINCT *, {cleaned} FROM {records}),
@@ -88,7 +90,8 @@ LOADED_CROSS_RATES = _merged(
 LOADED_CPI = _merged(
     "FROM cpi_monthly",
     f"""
-SELECT period_date, n.cpi_index, n.inflation_pct, coalesce(s.source, f.source) AS source, n.loaded_at
+SELECT period_date, n.cpi_index, n.inflation_pct,
+       coalesce(s.source, f.source) AS source, n.loaded_at
 FROM ({_last_accepted(_CPI, "period_date", "cpi_index, inflation_pct")}) n
 JOIN (SELECT period_date, first(source ORDER BY received_at, record_id) AS source
       FROM ({_CPI}) WHERE is_valid GROUP BY period_date) f USING (period_date)

@@ -11,7 +11,9 @@ from palitan.plans.marts import volatility_mart
 from palitan.sources.inputs import RATE_LOADS
 
 
-def implied_dollar_rates(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def implied_dollar_rates(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """Every pair restated against the dollar."""
     return moves.implied_dollar_rates(read_series(spark, data_dir, as_of))
 
@@ -41,12 +43,16 @@ def ewma_volatility(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAT
     return volatility.ewma_volatility(read_quotes(spark, data_dir, as_of))
 
 
-def approx_move_quantiles(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def approx_move_quantiles(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """The distribution of move sizes across all pairs in each year."""
     return sketches.move_quantiles(read_quotes(spark, data_dir, as_of))
 
 
-def closest_moving_pairs(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def closest_moving_pairs(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """For every pair, the three others that moved most like it over the past year."""
     vectors = comovement.return_vectors(RATE_LOADS.read(spark, data_dir), as_of)
     return comovement.closest_peers(vectors)

@@ -61,7 +61,8 @@ smoothed AS (
     UNION ALL
     SELECT m.*, 0.94 * s.v + 0.06 * m.r * m.r
     FROM smoothed s JOIN moves m ON m.currency_pair = s.currency_pair AND m.i = s.i + 1)
-SELECT currency_pair, rate_date, r AS log_return, sqrt(v) AS ewma_vol, sqrt(v * 252) AS annualized_vol
+SELECT currency_pair, rate_date, r AS log_return,
+       sqrt(v) AS ewma_vol, sqrt(v * 252) AS annualized_vol
 FROM smoothed
 """
 

@@ -43,7 +43,8 @@ def volatility_mart(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAT
 
 def real_rate_mart(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The monthly nominal and inflation-adjusted rate of every pair."""
-    return monthly.real_rate_mart(read_series(spark, data_dir, as_of), HOME_CPI.read(spark, data_dir))
+    cpi = HOME_CPI.read(spark, data_dir)
+    return monthly.real_rate_mart(read_series(spark, data_dir, as_of), cpi)
 
 
 def real_rate_base_month(
@@ -90,4 +91,5 @@ def incremental_mart_refresh(
             lambda: warehouse.replace(TREND_MART, old_mart),
         )
     report = load.load_records(load.RATE_FEED, RATE_RECORDS.read(spark, data_dir), warehouse)
-    return refresh.update_trend_mart(warehouse, warehouse.read_written(RATES, report.load_id), as_of)
+    touched = warehouse.read_written(RATES, report.load_id)
+    return refresh.update_trend_mart(warehouse, touched, as_of)

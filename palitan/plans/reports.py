@@ -4,8 +4,13 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from palitan import defaults
-from palitan.defaults import REPORT_DATE
+from palitan.defaults import (
+    ALERT_THRESHOLD_PCT,
+    FIRST_CHART_YEAR,
+    REPORT_DATE,
+    REPORT_DAYS,
+    REPORT_MONTHS,
+)
 from palitan.jobs import export
 from palitan.operators import monthly, reports, trend, volatility
 from palitan.plans.common import read_series, stored_marts
@@ -19,7 +24,7 @@ def kpi_snapshot(
     spark: SparkSession,
     data_dir: str,
     as_of: date = REPORT_DATE,
-    threshold_pct: float = defaults.ALERT_THRESHOLD_PCT,
+    threshold_pct: float = ALERT_THRESHOLD_PCT,
 ) -> DataFrame:
     """The metric cards and the alert banner of every pair."""
     latest = trend.latest_trend(RATE_LOADS.read(spark, data_dir), as_of)
@@ -31,13 +36,15 @@ def monthly_summary(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAT
     return reports.monthly_summary(volatility_mart(spark, data_dir, as_of))
 
 
-def six_month_volatility(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def six_month_volatility(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """Monthly rates with their six-month rolling volatility and regime."""
     return volatility.six_month_volatility(read_series(spark, data_dir, as_of))
 
 
 def recent_daily_rates(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, n_rows: int = defaults.REPORT_DAYS
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, n_rows: int = REPORT_DAYS
 ) -> DataFrame:
     """The newest trend rows of every pair."""
     first_day = as_of - timedelta(days=n_rows)
@@ -46,7 +53,7 @@ def recent_daily_rates(
 
 
 def recent_real_rates(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, n_rows: int = defaults.REPORT_MONTHS
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, n_rows: int = REPORT_MONTHS
 ) -> DataFrame:
     """The newest real-rate rows of every pair."""
     since = (as_of - timedelta(days=31 * n_rows)).replace(day=1)
@@ -73,7 +80,7 @@ def trend_overlay(
     show_real_rate: bool = True,
 ) -> DataFrame:
     """Store the marts and read the chart's series from them, for a range of years."""
-    first, last = years or (defaults.FIRST_CHART_YEAR, as_of.year)
+    first, last = years or (FIRST_CHART_YEAR, as_of.year)
     warehouse = stored_marts(spark, data_dir, as_of)
     return reports.trend_overlay(
         warehouse.read(TREND_MART, range(first, last + 1)),

@@ -46,7 +46,8 @@ def stream_contract_bookings(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """The booked totals per pair and month after the contracts have streamed in."""
-    job = partial(bookings.stream_bookings, history=RateHistory(read_series(spark, data_dir, as_of)))
+    history = RateHistory(read_series(spark, data_dir, as_of))
+    job = partial(bookings.stream_bookings, history=history)
     contracts = CONTRACTS.read(spark, data_dir)
     return _replayed(contracts, CONTRACTS, "contract_id", job).read(tables.BOOKINGS)
 

@@ -48,7 +48,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_measured(rows: DataFrame, measure: str = "count(*)") -> tuple[DataFrame, int]:
-    """Like :func:`checkpoint`, taking a SQL aggregate of the rows in the same pass; 0 if it is null."""
+    """Like :func:`checkpoint`, taking a SQL count or sum of the rows in the same pass."""
     observation = Observation()
     saved = checkpoint(rows.observe(observation, F.expr(f"{measure} AS measure")))
     return saved, observation.get["measure"] or 0
@@ -65,7 +65,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """Submit independent actions at once. All run to their end; then the first failure is raised."""
+    """Run independent actions at once, each to its end; then raise the first failure, if any."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

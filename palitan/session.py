@@ -26,8 +26,8 @@ DEFAULT_SETTINGS = {
 
 def build_session(name: str = "palitan", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start the session, or fetch the running one, with any further ``settings``."""
-    builder = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})})
-    spark = builder.getOrCreate()
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
     for setting, value in DEFAULT_SETTINGS.items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)

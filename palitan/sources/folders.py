@@ -15,9 +15,10 @@ class Folder:
         """Whether the folder is there."""
         return self._files.exists(self._path)
 
-    def children(self) -> list[str]:
-        """The names of the files and folders inside, in order."""
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+    def find(self, pattern: str) -> list[str]:
+        """The paths inside the folder that match a glob pattern, in order."""
+        matches = self._files.globStatus(self._make_path(self._path, pattern)) or ()
+        return sorted(status.getPath().toString() for status in matches)
 
     def create(self) -> None:
         """Make the folder and its parents, unless they are there."""

@@ -12,12 +12,12 @@ _RESPONSE_SCHEMA = (
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Documents stored as Parquet. They compress so well that even a few splits take long to parse."""
+    """Documents stored as Parquet. They compress so well that even one split is much to parse."""
     return spread(DOCUMENTS.read_path(spark, path))
 
 
 def write_bundles(documents: DataFrame, folder: str) -> None:
-    """Add documents to a folder as JSON Lines, many to a file, so that files stay few at any volume."""
+    """Add documents to a folder as JSON Lines, many to a file, so that files stay few."""
     instant = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
     documents.write.mode("append").option("timeZone", "UTC").json(folder, timestampFormat=instant)
 

@@ -31,7 +31,9 @@ _PAIR_AND_DAY = ("rate_date", "currency_pair")
 _BY_YEAR = "year(rate_date)"
 
 RATES = Table("fx_daily", inputs.RATE_LOADS.schema, _PAIR_AND_DAY, _BY_YEAR)
-CROSS_RATES = Table("cross_rates", inputs.CROSS_RATES.schema, ("rate_date", "base_currency"), _BY_YEAR)
+CROSS_RATES = Table(
+    "cross_rates", inputs.CROSS_RATES.schema, ("rate_date", "base_currency"), _BY_YEAR
+)
 HOME_CPI = Table("cpi_monthly", inputs.HOME_CPI.schema, ("period_date",), keep_first=("source",))
 RAW_TABLES = (RATES, CROSS_RATES, HOME_CPI)
 
@@ -111,7 +113,8 @@ FETCH_LOG = Table(
 )
 FETCH_HEALTH = Table(
     "fetch_health",
-    "kind string, fetch_date date, n_docs bigint, n_failed bigint, n_empty bigint, body_bytes bigint",
+    "kind string, fetch_date date, n_docs bigint, n_failed bigint, n_empty bigint,"
+    " body_bytes bigint",
     ("fetch_date", "kind"),
 )
 

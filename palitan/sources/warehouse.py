@@ -6,8 +6,10 @@ executors recompute from intact files, and a failed job leaves the table as it w
 takes one writer at a time.
 """
 
+import secrets
 from collections.abc import Collection, Sequence
 from datetime import date
+from posixpath import basename, dirname
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,7 +28,7 @@ _AUDIT_SCHEMA = "created_by string, updated_by string"
 
 
 class Extent(NamedTuple):
-    """Where some rows fall in a table: their partitions, and their range of the first key column."""
+    """Where some rows fall in a table: their partitions and their range of its first key column."""
 
     n_rows: int
     partitions: list[int]
@@ -36,9 +38,9 @@ class Extent(NamedTuple):
     @classmethod
     def of(cls, table: Table, rows: DataFrame) -> "Extent":
         """Measure ``rows``. Partitions are years or buckets, so they are few at any volume."""
-        leading = table.key[0]
-        measures = ("count(*)", f"collect_set({table.partition})", f"min({leading})", f"max({leading})")
-        return cls(*rows.selectExpr(*measures).first())
+        key_range = (f"min({table.key[0]})", f"max({table.key[0]})")
+        summary = rows.selectExpr("count(*)", f"collect_set({table.partition})", *key_range)
+        return cls(*summary.first())
 
 
 class Warehouse:
@@ -50,7 +52,7 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the cluster's shared folder that lasts as long as the application."""
+        """An empty warehouse in the shared folder that lasts as long as the application."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def path(self, table: Table) -> str:
@@ -97,9 +99,12 @@ class Warehouse:
         """Make ``rows`` the table's whole content."""
         self.create(table)
         earlier = self._stored_partitions(table)
-        written = Observation() if earlier else None
+        if not earlier:
+            self.replace_partitions(table, rows)
+            return
+        written = Observation()
         self._write(table, rows, "overwrite", written)
-        for stale in earlier - set(written.get["partitions"]) if written else ():
+        for stale in earlier - set(written.get["partitions"]):
             emptied = self._no_rows(table).write.mode("overwrite")
             emptied.parquet(f"{self.path(table)}/{PARTITION}={stale}")
 
@@ -133,6 +138,7 @@ class Warehouse:
         See :func:`palitan.operators.merge.upsert` for which row of a key wins. With
         ``only_changes``, a row that equals the stored one does not count as written by this load.
         """
+        self._finish_killed_commit(table)
         audited = table.with_columns(_AUDIT_SCHEMA)
         stamp = F.lit(load_id).cast("string")
         compared = StructType.fromDDL(table.schema).names if only_changes else []
@@ -147,7 +153,10 @@ class Warehouse:
         self.replace_partitions(audited, merged)
 
     def insert_new(self, table: Table, rows: DataFrame) -> Extent:
-        """Append the rows whose key is not stored yet. ``rows`` should be cached, with unique keys."""
+        """Append the rows whose key is not stored yet.
+
+        ``rows`` must have each key once. It is read twice, so it should be cached.
+        """
         extent = Extent.of(table, rows)
         if extent.n_rows:
             unseen = rows.join(self.read_within(table, extent), list(table.key), "left_anti")
@@ -170,12 +179,17 @@ class Warehouse:
         balanced = typed.selectExpr("*", f"{table.partition} AS {PARTITION}").hint(
             "rebalance", *([] if table.partition == ONE_PARTITION else [PARTITION])
         )
-        # Only appended tables are searched by key range, so only they are worth sorting by key.
-        arranged = balanced.sortWithinPartitions(PARTITION, *(table.key if mode == "append" else ()))
+        if mode == "append":
+            # Appended files are sorted, so that key ranges can skip most of them.
+            balanced = balanced.sortWithinPartitions(PARTITION, *table.key)
         if written:
-            arranged = arranged.observe(written, F.collect_set(PARTITION).alias("partitions"))
-        writer = arranged.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(PARTITION).parquet(self.path(table))
+            balanced = balanced.observe(written, F.collect_set(PARTITION).alias("partitions"))
+        options = {
+            "partitionOverwriteMode": "dynamic",
+            # Under the default attempt number, an append would also commit what a killed one left.
+            "mapreduce.job.application.attempt.id": secrets.randbelow(2**31),
+        }
+        balanced.write.options(**options).parquet(self.path(table), mode, partitionBy=PARTITION)
 
     def _no_rows(self, table: Table) -> DataFrame:
         typed_null = f"CAST(NULL AS array<struct<{table.schema}>>)"
@@ -185,9 +199,15 @@ class Warehouse:
         return Folder(self.spark, self.path(table))
 
     def _stored_partitions(self, table: Table) -> set[int]:
-        prefix = f"{PARTITION}="
-        names = self._folder(table).children()
-        return {int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
+        return {int(path.rpartition("=")[2]) for path in self._folder(table).find(f"{PARTITION}=*")}
+
+    def _finish_killed_commit(self, table: Table) -> None:
+        """Restore a partition that a killed job had removed but not yet replaced with its own."""
+        for marker in self._folder(table).find(".spark-staging-*/_SUCCESS"):
+            for staged in Folder(self.spark, dirname(marker)).find(f"{PARTITION}=*"):
+                target = f"{self.path(table)}/{basename(staged)}"
+                if not Folder(self.spark, target).exists():
+                    Folder(self.spark, staged).move_to(target)
 
     def _load_note(self, table: Table, load_id: str) -> Folder:
         return Folder(self.spark, f"{self.root}/_loads/{load_id}/{table.name}")

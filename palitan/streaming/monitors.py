@@ -22,7 +22,8 @@ def stream_fetch_health(
     def apply_batch(batch: DataFrame) -> None:
         with cached(fetches.fetch_log(batch)) as log:
             extent = warehouse.insert_new(FETCH_LOG, log)
-        warehouse.merge(FETCH_HEALTH, fetches.daily_health(warehouse.read_within(FETCH_LOG, extent)))
+        touched_days = warehouse.read_within(FETCH_LOG, extent)
+        warehouse.merge(FETCH_HEALTH, fetches.daily_health(touched_days))
 
     return start(documents, warehouse, "fetch_health", apply_batch, every)
 

@@ -9,15 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 from palitan.defaults import ALERT_THRESHOLD_PCT
 from palitan.functions.dates import date_sql
 from palitan.jobs.ingest import ingest
-from palitan.jobs.load import RATE_FEED, Feed, load_records, new_load_id
+from palitan.jobs.load import RATE_FEED, Feed, LoadReport, load_records, new_load_id
 from palitan.operators.alerts import alert_history
 from palitan.operators.series import usable
 from palitan.operators.trend import latest_trend, trend_horizon
 from palitan.sources.tables import ALERTS, CARD_QUOTES, CARDS, CROSS_RATES, RATES
-from palitan.sources.warehouse import Extent, Warehouse
+from palitan.sources.warehouse import Warehouse
 from palitan.streaming.runner import start
 
 # Streams store each row's place in the load order, so that a late arrival cannot undo a newer row.
+_RECORD_ORDER = "received_at timestamp, record_id bigint"
 _DOCUMENT_ORDER = "run_id bigint, step int, doc_id bigint, row_pos int"
 _ORDERED_RATES = RATES.with_columns(_DOCUMENT_ORDER)
 _ORDERED_CROSS_RATES = CROSS_RATES.with_columns(_DOCUMENT_ORDER)
@@ -45,7 +46,7 @@ def stream_alerts(
     def apply_batch(batch: DataFrame) -> None:
         report = ingest(batch, warehouse, targets=(_ORDERED_RATES,))
         if report.n_submitted:
-            _judge_again(warehouse, report.load_id, threshold_pct)
+            _judge_again(warehouse, report, threshold_pct)
 
     return start(documents, warehouse, "alerts", apply_batch, every)
 
@@ -54,7 +55,7 @@ def stream_load(
     records: DataFrame, warehouse: Warehouse, feed: Feed = RATE_FEED, every: str | None = None
 ) -> StreamingQuery:
     """Validate and upsert records as they arrive, setting bad ones aside."""
-    ordered = replace(feed, table=feed.table.with_columns("received_at timestamp, record_id bigint"))
+    ordered = replace(feed, table=feed.table.with_columns(_RECORD_ORDER))
 
     def apply_batch(batch: DataFrame) -> None:
         load_records(ordered, batch, warehouse)
@@ -84,9 +85,9 @@ def stream_cards(
     return start(loads, warehouse, "cards", apply_batch, every)
 
 
-def _judge_again(warehouse: Warehouse, load_id: str, threshold_pct: float) -> None:
+def _judge_again(warehouse: Warehouse, report: LoadReport, threshold_pct: float) -> None:
     """Upsert the alerts of the rates that a load wrote, and of the rates that follow them."""
-    years = Extent.of(RATES, warehouse.read_written(RATES, load_id)).partitions
+    load_id, years = report.load_id, report.submitted[RATES.name].partitions
     # A New Year's Day is judged against the year before.
     judged_years = {year + step for year in years for step in (0, 1)}
     rates = warehouse.read_outcomes(RATES, load_id, judged_years | {year - 1 for year in years})

@@ -53,7 +53,6 @@ def replay(
 
     Folder(spark, inbox).create()
     stream = source.read_stream(spark, inbox)
-    for name in Folder(spark, waiting).children():
-        if name.startswith("delivery="):
-            Folder(spark, f"{waiting}/{name}").move_to(f"{inbox}/{name.replace('=', '-')}")
-            start_job(stream).awaitTermination()
+    for number, delivery in enumerate(Folder(spark, waiting).find("delivery=*")):
+        Folder(spark, delivery).move_to(f"{inbox}/{number}")
+        start_job(stream).awaitTermination()

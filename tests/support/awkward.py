@@ -34,8 +34,9 @@ RATE_TEXTS = (
 JSON_RATES = (
     *("56.1", "57.25", "56.12345", "5612e-2", "7", '"56.5"', '"1,056.5"', '" 56"', '"n/a"', "0"),
     *("-1", "null", "true", "[56]", '{"PHP": 56}', "1e400", "0.00004", "99999999.99995"),
+    "56.123449999999999999",
 )
-JSON_DATES = ("2025-10-01", "2025-10-02", "2016-12-31", "2025-10-16", "2025-02-30", "2025-1-01", "x")
+JSON_DATES = "2025-10-01 2025-10-02 2016-12-31 2025-10-16 2025-02-30 2025-1-01 x".split()
 
 
 def write_awkward_tables(folder: str, seed: int = 7) -> None:
@@ -159,7 +160,8 @@ def _contracts(rng: random.Random) -> list:
         signed = rng.choice((None, REPORT_DATE, *[_days_ago(rng.randint(-9, 800))] * 8))
         due = rng.choice((None, REPORT_DATE, signed, *[_days_ago(rng.randint(-900, 500))] * 7))
         pair = rng.choice((*PAIRS, "PEG/PHP", "ONE/PHP", "END/PHP", None))
-        rows.append((contract_id, rng.choice((None, 1, *range(40))), pair, amount, cost, signed, due))
+        exporter_id = rng.choice((None, 1, *range(40)))
+        rows.append((contract_id, exporter_id, pair, amount, cost, signed, due))
     return rows
 
 
@@ -206,10 +208,12 @@ def _payload(rng: random.Random, kind: str) -> str:
     else:
         entries = ", ".join(f'"{rng.choice(JSON_DATES)}": {rates()}' for _ in range(9))
         members = [f'"rates": {{{entries}}}']
-    members += rng.choices(('"base": "€"', '"rates": 1', '"date": "2025-10-03"'), k=rng.randint(0, 1))
+    extras = ('"base": "€"', '"rates": 1', '"date": "2025-10-03"')
+    members += rng.choices(extras, k=rng.randint(0, 1))
     rng.shuffle(members)
     body = "{" + ", ".join(members) + "}"
-    broken = (body[:-1], f"{body} x", body * 2, f"{body},{body}", f"[{body}]", body.replace('"', "'"))
+    single_quoted = body.replace('"', "'")
+    broken = (body[:-1], f"{body} x", body * 2, f"{body},{body}", f"[{body}]", single_quoted)
     return rng.choice((*[body] * 24, f"\n {body}\r\n", *broken))
 
 
@@ -228,5 +232,6 @@ def _documents(rng: random.Random) -> list:
         pair = rng.choice(("USD/PHP", "USD/PHP", "EUR/PHP", "\xa0eur/php\n", "EUR-PHP", "", None))
         lateness = timedelta(hours=48 * run_id, microseconds=rng.choice((0, 0, 1, -1)))
         body = rng.choice((None, "", *[bodies[kind]()] * 6))
-        rows.append((doc_id, run_id, kind, pair, datetime(2024, 12, 1, tzinfo=UTC) + lateness, body))
+        fetched_at = datetime(2024, 12, 1, tzinfo=UTC) + lateness
+        rows.append((doc_id, run_id, kind, pair, fetched_at, body))
     return rows

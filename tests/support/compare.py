@@ -62,7 +62,8 @@ def assert_same_rows(
     if isinstance(expected, pa.Table):
         assert _described(actual.schema) == _described(expected.schema)
     else:
-        expected = pa.Table.from_pylist([dict(zip(schema.names, r, strict=True)) for r in expected], schema)
+        named = [dict(zip(schema.names, row, strict=True)) for row in expected]
+        expected = pa.Table.from_pylist(named, schema)
     assert actual.num_rows == expected.num_rows
 
     sortable = [field for field in schema if not pa.types.is_list(field.type)]

@@ -25,6 +25,15 @@ class Record(NamedTuple):
     fetched_at: datetime
 
 
+class Cell(NamedTuple):
+    """What could be read of a record; None where it is bad."""
+
+    row_pos: int
+    day: date | None
+    symbol: str | None
+    rate: Decimal | None
+
+
 class Element:
     def __init__(self, name: str) -> None:
         self.name, self.children = name, []
@@ -83,24 +92,26 @@ def table_rows(page: str) -> list[list[str]]:
 
 def extracted(documents: Iterable[dict], kind: str) -> list[Record]:
     """The valid records of the documents of one kind."""
-    read, source = _READERS[kind]
     records = []
-    for doc in documents:
-        if doc["kind"] != kind or doc["body"] is None:
-            continue
-        pair = (doc["currency_pair"] or "").strip().upper()
-        if kind != "cross_html" and not re.fullmatch("[A-Z]{3}/PHP", pair):
-            continue
+    for doc in (doc for doc in documents if doc["kind"] == kind):
         place = (doc["run_id"], 2 if kind == "monthly_html" else 1, doc["doc_id"])
         valid = [
-            Record(*place, row_pos, day, code or pair, rate, source, doc["fetched_at"])
-            for row_pos, day, code, rate in read(doc)
-            if day and rate
+            Record(*place, c.row_pos, c.day, c.symbol, c.rate, _READERS[kind][1], doc["fetched_at"])
+            for c in _cells(doc)
+            if c.day and c.symbol and c.rate
         ]
         records += valid[:1] if kind == "daily_html" else valid
     return records
 
 
+def rejects(documents: Iterable[dict]) -> Iterator[tuple[int, str]]:
+    """The document and the reason of each cell that gives no valid record."""
+    for doc in documents:
+        for cell in _cells(doc):
+            parts = {"rate_date": cell.day, "currency_pair": cell.symbol, "rate": cell.rate}
+            yield from [(doc["doc_id"], name) for name, value in parts.items() if not value][:1]
+
+
 def chosen_quotes(documents: list[dict]) -> list[Record]:
     daily = extracted(documents, "daily_html")
     answered = {(r.run_id, r.symbol) for r in daily}
@@ -120,6 +131,15 @@ def ingested(documents: list[dict]) -> dict[str, dict[tuple[date, str], tuple]]:
     }
 
 
+def _cells(doc: dict) -> list[Cell]:
+    if doc["kind"] not in _READERS or doc["body"] is None:
+        return []
+    cleaned = (doc["currency_pair"] or "").strip().upper()
+    pair = cleaned if re.fullmatch("[A-Z]{3}/PHP", cleaned) else None
+    read = _READERS[doc["kind"]][0]
+    return [Cell(row_pos, day, code or pair, rate) for row_pos, day, code, rate in read(doc)]
+
+
 def _rate(text: object) -> Decimal | None:
     numeral = r"[+-]?(\d+(\.\d*)?|\.\d+)(e[+-]?\d+)?"
     if not isinstance(text, str) or not re.fullmatch(numeral, text, re.ASCII | re.IGNORECASE):
@@ -163,11 +183,13 @@ def _as_object(value: object) -> dict:
     return value if isinstance(value, dict) else {}
 
 
-def _payload(doc: dict) -> dict:
+def _payloads(doc: dict) -> list[dict]:
+    """The body if it is one JSON object, else nothing."""
     try:
-        return _as_object(json.loads(doc["body"], parse_float=str, parse_int=str))
+        parsed = json.loads(doc["body"], parse_float=str, parse_int=str)
     except ValueError:
-        return {}
+        return []
+    return [parsed] if isinstance(parsed, dict) else []
 
 
 def _entry(day: object, rates: object) -> tuple:
@@ -176,11 +198,12 @@ def _entry(day: object, rates: object) -> tuple:
 
 
 def _latest(doc: dict) -> list[tuple]:
-    return [_entry(_payload(doc).get("date"), _payload(doc).get("rates"))]
+    return [_entry(payload.get("date"), payload.get("rates")) for payload in _payloads(doc)]
 
 
 def _history(doc: dict) -> list[tuple]:
-    return [_entry(*item) for item in _as_object(_payload(doc).get("rates")).items()]
+    histories = (_as_object(payload.get("rates")) for payload in _payloads(doc))
+    return [_entry(*item) for history in histories for item in history.items()]
 
 
 _READERS = {

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from palitan.sources.inputs import RATE_LOADS, Input
 
+_COLUMN = re.compile(r"(\w+) (\w+)(?:\((\d+),(\d+)\))?")
 _TYPES = {
     "bigint": pa.int64(),
     "date": pa.date32(),
@@ -26,7 +27,7 @@ def instant(text: str) -> datetime:
 def arrow_table(source: Input, rows: Iterable[Sequence]) -> pa.Table:
     fields = [
         pa.field(name, pa.decimal128(int(precision), int(scale)) if precision else _TYPES[kind])
-        for name, kind, precision, scale in re.findall(r"(\w+) (\w+)(?:\((\d+),(\d+)\))?", source.schema)
+        for name, kind, precision, scale in _COLUMN.findall(source.schema)
     ]
     typed = [{f.name: _typed(v, f.type) for f, v in zip(fields, row, strict=True)} for row in rows]
     return pa.Table.from_pylist(typed, pa.schema(fields))

@@ -51,8 +51,8 @@ def test_a_day_of_commands(spark, palitan, saved, warehouse, tmp_path, capsys):
     assert palitan("export", tmp_path / "report", "--format", "csv", *TODAY) == 0
     assert manifest(spark, str(tmp_path / "report"), "csv").count() == 3
 
-    untracked = saved(inputs.RATE_RECORDS, [(1, "2024-01-01", "XTS/PHP", 2.0, "manual", "2024-01-02")])
-    assert palitan("load", "rates", untracked) == 0
+    untracked = (1, "2024-01-01", "XTS/PHP", 2.0, "manual", "2024-01-02")
+    assert palitan("load", "rates", saved(inputs.RATE_RECORDS, [untracked])) == 0
     assert palitan("refresh", *TODAY) == 0
     assert palitan("check", *TODAY) == 1
     assert "FAIL staged_rates.currency_pair accepted_values: 1" in capsys.readouterr().out

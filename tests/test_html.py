@@ -13,7 +13,7 @@ PIECES = (
     *("<table>", "</table>", "<TABLE border=1>", "<tr>", "</tr>", "<TR class='a>b'>", "<tr/>"),
     *("<td>", "</td>", "<td>", "</TD >", '<td x="</td>">', "<td a=b/>", "<td/>", "<th>", "</th>"),
     *("<b>", "</b>", "<div>", "</div>", "<br>", "<br/>", "<tdx>", "<!DOCTYPE html>", "<?php x ?>"),
-    *("<!-- <td>no</td> -->", "<script>'<td>no'</script>", "<STYLE>td > b {}</style>"),
+    *("<!-- <td>no</td> -->", "<script>'<td>no'</script>", "<STYLE>td > b {}</style>", "<script/>"),
     *("1", " 2 ", "\n", "\xa0", "é", "&amp;", "&nbsp;", "&#46;", "&lt;td&gt;", "1 < 2", ">"),
 )
 
@@ -26,7 +26,10 @@ PIECES = (
         ("<table><tr><td> 16.62 <i>12</i>&nbsp;</td></tr></table>", [["16.6212"]]),
         ("<table><tr><td>a<td>b</tr></table>", [["ab", "b"]]),
         ("<table><tr><td>cut of", [["cut of"]]),
-        ("<table><tr><td>a<table><tr><td>b</td></tr></table></td></tr></table>", [["ab", "b"], ["b"]]),
+        (
+            "<table><tr><td>a<table><tr><td>b</td></tr></table></td></tr></table>",
+            [["ab", "b"], ["b"]],
+        ),
         ("<table><tr><td>a <!-- </td> --> b</td></tr></table>", [["ab"]]),
         ("<table><tr><td>a</td></tr><!-- <tr><td>b</td></tr></table>", [["a"]]),
         ("<table><tr><td>&amp;lt;</td></tr></table>", [["&lt;"]]),
@@ -43,7 +46,9 @@ def test_any_tag_soup_reads_like_its_element_tree(opening, pieces):
     assert read_table_rows(page) == naive_ingest.table_rows(page)
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", "<a b='", "<!--", "<script>", "<b>", "</i>", "<a =\""])
+@pytest.mark.parametrize(
+    "piece", ["<", "<a ", "<a b='", '<a ="', '<td a="', "<!--", "<script ", "<b>", "</i>"]
+)
 def test_hostile_pages_take_linear_time(piece):
     started = time.monotonic()
     read_table_rows("<table><tr><td>" + piece * 100_000)

@@ -72,13 +72,20 @@ def test_extraction(spark, data_dir, docs, plan, kind):
     assert_same_records(plan(spark, data_dir), naive_ingest.extracted(docs, kind))
 
 
+def test_rejected_cells(spark, data_dir, docs):
+    result = documents.rejected_cells(spark, data_dir).select("doc_id", "reject_reason")
+    assert_same_rows(result, naive_ingest.rejects(docs))
+
+
 def test_source_fallback(spark, data_dir, docs):
-    assert_same_records(documents.source_fallback(spark, data_dir), naive_ingest.chosen_quotes(docs))
+    expected = naive_ingest.chosen_quotes(docs)
+    assert_same_records(documents.source_fallback(spark, data_dir), expected)
 
 
 @pytest.mark.usefixtures("nothing_fits_a_broadcast")
 def test_source_fallback_when_its_lookup_is_shuffled(spark, data_dir, docs):
-    assert_same_records(documents.source_fallback(spark, data_dir), naive_ingest.chosen_quotes(docs))
+    expected = naive_ingest.chosen_quotes(docs)
+    assert_same_records(documents.source_fallback(spark, data_dir), expected)
 
 
 def test_run_totals(spark, data_dir, docs):
@@ -115,7 +122,9 @@ def test_backfill(spark, data_dir, docs, stored):
 
 
 def test_resumed_ingest(spark, data_dir, ingested, stored):
-    expected = ((name, *row) for name in stored for row in with_outcomes(stored[name], ingested[name]))
+    expected = (
+        (name, *row) for name in stored for row in with_outcomes(stored[name], ingested[name])
+    )
     assert_same_rows(loading.ingest_resume(spark, data_dir), expected)
 
 

@@ -35,7 +35,10 @@ def documents(spark):
 
 
 def rate_records(spark, *quotes):
-    rows = [(i, day, "USD/PHP", rate, "manual", "2024-06-01") for i, (day, rate) in enumerate(quotes)]
+    rows = [
+        (record_id, day, "USD/PHP", rate, "manual", "2024-06-01")
+        for record_id, (day, rate) in enumerate(quotes)
+    ]
     return frame(spark, inputs.RATE_RECORDS, rows)
 
 
@@ -66,7 +69,8 @@ def test_loading_twice_changes_nothing_and_keeps_each_reject_once(spark, warehou
         report = load.load_records(load.RATE_FEED, records.union(records), warehouse)
         assert (report.n_submitted, report.n_rejected) == (2, 1)
         assert tuples(warehouse.read(tables.RATES), "rate") == [(57,)]
-        assert tuples(warehouse.read(tables.REJECTED_RATES), "rate", "reject_reason") == [(-1, "rate")]
+        rejects = warehouse.read(tables.REJECTED_RATES)
+        assert tuples(rejects, "rate", "reject_reason") == [(-1, "rate")]
 
 
 def test_an_upsert_rewrites_only_the_years_that_it_touches(spark, warehouse):
@@ -86,6 +90,29 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     assert tuples(warehouse.read(tables.RATES)) == tuples(rates)
 
 
+def test_a_partition_that_a_killed_commit_removed_is_restored(spark, warehouse):
+    warehouse.replace(tables.RATES, daily_loads(spark, date(2023, 12, 31), USD=[50, 51]))
+    staging = Path(warehouse.path(tables.RATES), ".spark-staging-killed")
+    staging.mkdir()
+    (staging / "_SUCCESS").touch()
+    (staging.parent / "part=2024").rename(staging / "part=2024")
+
+    load.load_records(load.RATE_FEED, rate_records(spark, ("2024-01-02", 60)), warehouse)
+    assert tuples(warehouse.read(tables.RATES), "rate") == [(50,), (51,), (60,)]
+
+
+def test_what_a_killed_append_left_behind_is_not_counted(spark, warehouse):
+    records = rate_records(spark, ("2024-01-01", -1))
+    load.load_records(load.RATE_FEED, records, warehouse)
+    rejects = Path(warehouse.path(tables.REJECTED_RATES))
+    finished_task = rejects / "_temporary" / "0" / "task_1"
+    finished_task.mkdir(parents=True)
+    (rejects / "part=2024").rename(finished_task / "part=2024")
+
+    load.load_records(load.RATE_FEED, records, warehouse)
+    assert warehouse.read(tables.REJECTED_RATES).count() == 1
+
+
 def test_a_monthly_mean_replaces_the_same_runs_quote_and_a_stale_quote_beats_the_fallback(
     documents, warehouse
 ):
@@ -110,18 +137,23 @@ def test_bad_arguments_fail_before_anything_is_written(documents, warehouse):
     assert not os.path.exists(warehouse.root)
 
 
-@pytest.mark.parametrize(("lost", "n_left"), [(tables.RATES, 2), (tables.CROSS_RATES, 1)])
-@pytest.mark.parametrize("step", ["merge", "note_load"])
-def test_an_ingest_resumes_wherever_it_stopped(documents, warehouse, monkeypatch, step, lost, n_left):
-    proceed = getattr(Warehouse, step)
+@pytest.mark.parametrize("is_written", [False, True])
+@pytest.mark.parametrize(
+    ("stops_at", "n_left"), [(tables.RATES, 2), (tables.CROSS_RATES, 1), (tables.REJECTED_CELLS, 3)]
+)
+def test_an_ingest_resumes_wherever_it_stopped(
+    documents, warehouse, monkeypatch, stops_at, is_written, n_left
+):
+    write = Warehouse._write
 
-    def stop_at_table(self, table, *args):
-        if table == lost:
+    def write_or_stop(self, table, *args):
+        if is_written or table.name != stops_at.name:
+            write(self, table, *args)
+        if table.name == stops_at.name:
             raise ConnectionError("stopped")
-        proceed(self, table, *args)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Warehouse, step, stop_at_table)
+        patch.setattr(Warehouse, "_write", write_or_stop)
         ingest.ingest(documents, warehouse, load_id="monday")
 
     assert ingest.ingest(documents, warehouse, load_id="monday").n_submitted == n_left
@@ -152,14 +184,16 @@ def test_a_refresh_leaves_no_rows_of_an_earlier_one(spark, warehouse):
     loads = daily_loads(spark, date(2023, 12, 31), USD=[50], EUR=[None, 60])
     for as_of, n_days in ((AS_OF, 7), (date(2023, 12, 31), 1), (date(2020, 1, 1), 0)):
         refresh.refresh_marts(loads, warehouse.read(tables.HOME_CPI), warehouse, as_of)
-        assert [warehouse.read(mart).count() for mart in tables.MARTS] == [n_days, n_days, min(n_days, 3)]
+        counts = [warehouse.read(mart).count() for mart in tables.MARTS]
+        assert counts == [n_days, n_days, min(n_days, 3)]
 
 
 def test_an_updated_trend_mart_equals_a_rebuilt_one(spark, awkward_dir, warehouse):
     as_of = date(2025, 10, 15)
     warehouse.replace(tables.RATES, current_rates(inputs.RATE_LOADS.read(spark, awkward_dir)))
     refresh.refresh_from_warehouse(warehouse, as_of)
-    report = load.load_records(load.RATE_FEED, inputs.RATE_RECORDS.read(spark, awkward_dir), warehouse)
+    records = inputs.RATE_RECORDS.read(spark, awkward_dir)
+    report = load.load_records(load.RATE_FEED, records, warehouse)
     touched = warehouse.read_written(tables.RATES, report.load_id)
 
     assert not refresh.update_trend_mart(warehouse, touched, as_of).isEmpty()

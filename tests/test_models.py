@@ -99,7 +99,7 @@ def test_basket_weights_equal_least_squares_on_the_returns(spark, data_dir, sql)
     assert_same_rows(modelling.basket_weights(spark, data_dir), expected, atol=1e-10)
 
 
-@pytest.mark.parametrize("pound", [random_walk(1, 40), [70] * 40], ids=["same as dollar", "constant"])
+@pytest.mark.parametrize("pound", [random_walk(1, 40), [70] * 40], ids=["as dollar", "constant"])
 def test_basket_weights_are_null_when_the_fit_is_not_unique(spark, pound):
     walks = {code: random_walk(seed, 40) for seed, code in enumerate(("XAA", "USD", "EUR", "JPY"))}
     fits = basket.basket_weights(made_up_quotes(spark, GBP=pound, **walks))
@@ -152,7 +152,8 @@ def test_alert_risk_scores_every_later_quote(spark, data_dir, sql):
 
 def test_alert_risk_does_not_see_the_quote_that_it_scores(spark):
     def chances(last_rate):
-        quotes = made_up_quotes(spark, XAA=[*random_walk(1, 220), last_rate], XBB=random_walk(2, 220))
+        walks = {"XAA": [*random_walk(1, 220), last_rate], "XBB": random_walk(2, 220)}
+        quotes = made_up_quotes(spark, **walks)
         return tuples(alert_risk.alert_risk(quotes, date(2025, 7, 1)), "probability")
 
     np.testing.assert_allclose(chances(50), chances(5000), rtol=1e-9)
@@ -164,7 +165,8 @@ def test_alert_risk_without_training_cases_gives_even_odds(spark):
 
 
 def test_learned_regimes_are_the_best_three_bands(spark, data_dir, sql):
-    days = {pair: np.sort(vols) for pair, (vols,) in sql.by_pair(VOLATILITY_MART, "vol_30d").items()}
+    mart = sql.by_pair(VOLATILITY_MART, "vol_30d")
+    days = {pair: np.sort(vols) for pair, (vols,) in mart.items()}
     learned = grouped_by_pair(modelling.learned_regimes(spark, data_dir), "vol_min")
     assert set(learned) == {pair for pair, vols in days.items() if len(set(vols)) >= 3}
     for pair, rows in learned.items():
@@ -235,7 +237,10 @@ def test_best_boundaries_beat_all_other_splits(hundredths):
 
 def test_seasonal_parts_add_up_to_each_monthly_mean(spark, data_dir, sql):
     result = modelling.seasonal_decomposition(spark, data_dir).selectExpr(
-        "currency_pair", "month", "trend + seasonal + remainder AS mean", "weight BETWEEN 0 AND 1 AS ok"
+        "currency_pair",
+        "month",
+        "trend + seasonal + remainder AS mean",
+        "weight BETWEEN 0 AND 1 AS ok",
     )
     expected = sql.table(f"SELECT currency_pair, month, mean, true AS ok FROM ({MONTHLY_MEANS})")
     assert_same_rows(result, expected)
@@ -291,7 +296,8 @@ def test_contract_quantiles(spark, data_dir, sql):
 
 def test_load_profile_is_within_five_percent(spark, data_dir, sql):
     exact = sql.dicts(
-        """SELECT source, year(rate_date) AS year, count(*) AS n, count(DISTINCT currency_pair) AS p,
+        """SELECT source, year(rate_date) AS year, count(*) AS n,
+                  count(DISTINCT currency_pair) AS p,
                   count(DISTINCT (currency_pair, rate_date)) AS q
            FROM fx_daily GROUP BY source, ROLLUP (year) ORDER BY source, year NULLS FIRST"""
     )

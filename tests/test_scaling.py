@@ -13,7 +13,16 @@ from palitan.operators import comovement, lookup, revisions, volatility
 from palitan.operators.components import component_roots
 from palitan.operators.lookup import Lookup
 from palitan.operators.series import quotes_through
-from palitan.plans import alerts, audits, audits_sql, documents, markets, markets_sql, marts, reports
+from palitan.plans import (
+    alerts,
+    audits,
+    audits_sql,
+    documents,
+    markets,
+    markets_sql,
+    marts,
+    reports,
+)
 from palitan.runtime import task_count
 from palitan.sources.inputs import RATE_LOADS
 from tests.support.compare import Sql, assert_same_rows, tuples
@@ -67,7 +76,7 @@ def test_components_equal_a_union_of_sets(spark, shape):
     for one, other in edges:
         joined = component_of[one] | component_of[other]
         component_of.update(dict.fromkeys(joined, joined))
-    expected = [(node, min(members)) for node, members in component_of.items() if node != min(members)]
+    expected = [(node, min(group)) for node, group in component_of.items() if node != min(group)]
     assert_same_rows(component_roots(spark.createDataFrame(edges, "a int, b int")), expected)
 
 
@@ -88,7 +97,8 @@ def test_versions_of_crowded_quotes_are_stitched_across_slices(spark, awkward_di
             rate = 3 - rate if rng.random() < change_chance else rate
             loaded_at = start + timedelta(seconds=second**2)
             rows += [("2024-01-01", pair, rate, rng.choice("ab"), loaded_at)] * rng.randint(1, 2)
-    rows += [("2024-01-01", "COPIES", 5, "a", start)] * 200 + [("2024-01-01", "QUIET", 5, "a", start)]
+    rows += [("2024-01-01", "COPIES", 5, "a", start)] * 200
+    rows += [("2024-01-01", "QUIET", 5, "a", start)]
     loads = arrow_table(RATE_LOADS, rows)
     versions = revisions.revision_history(spark.createDataFrame(loads), max_loads_per_task=100)
     assert_same_rows(versions, Sql(awkward_dir, fx_daily=loads).table(audits_sql.REVISION_HISTORY))

@@ -36,7 +36,8 @@ def deliver(spark, warehouse, tmp_path, monkeypatch):
         pq.write_table(arrow_table(source, rows), inbox / f"{next(numbers)}.parquet")
         stream = source.read_stream(spark, str(inbox))
         if crash_after:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+            crashes = pytest.raises(StreamingQueryException, match="stopped")
+            with monkeypatch.context() as patch, crashes:
                 patch.setattr(Warehouse, "_write", write_and_crash)
                 job(stream, warehouse).awaitTermination()
         job(stream, warehouse).awaitTermination()
@@ -55,7 +56,8 @@ def failed_fetch(doc_id, fetched_at):
 def test_a_late_run_adds_its_own_keys_but_never_undoes_a_newer_run(deliver, warehouse):
     land = partial(deliver, rates.stream_ingest, inputs.DOCUMENTS)
     land([daily_page(9, "2024-01-02", 59)], crash_after=tables.RATES)
-    land([daily_page(1, "2024-01-02", 51), daily_page(2, "2015-01-01", 42), failed_fetch(3, "2024-01-01")])
+    older_runs = [daily_page(1, "2024-01-02", 51), daily_page(2, "2015-01-01", 42)]
+    land([*older_runs, failed_fetch(3, "2024-01-01")])
     assert tuples(warehouse.read(tables.RATES), "rate") == [(42,), (59,)]
 
 
@@ -87,7 +89,8 @@ def test_a_revised_low_leaves_no_trace_on_the_cards(deliver, warehouse):
     def quote(day, rate, loaded_at):
         return (day, "USD/PHP", rate, "manual", loaded_at)
 
-    arrive = partial(deliver, partial(rates.stream_cards, as_of=date(2024, 3, 1)), inputs.RATE_LOADS)
+    job = partial(rates.stream_cards, as_of=date(2024, 3, 1))
+    arrive = partial(deliver, job, inputs.RATE_LOADS)
     arrive([quote("2019-05-01", 55, "2019-05-01"), quote("2024-02-01", 5.6, "2024-02-01")])
     assert tuples(warehouse.read(tables.CARDS), "ytd_high") == [(55,)]
     later = [quote("2024-02-01", 56, "2024-02-02"), quote("2018-01-01", 1, "2024-02-03")]
@@ -96,10 +99,14 @@ def test_a_revised_low_leaves_no_trace_on_the_cards(deliver, warehouse):
 
 
 def test_a_batch_of_bookings_that_runs_twice_counts_once(spark, deliver, warehouse):
-    history = RateHistory(daily_series(daily_loads(spark, date(2024, 1, 2), USD=[50]), date(2024, 2, 1)))
+    def contract(contract_id, amount, signed_date):
+        return (contract_id, 1, "USD/PHP", amount, 0, signed_date, None)
+
+    loads = daily_loads(spark, date(2024, 1, 2), USD=[50])
+    history = RateHistory(daily_series(loads, date(2024, 2, 1)))
     sign = partial(deliver, partial(bookings.stream_bookings, history=history), inputs.CONTRACTS)
-    sign([(1, 1, "USD/PHP", 10, 0, "2024-01-20", None), (2, 1, "USD/PHP", 7, 0, "2024-01-01", None)])
-    sign([(3, 1, "USD/PHP", 1, 0, "2024-01-05", None)], crash_after=tables.BOOKINGS)
+    sign([contract(1, 10, "2024-01-20"), contract(2, 7, "2024-01-01")])
+    sign([contract(3, 1, "2024-01-05")], crash_after=tables.BOOKINGS)
     assert tuples(warehouse.read(tables.BOOKINGS)) == [("USD/PHP", date(2024, 1, 1), 3, 1, 550)]
 
 
@@ -109,7 +116,8 @@ def test_a_document_that_comes_again_counts_once(deliver, warehouse):
     land([page], crash_after=tables.FETCH_LOG)
     land([page, failed_fetch(2, "2024-01-01 23:59")])
     land([])
-    assert tuples(warehouse.read(tables.FETCH_HEALTH)) == [("cross_html", date(2024, 1, 1), 2, 1, 0, 3)]
+    health = warehouse.read(tables.FETCH_HEALTH)
+    assert tuples(health) == [("cross_html", date(2024, 1, 1), 2, 1, 0, 3)]
 
 
 def test_a_late_failure_joins_two_outages(deliver, warehouse):

@@ -13,6 +13,7 @@ from tests.support.compare import tuples
 from tests.support.rows import daily_loads, frame
 
 AS_OF = date(2024, 1, 11)
+ALERT = "⚠️ ALERT: Peso"
 
 
 @pytest.fixture
@@ -38,7 +39,8 @@ def column(result, name):
 def test_gaps_take_the_last_usable_rate(loads):
     staged = series.staged_rates(loads, AS_OF)
     assert column(staged, "rate") == ["56.0000"] * 3 + ["57.1200"] * 2 + ["56.5000"] * 2
-    assert [source == "forward_fill" for source in column(staged, "source")] == [0, 1, 1, 0, 1, 0, 1]
+    filled = tuples(staged.where("source = 'forward_fill'"), "rate_date")
+    assert [day.day for (day,) in filled] == [6, 7, 9, 11]
 
 
 def test_trend(loads):
@@ -74,10 +76,11 @@ def test_contract_values(spark, loads):
 
 @pytest.mark.parametrize("show_real_rate", [True, False])
 def test_overlay_keeps_history_from_before_its_years(spark, cpi, show_real_rate):
-    days = series.daily_series(daily_loads(spark, date(2023, 12, 31), USD=[50, 59.25]), date(2024, 1, 1))
+    new_year = date(2024, 1, 1)
+    days = series.daily_series(daily_loads(spark, date(2023, 12, 31), USD=[50, 59.25]), new_year)
     marts = (trend.trend_mart(days), volatility_mart(days), monthly.real_rate_mart(days, cpi))
     assert tuples(reports.trend_overlay(*marts, (2024, 2024), show_real_rate)) == [
-        ("USD/PHP", date(2024, 1, 1), D("59.25"), D("54.625"), 4.625, 50 if show_real_rate else None)
+        ("USD/PHP", new_year, D("59.25"), D("54.625"), 4.625, 50 if show_real_rate else None)
     ]
 
 
@@ -100,18 +103,19 @@ def test_a_deviation_exactly_on_a_cut_stays_below_it(spark):
 @pytest.mark.parametrize(
     ("rates", "threshold", "change", "message"),
     [
-        ([56, 57.12], 1.5, 2.0, "⚠️ ALERT: Peso weakened by 2.00% today (₱56.0000 → ₱57.1200)"),
-        ([50, 49.25], 1.5, -1.5, "⚠️ ALERT: Peso strengthened by 1.50% today (₱50.0000 → ₱49.2500)"),
+        ([56, 57.12], 1.5, 2.0, f"{ALERT} weakened by 2.00% today (₱56.0000 → ₱57.1200)"),
+        ([50, 49.25], 1.5, -1.5, f"{ALERT} strengthened by 1.50% today (₱50.0000 → ₱49.2500)"),
         ([60, 60.9], 1.5, 1.5, "No alert. Daily move: +1.50%"),
         ([56, 57.12], 2.5, 2.0, "No alert. Daily move: +2.00%"),
         ([1000, 999.9999], 1.5, 0.0, "No alert. Daily move: -0.00%"),
-        ([1000, 1000], 0, 0.0, "⚠️ ALERT: Peso strengthened by 0.00% today (₱1000.0000 → ₱1000.0000)"),
+        ([1000, 1000], 0, 0.0, f"{ALERT} strengthened by 0.00% today (₱1000.0000 → ₱1000.0000)"),
         ([None, 57.12], 1.5, None, "Insufficient data for alert check."),
     ],
 )
 def test_alert_wording(spark, rates, threshold, change, message):
-    alert = alerts.daily_alert_check(daily_loads(spark, date(2024, 1, 10), USD=rates), AS_OF, threshold)
-    assert tuples(alert, "triggered", "change_pct", "message") == [("ALERT" in message, change, message)]
+    loads = daily_loads(spark, date(2024, 1, 10), USD=rates)
+    (alert,) = alerts.daily_alert_check(loads, AS_OF, threshold).collect()
+    assert (alert.triggered, alert.change_pct, alert.message) == (ALERT in message, change, message)
 
 
 def test_rate_records_are_cleaned_before_they_are_checked(spark):
@@ -123,7 +127,7 @@ def test_rate_records_are_cleaned_before_they_are_checked(spark):
         ("USD/PHP", -1.0, ("rate", None, None)),
         ("USDPHP", -1.0, ("currency_pair", None, None)),
     ]
-    rows = [(i, "2024-01-01", pair, rate, "x", "2024-01-01") for i, (pair, rate, _) in enumerate(cases)]
+    rows = [(i, AS_OF, pair, rate, "x", "2024-01-12") for i, (pair, rate, _) in enumerate(cases)]
     verdicts = validate.verdicts(validate.check_rates(frame(spark, inputs.RATE_RECORDS, rows)))
     found = tuples(verdicts, "record_id", "reject_reason", "currency_pair", "rate")
     assert [row[1:] for row in found] == [expected for *_, expected in cases]
@@ -170,8 +174,8 @@ def table(*rows):
     ],
 )
 def test_extraction_tells_good_cells_from_bad(spark, kind, body, valid, rejected):
-    document = frame(spark, inputs.DOCUMENTS, [(1, 1, kind, "usd/php", "2026-03-25 00:30", body)] * 2)
-    records = extract.extract_records(document, [kind])
+    document = (1, 1, kind, "usd/php", "2026-03-25 00:30", body)
+    records = extract.extract_records(frame(spark, inputs.DOCUMENTS, [document, document]), [kind])
     assert tuples(extract.valid_records(records), "rate_date", "symbol", "rate") == valid
     assert tuples(extract.rejected_records(records), "label", "cell", "reject_reason") == rejected
 
