@@ -14,7 +14,7 @@ from palitan.functions.dates import date_sql
 from palitan.jobs.load import LoadReport, new_load_id
 from palitan.jobs.refresh import refresh_from_warehouse
 from palitan.operators import extract
-from palitan.runtime import cached, run_together
+from palitan.runtime import cached_batch, run_together
 from palitan.sources.tables import CROSS_RATES, RATES, RAW_TABLES, REJECTED_CELLS, Table
 from palitan.sources.warehouse import Extent, Warehouse
 
@@ -117,20 +117,20 @@ def _store(
     load_id = resumable_as or new_load_id()
     written: dict[Table, Extent] = {}
 
-    def write(table: Table) -> None:
+    def write(table: Table, batch: DataFrame) -> None:
         if table == REJECTED_CELLS:
-            written[table] = warehouse.insert_new(table, extract.rejected_records(records))
+            written[table] = warehouse.insert_new(table, extract.rejected_records(batch))
         else:
-            rows = _rows_for(table, kinds_of[table], records)
+            rows = _rows_for(table, kinds_of[table], batch)
             written[table] = warehouse.upsert(table, rows, extract.LOAD_ORDER, load_id)
         # A table counts as loaded only once the rejects of its documents are stored as well.
         if resumable_as and REJECTED_CELLS in written:
             for loaded in [target for target in kinds_of if target in written]:
                 warehouse.note_load(loaded, load_id)
 
-    with cached(records):
+    with cached_batch(records) as batch:
         tables = [*kinds_of, REJECTED_CELLS]
-        run_together(warehouse.spark, *(partial(write, table) for table in tables))
+        run_together(warehouse.spark, *(partial(write, table, batch) for table in tables))
     submitted = {table.name: written[table] for table in kinds_of}
     report = LoadReport(load_id, submitted, written[REJECTED_CELLS].n_rows)
     log.info("%s, %s", " and ".join(submitted), report)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from palitan.operators import validate
-from palitan.runtime import cached, run_together
+from palitan.runtime import cached_batch, run_together
 from palitan.sources import inputs, tables
 from palitan.sources.warehouse import Extent, Warehouse
 
@@ -63,7 +63,7 @@ def load_records(feed: Feed, records: DataFrame, warehouse: Warehouse) -> LoadRe
     """Validate records, upsert the last valid one of each key, and set the others aside."""
     load_id = new_load_id()
     warehouse.create(feed.table)
-    with cached(feed.check(records)) as checked:
+    with cached_batch(feed.check(records)) as checked:
         submitted, rejected = run_together(
             warehouse.spark,
             lambda: warehouse.upsert(feed.table, validate.accepted(checked), RECORD_ORDER, load_id),

@@ -61,18 +61,26 @@ def _search(relative: np.ndarray) -> tuple[float, float, float]:
 def _best_on_grid(
     relative: np.ndarray, alphas: np.ndarray, betas: np.ndarray
 ) -> tuple[float, float, float]:
-    """The least sum of ``ln(v) + r^2 / v`` among the allowed choices, with its alpha and beta."""
+    """The least cost among the allowed choices, with its alpha and beta."""
     best = (np.inf, 0.0, 0.0)
     betas = betas[(betas >= 0) & (betas <= MAX_PERSISTENCE)]
     for beta, memory in zip(betas, _memories(relative, betas)):
         allowed = alphas[(alphas >= 0) & (alphas + beta <= MAX_PERSISTENCE)]
         if len(allowed):
-            variances = 1 + np.outer(allowed, memory[:-1])
-            costs = np.log(variances).sum(axis=1) + np.reciprocal(variances) @ relative
+            costs = _costs(relative, allowed, memory[:-1])
             best = min(best, (costs.min(), allowed[costs.argmin()], beta))
     return best
 
 
+def _costs(relative: np.ndarray, alphas: np.ndarray, memory: np.ndarray) -> np.ndarray:
+    """Per alpha, the sum of ``ln(v) + r^2 / v`` over all returns."""
+    variances = np.outer(alphas, memory)
+    variances += 1
+    # Logarithms are slow, so one is taken per product of 24 variances, too few to overflow.
+    products = np.multiply.reduceat(variances, np.arange(0, len(memory), 24), axis=1)
+    return np.log(products).sum(axis=1) + np.divide(relative, variances, out=variances).sum(axis=1)
+
+
 def _memories(relative: np.ndarray, betas: np.ndarray) -> np.ndarray:
     """Per beta, the discounted sum of earlier shocks at each return and after the last one."""
     memories = np.zeros((len(betas), len(relative) + 1))

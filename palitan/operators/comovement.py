@@ -17,7 +17,7 @@ from palitan.functions.arrays import collect_in_order
 from palitan.operators.components import component_roots
 from palitan.operators.lookup import Lookup
 from palitan.operators.series import daily_series, log_returns
-from palitan.runtime import checkpoint, checkpoint_measured
+from palitan.runtime import checkpoint
 
 BLOCK_SIZE = 512
 
@@ -91,8 +91,8 @@ def currency_blocs(
 
 
 def _tiles(vectors: DataFrame, block_size: int) -> GroupedData:
-    saved, n_vectors = checkpoint_measured(vectors)
-    n_blocks = max(math.ceil(n_vectors / block_size), 1)
+    saved = checkpoint(vectors)
+    n_blocks = max(math.ceil(saved.count() / block_size), 1)
     copies = saved.selectExpr(
         "*",
         f"pmod(hash(currency_pair), {n_blocks}) AS block",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from palitan.runtime import checkpoint_measured, task_count
+from palitan.runtime import checkpoint, task_count
 
 BROADCAST_LIMIT_BYTES = 128 * 2**20
 
@@ -23,8 +23,8 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str]) -> None:
-        self._rows, n_bytes = checkpoint_measured(rows, f"sum({_row_bytes(rows)})")
-        self._key = list(key)
+        self._rows, self._key = checkpoint(rows), list(key)
+        n_bytes = self._rows.selectExpr(f"coalesce(sum({_row_bytes(rows)}), 0)").first()[0]
         self._is_small = n_bytes <= BROADCAST_LIMIT_BYTES
 
     def join(self, facts: DataFrame, how: str = "left") -> DataFrame:

@@ -12,7 +12,7 @@ from palitan.functions.windows import BEFORE_THIS_ROW
 from palitan.operators.lookup import Lookup
 from palitan.operators.merge import last_per_key
 from palitan.operators.series import usable, with_ticks
-from palitan.runtime import checkpoint, checkpoint_measured, task_count
+from palitan.runtime import checkpoint, task_count
 
 _QUOTE = ["rate_date", "currency_pair"]
 _BY_QUOTE = "PARTITION BY rate_date, currency_pair"
@@ -25,9 +25,8 @@ def revision_history(loads: DataFrame, max_loads_per_task: int = 500_000) -> Dat
     ``max_loads_per_task`` are cut into slices of time, which are then stitched together.
     """
     timed = usable(loads).where("loaded_at IS NOT NULL")
-    counts = timed.groupBy(*_QUOTE).count()
-    crowded, n_crowded = checkpoint_measured(counts.where(f"count > {max_loads_per_task}"))
-    if not n_crowded:
+    crowded = checkpoint(timed.groupBy(*_QUOTE).count().where(f"count > {max_loads_per_task}"))
+    if not crowded.count():
         return _versions(timed)
     lookup = Lookup(crowded, _QUOTE)
     sliced = _versions_by_slice(_with_time_slice(lookup.join(timed, "left_semi")))

@@ -4,16 +4,16 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from palitan.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 T = TypeVar("T")
 
@@ -47,13 +47,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measured(rows: DataFrame, measure: str = "count(*)") -> tuple[DataFrame, int]:
-    """Like :func:`checkpoint`, taking a SQL count or sum of the rows in the same pass."""
-    observation = Observation()
-    saved = checkpoint(rows.observe(observation, F.expr(f"{measure} AS measure")))
-    return saved, observation.get["measure"] or 0
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for a block. Lineage stays, so lost partitions are recomputed."""
@@ -64,6 +57,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def cached_batch(rows: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Cache a shuffle's output. Spark does not merge its small partitions by itself then."""
+    return cached(rows.coalesce(task_count(rows.sparkSession)))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent actions at once, each to its end; then raise the first failure, if any."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
@@ -76,7 +74,7 @@ def task_count(spark: SparkSession) -> int:
     context = spark.sparkContext
     if _is_local(spark):
         return context.defaultParallelism
-    return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(context.defaultParallelism, int(spark.conf.get(SHUFFLE_SETTING)))
 
 
 def spread(scan: DataFrame, *key: str) -> DataFrame:

@@ -12,7 +12,7 @@ from datetime import date
 from posixpath import basename, dirname
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -97,16 +97,12 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self.create(table)
-        earlier = self._stored_partitions(table)
-        if not earlier:
-            self.replace_partitions(table, rows)
-            return
-        written = Observation()
-        self._write(table, rows, "overwrite", written)
-        for stale in earlier - set(written.get["partitions"]):
-            emptied = self._no_rows(table).write.mode("overwrite")
-            emptied.parquet(f"{self.path(table)}/{PARTITION}={stale}")
+        # A partition that still has its mark after the write was not replaced, so it is emptied.
+        for partition in self._folder(table).find(f"{PARTITION}=*"):
+            Folder(self.spark, f"{partition}/_outdated").create()
+        self.replace_partitions(table, rows)
+        for mark in self._folder(table).find(f"{PARTITION}=*/_outdated"):
+            self._no_rows(table).write.parquet(dirname(mark), mode="overwrite")
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into and leave the others."""
@@ -171,9 +167,7 @@ class Warehouse:
         """Note that the load is complete for this table."""
         self._load_note(table, load_id).create()
 
-    def _write(
-        self, table: Table, rows: DataFrame, mode: str, written: Observation | None = None
-    ) -> None:
+    def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
         typed = rows.to(StructType.fromDDL(table.schema))
         # Rebalancing splits large partitions and merges small ones into files of a good size.
         balanced = typed.selectExpr("*", f"{table.partition} AS {PARTITION}").hint(
@@ -182,8 +176,6 @@ class Warehouse:
         if mode == "append":
             # Appended files are sorted, so that key ranges can skip most of them.
             balanced = balanced.sortWithinPartitions(PARTITION, *table.key)
-        if written:
-            balanced = balanced.observe(written, F.collect_set(PARTITION).alias("partitions"))
         options = {
             "partitionOverwriteMode": "dynamic",
             # Under the default attempt number, an append would also commit what a killed one left.
@@ -198,9 +190,6 @@ class Warehouse:
     def _folder(self, table: Table) -> Folder:
         return Folder(self.spark, self.path(table))
 
-    def _stored_partitions(self, table: Table) -> set[int]:
-        return {int(path.rpartition("=")[2]) for path in self._folder(table).find(f"{PARTITION}=*")}
-
     def _finish_killed_commit(self, table: Table) -> None:
         """Restore a partition that a killed job had removed but not yet replaced with its own."""
         for marker in self._folder(table).find(".spark-staging-*/_SUCCESS"):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from palitan.operators import fetches
-from palitan.runtime import cached
+from palitan.runtime import cached_batch
 from palitan.sources.tables import FAILED_FETCHES, FETCH_HEALTH, FETCH_LOG, OUTAGES
 from palitan.sources.warehouse import Warehouse
 from palitan.streaming.runner import start
@@ -20,7 +20,7 @@ def stream_fetch_health(
     """Keep the daily counts of fetches, failures and bytes per kind of document current."""
 
     def apply_batch(batch: DataFrame) -> None:
-        with cached(fetches.fetch_log(batch)) as log:
+        with cached_batch(fetches.fetch_log(batch)) as log:
             extent = warehouse.insert_new(FETCH_LOG, log)
         touched_days = warehouse.read_within(FETCH_LOG, extent)
         warehouse.merge(FETCH_HEALTH, fetches.daily_health(touched_days))
@@ -37,7 +37,7 @@ def stream_outages(
     """Keep the outages current. A late failure can join two of them, so partitions are replaced."""
 
     def apply_batch(batch: DataFrame) -> None:
-        with cached(fetches.failed_fetches(batch)) as failures:
+        with cached_batch(fetches.failed_fetches(batch)) as failures:
             extent = warehouse.insert_new(FAILED_FETCHES, failures)
         logged = warehouse.read(FAILED_FETCHES, extent.partitions)
         warehouse.replace_partitions(OUTAGES, fetches.outages(logged, gap_hours))

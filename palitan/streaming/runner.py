@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from palitan.runtime import scratch_folder
+from palitan.runtime import SHUFFLE_SETTING, scratch_folder, task_count
 from palitan.sources.folders import Folder
 from palitan.sources.inputs import Input
 from palitan.sources.warehouse import Warehouse
@@ -24,13 +24,21 @@ def start(
     takes what has arrived and ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(lambda batch, _: apply_batch(batch))
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
         .trigger(**trigger)
-        .start()
     )
+    # A stream keeps the number of state partitions that it first starts with, and commits each of
+    # them in every batch, however empty.
+    spark = stream.sparkSession
+    configured = spark.conf.get(SHUFFLE_SETTING)
+    spark.conf.set(SHUFFLE_SETTING, min(int(configured), task_count(spark)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(SHUFFLE_SETTING, configured)
 
 
 def replay(

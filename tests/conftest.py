@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -62,6 +63,35 @@ def sql(data_dir):
     return Sql(data_dir)
 
 
+@pytest.fixture(scope="session")
+def started_plans():
+    return {}
+
+
+@pytest.fixture
+def result_of(request, spark, started_plans):
+    """Gives the rows of this test's ``plan``.
+
+    On small tables most time goes into planning on one thread, so the first case of a test runs the
+    plans of all its selected cases, several at once. Each failure still surfaces in its own case.
+    """
+
+    def result(plan, folder):
+        key = (request.function, folder)
+        if key not in started_plans:
+            cases = (item for item in request.session.items if item.function is request.function)
+            plans = dict.fromkeys(case.callspec.params["plan"] for case in cases)
+            with ThreadPoolExecutor(4) as pool:
+                started_plans[key] = {p: pool.submit(_rows_of, p, spark, folder) for p in plans}
+        return started_plans[key][plan].result()
+
+    return result
+
+
+def _rows_of(plan, spark, folder):
+    return plan(spark, folder).toArrow()
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -54,10 +54,10 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
 
 
 def assert_same_rows(
-    frame: DataFrame, expected: pa.Table | Iterable[Sequence], atol: float = 1e-12
+    result: DataFrame | pa.Table, expected: pa.Table | Iterable[Sequence], atol: float = 1e-12
 ) -> None:
-    """The frame holds exactly the expected rows; only doubles may differ, and only by rounding."""
-    actual = frame.toArrow()
+    """The result has exactly the expected rows; only doubles may differ, and only by rounding."""
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
     schema = pa.schema([field.with_nullable(True) for field in actual.schema])
     if isinstance(expected, pa.Table):
         assert _described(actual.schema) == _described(expected.schema)

@@ -19,5 +19,5 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("plan", plans.catalog().values())
-def test_plan_on_empty_tables(spark, empty_dir, plan):
-    assert len(plan(spark, empty_dir).collect()) == FIXED_ROW_COUNTS.get(plan.__name__, 0)
+def test_plan_on_empty_tables(result_of, empty_dir, plan):
+    assert result_of(plan, empty_dir).num_rows == FIXED_ROW_COUNTS.get(plan.__name__, 0)

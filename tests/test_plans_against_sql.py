@@ -114,13 +114,13 @@ PLANS_WITH_LOOKUPS = [
 
 
 @pytest.mark.parametrize("plan", SQL_OF_PLAN)
-def test_plan_equals_its_sql(spark, data_dir, sql, plan):
+def test_plan_equals_its_sql(result_of, data_dir, sql, plan):
     expected = sql.table(SQL_OF_PLAN[plan])
-    assert_same_rows(plan(spark, data_dir), expected, ABSOLUTE_TOLERANCE.get(plan, 1e-12))
+    assert_same_rows(result_of(plan, data_dir), expected, ABSOLUTE_TOLERANCE.get(plan, 1e-12))
 
 
 @pytest.mark.usefixtures("nothing_fits_a_broadcast")
 @pytest.mark.parametrize("plan", PLANS_WITH_LOOKUPS)
-def test_plan_equals_its_sql_when_lookups_are_shuffled(spark, awkward_dir, plan):
+def test_plan_equals_its_sql_when_lookups_are_shuffled(result_of, awkward_dir, plan):
     expected = Sql(awkward_dir).table(SQL_OF_PLAN[plan])
-    assert_same_rows(plan(spark, awkward_dir), expected, ABSOLUTE_TOLERANCE.get(plan, 1e-12))
+    assert_same_rows(result_of(plan, awkward_dir), expected, ABSOLUTE_TOLERANCE.get(plan, 1e-12))
