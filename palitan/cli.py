@@ -1,10 +1,12 @@
 """The command line: one command per job, for a scheduler or ``spark-submit`` to call."""
 
-import argparse
+import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from palitan import defaults, plans
@@ -34,6 +36,7 @@ STREAMS = {
     "outages": (inputs.DOCUMENTS, monitors.stream_outages),
 }
 
+_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _ARGUMENTS = {
     "documents": {"help": "the landed documents"},
     "feed": {"choices": FEEDS},
@@ -50,9 +53,10 @@ _ARGUMENTS = {
     "--first-year": {"type": int, "default": defaults.FIRST_HISTORY_YEAR},
     "--load-id": {"help": "names this batch, so that a second attempt resumes the first"},
     "--skip-refresh": {"action": "store_true", "help": "leave the marts as they are"},
-    "--start": {"type": date.fromisoformat, "required": True},
-    "--end": {"type": date.fromisoformat, "required": True},
-    "--as-of": {"type": date.fromisoformat, "help": "the day to report on (default: today in UTC)"},
+    "--start": {**_DAY, "required": True},
+    "--end": {**_DAY, "required": True},
+    "--as-of": {**_DAY, "help": "the day to report on (default: today in UTC)"},
+    "--pairs": {"nargs": "+", "default": defaults.MAJOR_PAIRS, "help": "the pairs to expect"},
     "--threshold": {"type": float, "default": defaults.ALERT_THRESHOLD_PCT, "help": "in percent"},
     "--format": {"choices": export.FORMATS, "default": "parquet"},
     "--every": {"help": "keep polling at this interval, such as '1 minute'"},
@@ -61,16 +65,19 @@ _ARGUMENTS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status."""
-    args = _parser().parse_args(argv)
+    """Run one command and return its exit status. Bad arguments and paths exit with 2."""
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("palitan").setLevel(logging.INFO)
-    spark = build_session()
-    return args.run(Warehouse(spark, args.warehouse) if "warehouse" in args else spark, args) or 0
+    try:
+        return args.run(build_session(), args) or 0
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
+        parser.error(str(error))
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="palitan", description="Exchange-rate jobs on Spark.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="palitan", description="Exchange-rate jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, run: Callable[..., int | None], *arguments: str) -> None:
@@ -79,30 +86,32 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(argument, **_ARGUMENTS[argument])
         command.set_defaults(run=run, as_of=datetime.now(UTC).date())
 
-    reads_documents = ("documents", "--layout")
+    loads_documents = ("documents", "--warehouse", "--layout")
     ingest_options = ("--mode", "--first-year", "--load-id", "--skip-refresh", "--as-of")
-    add("ingest", _ingest, "--warehouse", *reads_documents, *ingest_options)
-    add("backfill", _backfill, "--warehouse", *reads_documents, "--start", "--end")
-    add("load", _load, "--warehouse", "feed", "records")
+    add("ingest", _ingest, *loads_documents, *ingest_options)
+    add("backfill", _backfill, *loads_documents, "--start", "--end")
+    add("load", _load, "feed", "records", "--warehouse")
     add("refresh", _refresh, "--warehouse", "--as-of")
-    add("check", _check, "--warehouse", "--as-of")
+    add("check", _check, "--warehouse", "--as-of", "--pairs")
     add("status", _status, "--warehouse", "--as-of", "--rows")
     add("alert", _alert, "--warehouse", "--as-of", "--threshold", "--rows")
-    add("export", _export, "--warehouse", "out_dir", "--format", "--as-of")
-    add("stream", _stream, "--warehouse", "job", "inbox", "--every", "--as-of", "--threshold")
-    add("run", _run, "plan", "data_dir", "--out", "--rows")
+    add("export", _export, "out_dir", "--warehouse", "--format", "--as-of")
+    add("stream", _stream, "job", "inbox", "--warehouse", "--every", "--as-of", "--threshold")
+    add("run", _run, "plan", "data_dir", "--as-of", "--out", "--rows")
     return parser
 
 
-def _documents(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    return LAYOUTS[args.layout](warehouse.spark, args.documents)
+def _documents(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.layout == "parquet":
+        inputs.DOCUMENTS.require_columns(spark, args.documents)
+    return LAYOUTS[args.layout](spark, args.documents)
 
 
-def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Ingest landed documents, then rebuild the marts."""
     ingest.daily_run(
-        _documents(warehouse, args),
-        warehouse,
+        _documents(spark, args),
+        Warehouse(spark, args.warehouse),
         args.as_of,
         args.mode,
         skip_refresh=args.skip_refresh,
@@ -111,53 +120,59 @@ def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> None:
     )
 
 
-def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Load a range of dates from landed history payloads."""
-    ingest.backfill(_documents(warehouse, args), warehouse, args.start, args.end)
+    ingest.backfill(_documents(spark, args), Warehouse(spark, args.warehouse), args.start, args.end)
 
 
-def _load(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def _load(spark: SparkSession, args: Namespace) -> None:
     """Validate and upsert a batch of records."""
     feed = FEEDS[args.feed]
-    load.load_records(feed, feed.records.read_path(warehouse.spark, args.records), warehouse)
+    feed.records.require_columns(spark, args.records)
+    records = feed.records.read_path(spark, args.records)
+    load.load_records(feed, records, Warehouse(spark, args.warehouse))
 
 
-def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the three marts."""
-    refresh.refresh_from_warehouse(warehouse, args.as_of)
+    refresh.refresh_from_warehouse(Warehouse.existing(spark, args.warehouse), args.as_of)
 
 
-def _check(warehouse: Warehouse, args: argparse.Namespace) -> int:
+def _check(spark: SparkSession, args: Namespace) -> int:
     """Run the declared checks on the stored marts; the status is 1 if any fails."""
+    warehouse = Warehouse.existing(spark, args.warehouse)
     staged = staged_rates(warehouse.read(RATES), args.as_of)
     relations = {"staged_rates": staged, **{mart.name: warehouse.read(mart) for mart in MARTS}}
-    results = quality.quality_report(relations).collect()
+    results = quality.quality_report(relations, quality.declared_checks(args.pairs)).collect()
     for relation, column, check, failures in results:
         print(f"{'FAIL' if failures else 'ok':4} {relation}.{column} {check}: {failures}")
     return int(any(result.failures for result in results))
 
 
-def _status(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def _status(spark: SparkSession, args: Namespace) -> None:
     """Show the size and freshness of the raw tables, and the latest rates."""
+    warehouse = Warehouse.existing(spark, args.warehouse)
     quality.raw_table_status(*map(warehouse.read, RAW_TABLES)).show(truncate=False)
     latest = reports.latest_rates(warehouse.read(RATES), args.as_of)
     latest.orderBy("currency_pair").show(args.rows, truncate=False)
 
 
-def _alert(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def _alert(spark: SparkSession, args: Namespace) -> None:
     """Check every pair's move since yesterday, showing triggered alerts first."""
-    checked = alerts.daily_alert_check(warehouse.read(RATES), args.as_of, args.threshold)
+    stored = Warehouse.existing(spark, args.warehouse).read(RATES)
+    checked = alerts.daily_alert_check(stored, args.as_of, args.threshold)
     checked.orderBy(checked.triggered.desc(), "currency_pair").show(args.rows, truncate=False)
 
 
-def _export(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def _export(spark: SparkSession, args: Namespace) -> None:
     """Export the report's four datasets."""
-    tables = map(warehouse.read, (RATES, HOME_CPI, CROSS_RATES))
+    tables = map(Warehouse.existing(spark, args.warehouse).read, (RATES, HOME_CPI, CROSS_RATES))
     export.export_report(*tables, args.out_dir, args.as_of, args.format)
 
 
-def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def _stream(spark: SparkSession, args: Namespace) -> None:
     """Apply the files that have arrived since this stream last ran."""
+    warehouse = Warehouse(spark, args.warehouse)
     source, start_job = STREAMS[args.job]
     options = {"every": args.every}
     if args.job == "alerts":
@@ -166,13 +181,14 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
         options["as_of"] = args.as_of
     elif args.job == "bookings":
         options["history"] = RateHistory(daily_series(warehouse.read(RATES), args.as_of))
-    stream = source.read_stream(warehouse.spark, args.inbox)
-    start_job(stream, warehouse, **options).awaitTermination()
+    start_job(source.read_stream(spark, args.inbox), warehouse, **options).awaitTermination()
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made plan, with its default parameters, on a folder of input tables."""
-    result = plans.catalog()[args.plan](spark, args.data_dir)
+def _run(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made plan on a folder of input tables."""
+    plan = plans.catalog()[args.plan]
+    options = {"as_of": args.as_of} if "as_of" in inspect.signature(plan).parameters else {}
+    result = plan(spark, args.data_dir, **options)
     if args.out:
         result.write.parquet(args.out)
     else:

@@ -28,22 +28,24 @@ class Checks:
     accepted_values: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
 
-DECLARED_CHECKS = {
-    "staged_rates": Checks(
-        not_null=("rate_date", "currency_pair", "rate", "source"),
-        unique=("rate_date",),
-        accepted_values={"currency_pair": MAJOR_PAIRS},
-    ),
-    "trend_mart": Checks(
-        not_null=("rate_date", "rate", "avg_30d", "ytd_low", "ytd_high"), unique=("rate_date",)
-    ),
-    "volatility_mart": Checks(
-        not_null=("rate_date", "vol_regime"),
-        unique=("rate_date",),
-        accepted_values={"vol_regime": REGIMES},
-    ),
-    "real_rate_mart": Checks(not_null=("month", "nominal_rate"), unique=("month",)),
-}
+def declared_checks(pairs: Sequence[str] = MAJOR_PAIRS) -> dict[str, Checks]:
+    """The checks of the staged series and the marts, expecting no other ``pairs`` than these."""
+    return {
+        "staged_rates": Checks(
+            not_null=("rate_date", "currency_pair", "rate", "source"),
+            unique=("rate_date",),
+            accepted_values={"currency_pair": pairs},
+        ),
+        "trend_mart": Checks(
+            not_null=("rate_date", "rate", "avg_30d", "ytd_low", "ytd_high"), unique=("rate_date",)
+        ),
+        "volatility_mart": Checks(
+            not_null=("rate_date", "vol_regime"),
+            unique=("rate_date",),
+            accepted_values={"vol_regime": REGIMES},
+        ),
+        "real_rate_mart": Checks(not_null=("month", "nominal_rate"), unique=("month",)),
+    }
 
 
 def built_relations(loads: DataFrame, cpi: DataFrame, as_of: date) -> dict[str, DataFrame]:
@@ -58,9 +60,10 @@ def built_relations(loads: DataFrame, cpi: DataFrame, as_of: date) -> dict[str,
 
 
 def quality_report(
-    relations: Mapping[str, DataFrame], checks: Mapping[str, Checks] = DECLARED_CHECKS
+    relations: Mapping[str, DataFrame], checks: Mapping[str, Checks] | None = None
 ) -> DataFrame:
     """One row per check of the named relations, with its number of failures."""
+    checks = checks or declared_checks()
     reports = (_run_checks(name, relation, checks[name]) for name, relation in relations.items())
     return reduce(DataFrame.unionByName, reports)
 

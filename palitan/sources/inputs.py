@@ -1,8 +1,9 @@
-"""The input tables and their declared schemas. No schema is ever inferred from files."""
+"""The input tables, which are always read with the schemas declared here."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
@@ -24,6 +25,13 @@ class Input:
         """Rows of this kind from any Parquet file or folder."""
         return spark.read.schema(self.schema).parquet(path)
 
+    def require_columns(self, spark: SparkSession, path: str) -> None:
+        """Fail if the files lack a declared column, which would otherwise read as all null."""
+        found = spark.read.parquet(path).columns
+        missing = [name for name in StructType.fromDDL(self.schema).names if name not in found]
+        if missing:
+            raise ValueError(f"{path} does not hold {self.name}: it lacks {', '.join(missing)}")
+
     def read_stream(self, spark: SparkSession, inbox: str) -> DataFrame:
         """Rows of this kind as their files arrive anywhere below ``inbox``.
 

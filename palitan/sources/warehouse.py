@@ -6,6 +6,7 @@ executors recompute from intact files, and a failed job leaves the table as it w
 takes one writer at a time.
 """
 
+import re
 import secrets
 from collections.abc import Collection, Sequence
 from datetime import date
@@ -47,9 +48,18 @@ class Warehouse:
     """The tables below one root folder."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        if set(root) & set("*?[]{}\\"):
+            raise ValueError(f"Spark would read the path {root} as a pattern")
         self.spark = spark
         self.root = root.rstrip("/")
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """A warehouse that must be there already, so that a mistyped path does not seem empty."""
+        if not Folder(spark, root).exists():
+            raise FileNotFoundError(f"there is no warehouse at {root}")
+        return cls(spark, root)
+
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the shared folder that lasts as long as the application."""
@@ -199,4 +209,6 @@ class Warehouse:
                     Folder(self.spark, staged).move_to(target)
 
     def _load_note(self, table: Table, load_id: str) -> Folder:
+        if not re.fullmatch(r"\w[\w.-]*", load_id):
+            raise ValueError(f"a load id has only letters, digits and '._-', unlike {load_id!r}")
         return Folder(self.spark, f"{self.root}/_loads/{load_id}/{table.name}")

@@ -56,15 +56,28 @@ def test_a_day_of_commands(spark, palitan, saved, warehouse, tmp_path, capsys):
     assert palitan("refresh", *TODAY) == 0
     assert palitan("check", *TODAY) == 1
     assert "FAIL staged_rates.currency_pair accepted_values: 1" in capsys.readouterr().out
+    assert palitan("check", "--pairs", "USD/PHP", "XTS/PHP", *TODAY) == 0
 
     contracts = saved(inputs.CONTRACTS, [(1, 1, "XTS/PHP", 10, 0, "2024-01-02", None)])
     assert palitan("stream", "bookings", contracts, *TODAY) == 0
     assert tuples(warehouse.read(tables.BOOKINGS)) == [("XTS/PHP", date(2024, 1, 1), 1, 0, 20)]
 
 
-def test_an_unknown_mode_is_a_usage_error(palitan):
+@pytest.mark.parametrize(
+    ("command", "complaint"),
+    [
+        ("ingest {documents} --mode everything", "invalid choice"),
+        ("ingest {documents} --load-id ../outside", "a load id has only"),
+        ("ingest {documents}/missing", "does not exist"),
+        ("load rates {documents}", "it lacks record_id"),
+        ("refresh", "there is no warehouse"),
+    ],
+)
+def test_mistakes_are_usage_errors(palitan, saved, capsys, command, complaint):
+    documents = saved(inputs.DOCUMENTS, [])
     with pytest.raises(SystemExit, match="2"):
-        palitan("ingest", "anywhere", "--mode", "everything")
+        palitan(*(word.format(documents=documents) for word in command.split()))
+    assert complaint in capsys.readouterr().err
 
 
 def test_a_plan_runs_by_name(spark, awkward_dir, tmp_path):
