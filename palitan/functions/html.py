@@ -28,65 +28,73 @@ _TOKEN = re.compile(
       | < (/?) ([a-z][^\s/>]*+)
           (?: [^>=/]++ | /(?!>) | =\s*+ (?: "[^"]*+" | '[^']*+' | [^\s>]*+ ) )*+ (/?) >
       | <!-- .*? (?: --> | \Z )
-      | < [^>]*+ >?
+      | < [^>]*+ >
       | \Z )
     """,
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 
+# Python refuses to convert a character reference of thousands of digits.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{4000,};?")
 
-def table_rows(page: Column) -> Column:
-    """The rows of all tables of a page, as an array of arrays of cell texts."""
-    return F.arrow_udf(_read_pages, "array<array<string>>")(page)
 
+def table_rows(page: Column, n_cells: int | None = None) -> Column:
+    """The rows of all of a page's tables, each as its cell texts or the first ``n_cells``."""
 
-def read_table_rows(page: str) -> list[list[str]]:
+    @F.arrow_udf("array<array<string>>")
+    def read_pages(pages: pa.Array) -> pa.Array:
+        rows = [read_table_rows(text, n_cells) if text else None for text in pages.to_pylist()]
+        return pa.array(rows, pa.list_(pa.list_(pa.string())))
+
+    return read_pages(page)
+
+
+def read_table_rows(page: str, n_cells: int | None = None) -> list[list[str]]:
     """Each ``tr`` inside a table, in order of opening, as the texts of the ``td`` inside it.
 
     A cell's text joins its pieces, each decoded and stripped. An end tag closes the innermost
     open element of its name together with everything inside, and is ignored if there is none.
     """
+    # A cell is a span of pieces and a row a span of cells. An open span has no end yet.
     pieces: list[str] = []
-    rows: list[list[list[int]]] = []
+    cells: list[list] = []
+    rows: list[list] = []
     open_names: list[str] = []
-    # Per name, the open elements. A row is the list of its cells, a cell its range of pieces.
-    opened: dict[str, list[list]] = defaultdict(list)
-    open_tables, open_rows, open_cells = opened["table"], opened["tr"], opened["td"]
+    open_spans: dict[str, list[list]] = defaultdict(list)
+    open_tables, open_cells = open_spans["table"], open_spans["td"]
 
-    for text, plain_cell, content, is_end_tag, name, closes_itself in _TOKEN.findall(page):
+    for text, plain_cell, content, is_end_tag, name, closes_itself in _tokens(page):
         if text and open_cells:
             pieces.append(unescape(text).strip(WHITE_SPACE))
         if plain_cell:
+            if plain_cell.lower() == "td":
+                cells.append([len(pieces), len(pieces) + 1])
             pieces.append(unescape(content).strip(WHITE_SPACE))
-            for row in open_rows if plain_cell.lower() == "td" else ():
-                row.append([len(pieces) - 1, len(pieces)])
-            continue
         name = name.lower()
         if not name or name in VOID_ELEMENTS:
             continue
         if not is_end_tag:
-            element: list = []
+            span = [len(pieces if name == "td" else cells), None]
             if name == "td":
-                element.append(len(pieces))
-                for row in open_rows:
-                    row.append(element)
+                cells.append(span)
             elif name == "tr" and open_tables:
-                rows.append(element)
+                rows.append(span)
             open_names.append(name)
-            opened[name].append(element)
-        if (is_end_tag or closes_itself) and opened[name]:
+            open_spans[name].append(span)
+        if (is_end_tag or closes_itself) and open_spans[name]:
             closed = None
             while closed != name:
                 closed = open_names.pop()
-                element = opened[closed].pop()
-                if closed == "td":
-                    element.append(len(pieces))
+                open_spans[closed].pop()[1] = len(pieces if closed == "td" else cells)
 
-    for cell in open_cells:
-        cell.append(len(pieces))
-    return [["".join(pieces[start:end]) for start, end in row] for row in rows]
+    return [
+        ["".join(pieces[start:end]) for start, end in cells[first:last][:n_cells]]
+        for first, last in rows
+    ]
 
 
-def _read_pages(pages: pa.Array) -> pa.Array:
-    rows = [read_table_rows(page) if page else None for page in pages.to_pylist()]
-    return pa.array(rows, pa.list_(pa.list_(pa.string())))
+def _tokens(page: str) -> list[tuple[str, ...]]:
+    """The page's matches of ``_TOKEN``. Markup that the end of the page cuts off counts as text."""
+    whole, last_bracket, rest = page.rpartition(">")
+    repaired = whole + last_bracket + rest.replace("<", "&lt;")
+    return _TOKEN.findall(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", repaired))

@@ -19,7 +19,8 @@ from palitan.operators.lookup import Lookup
 from palitan.operators.series import daily_series, log_returns
 from palitan.runtime import checkpoint
 
-BLOCK_SIZE = 512
+# The correlations of a tile of two such blocks take 32 MiB.
+BLOCK_SIZE = 1024
 
 
 def return_vectors(loads: DataFrame, as_of: date, n_days: int = 365) -> DataFrame:
@@ -39,9 +40,7 @@ def closest_peers(vectors: DataFrame, n_peers: int = 3, block_size: int = BLOCK_
     def best_in_tile(tile: pd.DataFrame) -> pd.DataFrame:
         names, correlations = _correlate(tile)
         scores = correlations.round(9)
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :n_peers]
-        own, rank = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
-        peer = best[own, rank]
+        own, peer = _greatest_per_row(scores, n_peers)
         return pd.DataFrame(
             {
                 "currency_pair": names[own],
@@ -113,6 +112,14 @@ def _correlate(tile: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return tile["currency_pair"].to_numpy(), correlations
 
 
+def _greatest_per_row(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of each row's ``n`` greatest finite scores; ties go to the left."""
+    remaining = scores.copy()
+    for _ in range(n):
+        remaining[np.arange(len(scores)), remaining.argmax(axis=1)] = -np.inf
+    return np.nonzero(remaining != scores)
+
+
 def _first_reached(linked: np.ndarray) -> np.ndarray:
     """For each node of an adjacency matrix, the first node of its component."""
     first = np.full(len(linked), -1)

@@ -56,11 +56,16 @@ class _Layout(NamedTuple):
     step: int = 1
 
 
-def document_rows(documents: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    """The rows of the documents of these kinds, as ``row_pos`` and an array of ``cells``."""
+def document_rows(
+    documents: DataFrame, kinds: Sequence[str], n_cells: int | None = None
+) -> DataFrame:
+    """The rows of the documents of these kinds, as ``row_pos`` and an array of ``cells``.
+
+    If only the first ``n_cells`` of a row matter, the texts of the others are not built.
+    """
     rows = [F.when(_is_kind(k), read("body")) for k, read in _PAYLOAD_READERS.items() if k in kinds]
     if set(kinds) & set(PAGES):
-        rows.append(table_rows(F.when(_is_kind(*PAGES), F.col("body"))))
+        rows.append(table_rows(F.when(_is_kind(*PAGES), F.col("body")), n_cells))
     chosen = documents.where(_is_kind(*kinds))
     return chosen.withColumn("currency_pair", clean_code("currency_pair")).select(
         "doc_id",
@@ -95,9 +100,10 @@ def extract_records(
         cases = (F.when(_is_kind(kind), getattr(layout, part)) for kind, layout in layouts.items())
         return F.coalesce(*cases)
 
+    n_cells = 1 + max(layout.n_rates for layout in layouts.values())
     rate_cells = F.posexplode(F.slice("cells", 2, by_kind("n_rates")))
     cells = (
-        document_rows(documents, kinds)
+        document_rows(documents, kinds, n_cells)
         .selectExpr("*", "get(cells, 0) AS label")
         .where(by_kind("holds_rates"))
         .select("*", rate_cells.alias("cell_pos", "cell"))

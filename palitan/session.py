@@ -17,6 +17,7 @@ STARTUP_SETTINGS = {
 # These apply unless the cluster or the caller has chosen otherwise.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Rates compress well, so even a small shuffle partition is worth a task of its own.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A century of one pair's days fits a window's plain in-memory buffer.

@@ -26,12 +26,14 @@ PIECES = (
         ("<table><tr><td> 16.62 <i>12</i>&nbsp;</td></tr></table>", [["16.6212"]]),
         ("<table><tr><td>a<td>b</tr></table>", [["ab", "b"]]),
         ("<table><tr><td>cut of", [["cut of"]]),
+        ("<table><tr><td>56.1</t", [["56.1</t"]]),
         (
             "<table><tr><td>a<table><tr><td>b</td></tr></table></td></tr></table>",
             [["ab", "b"], ["b"]],
         ),
         ("<table><tr><td>a <!-- </td> --> b</td></tr></table>", [["ab"]]),
         ("<table><tr><td>a</td></tr><!-- <tr><td>b</td></tr></table>", [["a"]]),
+        pytest.param(f"<table><tr><td>&#{'9' * 5000};", [["\ufffd"]], id="endless reference"),
         ("<table><tr><td>&amp;lt;</td></tr></table>", [["&lt;"]]),
     ],
 )
@@ -39,7 +41,7 @@ def test_rows_of_a_page(page, rows):
     assert read_table_rows(page) == rows
 
 
-@settings(max_examples=2_000, deadline=None, database=None)
+@settings(max_examples=2_000, deadline=None, derandomize=True)
 @given(st.sampled_from(["", "<table><tr><td>"]), st.lists(st.sampled_from(PIECES), max_size=30))
 def test_any_tag_soup_reads_like_its_element_tree(opening, pieces):
     page = opening + "".join(pieces)
@@ -51,5 +53,5 @@ def test_any_tag_soup_reads_like_its_element_tree(opening, pieces):
 )
 def test_hostile_pages_take_linear_time(piece):
     started = time.monotonic()
-    read_table_rows("<table><tr><td>" + piece * 100_000)
+    read_table_rows("<table><tr><td>" + piece * 100_000 + ">")
     assert time.monotonic() - started < 5

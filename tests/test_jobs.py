@@ -1,5 +1,6 @@
 """What the jobs do to stored tables: when they are repeated, when they fail, and with no input."""
 
+import itertools
 import os
 from datetime import date
 from pathlib import Path
@@ -10,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from palitan.jobs import export, ingest, load, refresh
+from palitan.operators import extract
 from palitan.operators.reports import latest_cross_rates
 from palitan.operators.series import current_rates, daily_series
 from palitan.operators.trend import trend_mart
@@ -129,6 +131,22 @@ def test_fallback_mode_leaves_the_cross_rates_alone(documents, warehouse):
     assert not data_files(warehouse.path(tables.CROSS_RATES))
 
 
+def test_hostile_bodies_do_not_stop_an_ingest(spark, documents, warehouse):
+    # Made-up bodies that could exhaust a parser's stack, memory or time.
+    bodies = [
+        "[" * 200_000,
+        '{"rates":' * 50_000 + "1" + "}" * 50_000,
+        '{"date": "' + " " * 400_000,
+        '{"date": "2024-01-05", "rates": {"PHP": ' + "9" * 5_000 + "}}",
+        "<table>" + "<tr><td>x<td>y" * 500,
+        quote_page("9" * 100_000, "9" * 100_000),
+    ]
+    cases = enumerate(itertools.product(extract.SCHEDULED_KINDS, bodies), start=100)
+    rows = [(doc_id, 2, kind, "EUR/PHP", "2024-01-03", body) for doc_id, (kind, body) in cases]
+    report = ingest.ingest(documents.union(frame(spark, inputs.DOCUMENTS, rows)), warehouse)
+    assert report.n_submitted == 3
+
+
 def test_bad_arguments_fail_before_anything_is_written(documents, warehouse):
     with pytest.raises(ValueError, match="unknown mode"):
         ingest.ingest(documents, warehouse, "everything")

@@ -189,7 +189,7 @@ def test_learned_regimes_are_the_best_three_bands(spark, data_dir, sql):
         assert total - squared_deviation(*groups) == pytest.approx(most_explained, rel=1e-9)
 
 
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=300, deadline=None, derandomize=True)
 @given(st.dictionaries(st.integers(0, 60), st.integers(1, 9), min_size=3, max_size=18))
 def test_best_cuts_beat_all_other_cuts(count_of_value):
     values, counts = map(np.array, zip(*sorted(count_of_value.items())))
@@ -222,7 +222,7 @@ def test_level_shifts_cover_each_series_at_the_least_cost(spark, data_dir, sql):
         assert squared_deviation(*segments) + 0.02 * len(rows) <= least[-1] + 1e-9
 
 
-@settings(max_examples=100, deadline=None, database=None)
+@settings(max_examples=100, deadline=None, derandomize=True)
 @given(st.lists(st.integers(0, 30), min_size=1, max_size=8))
 def test_best_boundaries_beat_all_other_splits(hundredths):
     values = np.array(hundredths) / 100
