@@ -14,6 +14,7 @@ from palitan.functions.dates import date_sql
 from palitan.jobs.load import LoadReport, new_load_id
 from palitan.jobs.refresh import refresh_from_warehouse
 from palitan.operators import extract
+from palitan.operators.extract import LOAD_ORDER
 from palitan.runtime import cached_batch, run_together
 from palitan.sources.tables import CROSS_RATES, RATES, RAW_TABLES, REJECTED_CELLS, Table
 from palitan.sources.warehouse import Extent, Warehouse
@@ -29,8 +30,8 @@ MODES = {
 
 # How an extracted record becomes a row of each table.
 _ROW_OF_TABLE = {
-    RATES.name: ("rate_date", "symbol AS currency_pair", "rate"),
-    CROSS_RATES.name: ("rate_date", "symbol AS base_currency", "rate AS php_rate"),
+    RATES: ("rate_date", "symbol AS currency_pair", "rate"),
+    CROSS_RATES: ("rate_date", "symbol AS base_currency", "rate AS php_rate"),
 }
 
 
@@ -42,9 +43,13 @@ def ingest(
     first_year: int = FIRST_HISTORY_YEAR,
     targets: Sequence[Table] = (RATES, CROSS_RATES),
     load_id: str | None = None,
+    unless_older: bool = False,
 ) -> LoadReport:
     """Extract and validate the documents of ``mode`` and upsert them into the ``targets``.
 
+    A record replaces the stored row however new that is. Where runs may come out of order,
+    ``unless_older`` keeps a stored row that is later in the load order.
+
     An ingest that stopped can simply be run again. If it is given a ``load_id``, which must name
     this batch of documents alone, it resumes: tables that have the load already are skipped, and
     their documents are not parsed again.
@@ -61,7 +66,7 @@ def ingest(
     if not kinds_of:
         return LoadReport(load_id or new_load_id(), {}, 0)
     records = extract.extract_records(documents, list(chain(*kinds_of.values())), first_year)
-    return _store(records, kinds_of, warehouse, load_id)
+    return _store(records, kinds_of, warehouse, load_id, unless_older)
 
 
 def backfill(documents: DataFrame, warehouse: Warehouse, start: date, end: date) -> LoadReport:
@@ -94,7 +99,7 @@ def daily_run(
 
 
 def _kinds_feeding(table: Table, mode: str) -> list[str]:
-    takes_cross_pages = table.name == CROSS_RATES.name
+    takes_cross_pages = table == CROSS_RATES
     return [kind for kind in MODES[mode] if (kind == extract.CROSS_PAGE) == takes_cross_pages]
 
 
@@ -103,7 +108,7 @@ def _rows_for(table: Table, kinds: Sequence[str], records: DataFrame) -> DataFra
     needs_fallback = {extract.DAILY_PAGE, extract.LATEST_PAYLOAD} <= set(kinds)
     choose = extract.submitted_records if needs_fallback else extract.valid_records
     return choose(records.where(F.col("kind").isin(*kinds))).selectExpr(
-        *_ROW_OF_TABLE[table.name], "source", "fetched_at AS loaded_at", *extract.LOAD_ORDER
+        *_ROW_OF_TABLE[table], "source", "fetched_at AS loaded_at", *LOAD_ORDER
     )
 
 
@@ -112,6 +117,7 @@ def _store(
     kinds_of: Mapping[Table, Sequence[str]],
     warehouse: Warehouse,
     resumable_as: str | None = None,
+    unless_older: bool = False,
 ) -> LoadReport:
     """Write each table and the rejected records, side by side, from one extraction."""
     load_id = resumable_as or new_load_id()
@@ -122,7 +128,7 @@ def _store(
             written[table] = warehouse.insert_new(table, extract.rejected_records(batch))
         else:
             rows = _rows_for(table, kinds_of[table], batch)
-            written[table] = warehouse.upsert(table, rows, extract.LOAD_ORDER, load_id)
+            written[table] = warehouse.upsert(table, rows, LOAD_ORDER, load_id, unless_older)
         # A table counts as loaded only once the rejects of its documents are stored as well.
         if resumable_as and REJECTED_CELLS in written:
             for loaded in [target for target in kinds_of if target in written]:
@@ -131,7 +137,7 @@ def _store(
     with cached_batch(records) as batch:
         tables = [*kinds_of, REJECTED_CELLS]
         run_together(warehouse.spark, *(partial(write, table, batch) for table in tables))
-    submitted = {table.name: written[table] for table in kinds_of}
+    submitted = {table: written[table] for table in kinds_of}
     report = LoadReport(load_id, submitted, written[REJECTED_CELLS].n_rows)
-    log.info("%s, %s", " and ".join(submitted), report)
+    log.info("%s, %s", " and ".join(table.name for table in submitted), report)
     return report

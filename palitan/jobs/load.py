@@ -14,7 +14,8 @@ from palitan.sources.warehouse import Extent, Warehouse
 
 log = logging.getLogger(__name__)
 
-RECORD_ORDER = ("received_at", "record_id")
+# The order in which records are loaded, so that the last one of a key wins.
+RECORD_ORDER = ("loaded_at", "record_id")
 
 
 @dataclass(frozen=True)
@@ -22,7 +23,7 @@ class LoadReport:
     """What a load did: where its valid records fell in each table, and how many it set aside."""
 
     load_id: str
-    submitted: Mapping[str, Extent]
+    submitted: Mapping[tables.Table, Extent]
     n_rejected: int
 
     @property
@@ -59,16 +60,23 @@ def new_load_id() -> str:
     return uuid.uuid4().hex[:16]
 
 
-def load_records(feed: Feed, records: DataFrame, warehouse: Warehouse) -> LoadReport:
-    """Validate records, upsert the last valid one of each key, and set the others aside."""
+def load_records(
+    feed: Feed, records: DataFrame, warehouse: Warehouse, *, unless_older: bool = False
+) -> LoadReport:
+    """Validate records, upsert the last valid one of each key, and set the others aside.
+
+    A record replaces the stored row however new that is. Where batches may come out of order,
+    ``unless_older`` keeps a stored row that is later in the load order.
+    """
     load_id = new_load_id()
     warehouse.create(feed.table)
     with cached_batch(feed.check(records)) as checked:
+        good, bad = validate.accepted(checked), validate.rejected(checked)
         submitted, rejected = run_together(
             warehouse.spark,
-            lambda: warehouse.upsert(feed.table, validate.accepted(checked), RECORD_ORDER, load_id),
-            lambda: warehouse.insert_new(feed.rejects, validate.rejected(checked)),
+            lambda: warehouse.upsert(feed.table, good, RECORD_ORDER, load_id, unless_older),
+            lambda: warehouse.insert_new(feed.rejects, bad),
         )
-    report = LoadReport(load_id, {feed.table.name: submitted}, rejected.n_rows)
+    report = LoadReport(load_id, {feed.table: submitted}, rejected.n_rows)
     log.info("%s, %s", feed.table.name, report)
     return report

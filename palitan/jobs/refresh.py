@@ -61,11 +61,11 @@ def update_trend_mart(warehouse: Warehouse, touched: DataFrame, as_of: date) ->
     first_year = touched.selectExpr(f"least(year(min(rate_date)), {as_of.year})").first()[0]
 
     rates = starts.join(usable(warehouse.read(RATES)).where(known), "inner")
-    series = fill_calendar(with_ticks(by_pair(rates)), as_of, f"date_sub(start, {LOOKBACK_DAYS})")
+    series = fill_calendar(with_ticks(by_pair(rates)), as_of, F.date_sub("start", LOOKBACK_DAYS))
     fresh = starts.join(trend_mart(series), "inner").where("rate_date >= start")
 
     years, load_id = range(first_year, as_of.year + 1), new_load_id()
-    warehouse.merge(TREND_MART, fresh, years, load_id=load_id, only_changes=True)
+    warehouse.merge(TREND_MART, fresh, years, load_id=load_id, unless_equal=True)
     changes = warehouse.read_outcomes(TREND_MART, load_id, years).where("outcome != 'kept'")
     return changes.replace("replaced", "updated", "outcome")
 

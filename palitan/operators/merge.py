@@ -32,26 +32,25 @@ def upsert(
     key: Sequence[str],
     order: Sequence[str] = (),
     keep_first: Sequence[str] = (),
+    unless_older: bool = False,
     unless_equal: Sequence[str] = (),
 ) -> DataFrame:
     """The ``stored`` table with the last ``incoming`` row of each key, by ``order``, merged in.
 
-    Without an order, ``incoming`` must have each key once. If the table stores the order's columns,
-    its rows compete on them too, and a delayed older row cannot undo a newer one. Otherwise the
-    incoming row wins, unless it equals the stored one in all columns of ``unless_equal``. Columns
-    in ``keep_first`` hold on to the value that the key had first.
+    Both have the same columns; without an order, ``incoming`` must have each key once. An incoming
+    row replaces the stored one, ``unless_older`` in that order, and unless it equals it in all the
+    columns of ``unless_equal``. Columns in ``keep_first`` keep the value that the key had first.
     """
     values = [name for name in stored.columns if name not in key]
     if order:
-        needed = dict.fromkeys([*stored.columns, *order])
-        incoming = last_per_key(incoming.selectExpr(*needed), key, order, keep_first)
+        incoming = last_per_key(incoming, key, order, keep_first)
     old, new = (
         rows.selectExpr(*key, f"true AS has_{side}", *(f"{v} AS {side}_{v}" for v in values))
         for side, rows in (("old", stored), ("new", incoming))
     )
 
     reasons_to_stay = ["has_new IS NULL"]
-    if order and set(order) <= set(values):
+    if unless_older:
         reasons_to_stay.append(f"{_row('old', order)} > {_row('new', order)}")
     if unless_equal:
         reasons_to_stay.append(f"{_row('old', unless_equal)} = {_row('new', unless_equal)}")

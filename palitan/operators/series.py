@@ -89,19 +89,17 @@ def log_returns(quotes: DataFrame) -> DataFrame:
     return followers.selectExpr("*", "ln(ticks / previous_ticks) AS log_return")
 
 
-def fill_calendar(quotes: DataFrame, as_of: date, since: date | str | None = None) -> DataFrame:
+def fill_calendar(quotes: DataFrame, as_of: date, since: date | Column | None = None) -> DataFrame:
     """Repeat each quote until the pair's next one, or through ``as_of``, marking ``is_filled``.
 
-    Each quote generates its own days, so there is no calendar to join. With ``since``, a date or
-    a SQL expression, earlier days are not generated; the later ones are unaffected.
+    Each quote generates its own days, so there is no calendar to join. Days before ``since`` are
+    not generated; the later ones are unaffected.
     """
-    first_day = "rate_date"
-    if since is not None:
-        first_day = f"greatest(rate_date, {date_sql(since) if isinstance(since, date) else since})"
-    spans = quotes.selectExpr(
+    day_before_next = f"date_sub(lead(rate_date) OVER {BY_DATE}, 1)"
+    spans = quotes.select(
         "*",
-        f"{first_day} AS first_day",
-        f"least(date_sub(lead(rate_date) OVER {BY_DATE}, 1), {date_sql(as_of)}) AS last_day",
+        F.greatest("rate_date", F.lit(since)).alias("first_day"),
+        F.expr(f"least({day_before_next}, {date_sql(as_of)}) AS last_day"),
     )
     days = spans.where("first_day <= last_day").selectExpr(
         "*", "explode(sequence(unix_date(first_day), unix_date(last_day))) AS day"

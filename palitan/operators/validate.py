@@ -59,7 +59,7 @@ def check(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def accepted(checked: DataFrame) -> DataFrame:
     """The valid records with their cleaned values. They count as loaded when they were received."""
     valid = checked.where("reject_reason IS NULL")
-    return valid.selectExpr("record_id", "received_at", "clean.*", "received_at AS loaded_at")
+    return valid.selectExpr("record_id", "clean.*", "received_at AS loaded_at")
 
 
 def rejected(checked: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def cached_batch(rows: DataFrame) -> AbstractContextManager[DataFrame]:
-    """Cache a shuffle's output. Spark does not merge its small partitions by itself then."""
+    """Cache a shuffle's output in few partitions, which Spark does not merge under a cache."""
     return cached(rows.coalesce(task_count(rows.sparkSession)))
 
 

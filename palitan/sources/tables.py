@@ -1,6 +1,6 @@
 """The tables that the jobs own."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from palitan.sources import inputs
 
@@ -13,28 +13,44 @@ class Table:
     """A stored table with one row per ``key``.
 
     ``partition`` is a SQL expression that gives every row of a key the same small whole number.
-    An upsert leaves the columns in ``keep_first`` as they were first stored.
+    ``origin`` declares further columns that record where a merged row came from, and that readers
+    do not see. An upsert leaves the columns in ``keep_first`` as they were first stored.
     """
 
     name: str
     schema: str
     key: tuple[str, ...]
     partition: str = ONE_PARTITION
+    origin: tuple[str, ...] = ()
     keep_first: tuple[str, ...] = ()
 
-    def with_columns(self, schema: str) -> "Table":
-        """The same table with further columns, which are null in rows stored without them."""
-        return replace(self, schema=f"{self.schema}, {schema}")
-
 
 _PAIR_AND_DAY = ("rate_date", "currency_pair")
 _BY_YEAR = "year(rate_date)"
+_FROM_RECORD = ("record_id bigint",)
+_FROM_DOCUMENT = ("run_id bigint", "step int", "doc_id bigint", "row_pos int")
 
-RATES = Table("fx_daily", inputs.RATE_LOADS.schema, _PAIR_AND_DAY, _BY_YEAR)
+RATES = Table(
+    "fx_daily",
+    inputs.RATE_LOADS.schema,
+    _PAIR_AND_DAY,
+    _BY_YEAR,
+    origin=_FROM_RECORD + _FROM_DOCUMENT,
+)
 CROSS_RATES = Table(
-    "cross_rates", inputs.CROSS_RATES.schema, ("rate_date", "base_currency"), _BY_YEAR
+    "cross_rates",
+    inputs.CROSS_RATES.schema,
+    ("rate_date", "base_currency"),
+    _BY_YEAR,
+    origin=_FROM_RECORD + _FROM_DOCUMENT,
+)
+HOME_CPI = Table(
+    "cpi_monthly",
+    inputs.HOME_CPI.schema,
+    ("period_date",),
+    origin=_FROM_RECORD,
+    keep_first=("source",),
 )
-HOME_CPI = Table("cpi_monthly", inputs.HOME_CPI.schema, ("period_date",), keep_first=("source",))
 RAW_TABLES = (RATES, CROSS_RATES, HOME_CPI)
 
 

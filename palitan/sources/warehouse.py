@@ -6,6 +6,7 @@ executors recompute from intact files, and a failed job leaves the table as it w
 takes one writer at a time.
 """
 
+import dataclasses
 import re
 import secrets
 from collections.abc import Collection, Sequence
@@ -25,7 +26,7 @@ from palitan.sources.tables import ONE_PARTITION, Table
 PARTITION = "part"
 
 # The loads that added a row and that last wrote it.
-_AUDIT_SCHEMA = "created_by string, updated_by string"
+_LOAD_STAMPS = ("created_by string", "updated_by string")
 
 
 class Extent(NamedTuple):
@@ -80,7 +81,7 @@ class Warehouse:
             return self._no_rows(table)
         rows = self.spark.read.schema(f"{table.schema}, {PARTITION} int").parquet(self.path(table))
         if partitions is not None:
-            rows = rows.where(f"{PARTITION} IN ({', '.join(map(str, partitions)) or 'NULL'})")
+            rows = rows.where(F.col(PARTITION).isin(*partitions))
         return rows.drop(PARTITION)
 
     def read_within(self, table: Table, extent: Extent) -> DataFrame:
@@ -90,8 +91,8 @@ class Warehouse:
 
     def read_written(self, table: Table, load_id: str) -> DataFrame:
         """The rows that this load was the last to write."""
-        audited = self.read(table.with_columns(_AUDIT_SCHEMA))
-        return audited.where(F.col("updated_by") == load_id).drop("created_by", "updated_by")
+        stamped = self.read(_with_history(table))
+        return stamped.where(F.col("updated_by") == load_id).to(_schema_of(table))
 
     def read_outcomes(
         self, table: Table, load_id: str, partitions: Collection[int] | None = None
@@ -102,11 +103,12 @@ class Warehouse:
             .when(F.col("updated_by") == load_id, "replaced")
             .otherwise("kept")
         )
-        audited = self.read(table.with_columns(_AUDIT_SCHEMA), partitions)
-        return audited.withColumn("outcome", outcome).drop("created_by", "updated_by")
+        stamped = self.read(_with_history(table), partitions)
+        return stamped.select(*_schema_of(table).names, outcome.alias("outcome"))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
+        self._finish_killed_commit(table)
         # A partition that still has its mark after the write was not replaced, so it is emptied.
         for partition in self._folder(table).find(f"{PARTITION}=*"):
             Folder(self.spark, f"{partition}/_outdated").create()
@@ -119,15 +121,20 @@ class Warehouse:
         self._write(table, rows, "overwrite")
 
     def upsert(
-        self, table: Table, rows: DataFrame, order: Sequence[str] = (), load_id: str | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        order: Sequence[str],
+        load_id: str,
+        unless_older: bool = False,
     ) -> Extent:
-        """Merge ``rows`` into the partitions that they touch. Without rows nothing is written.
+        """Merge a batch into the partitions that it touches. Without rows nothing is written.
 
         ``rows`` is read twice, so it should be cached.
         """
         extent = Extent.of(table, rows)
         if extent.n_rows:
-            self.merge(table, rows, extent.partitions, order, load_id)
+            self.merge(table, rows, extent.partitions, order, load_id, unless_older=unless_older)
         return extent
 
     def merge(
@@ -137,26 +144,29 @@ class Warehouse:
         partitions: Collection[int] | None = None,
         order: Sequence[str] = (),
         load_id: str | None = None,
-        only_changes: bool = False,
+        *,
+        unless_older: bool = False,
+        unless_equal: bool = False,
     ) -> None:
         """Rewrite the table, or ``partitions`` that cover all ``rows``, with the rows merged in.
 
-        See :func:`palitan.operators.merge.upsert` for which row of a key wins. With
-        ``only_changes``, a row that equals the stored one does not count as written by this load.
+        The last row of each key by ``order`` replaces the stored one and is stamped with
+        ``load_id``. On request, a row that is older than the stored one or equal to it does not.
         """
         self._finish_killed_commit(table)
-        audited = table.with_columns(_AUDIT_SCHEMA)
+        full = _with_history(table)
         stamp = F.lit(load_id).cast("string")
-        compared = StructType.fromDDL(table.schema).names if only_changes else []
+        values = [name for name in _schema_of(table).names if name not in table.key]
         merged = upsert(
-            self.read(audited, partitions),
-            rows.withColumns({"created_by": stamp, "updated_by": stamp}),
+            self.read(full, partitions),
+            rows.withColumns({"created_by": stamp, "updated_by": stamp}).to(_schema_of(full)),
             table.key,
             order,
             keep_first=[*table.keep_first, "created_by"],
-            unless_equal=[name for name in compared if name not in table.key],
+            unless_older=unless_older,
+            unless_equal=values if unless_equal else (),
         )
-        self.replace_partitions(audited, merged)
+        self.replace_partitions(full, merged)
 
     def insert_new(self, table: Table, rows: DataFrame) -> Extent:
         """Append the rows whose key is not stored yet.
@@ -178,7 +188,7 @@ class Warehouse:
         self._load_note(table, load_id).create()
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
-        typed = rows.to(StructType.fromDDL(table.schema))
+        typed = rows.to(_schema_of(table))
         # Rebalancing splits large partitions and merges small ones into files of a good size.
         balanced = typed.selectExpr("*", f"{table.partition} AS {PARTITION}").hint(
             "rebalance", *([] if table.partition == ONE_PARTITION else [PARTITION])
@@ -212,3 +222,13 @@ class Warehouse:
         if not re.fullmatch(r"\w[\w.-]*", load_id):
             raise ValueError(f"a load id has only letters, digits and '._-', unlike {load_id!r}")
         return Folder(self.spark, f"{self.root}/_loads/{load_id}/{table.name}")
+
+
+def _schema_of(table: Table) -> StructType:
+    return StructType.fromDDL(table.schema)
+
+
+def _with_history(table: Table) -> Table:
+    """The table as merges see it. The added columns read as null in files written without them."""
+    schema = ", ".join([table.schema, *table.origin, *_LOAD_STAMPS])
+    return dataclasses.replace(table, schema=schema)

@@ -1,6 +1,5 @@
 """Streams that keep the raw tables, the alerts and the metric cards current."""
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,16 +12,10 @@ from palitan.jobs.load import RATE_FEED, Feed, LoadReport, load_records, new_loa
 from palitan.operators.alerts import alert_history
 from palitan.operators.series import usable
 from palitan.operators.trend import latest_trend, trend_horizon
-from palitan.sources.tables import ALERTS, CARD_QUOTES, CARDS, CROSS_RATES, RATES
+from palitan.sources.tables import ALERTS, CARD_QUOTES, CARDS, RATES
 from palitan.sources.warehouse import Warehouse
 from palitan.streaming.runner import start
 
-# Streams store each row's place in the load order, so that a late arrival cannot undo a newer row.
-_RECORD_ORDER = "received_at timestamp, record_id bigint"
-_DOCUMENT_ORDER = "run_id bigint, step int, doc_id bigint, row_pos int"
-_ORDERED_RATES = RATES.with_columns(_DOCUMENT_ORDER)
-_ORDERED_CROSS_RATES = CROSS_RATES.with_columns(_DOCUMENT_ORDER)
-
 
 def stream_ingest(
     documents: DataFrame, warehouse: Warehouse, every: str | None = None
@@ -30,7 +23,7 @@ def stream_ingest(
     """Ingest documents as they land. A run's documents must arrive together; runs in any order."""
 
     def apply_batch(batch: DataFrame) -> None:
-        ingest(batch, warehouse, targets=(_ORDERED_RATES, _ORDERED_CROSS_RATES))
+        ingest(batch, warehouse, unless_older=True)
 
     return start(documents, warehouse, "ingest", apply_batch, every)
 
@@ -44,7 +37,7 @@ def stream_alerts(
     """Ingest rates as documents land, and judge each touched day and the day after it again."""
 
     def apply_batch(batch: DataFrame) -> None:
-        report = ingest(batch, warehouse, targets=(_ORDERED_RATES,))
+        report = ingest(batch, warehouse, targets=[RATES], unless_older=True)
         if report.n_submitted:
             _judge_again(warehouse, report, threshold_pct)
 
@@ -55,10 +48,9 @@ def stream_load(
     records: DataFrame, warehouse: Warehouse, feed: Feed = RATE_FEED, every: str | None = None
 ) -> StreamingQuery:
     """Validate and upsert records as they arrive, setting bad ones aside."""
-    ordered = replace(feed, table=feed.table.with_columns(_RECORD_ORDER))
 
     def apply_batch(batch: DataFrame) -> None:
-        load_records(ordered, batch, warehouse)
+        load_records(feed, batch, warehouse, unless_older=True)
 
     return start(records, warehouse, feed.records.name, apply_batch, every)
 
@@ -69,7 +61,8 @@ def stream_cards(
     """Keep each pair's metric cards for ``as_of`` current as loads arrive.
 
     A revision may take back a year's low, so the cards are recomputed from stored quotes. Only
-    the quotes that a card can depend on are kept: older history shares one slot per pair.
+    the quotes that a card can depend on are kept: older history shares one slot per pair. When
+    the job is restarted with a later ``as_of``, its next batch moves all cards on to that day.
     """
     order = ("rate_date", "loaded_at", "rate")
     slot = f"greatest(rate_date, {date_sql(trend_horizon(as_of))}) AS slot"
@@ -77,17 +70,20 @@ def stream_cards(
     def apply_batch(batch: DataFrame) -> None:
         load_id = new_load_id()
         slotted = usable(batch).selectExpr(slot, "currency_pair", *order)
-        warehouse.merge(CARD_QUOTES, slotted, order=order, load_id=load_id)
-        pairs = warehouse.read_written(CARD_QUOTES, load_id).select("currency_pair")
-        stored = warehouse.read(CARD_QUOTES).join(pairs, "currency_pair", "left_semi")
-        warehouse.merge(CARDS, latest_trend(stored, as_of), load_id=load_id)
+        warehouse.merge(CARD_QUOTES, slotted, order=order, load_id=load_id, unless_older=True)
+
+        touched = warehouse.read_written(CARD_QUOTES, load_id)
+        todays_cards = warehouse.read(CARDS).where(f"rate_date = {date_sql(as_of)}")
+        still_current = todays_cards.join(touched, "currency_pair", "left_anti")
+        quotes = warehouse.read(CARD_QUOTES).join(still_current, "currency_pair", "left_anti")
+        warehouse.merge(CARDS, latest_trend(quotes, as_of), load_id=load_id)
 
     return start(loads, warehouse, "cards", apply_batch, every)
 
 
 def _judge_again(warehouse: Warehouse, report: LoadReport, threshold_pct: float) -> None:
     """Upsert the alerts of the rates that a load wrote, and of the rates that follow them."""
-    load_id, years = report.load_id, report.submitted[RATES.name].partitions
+    load_id, years = report.load_id, report.submitted[RATES].partitions
     # A New Year's Day is judged against the year before.
     judged_years = {year + step for year in years for step in (0, 1)}
     rates = warehouse.read_outcomes(RATES, load_id, judged_years | {year - 1 for year in years})

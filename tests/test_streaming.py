@@ -8,13 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from palitan.jobs.load import RATE_FEED, load_records
 from palitan.operators.series import daily_series
 from palitan.operators.valuation import RateHistory
 from palitan.sources import inputs, tables
 from palitan.sources.warehouse import Warehouse
 from palitan.streaming import bookings, monitors, rates
 from tests.support.compare import tuples
-from tests.support.rows import arrow_table, daily_loads, instant, quote_page
+from tests.support.rows import arrow_table, daily_loads, frame, instant, quote_page
 
 
 @pytest.fixture
@@ -53,12 +54,14 @@ def failed_fetch(doc_id, fetched_at):
     return (doc_id, 1, "cross_html", None, fetched_at, None)
 
 
-def test_a_late_run_adds_its_own_keys_but_never_undoes_a_newer_run(deliver, warehouse):
+def test_a_late_run_adds_its_own_keys_but_never_undoes_a_newer_run(spark, deliver, warehouse):
     land = partial(deliver, rates.stream_ingest, inputs.DOCUMENTS)
     land([daily_page(9, "2024-01-02", 59)], crash_after=tables.RATES)
+    correction = [(1, "2024-03-01", "USD/PHP", 70.0, "manual", "2024-06-02")]
+    load_records(RATE_FEED, frame(spark, inputs.RATE_RECORDS, correction), warehouse)
     older_runs = [daily_page(1, "2024-01-02", 51), daily_page(2, "2015-01-01", 42)]
     land([*older_runs, failed_fetch(3, "2024-01-01")])
-    assert tuples(warehouse.read(tables.RATES), "rate") == [(42,), (59,)]
+    assert tuples(warehouse.read(tables.RATES), "rate") == [(42,), (59,), (70,)]
 
 
 def test_late_and_revised_quotes_correct_the_next_days_alert_across_a_new_year(deliver, warehouse):
@@ -97,6 +100,9 @@ def test_a_revised_low_leaves_no_trace_on_the_cards(deliver, warehouse):
     arrive(later, crash_after=tables.CARD_QUOTES)
     assert tuples(warehouse.read(tables.CARDS), "ytd_low", "ytd_high") == [(55, 56)]
 
+    deliver(partial(rates.stream_cards, as_of=date(2025, 1, 1)), inputs.RATE_LOADS, [])
+    assert tuples(warehouse.read(tables.CARDS), "ytd_low", "ytd_high") == [(56, 56)]
+
 
 def test_a_batch_of_bookings_that_runs_twice_counts_once(spark, deliver, warehouse):
     def contract(contract_id, amount, signed_date):
