@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from palitan import defaults, plans
 from palitan.jobs import export, ingest, load, refresh
@@ -43,7 +43,7 @@ _ARGUMENTS = {
     "records": {"help": "a Parquet file or folder of records"},
     "job": {"choices": STREAMS},
     "inbox": {"help": "the folder that Parquet files arrive in"},
-    "plan": {"choices": plans.catalog(), "metavar": "plan", "help": "one of: %(choices)s"},
+    "plan": {"choices": plans.catalog(), "metavar": "plan", "help": "see the plans command"},
     "data_dir": {"help": "the folder of input tables"},
     "out_dir": {"help": "the folder to write to"},
     "--out": {"help": "a new folder to write the result to as Parquet, instead of printing it"},
@@ -71,7 +71,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("palitan").setLevel(logging.INFO)
     try:
-        return args.run(build_session(), args) or 0
+        return args.run(args) or 0
     except (AnalysisException, FileNotFoundError, ValueError) as error:
         parser.error(str(error))
 
@@ -80,7 +80,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="palitan", description="Exchange-rate jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, run: Callable[..., int | None], *arguments: str) -> None:
+    def add(name: str, run: Callable[[Namespace], int | None], *arguments: str) -> None:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
@@ -97,21 +97,31 @@ def _parser() -> ArgumentParser:
     add("alert", _alert, "--warehouse", "--as-of", "--threshold", "--rows")
     add("export", _export, "out_dir", "--warehouse", "--format", "--as-of")
     add("stream", _stream, "job", "inbox", "--warehouse", "--every", "--as-of", "--threshold")
+    add("plans", _list_plans)
     add("run", _run, "plan", "data_dir", "--as-of", "--out", "--rows")
     return parser
 
 
-def _documents(spark: SparkSession, args: Namespace) -> DataFrame:
+def _warehouse(args: Namespace) -> Warehouse:
+    return Warehouse(build_session(), args.warehouse)
+
+
+def _existing_warehouse(args: Namespace) -> Warehouse:
+    return Warehouse.existing(build_session(), args.warehouse)
+
+
+def _documents(args: Namespace) -> DataFrame:
+    spark = build_session()
     if args.layout == "parquet":
         inputs.DOCUMENTS.require_columns(spark, args.documents)
     return LAYOUTS[args.layout](spark, args.documents)
 
 
-def _ingest(spark: SparkSession, args: Namespace) -> None:
+def _ingest(args: Namespace) -> None:
     """Ingest landed documents, then rebuild the marts."""
     ingest.daily_run(
-        _documents(spark, args),
-        Warehouse(spark, args.warehouse),
+        _documents(args),
+        _warehouse(args),
         args.as_of,
         args.mode,
         skip_refresh=args.skip_refresh,
@@ -120,27 +130,27 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-def _backfill(spark: SparkSession, args: Namespace) -> None:
+def _backfill(args: Namespace) -> None:
     """Load a range of dates from landed history payloads."""
-    ingest.backfill(_documents(spark, args), Warehouse(spark, args.warehouse), args.start, args.end)
+    ingest.backfill(_documents(args), _warehouse(args), args.start, args.end)
 
 
-def _load(spark: SparkSession, args: Namespace) -> None:
+def _load(args: Namespace) -> None:
     """Validate and upsert a batch of records."""
-    feed = FEEDS[args.feed]
+    spark, feed = build_session(), FEEDS[args.feed]
     feed.records.require_columns(spark, args.records)
     records = feed.records.read_path(spark, args.records)
-    load.load_records(feed, records, Warehouse(spark, args.warehouse))
+    load.load_records(feed, records, _warehouse(args))
 
 
-def _refresh(spark: SparkSession, args: Namespace) -> None:
+def _refresh(args: Namespace) -> None:
     """Rebuild the three marts."""
-    refresh.refresh_from_warehouse(Warehouse.existing(spark, args.warehouse), args.as_of)
+    refresh.refresh_from_warehouse(_existing_warehouse(args), args.as_of)
 
 
-def _check(spark: SparkSession, args: Namespace) -> int:
+def _check(args: Namespace) -> int:
     """Run the declared checks on the stored marts; the status is 1 if any fails."""
-    warehouse = Warehouse.existing(spark, args.warehouse)
+    warehouse = _existing_warehouse(args)
     staged = staged_rates(warehouse.read(RATES), args.as_of)
     relations = {"staged_rates": staged, **{mart.name: warehouse.read(mart) for mart in MARTS}}
     results = quality.quality_report(relations, quality.declared_checks(args.pairs)).collect()
@@ -149,30 +159,30 @@ def _check(spark: SparkSession, args: Namespace) -> int:
     return int(any(result.failures for result in results))
 
 
-def _status(spark: SparkSession, args: Namespace) -> None:
+def _status(args: Namespace) -> None:
     """Show the size and freshness of the raw tables, and the latest rates."""
-    warehouse = Warehouse.existing(spark, args.warehouse)
+    warehouse = _existing_warehouse(args)
     quality.raw_table_status(*map(warehouse.read, RAW_TABLES)).show(truncate=False)
     latest = reports.latest_rates(warehouse.read(RATES), args.as_of)
     latest.orderBy("currency_pair").show(args.rows, truncate=False)
 
 
-def _alert(spark: SparkSession, args: Namespace) -> None:
+def _alert(args: Namespace) -> None:
     """Check every pair's move since yesterday, showing triggered alerts first."""
-    stored = Warehouse.existing(spark, args.warehouse).read(RATES)
+    stored = _existing_warehouse(args).read(RATES)
     checked = alerts.daily_alert_check(stored, args.as_of, args.threshold)
     checked.orderBy(checked.triggered.desc(), "currency_pair").show(args.rows, truncate=False)
 
 
-def _export(spark: SparkSession, args: Namespace) -> None:
+def _export(args: Namespace) -> None:
     """Export the report's four datasets."""
-    tables = map(Warehouse.existing(spark, args.warehouse).read, (RATES, HOME_CPI, CROSS_RATES))
+    tables = map(_existing_warehouse(args).read, (RATES, HOME_CPI, CROSS_RATES))
     export.export_report(*tables, args.out_dir, args.as_of, args.format)
 
 
-def _stream(spark: SparkSession, args: Namespace) -> None:
+def _stream(args: Namespace) -> None:
     """Apply the files that have arrived since this stream last ran."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(args)
     source, start_job = STREAMS[args.job]
     options = {"every": args.every}
     if args.job == "alerts":
@@ -181,14 +191,21 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         options["as_of"] = args.as_of
     elif args.job == "bookings":
         options["history"] = RateHistory(daily_series(warehouse.read(RATES), args.as_of))
-    start_job(source.read_stream(spark, args.inbox), warehouse, **options).awaitTermination()
+    stream = source.read_stream(warehouse.spark, args.inbox)
+    start_job(stream, warehouse, **options).awaitTermination()
+
+
+def _list_plans(_args: Namespace) -> None:
+    """List the ready-made plans and what each gives."""
+    for name, plan in plans.catalog().items():
+        print(f"{name:28} {plan.__doc__}")
 
 
-def _run(spark: SparkSession, args: Namespace) -> None:
+def _run(args: Namespace) -> None:
     """Run a ready-made plan on a folder of input tables."""
     plan = plans.catalog()[args.plan]
     options = {"as_of": args.as_of} if "as_of" in inspect.signature(plan).parameters else {}
-    result = plan(spark, args.data_dir, **options)
+    result = plan(build_session(), args.data_dir, **options)
     if args.out:
         result.write.parquet(args.out)
     else:

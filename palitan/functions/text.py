@@ -1,5 +1,7 @@
 """Cleaning and parsing of scraped text. Text that does not parse gives null, never an error."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ WHITE_SPACE = (
 )
 
 MONTH_NAMES = (
-    "january february march april may june july august september october november december"
+    "JANUARY FEBRUARY MARCH APRIL MAY JUNE JULY AUGUST SEPTEMBER OCTOBER NOVEMBER DECEMBER"
 ).split()
 
 _NUMERAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -25,7 +27,10 @@ _NAMED_DATE = r"\A([A-Za-z]++)\s++([0-9]{1,2}),\s++((?!0000)[0-9]{4})\z"
 
 def clean_code(text: str) -> Column:
     """A currency code or pair in upper case, without surrounding white space."""
-    return F.upper(F.btrim(F.expr(text), F.lit(WHITE_SPACE)))
+    stripped = f"btrim({text}, '{WHITE_SPACE}')"
+    # Each JVM takes seconds to set up Unicode case mapping, which plain ASCII can do without.
+    is_ascii = f"octet_length({stripped}) = length({stripped})"
+    return F.expr(f"IF({is_ascii}, {_ascii_upper(stripped)}, upper({stripped}))")
 
 
 def is_pair(text: str) -> Column:
@@ -55,7 +60,8 @@ def parse_iso_date(text: str) -> Column:
 def parse_page_date(text: str) -> Column:
     """A real day written ``3/5/2024``, ``2024-3-5`` or ``March 5, 2024``, padded or not."""
     names = ", ".join(f"'{name}'" for name in MONTH_NAMES)
-    month = f"array_position(array({names}), lower(regexp_extract({text}, r'{_NAMED_DATE}', 1)))"
+    name = _ascii_upper(f"regexp_extract({text}, r'{_NAMED_DATE}', 1)")
+    month = f"array_position(array({names}), {name})"
     return F.expr(
         f"""try_cast(CASE
             WHEN {text} RLIKE r'{_SLASHED_DATE}'
@@ -65,3 +71,7 @@ def parse_page_date(text: str) -> Column:
                 THEN regexp_replace({text}, r'{_NAMED_DATE}', concat('$3-', {month}, '-$2'))
         END AS DATE)"""
     )
+
+
+def _ascii_upper(text: str) -> str:
+    return f"translate({text}, '{ascii_lowercase}', '{ascii_uppercase}')"

@@ -190,7 +190,8 @@ def _layout(kind: str, first_year: int, cross_currencies: Sequence[str]) -> _Lay
             defaults.MONTHLY_PAGE_SOURCE, month, pair, rate, year >= first_year, n_rates=12, step=2
         )
     if kind == CROSS_PAGE:
-        code, day = F.upper("label"), utc_date("fetched_at")
+        code = clean_code("IF(length(label) <= 3, label, NULL)")
+        day = utc_date("fetched_at")
         return _Layout(defaults.CROSS_PAGE_SOURCE, day, code, rate, code.isin(*cross_currencies))
     raise ValueError(f"unknown kind of document {kind!r}")
 

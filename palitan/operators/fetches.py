@@ -40,31 +40,35 @@ def daily_health(log: DataFrame) -> DataFrame:
     )
 
 
-def failed_fetches(documents: DataFrame) -> DataFrame:
-    """Each document without a body, once."""
-    failed = documents.where("body IS NULL")
-    return failed.select("doc_id", "kind", "currency_pair", "fetched_at").distinct()
+def failure_log(documents: DataFrame) -> DataFrame:
+    """Each document without a body once, with the day of its fetch."""
+    failed = documents.where("body IS NULL").withColumn("fetch_date", utc_date("fetched_at"))
+    return failed.select("doc_id", "kind", "currency_pair", "fetch_date", "fetched_at").distinct()
 
 
-def outages(failures: DataFrame, gap_hours: int = OUTAGE_GAP_HOURS) -> DataFrame:
-    """Failed fetches grouped into outages, per kind and pair.
-
-    The failures within one gap-long stretch of the calendar always share an outage. They are
-    reduced to one row first, so even a source that fails without pause has few rows to sort.
-    """
-    gap_micros = gap_hours * 3_600_000_000
-    micros = "unix_micros(fetched_at)"
-    stretch = F.expr(f"{micros} - pmod({micros}, {gap_micros}) AS stretch")
-    stretches = failures.groupBy("kind", "currency_pair", stretch).agg(
-        F.expr("min(fetched_at) AS opened"),
-        F.expr("max(fetched_at) AS closed"),
+def failure_days(log: DataFrame) -> DataFrame:
+    """Per kind, pair and day of a failure log: the first and last failure, and their number."""
+    return log.groupBy("kind", "currency_pair", "fetch_date").agg(
+        F.expr("min(fetched_at) AS first_at"),
+        F.expr("max(fetched_at) AS last_at"),
         F.expr("count(*) AS n_failures"),
     )
-    in_order = "(PARTITION BY kind, currency_pair ORDER BY stretch)"
-    pause = f"unix_micros(opened) - unix_micros(lag(closed) OVER {in_order})"
+
+
+def outages(days: DataFrame, gap_hours: int = OUTAGE_GAP_HOURS) -> DataFrame:
+    """Days of failures joined into outages, per kind and pair.
+
+    The failures of one day always share an outage, so even a source that fails without pause has
+    only one row a day to sort.
+    """
+    if gap_hours < 24:
+        raise ValueError(f"the gap must be at least a day, not {gap_hours} hours")
+    in_order = "(PARTITION BY kind, currency_pair ORDER BY fetch_date)"
+    pause = f"unix_micros(first_at) - unix_micros(lag(last_at) OVER {in_order})"
+    continues = f"{pause} <= {gap_hours * 3_600_000_000}"
     return (
-        stretches.selectExpr("*", f"IF({pause} <= {gap_micros}, NULL, opened) AS begins")
+        days.selectExpr("*", f"IF({continues}, NULL, first_at) AS begins")
         .selectExpr("*", f"max(begins) OVER {in_order} AS first_failed_at")
         .groupBy("kind", "currency_pair", "first_failed_at")
-        .agg(F.expr("max(closed) AS last_failed_at"), F.expr("sum(n_failures) AS n_failures"))
+        .agg(F.expr("max(last_at) AS last_failed_at"), F.expr("sum(n_failures) AS n_failures"))
     )

@@ -41,26 +41,26 @@ def upsert(
     row replaces the stored one, ``unless_older`` in that order, and unless it equals it in all the
     columns of ``unless_equal``. Columns in ``keep_first`` keep the value that the key had first.
     """
-    values = [name for name in stored.columns if name not in key]
     if order:
         incoming = last_per_key(incoming, key, order, keep_first)
     old, new = (
-        rows.selectExpr(*key, f"true AS has_{side}", *(f"{v} AS {side}_{v}" for v in values))
+        rows.selectExpr(f"true AS has_{side}", *(f"{c} AS {side}_{c}" for c in stored.columns))
         for side, rows in (("old", stored), ("new", incoming))
     )
+    same_key = F.expr(" AND ".join(f"old_{name} <=> new_{name}" for name in key))
 
     reasons_to_stay = ["has_new IS NULL"]
     if unless_older:
         reasons_to_stay.append(f"{_row('old', order)} > {_row('new', order)}")
     if unless_equal:
         reasons_to_stay.append(f"{_row('old', unless_equal)} = {_row('new', unless_equal)}")
-    decided = old.join(new, list(key), "full").selectExpr(
+    decided = old.join(new, same_key, "full").selectExpr(
         "*", f"has_old AND ({' OR '.join(reasons_to_stay)}) AS old_stays"
     )
 
     def chosen(name: str) -> str:
         keeps_old = "has_old" if name in keep_first else "old_stays"
-        return name if name in key else f"IF({keeps_old}, old_{name}, new_{name}) AS {name}"
+        return f"IF({keeps_old}, old_{name}, new_{name}) AS {name}"
 
     return decided.selectExpr(*map(chosen, stored.columns))
 

@@ -133,18 +133,21 @@ FETCH_HEALTH = Table(
     " body_bytes bigint",
     ("fetch_date", "kind"),
 )
-
-_BY_SOURCE = "pmod(hash(kind, currency_pair), 8)"
-FAILED_FETCHES = Table(
-    "failed_fetches",
-    "doc_id bigint, kind string, currency_pair string, fetched_at timestamp",
-    ("doc_id",),
-    _BY_SOURCE,
+FAILURE_LOG = Table(
+    "failure_log",
+    "doc_id bigint, kind string, currency_pair string, fetch_date date, fetched_at timestamp",
+    ("fetch_date", "doc_id"),
+    "year(fetch_date)",
+)
+FAILURE_DAYS = Table(
+    "failure_days",
+    "kind string, currency_pair string, fetch_date date, first_at timestamp, last_at timestamp,"
+    " n_failures bigint",
+    ("fetch_date", "kind", "currency_pair"),
 )
 OUTAGES = Table(
     "outages",
     "kind string, currency_pair string, first_failed_at timestamp, last_failed_at timestamp,"
     " n_failures bigint",
     ("kind", "currency_pair", "first_failed_at"),
-    _BY_SOURCE,
 )

@@ -39,7 +39,7 @@ class Extent(NamedTuple):
 
     @classmethod
     def of(cls, table: Table, rows: DataFrame) -> "Extent":
-        """Measure ``rows``. Partitions are years or buckets, so they are few at any volume."""
+        """Measure ``rows``. Partitions are years, so they are few at any volume."""
         key_range = (f"min({table.key[0]})", f"max({table.key[0]})")
         summary = rows.selectExpr("count(*)", f"collect_set({table.partition})", *key_range)
         return cls(*summary.first())

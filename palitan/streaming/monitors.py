@@ -1,7 +1,7 @@
 """Streams that watch the sources.
 
 Each keeps a slim log with one row per document, which makes a document count once however often
-and however late it comes, and recomputes from the log only what a batch touched.
+and however late it comes, and recounts from the log only the days that a batch touched.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from palitan.operators import fetches
 from palitan.runtime import cached_batch
-from palitan.sources.tables import FAILED_FETCHES, FETCH_HEALTH, FETCH_LOG, OUTAGES
+from palitan.sources.tables import FAILURE_DAYS, FAILURE_LOG, FETCH_HEALTH, FETCH_LOG, OUTAGES
 from palitan.sources.warehouse import Warehouse
 from palitan.streaming.runner import start
 
@@ -34,12 +34,14 @@ def stream_outages(
     gap_hours: int = fetches.OUTAGE_GAP_HOURS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the outages current. A late failure can join two of them, so partitions are replaced."""
+    """Keep the outages current. A late failure can join two, so all are rebuilt from days."""
 
     def apply_batch(batch: DataFrame) -> None:
-        with cached_batch(fetches.failed_fetches(batch)) as failures:
-            extent = warehouse.insert_new(FAILED_FETCHES, failures)
-        logged = warehouse.read(FAILED_FETCHES, extent.partitions)
-        warehouse.replace_partitions(OUTAGES, fetches.outages(logged, gap_hours))
+        with cached_batch(fetches.failure_log(batch)) as log:
+            extent = warehouse.insert_new(FAILURE_LOG, log)
+        if extent.n_rows:
+            touched_days = warehouse.read_within(FAILURE_LOG, extent)
+            warehouse.merge(FAILURE_DAYS, fetches.failure_days(touched_days))
+            warehouse.replace(OUTAGES, fetches.outages(warehouse.read(FAILURE_DAYS), gap_hours))
 
     return start(documents.where("body IS NULL"), warehouse, "outages", apply_batch, every)

@@ -80,7 +80,9 @@ def test_mistakes_are_usage_errors(palitan, saved, capsys, command, complaint):
     assert complaint in capsys.readouterr().err
 
 
-def test_a_plan_runs_by_name(spark, awkward_dir, tmp_path):
+def test_a_listed_plan_runs_by_name(spark, awkward_dir, tmp_path, capsys):
+    assert main(["plans"]) == 0
+    assert "warehouse_status" in capsys.readouterr().out
     out = str(tmp_path / "status")
     assert main(["run", "warehouse_status", awkward_dir, "--out", out]) == 0
     assert spark.read.parquet(out).count() == 3

@@ -128,10 +128,11 @@ def test_a_document_that_comes_again_counts_once(deliver, warehouse):
 
 def test_a_late_failure_joins_two_outages(deliver, warehouse):
     land = partial(deliver, monitors.stream_outages, inputs.DOCUMENTS)
-    land([failed_fetch(1, "2024-01-01"), failed_fetch(2, "2024-01-09")])
+    eight_days_apart = [failed_fetch(1, "2024-01-01"), failed_fetch(2, "2024-01-09")]
+    land(eight_days_apart, crash_after=tables.FAILURE_DAYS)
     assert tuples(warehouse.read(tables.OUTAGES), "n_failures") == [(1,), (1,)]
     late = [failed_fetch(3, "2024-01-05"), failed_fetch(1, "2024-01-01")]
-    land(late, crash_after=tables.FAILED_FETCHES)
+    land(late, crash_after=tables.FAILURE_LOG)
     land([daily_page(4, "2024-01-01", 56)])
     assert tuples(warehouse.read(tables.OUTAGES)) == [
         ("cross_html", None, instant("2024-01-01"), instant("2024-01-09"), 3)
