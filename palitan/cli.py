@@ -53,6 +53,10 @@ _ARGUMENTS = {
     "--first-year": {"type": int, "default": defaults.FIRST_HISTORY_YEAR},
     "--load-id": {"help": "names this batch, so that a second attempt resumes the first"},
     "--skip-refresh": {"action": "store_true", "help": "leave the marts as they are"},
+    "--after-load": {
+        "metavar": "LOAD_ID",
+        "help": "update only what this load of rates changed, in marts built for the same day",
+    },
     "--start": {**_DAY, "required": True},
     "--end": {**_DAY, "required": True},
     "--as-of": {**_DAY, "help": "the day to report on (default: today in UTC)"},
@@ -91,7 +95,7 @@ def _parser() -> ArgumentParser:
     add("ingest", _ingest, *loads_documents, *ingest_options)
     add("backfill", _backfill, *loads_documents, "--start", "--end")
     add("load", _load, "feed", "records", "--warehouse")
-    add("refresh", _refresh, "--warehouse", "--as-of")
+    add("refresh", _refresh, "--warehouse", "--as-of", "--after-load")
     add("check", _check, "--warehouse", "--as-of", "--pairs")
     add("status", _status, "--warehouse", "--as-of", "--rows")
     add("alert", _alert, "--warehouse", "--as-of", "--threshold", "--rows")
@@ -144,8 +148,12 @@ def _load(args: Namespace) -> None:
 
 
 def _refresh(args: Namespace) -> None:
-    """Rebuild the three marts."""
-    refresh.refresh_from_warehouse(_existing_warehouse(args), args.as_of)
+    """Rebuild the three marts, or update them after one load."""
+    warehouse = _existing_warehouse(args)
+    if args.after_load:
+        refresh.update_marts(warehouse, warehouse.read_written(RATES, args.after_load), args.as_of)
+    else:
+        refresh.refresh_from_warehouse(warehouse, args.as_of)
 
 
 def _check(args: Namespace) -> int:

@@ -6,15 +6,28 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from palitan.functions.dates import date_sql
 from palitan.jobs.load import new_load_id
 from palitan.operators.lookup import Lookup
 from palitan.operators.monthly import real_rate_mart
-from palitan.operators.series import by_pair, fill_calendar, quotes_through, usable, with_ticks
+from palitan.operators.series import (
+    by_pair,
+    daily_series,
+    fill_calendar,
+    quotes_through,
+    usable,
+    with_ticks,
+)
 from palitan.operators.trend import LOOKBACK_DAYS, trend_mart
 from palitan.operators.volatility import volatility_mart
 from palitan.runtime import cached, run_together
-from palitan.sources.tables import HOME_CPI, RATES, REAL_RATE_MART, TREND_MART, VOLATILITY_MART
+from palitan.sources.tables import (
+    HOME_CPI,
+    RATES,
+    REAL_RATE_MART,
+    TREND_MART,
+    VOLATILITY_MART,
+    Table,
+)
 from palitan.sources.warehouse import Warehouse
 
 # Per mart, the date, the rate and the main measure that its control totals cover.
@@ -24,23 +37,22 @@ _CONTROLLED_COLUMNS = {
     REAL_RATE_MART: ("month", "nominal_rate", "real_rate"),
 }
 
+_DAILY_MARTS = {TREND_MART: trend_mart, VOLATILITY_MART: volatility_mart}
+
 
 def refresh_marts(loads: DataFrame, cpi: DataFrame, warehouse: Warehouse, as_of: date) -> None:
     """Rebuild the three marts through ``as_of``, cleaning the loads once for all of them.
 
     A mart that fails keeps its earlier content and fails the job.
     """
+    builders = {**_DAILY_MARTS, REAL_RATE_MART: partial(real_rate_mart, cpi=cpi)}
+
+    def rebuild(mart: Table, series: DataFrame) -> None:
+        warehouse.replace(mart, builders[mart](series))
+
     with cached(quotes_through(loads, as_of)) as quotes:
         series = fill_calendar(quotes, as_of)
-        builds = {
-            TREND_MART: partial(trend_mart, series),
-            VOLATILITY_MART: partial(volatility_mart, series),
-            REAL_RATE_MART: partial(real_rate_mart, series, cpi),
-        }
-        run_together(
-            warehouse.spark,
-            *(partial(warehouse.replace, mart, build()) for mart, build in builds.items()),
-        )
+        run_together(warehouse.spark, *(partial(rebuild, mart, series) for mart in builders))
 
 
 def refresh_from_warehouse(warehouse: Warehouse, as_of: date) -> None:
@@ -48,25 +60,34 @@ def refresh_from_warehouse(warehouse: Warehouse, as_of: date) -> None:
     refresh_marts(warehouse.read(RATES), warehouse.read(HOME_CPI), warehouse, as_of)
 
 
-def update_trend_mart(warehouse: Warehouse, touched: DataFrame, as_of: date) -> DataFrame:
-    """Update the trend mart after the rates of ``touched`` pairs and dates were written.
+def update_marts(warehouse: Warehouse, touched: DataFrame, as_of: date) -> None:
+    """Update marts that were built through ``as_of``, after the ``touched`` rates were written."""
+    run_together(
+        warehouse.spark,
+        *(partial(update_daily_mart, warehouse, mart, touched, as_of) for mart in _DAILY_MARTS),
+        partial(_update_real_rates, warehouse, touched, as_of),
+    )
 
-    Only those pairs are recomputed, each from the start of its first touched year, as a rate bears
-    on its whole year's range. Returns the rows that changed, with their ``outcome``; they are read
-    from the mart, so use them before it is written again.
+
+def update_daily_mart(
+    warehouse: Warehouse, mart: Table, touched: DataFrame, as_of: date
+) -> DataFrame:
+    """Update the trend or the volatility mart, and return its changed rows with their ``outcome``.
+
+    Only the ``touched`` pairs are recomputed, each from the start of its first touched year, as a
+    rate bears on its whole year's range. The result reads the mart; use it before the next write.
     """
-    known = f"rate_date <= {date_sql(as_of)}"
     earliest = F.expr("trunc(min(rate_date), 'year') AS start")
-    starts = Lookup(touched.where(known).groupBy("currency_pair").agg(earliest), ["currency_pair"])
+    starts = Lookup(touched.groupBy("currency_pair").agg(earliest), ["currency_pair"])
     first_year = touched.selectExpr(f"least(year(min(rate_date)), {as_of.year})").first()[0]
 
-    rates = starts.join(usable(warehouse.read(RATES)).where(known), "inner")
-    series = fill_calendar(with_ticks(by_pair(rates)), as_of, F.date_sub("start", LOOKBACK_DAYS))
-    fresh = starts.join(trend_mart(series), "inner").where("rate_date >= start")
+    quotes = with_ticks(by_pair(starts.join(usable(warehouse.read(RATES)), "inner")))
+    series = fill_calendar(quotes, as_of, since=F.date_sub("start", LOOKBACK_DAYS))
+    fresh = starts.join(_DAILY_MARTS[mart](series), "inner").where("rate_date >= start")
 
     years, load_id = range(first_year, as_of.year + 1), new_load_id()
-    warehouse.merge(TREND_MART, fresh, years, load_id=load_id, unless_equal=True)
-    changes = warehouse.read_outcomes(TREND_MART, load_id, years).where("outcome != 'kept'")
+    warehouse.merge(mart, fresh, years, load_id=load_id, unless_equal=True)
+    changes = warehouse.read_outcomes(mart, load_id, years).where("outcome != 'kept'")
     return changes.replace("replaced", "updated", "outcome")
 
 
@@ -85,3 +106,11 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
         for mart, (day, rate, measure) in _CONTROLLED_COLUMNS.items()
     )
     return reduce(DataFrame.unionByName, totals)
+
+
+def _update_real_rates(warehouse: Warehouse, touched: DataFrame, as_of: date) -> None:
+    pairs = Lookup(touched.select("currency_pair").distinct(), ["currency_pair"])
+    series = daily_series(pairs.join(warehouse.read(RATES), "left_semi"), as_of)
+    fresh = real_rate_mart(series, warehouse.read(HOME_CPI))
+    others = pairs.join(warehouse.read(REAL_RATE_MART), "left_anti")
+    warehouse.replace(REAL_RATE_MART, others.unionByName(fresh))

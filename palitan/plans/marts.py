@@ -92,4 +92,4 @@ def incremental_mart_refresh(
         )
     report = load.load_records(load.RATE_FEED, RATE_RECORDS.read(spark, data_dir), warehouse)
     touched = warehouse.read_written(RATES, report.load_id)
-    return refresh.update_trend_mart(warehouse, touched, as_of)
+    return refresh.update_daily_mart(warehouse, TREND_MART, touched, as_of)

@@ -1,5 +1,6 @@
 """The commands, run one after another on one warehouse as an operator would."""
 
+import re
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -30,7 +31,7 @@ def saved(tmp_path):
     return save
 
 
-def test_a_day_of_commands(spark, palitan, saved, warehouse, tmp_path, capsys):
+def test_a_day_of_commands(spark, palitan, saved, warehouse, tmp_path, capsys, caplog):
     history = '{"rates": {"2023-06-01": {"PHP": 40}, "2024-01-01": {"PHP": 56}}}'
     documents = saved(
         inputs.DOCUMENTS,
@@ -53,6 +54,9 @@ def test_a_day_of_commands(spark, palitan, saved, warehouse, tmp_path, capsys):
 
     untracked = (1, "2024-01-01", "XTS/PHP", 2.0, "manual", "2024-01-02")
     assert palitan("load", "rates", saved(inputs.RATE_RECORDS, [untracked])) == 0
+    load_id = re.findall(r"load (\w+):", caplog.text)[-1]
+    assert palitan("refresh", "--after-load", load_id, *TODAY) == 0
+    assert warehouse.read(tables.VOLATILITY_MART).count() == 4
     assert palitan("refresh", *TODAY) == 0
     assert palitan("check", *TODAY) == 1
     assert "FAIL staged_rates.currency_pair accepted_values: 1" in capsys.readouterr().out

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from palitan.jobs import export, ingest, load, refresh
 from palitan.operators import extract
 from palitan.operators.reports import latest_cross_rates
-from palitan.operators.series import current_rates, daily_series
-from palitan.operators.trend import trend_mart
+from palitan.operators.series import current_rates
 from palitan.sources import inputs, landing, tables
 from palitan.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, tuples
@@ -206,18 +205,21 @@ def test_a_refresh_leaves_no_rows_of_an_earlier_one(spark, warehouse):
         assert counts == [n_days, n_days, min(n_days, 3)]
 
 
-def test_an_updated_trend_mart_equals_a_rebuilt_one(spark, awkward_dir, warehouse):
+def test_updated_marts_equal_rebuilt_ones(spark, awkward_dir, warehouse):
     as_of = date(2025, 10, 15)
     warehouse.replace(tables.RATES, current_rates(inputs.RATE_LOADS.read(spark, awkward_dir)))
+    warehouse.replace(tables.HOME_CPI, inputs.HOME_CPI.read(spark, awkward_dir))
     refresh.refresh_from_warehouse(warehouse, as_of)
     records = inputs.RATE_RECORDS.read(spark, awkward_dir)
     report = load.load_records(load.RATE_FEED, records, warehouse)
     touched = warehouse.read_written(tables.RATES, report.load_id)
 
-    assert not refresh.update_trend_mart(warehouse, touched, as_of).isEmpty()
-    rebuilt = trend_mart(daily_series(warehouse.read(tables.RATES), as_of))
-    assert_same_rows(warehouse.read(tables.TREND_MART), rebuilt.toArrow())
-    assert refresh.update_trend_mart(warehouse, touched, as_of).isEmpty()
+    refresh.update_marts(warehouse, touched, as_of)
+    assert refresh.update_daily_mart(warehouse, tables.TREND_MART, touched, as_of).isEmpty()
+    updated = {mart: warehouse.read(mart).toArrow() for mart in tables.MARTS}
+    refresh.refresh_from_warehouse(warehouse, as_of)
+    for mart, rows in updated.items():
+        assert_same_rows(warehouse.read(mart), rows)
 
 
 def test_an_export_is_ordered_replaces_the_last_and_reads_alike_in_both_formats(
