@@ -1,17 +1,13 @@
 """How quotes changed as later loads revised them."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palitan.functions.arrays import count_up_to
-from palitan.functions.dates import date_sql, month_of, utc_date
-from palitan.functions.fixed_point import from_ticks, percent_change
 from palitan.functions.windows import BEFORE_THIS_ROW
 from palitan.operators.lookup import Lookup
 from palitan.operators.merge import last_per_key
-from palitan.operators.series import usable, with_ticks
+from palitan.operators.series import usable
 from palitan.runtime import checkpoint, task_count
 
 _QUOTE = ["rate_date", "currency_pair"]
@@ -33,76 +29,13 @@ def revision_history(loads: DataFrame, max_loads_per_task: int = 500_000) -> Dat
     return _versions(lookup.join(timed, "left_anti")).unionByName(sliced)
 
 
-def month_end_restatements(loads: DataFrame, as_of: date) -> DataFrame:
-    """Each month-end rate as it was known at the close, and as it stands after all revisions.
-
-    A load bears on the final rate from its own month on, and on the known rate from the month by
-    which it was also loaded. The log is reduced to the best load per month for either role.
-    """
-    dated = with_ticks(usable(loads).where(f"rate_date <= {date_sql(as_of)}"))
-    best = (
-        dated.withColumn("loaded_on", utc_date("loaded_at"))
-        .groupBy(
-            F.expr("last_day(rate_date) AS own_month"),
-            F.expr("last_day(IF(loaded_on < rate_date, rate_date, loaded_on)) AS known_month"),
-            "currency_pair",
-        )
-        .agg(F.expr("max(struct(rate_date, loaded_at, ticks)) AS load"))
-    )
-    roles = best.selectExpr(
-        "currency_pair",
-        "stack(2, own_month, load, NULL, known_month, NULL, load) AS (month_end, final, known)",
-    )
-    months = (
-        roles.where(f"month_end <= {date_sql(as_of)}")
-        .repartition("currency_pair")
-        .groupBy("currency_pair", "month_end")
-        .agg(F.expr("max(final) AS final"), F.expr("max(known) AS known"))
-    )
-    by_month = "(PARTITION BY currency_pair ORDER BY month_end)"
-    standing = months.selectExpr(
-        "currency_pair",
-        f"max(final) OVER {by_month} AS final",
-        f"max(known) OVER {by_month} AS known",
-        "date_add(month_end, 1) AS first_close",
-        f"lead(month_end, 1, date_add({date_sql(as_of)}, 1)) OVER {by_month} AS until",
-    )
-    closes = "explode(sequence(first_close, until, INTERVAL 1 MONTH))"
-    return standing.selectExpr("*", f"{closes} AS close").select(
-        "currency_pair",
-        F.expr("date_sub(close, 1) AS month_end"),
-        from_ticks("final.ticks").alias("final_rate"),
-        F.expr("known.rate_date AS known_date"),
-        from_ticks("known.ticks").alias("known_rate"),
-        percent_change("final.ticks", "known.ticks").alias("restated_pct"),
-    )
-
-
-def load_delays(loads: DataFrame) -> DataFrame:
-    """Per source and month, the days from a quote's date to its first usable load by that source.
-
-    A quote is on time if it was loaded by the end of its own day in UTC.
-    """
-    first_loads = (
-        usable(loads)
-        .where("loaded_at IS NOT NULL")
-        .groupBy(*_QUOTE, "source")
-        .agg(F.min(utc_date("loaded_at")).alias("loaded_on"))
-        .selectExpr("*", "greatest(datediff(loaded_on, rate_date), 0) AS delay")
-    )
-    return first_loads.groupBy("source", month_of("rate_date")).agg(
-        F.expr("count(*) AS n_quotes"),
-        F.expr("count_if(delay = 0) AS n_on_time"),
-        F.expr("avg(delay) AS mean_delay_days"),
-        F.expr("max(delay) AS max_delay_days"),
-    )
-
-
 def _distinct_loads(loads: DataFrame) -> DataFrame:
+    """Rows of a quote that share a load time are one load."""
     return last_per_key(loads, [*_QUOTE, "loaded_at"], ["rate", "source"])
 
 
 def _versions(loads: DataFrame) -> DataFrame:
+    """A version starts at each load that changes the rate, and lasts until the next start."""
     in_order = f"({_BY_QUOTE} ORDER BY loaded_at)"
     numbered = _distinct_loads(loads.repartition(*_QUOTE)).selectExpr(
         "*",
@@ -129,6 +62,11 @@ def _with_time_slice(loads: DataFrame) -> DataFrame:
 
 
 def _versions_by_slice(loads: DataFrame) -> DataFrame:
+    """The same as :func:`_versions`, with each window confined to a slice.
+
+    A slice cannot tell whether its first load starts a version, how many versions came before, or
+    where its last one ends. It learns these from its context.
+    """
     in_order = f"({_BY_QUOTE}, slice ORDER BY loaded_at)"
     numbered = loads.selectExpr(
         "*",
@@ -177,6 +115,7 @@ def _slice_context(numbered: DataFrame) -> DataFrame:
 def _describe_versions(
     starts: DataFrame, version_no: str, valid_to: str, end_position: str
 ) -> DataFrame:
+    """The loads that start versions as the result's rows, given the rest as SQL expressions."""
     return starts.selectExpr(
         "currency_pair",
         "rate_date",

@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 from palitan.defaults import FILLED_SOURCE
 from palitan.functions.dates import date_sql
 from palitan.functions.fixed_point import percent_change_ticks, to_ticks
+from palitan.functions.ranks import RANK_BY_DATE, RANK_WITHIN_DATE, rate_of_rank
 from palitan.functions.windows import BY_DATE
 from palitan.operators.merge import last_per_key
 from palitan.runtime import task_count
 
-# Microseconds of a load, with null before every timestamp. The values span less than 10^18.
-_LOAD_TIME = "greatest(unix_micros(loaded_at), -400000000000000000)"
-
 
 def usable(loads: DataFrame) -> DataFrame:
     """Drop null and non-positive rates, so that a bad load never hides an older good one."""
@@ -31,7 +29,7 @@ def current_rates(loads: DataFrame) -> DataFrame:
 
 def last_loaded_rate(loads: DataFrame, *key: str) -> DataFrame:
     """Only the ``rate`` of the last usable load per key, which is cheaper than the whole row."""
-    return usable(loads).groupBy(*key).agg(_last_rate_by(_LOAD_TIME))
+    return usable(loads).groupBy(*key).agg(F.expr(f"max_by(rate, {RANK_WITHIN_DATE}) AS rate"))
 
 
 def quotes_through(loads: DataFrame, as_of: date, since: date | None = None) -> DataFrame:
@@ -48,7 +46,7 @@ def quotes_through(loads: DataFrame, as_of: date, since: date | None = None) ->
         .groupBy(F.expr(f"greatest(rate_date, {date_sql(since)}) AS slot"), "currency_pair")
         .agg(
             F.expr("max(rate_date) AS rate_date"),
-            _last_rate_by(f"unix_date(rate_date) * {10**18}BD + {_LOAD_TIME}"),
+            F.expr(rate_of_rank(f"max({RANK_BY_DATE})")).alias("rate"),
         )
     )
     return with_ticks(by_pair(quotes.drop("slot")))
@@ -128,13 +126,3 @@ def mark_filled_days(series: DataFrame) -> DataFrame:
     return series.selectExpr(
         "rate_date", "currency_pair", "rate", f"IF(is_filled, '{FILLED_SOURCE}', source) AS source"
     )
-
-
-def _last_rate_by(order: str) -> Column:
-    """The rate with the greatest whole number ``order``; ties go to the greater rate.
-
-    Both are packed into one decimal. Unlike a struct, it fits the buffer of a hash aggregation,
-    which spares sorting the log.
-    """
-    shifted = f"CAST(CAST({order} AS DECIMAL(25, 0)) * {10**8} AS DECIMAL(33, 0))"
-    return F.expr(f"max_by(rate, {shifted} + rate) AS rate")

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from palitan.defaults import REPORT_DATE
-from palitan.operators import quality, reconcile, revisions, series, sketches
+from palitan.operators import quality, reconcile, revisions, series, sketches, timeliness
 from palitan.plans.common import read_quotes
 from palitan.sources.inputs import CROSS_RATES, HOME_CPI, RATE_LOADS
 
@@ -65,12 +65,12 @@ def month_end_restatements(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """Each month-end rate as it was known at the close, beside the rate after all revisions."""
-    return revisions.month_end_restatements(RATE_LOADS.read(spark, data_dir), as_of)
+    return timeliness.month_end_restatements(RATE_LOADS.read(spark, data_dir), as_of)
 
 
 def load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How promptly each source's quotes were first loaded, month by month."""
-    return revisions.load_delays(RATE_LOADS.read(spark, data_dir))
+    return timeliness.load_delays(RATE_LOADS.read(spark, data_dir))
 
 
 def approx_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:

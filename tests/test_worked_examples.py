@@ -43,6 +43,26 @@ def test_gaps_take_the_last_usable_rate(loads):
     assert [day.day for (day,) in filled] == [6, 7, 9, 11]
 
 
+@pytest.mark.parametrize("since", [None, AS_OF])
+def test_date_then_load_time_then_rate_decide_even_at_the_ends_of_their_ranges(spark, since):
+    least, greatest = "0.0001", "99999999.9999"
+    first, last = "0001-01-01", "9999-12-31 23:59:59.999999"
+    losers_and_winners = {
+        "null time": [(AS_OF, greatest, None), (AS_OF, least, first)],
+        "microsecond": [(AS_OF, greatest, last[:-1] + "8"), (AS_OF, least, last)],
+        "tie": [(AS_OF, "99999999.9998", last), (AS_OF, greatest, last)],
+        "date": [("1969-12-30", greatest, last), ("1969-12-31", least, None)],
+    }
+    rows = [
+        (day, case, rate, "manual", loaded_at)
+        for case, both in losers_and_winners.items()
+        for day, rate, loaded_at in both
+    ]
+    days = series.daily_series(frame(spark, inputs.RATE_LOADS, rows), AS_OF, since)
+    found = tuples(days.where(days.rate_date == AS_OF), "currency_pair", "rate")
+    assert dict(found) == {case: D(both[1][1]) for case, both in losers_and_winners.items()}
+
+
 def test_trend(loads):
     mart = trend.trend_mart(series.daily_series(loads, AS_OF))
     assert column(mart, "avg_7d")[2:] == ["56.0000", "56.2800", "56.4480", "56.4567", "56.4629"]
