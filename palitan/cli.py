@@ -16,7 +16,7 @@ from palitan.operators.series import daily_series, staged_rates
 from palitan.operators.valuation import RateHistory
 from palitan.session import build_session
 from palitan.sources import inputs, landing
-from palitan.sources.tables import CROSS_RATES, HOME_CPI, MARTS, RATES, RAW_TABLES
+from palitan.sources.tables import APPENDED_TABLES, CROSS_RATES, HOME_CPI, MARTS, RATES, RAW_TABLES
 from palitan.sources.warehouse import Warehouse
 from palitan.streaming import bookings, monitors, rates
 
@@ -101,6 +101,7 @@ def _parser() -> ArgumentParser:
     add("alert", _alert, "--warehouse", "--as-of", "--threshold", "--rows")
     add("export", _export, "out_dir", "--warehouse", "--format", "--as-of")
     add("stream", _stream, "job", "inbox", "--warehouse", "--every", "--as-of", "--threshold")
+    add("compact", _compact, "--warehouse")
     add("plans", _list_plans)
     add("run", _run, "plan", "data_dir", "--as-of", "--out", "--rows")
     return parser
@@ -203,6 +204,13 @@ def _stream(args: Namespace) -> None:
     start_job(stream, warehouse, **options).awaitTermination()
 
 
+def _compact(args: Namespace) -> None:
+    """Merge the small files of the rejects and logs, while no job is writing them."""
+    warehouse = _existing_warehouse(args)
+    for table in APPENDED_TABLES:
+        warehouse.compact(table)
+
+
 def _list_plans(_args: Namespace) -> None:
     """List the ready-made plans and what each gives."""
     for name, plan in plans.catalog().items():

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
@@ -44,18 +44,23 @@ class Lookup:
 
     def _hot_keys(self, facts: DataFrame) -> DataFrame:
         """The keys with more than one task's share of rows. They are fewer than the tasks."""
-        counts = facts.groupBy(F.xxhash64(*self._key).alias("key_hash")).count()
+        counts = facts.groupBy(self._key_hash().alias("key_hash")).count()
         share = facts.count() // task_count(facts.sparkSession) + 1
         hot = counts.where(f"count > {share}")
-        return hot.selectExpr("key_hash", f"ceil(count / {share}) AS splits")
+        return checkpoint(hot.selectExpr("key_hash", f"ceil(count / {share}) AS splits"))
 
     def _with_splits(self, rows: DataFrame, hot_keys: DataFrame | None) -> DataFrame:
         if hot_keys is None:
             return rows.withColumn("splits", F.lit(STREAM_SPLITS))
-        hashed = rows.withColumn("key_hash", F.xxhash64(*self._key))
+        hashed = rows.withColumn("key_hash", self._key_hash())
         marked = hashed.join(F.broadcast(hot_keys), "key_hash", "left")
         return marked.drop("key_hash").fillna(1, ["splits"])
 
+    def _key_hash(self) -> Column:
+        """A hash finds hot null keys too. Both sides must hash the same types to agree."""
+        schema = self._rows.schema
+        return F.xxhash64(*(F.col(name).try_cast(schema[name].dataType) for name in self._key))
+
 
 def _row_bytes(rows: DataFrame) -> str:
     """A SQL expression for the most memory that a row takes in a hash table."""

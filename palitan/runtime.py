@@ -44,7 +44,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return a frame that reads them there."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # New column identities let the result be joined to the frames that it came from.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 @contextmanager

@@ -151,3 +151,13 @@ OUTAGES = Table(
     " n_failures bigint",
     ("kind", "currency_pair", "first_failed_at"),
 )
+
+# The tables that only ever gain rows.
+APPENDED_TABLES = (
+    REJECTED_RATES,
+    REJECTED_CROSS_RATES,
+    REJECTED_CPI,
+    REJECTED_CELLS,
+    FETCH_LOG,
+    FAILURE_LOG,
+)

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from palitan.operators.merge import upsert
 from palitan.runtime import scratch_folder
 from palitan.sources.folders import Folder
-from palitan.sources.tables import ONE_PARTITION, Table
+from palitan.sources.tables import APPENDED_TABLES, ONE_PARTITION, Table
 
 PARTITION = "part"
 
@@ -175,10 +175,17 @@ class Warehouse:
         """
         extent = Extent.of(table, rows)
         if extent.n_rows:
+            self._finish_killed_commit(table)
             unseen = rows.join(self.read_within(table, extent), list(table.key), "left_anti")
             self._write(table, unseen, "append")
         return extent
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that gains files with every append into few, larger ones."""
+        self._finish_killed_commit(table)
+        if self._folder(table).exists():
+            self.replace_partitions(table, self.read(table))
+
     def has_load(self, table: Table, load_id: str) -> bool:
         """Whether the load was noted as complete for this table."""
         return self._load_note(table, load_id).exists()
@@ -193,14 +200,18 @@ class Warehouse:
         balanced = typed.selectExpr("*", f"{table.partition} AS {PARTITION}").hint(
             "rebalance", *([] if table.partition == ONE_PARTITION else [PARTITION])
         )
-        if mode == "append":
-            # Appended files are sorted, so that key ranges can skip most of them.
+        if table in APPENDED_TABLES:
+            # Sorted files let a range of keys skip most of them.
             balanced = balanced.sortWithinPartitions(PARTITION, *table.key)
         options = {
             "partitionOverwriteMode": "dynamic",
             # Under the default attempt number, an append would also commit what a killed one left.
             "mapreduce.job.application.attempt.id": secrets.randbelow(2**31),
         }
+        # Measures hardly repeat, so building dictionaries of them would be wasted time.
+        for name, kind in typed.dtypes:
+            if kind.startswith(("decimal", "double")):
+                options[f"parquet.enable.dictionary#{name}"] = "false"
         balanced.write.options(**options).parquet(self.path(table), mode, partitionBy=PARTITION)
 
     def _no_rows(self, table: Table) -> DataFrame:

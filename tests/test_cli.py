@@ -65,6 +65,7 @@ def test_a_day_of_commands(spark, palitan, saved, warehouse, tmp_path, capsys, c
     contracts = saved(inputs.CONTRACTS, [(1, 1, "XTS/PHP", 10, 0, "2024-01-02", None)])
     assert palitan("stream", "bookings", contracts, *TODAY) == 0
     assert tuples(warehouse.read(tables.BOOKINGS)) == [("XTS/PHP", date(2024, 1, 1), 1, 0, 20)]
+    assert palitan("compact") == 0
 
 
 @pytest.mark.parametrize(

@@ -83,6 +83,16 @@ def test_an_upsert_rewrites_only_the_years_that_it_touches(spark, warehouse):
     assert tuples(warehouse.read(tables.RATES), "rate") == [(50,), (52,), (60,)]
 
 
+def test_compaction_keeps_the_rows_in_fewer_files(spark, warehouse):
+    for n_records in (1, 2, 3):
+        records = rate_records(spark, *[("2024-01-01", -1)] * n_records)
+        load.load_records(load.RATE_FEED, records, warehouse)
+    assert len(data_files(warehouse.root)) == 3
+    warehouse.compact(tables.REJECTED_RATES)
+    assert len(data_files(warehouse.root)) == 1
+    assert tuples(warehouse.read(tables.REJECTED_RATES), "record_id") == [(0,), (1,), (2,)]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     rates = daily_loads(spark, date(2023, 12, 31), USD=[50, 51])
     warehouse.replace(tables.RATES, rates)

@@ -7,12 +7,13 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from palitan.defaults import REPORT_DATE
-from palitan.operators import comovement, lookup, revisions, volatility
+from palitan.operators import comovement, lookup, revisions, trend, volatility
 from palitan.operators.components import component_roots
 from palitan.operators.lookup import Lookup
-from palitan.operators.series import quotes_through
+from palitan.operators.series import daily_series, quotes_through
 from palitan.plans import (
     alerts,
     audits,
@@ -23,7 +24,7 @@ from palitan.plans import (
     marts,
     reports,
 )
-from palitan.runtime import task_count
+from palitan.runtime import cached, task_count
 from palitan.sources.inputs import RATE_LOADS
 from tests.support.compare import Sql, assert_same_rows, tuples
 from tests.support.rows import arrow_table, daily_loads, instant
@@ -38,11 +39,18 @@ def physical_plan(frame, capsys):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, how):
     facts = spark.range(3_000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS k", "id")
-    table = spark.range(0, 3_000, 2).selectExpr("id AS k", "-id AS value")
+    table = spark.range(0, 3_000, 2).selectExpr("int(id) AS k", "-id AS value")
     salted = Lookup(table, ["k"]).join(facts, how)
     assert tuples(salted) == tuples(facts.join(table, "k", how))
 
 
+@pytest.mark.usefixtures("nothing_fits_a_broadcast")
+def test_a_salted_lookup_joins_the_table_that_it_was_made_from(spark):
+    facts = spark.range(30).groupBy("id").agg(F.expr("min(id % 2) AS k"))
+    joined = Lookup(facts.groupBy("k").count(), ["k"]).join(facts)
+    assert tuples(joined, "count") == [(15,)] * 30
+
+
 def test_a_lookup_is_broadcast_only_while_its_measured_bytes_fit(spark, monkeypatch, capsys):
     monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 100_000)
     for length, is_shuffled in ((10, False), (10_000, True)):
@@ -104,6 +112,15 @@ def test_versions_of_crowded_quotes_are_stitched_across_slices(spark, awkward_di
     assert_same_rows(versions, Sql(awkward_dir, fx_daily=loads).table(audits_sql.REVISION_HISTORY))
 
 
+@pytest.mark.parametrize("mart", [trend.trend_mart, volatility.volatility_mart])
+def test_copies_row_order_and_other_pairs_change_no_pairs_rows(spark, awkward_dir, mart):
+    loads, is_kept = RATE_LOADS.read(spark, awkward_dir), "currency_pair = 'TIE/PHP'"
+    alone = mart(daily_series(loads.where(is_kept).distinct(), REPORT_DATE))
+    scattered = loads.union(loads).repartition(7, "loaded_at")
+    with cached(mart(daily_series(scattered, REPORT_DATE))) as among_others:
+        assert_same_rows(among_others.where(is_kept), alone.toArrow())
+
+
 @pytest.mark.parametrize("decay", [0.01, 0.94])
 def test_weighted_volatility_carries_over_from_block_to_block(spark, decay):
     rates = np.random.default_rng(3).uniform(50, 60, 8_000).round(4)
