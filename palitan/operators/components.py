@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palitan.operators.lookup import Lookup
-from palitan.runtime import checkpoint
+from palitan.runtime import checkpoint, write_out
 
 
 def component_roots(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with the least node of its component as ``root``; roots have no row.
 
     ``links`` has two columns, the ends of an undirected edge. Even a chain takes only a
-    logarithmic number of passes, and each pass is checkpointed.
+    logarithmic number of passes, and each pass is saved in the shared folder.
     """
     one, other = links.columns
     edges = (
@@ -21,7 +21,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     )
     edges = checkpoint(edges)
     while not _forms_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = write_out(_small_star(_large_star(edges)))
     return edges
 
 

@@ -48,6 +48,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
+def write_out(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but through a Parquet table, for use in loops.
+
+    A checkpoint inherits its plan's size estimate. Each join multiplies those, so after a few
+    passes the planner would be busy with numbers of millions of digits. Files have a true size.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'pass')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for a block. Lineage stays, so lost partitions are recomputed."""

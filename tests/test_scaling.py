@@ -88,6 +88,11 @@ def test_components_equal_a_union_of_sets(spark, shape):
     assert_same_rows(component_roots(spark.createDataFrame(edges, "a int, b int")), expected)
 
 
+def test_a_chain_that_needs_many_passes_becomes_one_component(spark):
+    roots = component_roots(spark.range(20_000).selectExpr("id", "id + 1 AS next"))
+    assert tuples(roots.groupBy("root").count()) == [(0, 20_000)]
+
+
 def test_many_tiles_give_the_same_peers_and_blocs_as_one(spark, data_dir, sql):
     vectors = comovement.return_vectors(RATE_LOADS.read(spark, data_dir), REPORT_DATE)
     peers = comovement.closest_peers(vectors, block_size=2)
