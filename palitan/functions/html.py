@@ -1,18 +1,20 @@
 """The table rows of an HTML page.
 
-Nested tables and unclosed elements take a stack to read, which no built-in function has. This is
-therefore the one step of ingestion that runs in Python, on Arrow batches.
+Nested tables and unclosed elements take a stack to read, which no built-in function has, so pages
+are read in Python. A cell that is never closed holds the rest of its page. Cells are therefore kept
+as spans of one text, and a page takes memory in proportion to its size.
 """
 
 import re
 from collections import defaultdict
 from html import unescape
+from itertools import accumulate
 
-import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from palitan.functions.text import WHITE_SPACE, short_form
 
-from palitan.functions.text import WHITE_SPACE
+# Marks a cell whose text goes on in the cells inside it, or was given with an earlier row.
+CONTINUES = "…"
+_SHORT_CHARS = 64
 
 # Elements that never have content or an end tag.
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -34,28 +36,49 @@ _TOKEN = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 
-# Python refuses to convert a character reference of thousands of digits.
-_ENDLESS_REFERENCE = re.compile("&#[0-9]{4000,};?")
+# Python refuses to convert thousands of digits. Eight significant ones already exceed every
+# character, so the others can go without changing what a reference means.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
+_Span = tuple[int, int]
 
-def table_rows(page: Column, n_cells: int | None = None) -> Column:
-    """The rows of all of a page's tables, each as its cell texts or the first ``n_cells``."""
 
-    @F.arrow_udf("array<array<string>>")
-    def read_pages(pages: pa.Array) -> pa.Array:
-        rows = [read_table_rows(text, n_cells) if text else None for text in pages.to_pylist()]
-        return pa.array(rows, pa.list_(pa.list_(pa.string())))
-
-    return read_pages(page)
-
-
-def read_table_rows(page: str, n_cells: int | None = None) -> list[list[str]]:
+def read_table_rows(page: str) -> list[list[str]]:
     """Each ``tr`` inside a table, in order of opening, as the texts of the ``td`` inside it.
 
     A cell's text joins its pieces, each decoded and stripped. An end tag closes the innermost
     open element of its name together with everything inside, and is ignored if there is none.
     """
-    # A cell is a span of pieces and a row a span of cells. An open span has no end yet.
+    text, cells, rows = _spans(page)
+    return [[text[start:end] for start, end in cells[first:last]] for first, last in rows]
+
+
+def read_leading_cells(page: str, n_cells: int) -> list[list[str]]:
+    """The first ``n_cells`` of each row, as texts that read as the same dates and numbers.
+
+    A short cell is given whole, and a long date or number in a short form. Any other long cell is
+    given once, up to the first cell inside it, and ``CONTINUES`` stands for the rest.
+    """
+    text, cells, rows = _spans(page)
+    stand_ins: dict[int, str] = {}
+
+    def shown(cell: int) -> str:
+        start, end = cells[cell]
+        if end - start <= _SHORT_CHARS:
+            return text[start:end]
+        if cell in stand_ins:
+            return stand_ins[cell]
+        short = short_form(text, start, end)
+        stand_ins[cell] = short or CONTINUES
+        own_end = min(end, cells[cell + 1][0]) if cell + 1 < len(cells) else end
+        return short or text[start:own_end] + CONTINUES * (own_end < end)
+
+    return [list(map(shown, range(first, min(last, first + n_cells)))) for first, last in rows]
+
+
+def _spans(page: str) -> tuple[str, list[_Span], list[_Span]]:
+    """The text of all cells, each cell's span of it, and each row's span of the cells."""
+    # Until the end, a cell is a span of pieces. An open span has no end yet.
     pieces: list[str] = []
     cells: list[list] = []
     rows: list[list] = []
@@ -87,14 +110,16 @@ def read_table_rows(page: str, n_cells: int | None = None) -> list[list[str]]:
                 closed = open_names.pop()
                 open_spans[closed].pop()[1] = len(pieces if closed == "td" else cells)
 
-    return [
-        ["".join(pieces[start:end]) for start, end in cells[first:last][:n_cells]]
-        for first, last in rows
-    ]
+    at = [0, *accumulate(map(len, pieces))]
+    return (
+        "".join(pieces),
+        [(at[start], at[-1 if end is None else end]) for start, end in cells],
+        [(first, len(cells) if last is None else last) for first, last in rows],
+    )
 
 
 def _tokens(page: str) -> list[tuple[str, ...]]:
     """The page's matches of ``_TOKEN``. Markup that the end of the page cuts off counts as text."""
     whole, last_bracket, rest = page.rpartition(">")
     repaired = whole + last_bracket + rest.replace("<", "&lt;")
-    return _TOKEN.findall(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", repaired))
+    return _TOKEN.findall(_LONG_REFERENCE.sub(r"&#\1", repaired))

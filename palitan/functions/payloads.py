@@ -1,53 +1,88 @@
 """Dates and rates in the JSON payloads of the fallback source.
 
-Objects are read one level at a time into maps of strings. A bad value then spoils only itself,
-and a repeated key keeps all its values, so that the last one can be chosen.
+Spark's own JSON functions accept text after the object, cannot tell an object from a string that
+spells one, and give up on a whole body for one long number or deep member. Payloads are therefore
+read by Python's parser, in the same Arrow batches as the pages. Numbers are kept as written.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import json
+import re
+from functools import partial
 
 from palitan.defaults import HOME_CURRENCY
 
-_OPTIONS = "map('allowSingleQuotes', 'false')"
-
-# Strings that spell an object get a mark, or the next level would take them for one.
-_OBJECT_IN_STRING = r'"(?=(?:\s|\\[nrt])*+\{)'
-
-# Rates with many digits are put in quotes, or they would be rounded to a double first.
-_LONG_RATE = rf'("{HOME_CURRENCY}"\s*+:\s*+)((?:0|[1-9]\d*+)\.\d{{7,}}+(?:[eE][+-]?\d++)?)'
-
-
-def latest_rows(body: str) -> Column:
-    """A payload with one quote as a single row of two texts, the date and the rate."""
-    row = f"array({_member('members', 'date')}, {_home_rate(_member('members', 'rates'))})"
-    return F.expr(f"transform({_whole_object(body)}, members -> {row})")
-
-
-def history_rows(body: str) -> Column:
-    """A history payload as one row of date and rate per entry, in the order written."""
-    row = f"array(entry.key, {_home_rate('entry.value')})"
-    rows = f"transform({_entries(_member('members', 'rates'))}, entry -> {row})"
-    return F.expr(f"flatten(transform({_whole_object(body)}, members -> {rows}))")
-
-
-def _whole_object(body: str) -> str:
-    """An array holding the body's members, last first, if it is one complete object; else empty."""
-    marked = f"regexp_replace({body}, r'{_OBJECT_IN_STRING}', '\"?')"
-    quoted = f"regexp_replace({marked}, r'{_LONG_RATE}', '$1\"$2\"')"
-    # Spark stops reading after the first value. Inside brackets, whatever follows is read too.
-    values = f"from_json(concat('[', {quoted}, ',null]'), 'array<map<string,string>>', {_OPTIONS})"
-    complete = f"filter(array({values}), parsed -> size(parsed) = 2 AND parsed[0] IS NOT NULL)"
-    return f"transform({complete}, parsed -> reverse(map_entries(parsed[0])))"
-
-
-def _entries(json_object: str) -> str:
-    return f"map_entries(from_json({json_object}, 'map<string,string>', {_OPTIONS}))"
-
-
-def _member(members: str, name: str) -> str:
-    return f"get(filter({members}, member -> member.key = '{name}'), 0).value"
-
-
-def _home_rate(json_object: str) -> str:
-    return _member(f"reverse({_entries(json_object)})", HOME_CURRENCY)
+_decode = partial(json.loads, parse_float=str, parse_int=str, parse_constant=str)
+
+# A bracket, or everything up to the next one that is not inside a string.
+_BRACKET_OR_CONTENT = re.compile(r'[][{}]|(?:[^][{}"]++|"(?:[^"\\]++|\\.)*+"?)++', re.DOTALL)
+# No date or rate lies deeper than this.
+_READ_DEPTH = 3
+
+Rows = list[list[str | None]]
+
+
+def latest_rows(body: str) -> Rows | None:
+    """A payload with one quote as a single row of date and rate; None if it is not an object."""
+    payload = _whole_object(body)
+    if payload is None:
+        return None
+    if "date" not in payload and "rates" not in payload:
+        return []
+    return [[_text(payload.get("date")), _home_rate(payload.get("rates"))]]
+
+
+def history_rows(body: str) -> Rows | None:
+    """A history payload as a row of date and rate per entry; None if it is not an object.
+
+    A date that is repeated keeps its first place and its last value.
+    """
+    payload = _whole_object(body)
+    if payload is None:
+        return None
+    entries = _members(payload.get("rates")).items()
+    return [[_text(day), _home_rate(rates)] for day, rates in entries]
+
+
+def _whole_object(body: str) -> dict | None:
+    try:
+        try:
+            value = _decode(body)
+        except RecursionError:
+            value = _decode(_without_depths(body))
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def _without_depths(body: str) -> str:
+    """The body with its deeper values emptied, each checked from the inside out."""
+    levels: list[list[str]] = [[]]
+    for token in _BRACKET_OR_CONTENT.findall(body):
+        if token in ("[", "{"):
+            levels.append([])
+        levels[-1].append(token)
+        if token in ("]", "}") and len(levels) > 1:
+            value = "".join(levels.pop())
+            is_deep = len(levels) > _READ_DEPTH
+            levels[-1].append(json.dumps(type(_decode(value))()) if is_deep else value)
+    if len(levels) > 1:
+        raise ValueError("a bracket is never closed")
+    return "".join(levels[0])
+
+
+def _members(value: object) -> dict:
+    return value if isinstance(value, dict) else {}
+
+
+def _home_rate(rates: object) -> str | None:
+    return _text(_members(rates).get(HOME_CURRENCY))
+
+
+def _text(value: object) -> str | None:
+    """A number or string as it was written, and a stand-in that is neither for other values."""
+    if isinstance(value, str):
+        # An escape can spell half a character, which UTF-8 cannot hold.
+        return value if value.isascii() else value.encode(errors="replace").decode()
+    if isinstance(value, bool):
+        return json.dumps(value)
+    return {list: "[…]", dict: "{…}"}.get(type(value))

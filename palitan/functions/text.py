@@ -1,5 +1,10 @@
-"""Cleaning and parsing of scraped text. Text that does not parse gives null, never an error."""
+"""Cleaning and parsing of scraped text. Text that does not parse gives null, never an error.
 
+The parsers return SQL expressions, so that they also work inside lambdas.
+"""
+
+import re
+from decimal import ROUND_DOWN, Decimal
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -24,13 +29,22 @@ _DASHED_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 _SLASHED_DATE = r"\A([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})\z"
 _NAMED_DATE = r"\A([A-Za-z]++)\s++([0-9]{1,2}),\s++((?!0000)[0-9]{4})\z"
 
+# The only texts that can be long and still parse: padded numerals, and dates with wide gaps.
+_PADDED_NUMERAL = re.compile(r",*+\+?[0-9,]*+\.?[0-9,]*+(?:[eE],*+[+-]?[0-9,]++)?")
+_SPACED_DATE = re.compile(r"([A-Za-z]{3,9})\s++([0-9]{1,2},)\s++([0-9]{4})", re.ASCII)
+
 
 def clean_code(text: str) -> Column:
     """A currency code or pair in upper case, without surrounding white space."""
+    return F.expr(parse_code(text))
+
+
+def parse_code(text: str) -> str:
+    """:func:`clean_code` as a SQL expression."""
     stripped = f"btrim({text}, '{WHITE_SPACE}')"
     # Each JVM takes seconds to set up Unicode case mapping, which plain ASCII can do without.
     is_ascii = f"octet_length({stripped}) = length({stripped})"
-    return F.expr(f"IF({is_ascii}, {_ascii_upper(stripped)}, upper({stripped}))")
+    return f"IF({is_ascii}, {_ascii_upper(stripped)}, upper({stripped}))"
 
 
 def is_pair(text: str) -> Column:
@@ -38,39 +52,54 @@ def is_pair(text: str) -> Column:
     return F.expr(rf"{text} RLIKE r'\A[A-Z]{{3}}/{HOME_CURRENCY}\z'")
 
 
-def parse_rate(text: str) -> Column:
+def parse_rate(text: str) -> str:
     """A positive ASCII decimal numeral, rounded half away from zero to four places."""
     # The test as a double keeps absurd exponents away from decimal arithmetic.
-    in_range = f"try_cast({text} AS DOUBLE) BETWEEN 1e-5 AND 1e8"
-    return F.expr(
-        f"IF({text} RLIKE r'{_NUMERAL}' AND {in_range}, try_cast({text} AS DECIMAL(12, 4)), NULL)"
-    )
+    is_rate = f"{text} RLIKE r'{_NUMERAL}' AND try_cast({text} AS DOUBLE) BETWEEN 1e-5 AND 1e8"
+    return f"IF({is_rate}, try_cast({text} AS DECIMAL(12, 4)), NULL)"
 
 
-def parse_year(text: str) -> Column:
+def parse_year(text: str) -> str:
     """A run of ASCII digits as a year up to 9999."""
-    return F.expr(f"CASE WHEN {text} RLIKE r'{_YEAR}' THEN try_cast({text} AS INT) END")
+    return f"CASE WHEN {text} RLIKE r'{_YEAR}' THEN try_cast({text} AS INT) END"
 
 
-def parse_iso_date(text: str) -> Column:
+def parse_iso_date(text: str) -> str:
     """A real day written exactly ``2024-03-05``."""
-    return F.expr(f"CASE WHEN {text} RLIKE r'{_ISO_DATE}' THEN try_cast({text} AS DATE) END")
+    return f"CASE WHEN {text} RLIKE r'{_ISO_DATE}' THEN try_cast({text} AS DATE) END"
 
 
-def parse_page_date(text: str) -> Column:
+def parse_page_date(text: str) -> str:
     """A real day written ``3/5/2024``, ``2024-3-5`` or ``March 5, 2024``, padded or not."""
     names = ", ".join(f"'{name}'" for name in MONTH_NAMES)
     name = _ascii_upper(f"regexp_extract({text}, r'{_NAMED_DATE}', 1)")
     month = f"array_position(array({names}), {name})"
-    return F.expr(
-        f"""try_cast(CASE
-            WHEN {text} RLIKE r'{_SLASHED_DATE}'
-                THEN regexp_replace({text}, r'{_SLASHED_DATE}', '$3-$1-$2')
-            WHEN {text} RLIKE r'{_DASHED_DATE}' THEN {text}
-            WHEN {text} RLIKE r'{_NAMED_DATE}'
-                THEN regexp_replace({text}, r'{_NAMED_DATE}', concat('$3-', {month}, '-$2'))
-        END AS DATE)"""
-    )
+    return f"""try_cast(CASE
+        WHEN {text} RLIKE r'{_SLASHED_DATE}'
+            THEN regexp_replace({text}, r'{_SLASHED_DATE}', '$3-$1-$2')
+        WHEN {text} RLIKE r'{_DASHED_DATE}' THEN {text}
+        WHEN {text} RLIKE r'{_NAMED_DATE}'
+            THEN regexp_replace({text}, r'{_NAMED_DATE}', concat('$3-', {month}, '-$2'))
+    END AS DATE)"""
+
+
+def short_form(text: str, start: int, end: int) -> str | None:
+    """A short text that the parsers read as they would a long span; None if none can read it."""
+    if spaced := _SPACED_DATE.fullmatch(text, start, end):
+        return " ".join(spaced.groups())
+    if not _PADDED_NUMERAL.fullmatch(text, start, end):
+        return None
+    numeral = text[start:end].replace(",", "")
+    try:
+        is_in_range = 1e-5 <= float(numeral) <= 1e8
+    except ValueError:
+        return None
+    if not is_in_range:
+        return None
+    if len(numeral) == end - start and numeral.isdigit():
+        return numeral.lstrip("0")
+    # The fifth place alone decides how a rate is rounded to four.
+    return str(Decimal(numeral).quantize(Decimal("1e-5"), ROUND_DOWN))
 
 
 def _ascii_upper(text: str) -> str:

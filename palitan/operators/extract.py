@@ -7,25 +7,26 @@ documents that were delivered twice are reduced to one afterwards, on their smal
 """
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from palitan import defaults
-from palitan.functions import payloads
+from palitan.functions import html, payloads
 from palitan.functions.dates import utc_date
-from palitan.functions.html import table_rows
 from palitan.functions.text import (
     clean_code,
     is_pair,
+    parse_code,
     parse_iso_date,
     parse_page_date,
     parse_rate,
     parse_year,
 )
 from palitan.operators.lookup import Lookup
-from palitan.operators.merge import last_per_key
 
 # Values of a document's ``kind``.
 DAILY_PAGE = "daily_html"
@@ -41,45 +42,38 @@ ALL_KINDS = (*SCHEDULED_KINDS, HISTORY_PAYLOAD)
 # The order in which records are loaded, so that the last one of a key wins.
 LOAD_ORDER = ("run_id", "step", "doc_id", "row_pos")
 
+# What a page shows for a rate that is not published.
+PLACEHOLDERS = ("", "-", "\N{EN DASH}", "\N{EM DASH}")
+
 _PAYLOAD_READERS = {LATEST_PAYLOAD: payloads.latest_rows, HISTORY_PAYLOAD: payloads.history_rows}
+_DOCUMENT = ("doc_id", "run_id", "kind", "fetched_at")
+_ROWS = pa.list_(pa.list_(pa.string()))
 
 
 class _Layout(NamedTuple):
-    """How one kind of document makes records of a row's ``label`` and each following ``cell``."""
+    """How one kind of document makes records of a row's ``label`` and each following ``cell``.
+
+    ``holds_rates`` is a SQL test of a ``row``, with its ``row_pos`` and ``cells``.
+    """
 
     source: str
     rate_date: Column
     symbol: Column
     rate: Column
-    holds_rates: Column | bool = True
+    holds_rates: str = "true"
     n_rates: int = 1
     step: int = 1
 
 
-def document_rows(
-    documents: DataFrame, kinds: Sequence[str], n_cells: int | None = None
-) -> DataFrame:
-    """The rows of the documents of these kinds, as ``row_pos`` and an array of ``cells``.
-
-    If only the first ``n_cells`` of a row matter, the texts of the others are not built.
-    """
-    rows = [F.when(_is_kind(k), read("body")) for k, read in _PAYLOAD_READERS.items() if k in kinds]
-    if set(kinds) & set(PAGES):
-        rows.append(table_rows(F.when(_is_kind(*PAGES), F.col("body")), n_cells))
-    chosen = documents.where(_is_kind(*kinds))
-    return chosen.withColumn("currency_pair", clean_code("currency_pair")).select(
-        "doc_id",
-        "run_id",
-        "kind",
-        "currency_pair",
-        "fetched_at",
-        F.posexplode(F.coalesce(*rows)).alias("row_pos", "cells"),
-    )
+def page_rows(documents: DataFrame) -> DataFrame:
+    """The table rows of every HTML page, once per document, with the full text of all cells."""
 
+    @F.arrow_udf("array<array<string>>")
+    def read_pages(pages: pa.Array) -> pa.Array:
+        return pa.array([html.read_table_rows(page or "") for page in pages.to_pylist()], _ROWS)
 
-def page_rows(documents: DataFrame) -> DataFrame:
-    """The table rows of every HTML page, once per document."""
-    return document_rows(documents, PAGES).select("doc_id", "row_pos", "cells").distinct()
+    rows = F.posexplode(read_pages("body")).alias("row_pos", "cells")
+    return documents.where(_is_kind(*PAGES)).select("doc_id", rows).distinct()
 
 
 def extract_records(
@@ -90,9 +84,14 @@ def extract_records(
 ) -> DataFrame:
     """One record per cell that should hold a rate, with a ``reject_reason`` unless it is valid.
 
-    ``symbol`` is the pair, or the currency on a cross page; ``label`` and ``cell`` are the texts as
-    found. Of a daily page's valid rows only the first counts, and of a history payload's entries
-    for one date only the last.
+    ``symbol`` is the pair, or the currency on a cross page. Of a daily page's valid rows only the
+    first counts. A reject has the ``label`` and ``cell`` that were found, and the first reason that
+    applies: a bad ``rate_date`` or ``currency_pair``, a ``missing_cell``, a ``placeholder`` or a
+    bad ``rate``.
+
+    Every fetched document gives a record. One without a cell to read gives a single reject with no
+    position: ``unreadable_body`` if it has no table row or is not one complete JSON object, and
+    else ``no_usable_rows``.
     """
     layouts = {kind: _layout(kind, first_year, cross_currencies) for kind in kinds}
 
@@ -100,24 +99,20 @@ def extract_records(
         cases = (F.when(_is_kind(kind), getattr(layout, part)) for kind, layout in layouts.items())
         return F.coalesce(*cases)
 
-    n_cells = 1 + max(layout.n_rates for layout in layouts.values())
-    rate_cells = F.posexplode(F.slice("cells", 2, by_kind("n_rates")))
-    cells = (
-        document_rows(documents, kinds, n_cells)
-        .selectExpr("*", "get(cells, 0) AS label")
-        .where(by_kind("holds_rates"))
-        .select("*", rate_cells.alias("cell_pos", "cell"))
+    rate_cells = F.posexplode_outer(F.slice("cells", 2, by_kind("n_rates")))
+    cells = _rate_rows(documents, layouts).select(
+        "*", F.expr("get(cells, 0) AS label"), rate_cells.alias("cell_pos", "cell")
     )
     parsed = cells.withColumns({part: by_kind(part) for part in ("rate_date", "symbol", "rate")})
-    reject_reason = """CASE WHEN rate_date IS NULL THEN 'rate_date'
-                            WHEN symbol IS NULL THEN 'currency_pair'
-                            WHEN rate IS NULL OR rate = 0 THEN 'rate' END"""
-    return _once_each(parsed.drop("cells", "currency_pair")).select(
-        "*",
-        by_kind("source").alias("source"),
-        by_kind("step").alias("step"),
-        F.expr(reject_reason).alias("reject_reason"),
-    )
+    reject_reason = f"""CASE WHEN NOT is_readable THEN 'unreadable_body'
+                             WHEN row_pos IS NULL THEN 'no_usable_rows'
+                             WHEN rate_date IS NULL THEN 'rate_date'
+                             WHEN symbol IS NULL THEN 'currency_pair'
+                             WHEN cell IS NULL THEN 'missing_cell'
+                             WHEN cell IN {PLACEHOLDERS} THEN 'placeholder'
+                             WHEN rate IS NULL OR rate = 0 THEN 'rate' END"""
+    records = _once_each(parsed.withColumn("reject_reason", F.expr(reject_reason)))
+    return records.withColumns({part: by_kind(part) for part in ("source", "step")})
 
 
 def valid_records(records: DataFrame) -> DataFrame:
@@ -169,41 +164,91 @@ def run_totals(documents: DataFrame) -> DataFrame:
     return totals.selectExpr("*", "n_daily + n_fallback + n_monthly + n_cross AS n_submitted")
 
 
+def yield_by_kind(documents: DataFrame) -> DataFrame:
+    """Per kind and ``outcome``, the documents that had it and the records that they gave.
+
+    The outcome is ``accepted`` or a reason for rejecting. A document can have several.
+    """
+    outcome = F.expr("coalesce(reject_reason, 'accepted') AS outcome")
+    per_document = extract_records(documents, ALL_KINDS).groupBy("kind", outcome, "doc_id").count()
+    return per_document.groupBy("kind", "outcome").agg(
+        F.expr("count(*) AS n_docs"),
+        F.expr("sum(count) AS n_records"),
+        F.expr("max(doc_id) AS last_doc_id"),
+    )
+
+
 def _is_kind(*kinds: str) -> Column:
     return F.expr(f"kind IN ({', '.join(map(repr, kinds))})")
 
 
 def _layout(kind: str, first_year: int, cross_currencies: Sequence[str]) -> _Layout:
-    pair = F.when(is_pair("currency_pair"), F.col("currency_pair"))
+    pair, label = F.when(is_pair("currency_pair"), F.col("currency_pair")), "get(row.cells, 0)"
     if kind in _PAYLOAD_READERS:
-        return _Layout(defaults.FALLBACK_SOURCE, parse_iso_date("label"), pair, parse_rate("cell"))
+        day, rate = F.expr(parse_iso_date("label")), F.expr(parse_rate("cell"))
+        return _Layout(defaults.FALLBACK_SOURCE, day, pair, rate)
 
-    rate = parse_rate("replace(cell, ',', '')")
+    rate = F.expr(parse_rate("replace(cell, ',', '')"))
     if kind == DAILY_PAGE:
-        below_heading = F.expr("row_pos > 0")
-        day = parse_page_date("label")
+        # A lone cell is a note, unless it is a date that has lost its rate.
+        is_quote = f"size(row.cells) > 1 OR {parse_page_date(label)} IS NOT NULL"
+        day, below_heading = F.expr(parse_page_date("label")), f"row.row_pos > 0 AND ({is_quote})"
         return _Layout(defaults.DAILY_PAGE_SOURCE, day, pair, rate, below_heading)
     if kind == MONTHLY_PAGE:
-        year = parse_year("label")
-        month = F.make_date(year, F.expr("cell_pos + 1"), F.lit(1))
-        return _Layout(
-            defaults.MONTHLY_PAGE_SOURCE, month, pair, rate, year >= first_year, n_rates=12, step=2
-        )
+        month = F.expr(f"make_date({parse_year('label')}, coalesce(cell_pos, 0) + 1, 1)")
+        is_year = f"{parse_year(label)} >= {first_year}"
+        return _Layout(defaults.MONTHLY_PAGE_SOURCE, month, pair, rate, is_year, n_rates=12, step=2)
     if kind == CROSS_PAGE:
-        code = clean_code("IF(length(label) <= 3, label, NULL)")
+        codes = ", ".join(map(repr, cross_currencies))
+        is_tracked = f"length({label}) <= 3 AND array_contains(array({codes}), {parse_code(label)})"
         day = utc_date("fetched_at")
-        return _Layout(defaults.CROSS_PAGE_SOURCE, day, code, rate, code.isin(*cross_currencies))
+        return _Layout(defaults.CROSS_PAGE_SOURCE, day, clean_code("label"), rate, is_tracked)
     raise ValueError(f"unknown kind of document {kind!r}")
 
 
+def _rate_rows(documents: DataFrame, layouts: dict[str, _Layout]) -> DataFrame:
+    """The rows that should hold rates, or one row of nulls for a document without any."""
+    readers = {
+        kind: _PAYLOAD_READERS.get(kind) or partial(_leading_cells, n_cells=1 + layout.n_rates)
+        for kind, layout in layouts.items()
+    }
+
+    @F.arrow_udf("array<array<string>>")
+    def read_bodies(kinds: pa.Array, bodies: pa.Array) -> pa.Array:
+        found = zip(kinds.to_pylist(), bodies.to_pylist())
+        return pa.array([readers[kind](body) for kind, body in found], _ROWS)
+
+    tests = " ".join(f"WHEN '{kind}' THEN {layout.holds_rates}" for kind, layout in layouts.items())
+    numbered = "transform(rows, (cells, row_pos) -> struct(row_pos, cells))"
+    return (
+        documents.where(_is_kind(*layouts) & F.col("body").isNotNull())
+        .select(
+            *_DOCUMENT,
+            clean_code("currency_pair").alias("currency_pair"),
+            read_bodies("kind", "body").alias("rows"),
+        )
+        .selectExpr(
+            "* EXCEPT (rows)",
+            "rows IS NOT NULL AS is_readable",
+            f"inline_outer(filter({numbered}, row -> CASE kind {tests} END))",
+        )
+    )
+
+
+def _leading_cells(page: str, n_cells: int) -> list[list[str]] | None:
+    return html.read_leading_cells(page, n_cells) or None
+
+
 def _once_each(records: DataFrame) -> DataFrame:
-    """Reduce the records that compete for one slot of a document, copies included, to one."""
-    is_valid = "rate_date IS NOT NULL AND symbol IS NOT NULL AND rate > 0"
-    slotted = records.selectExpr(
-        "*",
-        f"""CASE WHEN kind = '{DAILY_PAGE}' AND {is_valid} THEN 'quote'
-                 WHEN kind = '{HISTORY_PAYLOAD}' THEN label
-                 ELSE concat(row_pos, ':', cell_pos) END AS slot""",
-        f"IF(kind = '{DAILY_PAGE}', -row_pos, row_pos) AS precedence",
+    """Reduce copies, and the valid rows of a daily page, to one. Only rejects keep their texts.
+
+    The aggregates have a fixed width, so Spark hashes the records and does not sort them.
+    """
+    texts = (F.expr(f"IF(reject_reason IS NULL, NULL, {t}) AS {t}") for t in ("label", "cell"))
+    slot = F.expr(f"IF(kind = '{DAILY_PAGE}' AND reject_reason IS NULL, NULL, row_pos) AS slot")
+    firsts = records.groupBy(*_DOCUMENT, slot, "cell_pos", "symbol", "reject_reason", *texts).agg(
+        F.expr("min(row_pos) AS row_pos"),
+        F.expr("min_by(rate_date, row_pos) AS rate_date"),
+        F.expr("min_by(rate, row_pos) AS rate"),
     )
-    return last_per_key(slotted, ["doc_id", "slot"], ["precedence"]).drop("slot", "precedence")
+    return firsts.drop("slot")

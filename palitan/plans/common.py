@@ -24,6 +24,11 @@ def landed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.read_documents(spark, inputs.DOCUMENTS.path(data_dir))
 
 
+def damaged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that came through a faulty relay, ready for parsing."""
+    return landing.read_documents(spark, inputs.DAMAGED_DOCUMENTS.path(data_dir))
+
+
 def read_quotes(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
     """The current quote of each pair and quoted date through ``as_of``."""
     return series.quotes_through(inputs.RATE_LOADS.read(spark, data_dir), as_of)

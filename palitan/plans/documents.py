@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from palitan.operators import extract, fetches
-from palitan.plans.common import landed_documents
+from palitan.plans.common import damaged_documents, landed_documents
 from palitan.runtime import checkpoint, scratch_folder
 from palitan.sources import landing
 
@@ -62,12 +62,17 @@ def ingest_run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cell or entry that should have given a rate and did not, with the reason."""
+    """Every document, cell or entry that should have given a rate and did not, with the reason."""
     records = extract.extract_records(landed_documents(spark, data_dir), extract.ALL_KINDS)
     return extract.rejected_records(records).selectExpr(
         *_DOCUMENT, "kind", "row_pos", "cell_pos", "label", "cell", "reject_reason"
     )
 
 
+def damage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the damaged documents of each kind still gave, and why the rest was rejected."""
+    return extract.yield_by_kind(damaged_documents(spark, data_dir))
+
+
 def _valid(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
     return extract.valid_records(extract.extract_records(landed_documents(spark, data_dir), kinds))

@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from palitan.defaults import FIRST_HISTORY_YEAR, REPORT_DATE
 from palitan.jobs import ingest, load
 from palitan.operators import reports, validate
-from palitan.plans.common import landed_documents, stack_rate_tables, starting_warehouse
+from palitan.plans.common import (
+    damaged_documents,
+    landed_documents,
+    stack_rate_tables,
+    starting_warehouse,
+)
 from palitan.sources import inputs
 from palitan.sources.tables import CROSS_RATES, RATES, RAW_TABLES, TREND_MART, VOLATILITY_MART
 from palitan.sources.warehouse import Warehouse
@@ -50,6 +55,13 @@ def ingest_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_rate_tables(warehouse.read(RATES), warehouse.read(CROSS_RATES))
 
 
+def ingest_damaged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rates and cross rates that can be saved from the damaged documents."""
+    warehouse = Warehouse.temporary(spark)
+    ingest.ingest(damaged_documents(spark, data_dir), warehouse)
+    return stack_rate_tables(warehouse.read(RATES), warehouse.read(CROSS_RATES))
+
+
 def ingest_fallback_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate table after an ingest from the fallback source alone."""
     warehouse = starting_warehouse(spark, data_dir, RATES)

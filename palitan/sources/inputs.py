@@ -64,6 +64,7 @@ DOCUMENTS = Input(
     "doc_id bigint, run_id bigint, kind string, currency_pair string, fetched_at timestamp,"
     " body string",
 )
+DAMAGED_DOCUMENTS = Input("damaged_docs", DOCUMENTS.schema)
 RATE_RECORDS = Input(
     "rate_records",
     "record_id bigint, rate_date date, currency_pair string, rate double, source string,"

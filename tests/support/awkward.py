@@ -52,6 +52,7 @@ def write_awkward_tables(folder: str, seed: int = 7) -> None:
         inputs.CPI_RECORDS: _records(rng, (*ODD_NUMBERS, *[118.5] * 20)),
         inputs.CONTRACTS: _contracts(rng),
         inputs.ALERT_RULES: _rules(rng),
+        inputs.DAMAGED_DOCUMENTS: [_damaged(rng, row) for row in _documents(rng)],
     }
     for source, rows in tables.items():
         rng.shuffle(rows)
@@ -235,3 +236,20 @@ def _documents(rng: random.Random) -> list:
         fetched_at = datetime(2024, 12, 1, tzinfo=UTC) + lateness
         rows.append((doc_id, run_id, kind, pair, fetched_at, body))
     return rows
+
+
+def _damaged(rng: random.Random, document: tuple) -> tuple:
+    *fields, body = document
+    old, new = rng.choice(
+        (
+            ("</tr>", ""),
+            ("</td>", ""),
+            ("</td></tr>", ""),
+            (">5", ">" + "0" * 80 + "5"),
+            (">2025", ">" + "0" * 80 + "2025"),
+            ("56.1", "56.1" + "4" * 1_200),
+            (", 2025", "," + " " * 80 + "2025"),
+            ('"rates"', f'"extra": {"[" * 1_100}{"]" * 1_100}, "rates"'),
+        )
+    )
+    return *fields, body and body.replace(old, new)

@@ -5,7 +5,9 @@ import re
 from collections.abc import Iterable, Iterator
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
+from functools import cache
 from html.parser import HTMLParser
+from itertools import islice
 from typing import NamedTuple
 
 CROSS_CODES = "EUR JPY GBP SGD AUD HKD CAD CNY".split()
@@ -29,6 +31,9 @@ class Cell(NamedTuple):
     """What could be read of a record; None where it is bad."""
 
     row_pos: int
+    cell_pos: int | None
+    label: str | None
+    text: str | None
     day: date | None
     symbol: str | None
     rate: Decimal | None
@@ -38,15 +43,18 @@ class Element:
     def __init__(self, name: str) -> None:
         self.name, self.children = name, []
 
+    def descendants(self) -> Iterator["Element | str"]:
+        waiting = self.children[::-1]
+        while waiting:
+            yield (node := waiting.pop())
+            if isinstance(node, Element):
+                waiting += node.children[::-1]
+
     def find_all(self, name: str) -> Iterator["Element"]:
-        for child in self.children:
-            if isinstance(child, Element):
-                if child.name == name:
-                    yield child
-                yield from child.find_all(name)
+        return (e for e in self.descendants() if isinstance(e, Element) and e.name == name)
 
     def text(self) -> str:
-        return "".join(c.strip() if isinstance(c, str) else c.text() for c in self.children)
+        return "".join(node.strip() for node in self.descendants() if isinstance(node, str))
 
 
 class _TreeBuilder(HTMLParser):
@@ -80,14 +88,15 @@ class _TreeBuilder(HTMLParser):
         parent.children.append(data)
 
 
-def table_rows(page: str) -> list[list[str]]:
+@cache
+def table_rows(page: str, n_cells: int | None = None) -> list[list[str]]:
     builder = _TreeBuilder()
     builder.feed(page)
     builder.close()
     root = builder.path[0]
     in_tables = {row for table in root.find_all("table") for row in table.find_all("tr")}
     rows = (row for row in root.find_all("tr") if row in in_tables)
-    return [[cell.text() for cell in row.find_all("td")] for row in rows]
+    return [[cell.text() for cell in islice(row.find_all("td"), n_cells)] for row in rows]
 
 
 def extracted(documents: Iterable[dict], kind: str) -> list[Record]:
@@ -104,12 +113,30 @@ def extracted(documents: Iterable[dict], kind: str) -> list[Record]:
     return records
 
 
-def rejects(documents: Iterable[dict]) -> Iterator[tuple[int, str]]:
-    """The document and the reason of each cell that gives no valid record."""
-    for doc in documents:
-        for cell in _cells(doc):
-            parts = {"rate_date": cell.day, "currency_pair": cell.symbol, "rate": cell.rate}
-            yield from [(doc["doc_id"], name) for name, value in parts.items() if not value][:1]
+def rejects(documents: Iterable[dict]) -> Iterator[tuple]:
+    """Each fetched document without a cell, and each cell without a valid record, with why."""
+    for doc in (doc for doc in documents if doc["kind"] in _READERS and doc["body"] is not None):
+        origin = (doc["doc_id"], doc["run_id"], doc["fetched_at"], doc["kind"])
+        if not (cells := _cells(doc)):
+            content = _payloads(doc) if doc["kind"].endswith("json") else table_rows(doc["body"], 0)
+            yield *origin, *[None] * 4, "no_usable_rows" if content else "unreadable_body"
+        for cell in cells:
+            failed = {
+                "rate_date": not cell.day,
+                "currency_pair": not cell.symbol,
+                "missing_cell": cell.text is None,
+                "placeholder": cell.text in ("", "-", "–", "—"),
+                "rate": not cell.rate,
+            }
+            yield from [(*origin, *cell[:4], name) for name in failed if failed[name]][:1]
+
+
+def stands_for(shown: str, whole: str) -> bool:
+    """Whether a long cell is shown by its beginning, or by a text that reads just the same."""
+    if shown.endswith("…"):
+        return whole.startswith(shown[:-1])
+    meanings = {(_date(text, "%B %d, %Y"), _rate(text.replace(",", ""))) for text in (shown, whole)}
+    return len(meanings) == 1
 
 
 def chosen_quotes(documents: list[dict]) -> list[Record]:
@@ -137,7 +164,7 @@ def _cells(doc: dict) -> list[Cell]:
     cleaned = (doc["currency_pair"] or "").strip().upper()
     pair = cleaned if re.fullmatch("[A-Z]{3}/PHP", cleaned) else None
     read = _READERS[doc["kind"]][0]
-    return [Cell(row_pos, day, code or pair, rate) for row_pos, day, code, rate in read(doc)]
+    return [Cell(*found, code or pair, rate) for *found, code, rate in read(doc)]
 
 
 def _rate(text: object) -> Decimal | None:
@@ -158,25 +185,31 @@ def _date(text: str, *formats: str) -> date | None:
     return None
 
 
+def _rates_in(row_pos: int, cells: list[str]) -> Iterator[tuple[tuple, Decimal | None]]:
+    """The place and texts of each cell after the label, and its rate."""
+    for cell_pos, text in list(enumerate(cells[1:])) or [(None, None)]:
+        yield (row_pos, cell_pos, cells[0], text), _rate(text and text.replace(",", ""))
+
+
 def _daily(doc: dict) -> Iterator[tuple]:
-    for row_pos, cells in enumerate(table_rows(doc["body"])):
-        if row_pos and len(cells) > 1:
-            day = _date(cells[0], "%m/%d/%Y", "%B %d, %Y", "%Y-%m-%d")
-            yield row_pos, day, None, _rate(cells[1].replace(",", ""))
+    for row_pos, cells in enumerate(table_rows(doc["body"], 2)):
+        day = _date(cells[0], "%m/%d/%Y", "%B %d, %Y", "%Y-%m-%d") if cells else None
+        if row_pos and (len(cells) > 1 or day):
+            yield from ((*found, day, None, rate) for found, rate in _rates_in(row_pos, cells))
 
 
 def _monthly(doc: dict) -> Iterator[tuple]:
-    for row_pos, cells in enumerate(table_rows(doc["body"])):
+    for row_pos, cells in enumerate(table_rows(doc["body"], 13)):
         if cells and re.fullmatch("[0-9]+", cells[0]) and 2017 <= Decimal(cells[0]) <= 9999:
-            for month, cell in enumerate(cells[1:13], 1):
-                yield row_pos, date(int(cells[0]), month, 1), None, _rate(cell.replace(",", ""))
+            for month, (found, rate) in enumerate(_rates_in(row_pos, cells), 1):
+                yield *found, date(int(cells[0]), month, 1), None, rate
 
 
 def _cross(doc: dict) -> Iterator[tuple]:
-    for row_pos, cells in enumerate(table_rows(doc["body"])):
-        if len(cells) > 1 and cells[0].upper() in CROSS_CODES:
-            rate = _rate(cells[1].replace(",", ""))
-            yield row_pos, doc["fetched_at"].date(), cells[0].upper(), rate
+    for row_pos, cells in enumerate(table_rows(doc["body"], 2)):
+        if cells and cells[0].upper() in CROSS_CODES:
+            for found, rate in _rates_in(row_pos, cells):
+                yield *found, doc["fetched_at"].date(), cells[0].upper(), rate
 
 
 def _as_object(value: object) -> dict:
@@ -186,24 +219,32 @@ def _as_object(value: object) -> dict:
 def _payloads(doc: dict) -> list[dict]:
     """The body if it is one JSON object, else nothing."""
     try:
-        parsed = json.loads(doc["body"], parse_float=str, parse_int=str)
+        parsed = json.loads(doc["body"], parse_float=str, parse_int=str, parse_constant=str)
     except ValueError:
         return []
     return [parsed] if isinstance(parsed, dict) else []
 
 
-def _entry(day: object, rates: object) -> tuple:
+def _shown(value: object) -> str | None:
+    if isinstance(value, bool):
+        return str(value).lower()
+    return {list: "[…]", dict: "{…}"}.get(type(value), value)
+
+
+def _entry(row_pos: int, day: object, rates: object) -> tuple:
     parsed = _date(day, "%Y-%m-%d") if isinstance(day, str) and len(day) == 10 else None
-    return 0, parsed, None, _rate(_as_object(rates).get("PHP"))
+    rate = _as_object(rates).get("PHP")
+    return row_pos, 0, _shown(day), _shown(rate), parsed, None, _rate(rate)
 
 
 def _latest(doc: dict) -> list[tuple]:
-    return [_entry(payload.get("date"), payload.get("rates")) for payload in _payloads(doc)]
+    quotes = (payload for payload in _payloads(doc) if payload.keys() & {"date", "rates"})
+    return [_entry(0, payload.get("date"), payload.get("rates")) for payload in quotes]
 
 
 def _history(doc: dict) -> list[tuple]:
-    histories = (_as_object(payload.get("rates")) for payload in _payloads(doc))
-    return [_entry(*item) for history in histories for item in history.items()]
+    histories = (_as_object(payload.get("rates")).items() for payload in _payloads(doc))
+    return [_entry(place, *item) for history in histories for place, item in enumerate(history)]
 
 
 _READERS = {

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from palitan.functions.html import read_table_rows
+from palitan.functions.html import read_leading_cells, read_table_rows
 from tests.support import naive_ingest
 
 PIECES = (
@@ -34,6 +34,7 @@ PIECES = (
         ("<table><tr><td>a <!-- </td> --> b</td></tr></table>", [["ab"]]),
         ("<table><tr><td>a</td></tr><!-- <tr><td>b</td></tr></table>", [["a"]]),
         pytest.param(f"<table><tr><td>&#{'9' * 5000};", [["\ufffd"]], id="endless reference"),
+        pytest.param(f"<table><tr><td>&#{'0' * 5000}53;6", [["56"]], id="padded reference"),
         ("<table><tr><td>&amp;lt;</td></tr></table>", [["&lt;"]]),
     ],
 )
@@ -55,3 +56,32 @@ def test_hostile_pages_take_linear_time(piece):
     started = time.monotonic()
     read_table_rows("<table><tr><td>" + piece * 100_000 + ">")
     assert time.monotonic() - started < 5
+
+
+@pytest.mark.parametrize(
+    "rows",
+    ["<tr><td>2025-10-15<td>56.1234" * 14_000, "<tr>" * 50_000 + "<td>" + "x" * 200_000],
+    ids=["cells in cells", "rows around one cell"],
+)
+def test_leading_cells_of_unclosed_elements_grow_with_the_page(rows):
+    started = time.monotonic()
+    found = read_leading_cells(f"<table>{rows}", 2)
+    assert sum(len(cell) for row in found for cell in row) < len(rows)
+    assert time.monotonic() - started < 5
+
+
+@pytest.mark.parametrize(
+    ("cell", "shown"),
+    [
+        ("0" * 99 + "2024", "2024"),
+        ("0" * 99 + "2,024", "2024.00000"),
+        ("56.12344" + "9" * 99, "56.12344"),
+        ("5" + "0" * 99 + "<td>e-98", "50.00000"),
+        ("May" + " " * 99 + "5,\n2024", "May 5, 2024"),
+        ("9" * 99, "9" * 99),
+        ("note " * 99 + "end<td>inner", "note " * 99 + "end…"),
+    ],
+    ids=["year", "no year", "long fraction", "across cells", "date", "too large", "enclosing"],
+)
+def test_a_long_cell_keeps_its_meaning(cell, shown):
+    assert read_leading_cells(f"<table><tr><td>{cell}", 1) == [[shown]]

@@ -1,18 +1,22 @@
 """The document plans, compared with an ingest that handles one document at a time."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date
 
 import pytest
 
 from palitan.defaults import REPORT_DATE
+from palitan.operators import extract
 from palitan.plans import alerts_sql, common_sql, documents, loading, marts_sql, streams
+from palitan.plans.common import damaged_documents
+from palitan.runtime import cached
 from palitan.sources.inputs import RATE_LOADS
 from tests.support import naive_ingest
-from tests.support.compare import Sql, assert_same_rows
+from tests.support.compare import Sql, assert_same_rows, tuples
 from tests.support.rows import arrow_table
 
 FIELD_OF_COLUMN = {"currency_pair": "symbol", "base_currency": "symbol", "php_rate": "rate"}
+REJECT_COLUMNS = "doc_id run_id fetched_at kind row_pos cell_pos label cell reject_reason".split()
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +24,11 @@ def docs(sql):
     return sql.dicts("SELECT DISTINCT * FROM landed_docs")
 
 
+@pytest.fixture(scope="session")
+def damaged(sql):
+    return sql.dicts("SELECT DISTINCT * FROM damaged_docs")
+
+
 @pytest.fixture(scope="session")
 def ingested(docs):
     return naive_ingest.ingested(docs)
@@ -72,9 +81,43 @@ def test_extraction(spark, data_dir, docs, plan, kind):
     assert_same_records(plan(spark, data_dir), naive_ingest.extracted(docs, kind))
 
 
+def assert_same_rejects(frame, docs):
+    """Every column is equal, except that a page's long cell may be shown by a stand-in."""
+    found = {(r[0], r[4], r[5]): r for r in tuples(frame, *REJECT_COLUMNS)}
+    expected = {(r[0], r[4], r[5]): r for r in naive_ingest.rejects(docs)}
+    assert found.keys() == expected.keys()
+    for key, row in found.items():
+        for value, whole in zip(row, expected[key], strict=True):
+            assert value == whole or len(whole) > 64 and naive_ingest.stands_for(value, whole)
+
+
 def test_rejected_cells(spark, data_dir, docs):
-    result = documents.rejected_cells(spark, data_dir).select("doc_id", "reject_reason")
-    assert_same_rows(result, naive_ingest.rejects(docs))
+    assert_same_rejects(documents.rejected_cells(spark, data_dir), docs)
+
+
+def test_every_damaged_document_gives_a_record_or_a_reason(spark, data_dir, damaged):
+    records = extract.extract_records(damaged_documents(spark, data_dir), extract.ALL_KINDS)
+    fetched = [d for d in damaged if d["body"] is not None and d["kind"] in extract.ALL_KINDS]
+    with cached(records):
+        assert set(tuples(records, "doc_id")) == {(doc["doc_id"],) for doc in fetched}
+        assert_same_rejects(extract.rejected_records(records), damaged)
+
+
+def test_damage_report(spark, data_dir, damaged):
+    doc_ids = defaultdict(list)
+    for doc_id, _, _, kind, *_, reason in naive_ingest.rejects(damaged):
+        doc_ids[kind, reason].append(doc_id)
+    for kind in extract.ALL_KINDS:
+        for record in naive_ingest.extracted(damaged, kind):
+            doc_ids[kind, "accepted"].append(record.doc_id)
+    expected = ((*key, len(set(ids)), len(ids), max(ids)) for key, ids in doc_ids.items())
+    assert_same_rows(documents.damage_report(spark, data_dir), expected)
+
+
+def test_ingest_of_damaged_documents(spark, data_dir, damaged):
+    tables = naive_ingest.ingested(damaged)
+    expected = ((name, *row) for name, table in tables.items() for row in rows_of(table))
+    assert_same_rows(loading.ingest_damaged_documents(spark, data_dir), expected)
 
 
 def test_source_fallback(spark, data_dir, docs):

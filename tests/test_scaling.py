@@ -167,4 +167,4 @@ def test_series_plans_aggregate_the_log_first_and_shuffle_by_pair_once(
 
 def test_pages_are_parsed_once_for_all_kinds(spark, awkward_dir, capsys):
     text = physical_plan(documents.rejected_cells(spark, awkward_dir), capsys)
-    assert (text.count("FileScan"), text.count("read_pages(")) == (1, 1)
+    assert (text.count("FileScan"), text.count("read_bodies(")) == (1, 1)
