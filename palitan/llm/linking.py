@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import chain, groupby, islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from palitan.runtime import write_out
 
 BLOCK_BYTES = 4 * 2**20
 BLOCK_MEMBERS = 512
+MAX_STRAY_BLOCKS = 2
 
 _ANCHORS = 16
 _COLUMNS_AT_ONCE = 2048
@@ -39,80 +41,104 @@ class Similarity:
         sets = [self.items(payload) for payload in payloads]
         sizes = np.array([len(items) for items in sets])
         common = _overlaps(sets, sizes)
-        united = sizes[:, None] + sizes - common
-        return self.threshold.denominator * common >= self.threshold.numerator * united
+        united = np.maximum(sizes[:, None] + sizes - common, 1)
+        return common * self.threshold.denominator >= united * self.threshold.numerator
 
 
-def spanning_links(groups: DataFrame, payloads: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links of ``node`` and ``root`` that connect just what all matches within groups connect.
+class Linked(NamedTuple):
+    """``links`` of ``node`` and ``root``, and the members of any groups left ``unsettled``."""
 
-    ``groups`` has distinct rows of ``group``, ``node`` and the ``n_bytes`` of the node's payload; a
-    node may be in several groups. ``payloads`` has ``node`` and ``payload``.
+    links: DataFrame
+    unsettled: DataFrame | None = None
+
+
+def link_groups(
+    groups: DataFrame, payloads: DataFrame, similarity: Similarity, settle_all: bool = False
+) -> Linked:
+    """Few links that connect just what all the matches within each group connect.
+
+    ``groups`` has distinct rows of ``group``, ``node``, the ``n_bytes`` of the node's payload and
+    its ``degree`` as far as that is known. ``payloads`` has ``node`` and ``payload``.
+
+    Comparing many strays with all members takes quadratic time. Unless asked to ``settle_all``,
+    such groups are handed back in the form that they came in, with the degrees seen so far.
     """
-    weight = F.greatest("n_bytes", F.lit(BLOCK_BYTES // BLOCK_MEMBERS))
-    weighed = groups.select("group", "node", weight.alias("weight"))
-    sizes = weighed.groupBy("group").agg(F.count("*").alias("n"), _n_blocks().alias("n_blocks"))
-    one_in = F.greatest(F.ceil(F.col("n") / _ANCHORS), 2 * F.col("n_blocks"))
+    n_blocks = F.ceil(_total_weight() / BLOCK_BYTES)
+    sizes = groups.groupBy("group").agg(F.count("*").alias("n"), n_blocks.alias("n_blocks"))
     members = write_out(
-        weighed.join(write_out(sizes), "group").select(
-            "group",
-            "node",
-            "weight",
-            "n_blocks",
-            _dealt("block", F.col("n_blocks")).alias("block"),
-            (_dealt("anchor", one_in) == 0).alias("is_anchor"),
-        )
+        groups.join(write_out(sizes), "group").withColumn("block", _dealt("block", "n_blocks"))
     )
-
-    blocks = F.when(F.col("is_anchor"), _below("n_blocks")).otherwise(F.array("block"))
-    anchored = members.withColumn("tile", F.explode(blocks))
-    links = write_out(_tile_roots(anchored, payloads, similarity))
+    tiles = members.selectExpr("group", "node", "false AS is_anchor", "block AS tile")
     crowds = members.where("n_blocks > 1")
-    if not crowds.isEmpty():
-        links = links.union(_tile_roots(_stray_tiles(crowds, links), payloads, similarity))
-    return links.select("node", "root")
+    if crowds.isEmpty():
+        return Linked(_tile_roots(tiles, payloads, similarity).select("node", "root"))
+
+    roots = write_out(_tile_roots(tiles.union(_anchors(crowds)), payloads, similarity))
+    best = roots.groupBy("group", "node").agg(F.min("root"), F.max("degree"))
+    best = best.toDF("group", "node", "root", "degree")
+    crowds = write_out(crowds.drop("degree").join(best, ["group", "node"]))
+    crowds = write_out(_with_strays(crowds))
+
+    is_due = F.lit(settle_all) | (F.col("n_stray_blocks") <= MAX_STRAY_BLOCKS)
+    roots = roots.union(_tile_roots(_stray_tiles(crowds.where(is_due)), payloads, similarity))
+    unsettled = crowds.where(~is_due).select(groups.columns)
+    return Linked(roots.select("node", "root"), None if unsettled.isEmpty() else unsettled)
 
 
-def _n_blocks() -> Column:
-    return F.ceil(F.sum("weight") / BLOCK_BYTES)
+def _total_weight() -> Column:
+    """Small payloads are weighed up, so that a block is bounded in members as well as in bytes."""
+    return F.sum(F.greatest("n_bytes", F.lit(BLOCK_BYTES // BLOCK_MEMBERS)))
 
 
-def _dealt(purpose: str, n_ways: Column) -> Column:
+def _dealt(purpose: str, n_ways: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(purpose), "node"), n_ways)
 
 
-def _below(limit: str) -> Column:
-    return F.expr(f"sequence(0L, {limit} - 1)")
+def _each_below(limit: str) -> Column:
+    return F.expr(f"explode(sequence(0L, {limit} - 1))")
 
 
-def _stray_tiles(crowds: DataFrame, links: DataFrame) -> DataFrame:
-    """Tiles that pair each block of a group's strays with each block of its members."""
-    rooted = write_out(crowds.join(links, ["group", "node"]).distinct())
-    components = rooted.groupBy("group", "root").count()
-    main = components.groupBy("group").agg(F.expr("max(struct(count, root)).root AS main"))
-    strays = write_out(rooted.join(write_out(main), "group").where("root != main"))
-    sizes = write_out(strays.groupBy("group").agg(_n_blocks().alias("n_stray_blocks")))
-
-    of_strays = (
-        strays.join(sizes, "group")
-        .withColumn("stray_block", _dealt("stray", F.col("n_stray_blocks")))
-        .withColumn("block", F.explode(_below("n_blocks")))
+def _anchors(crowds: DataFrame) -> DataFrame:
+    """A copy for every block of the best connected members, half a block of them at most."""
+    place = "row_number() OVER (PARTITION BY group ORDER BY degree DESC, xxhash64(node))"
+    chosen = crowds.selectExpr("*", f"{place} AS place").where(f"place <= {_ANCHORS}")
+    return chosen.where("place <= ceil(n / n_blocks / 2)").select(
+        "group", "node", F.lit(True), _each_below("n_blocks")
+    )
+
+
+def _with_strays(crowds: DataFrame) -> DataFrame:
+    """The groups that have members outside their heaviest component, which are ``is_stray``."""
+    components = crowds.groupBy("group", "root").agg(_total_weight().alias("weight"))
+    groups = components.groupBy("group").agg(
+        F.expr("max(struct(weight, root)).root AS main"),
+        F.expr(f"ceil((sum(weight) - max(weight)) / {BLOCK_BYTES}) AS n_stray_blocks"),
     )
-    of_members = crowds.join(sizes, "group").withColumn(
-        "stray_block", F.explode(_below("n_stray_blocks"))
+    with_strays = crowds.join(write_out(groups.where("n_stray_blocks > 0")), "group")
+    return with_strays.withColumn("is_stray", F.expr("root != main"))
+
+
+def _stray_tiles(crowds: DataFrame) -> DataFrame:
+    """Tiles that pair each block of a group's strays with each block of its members."""
+    strays = (
+        crowds.where("is_stray")
+        .withColumn("stray_block", _dealt("stray", "n_stray_blocks"))
+        .withColumn("block", _each_below("n_blocks"))
     )
-    columns = ["group", "node", "is_anchor", "stray_block * n_blocks + block AS tile"]
-    return of_strays.selectExpr(*columns).union(of_members.selectExpr(*columns)).distinct()
+    members = crowds.withColumn("stray_block", _each_below("n_stray_blocks"))
+    columns = ["group", "node", "false AS is_anchor", "stray_block * n_blocks + block AS tile"]
+    return strays.selectExpr(*columns).union(members.selectExpr(*columns))
 
 
 def _tile_roots(tiles: DataFrame, payloads: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each member's ``root``: the least anchor, or else node, that it reaches within its tile."""
+    """Each member's ``degree`` in a tile, and the least anchor or else node that it reaches."""
 
     def roots(rows: Iterator[tuple]) -> Iterator[dict]:
         for (group, _), tile in groupby(rows, key=lambda row: row[:2]):
             _, _, nodes, contents = zip(*tile)
-            for node, first in zip(nodes, _first_reachable(similarity.matches(contents))):
-                yield {"group": group, "node": node, "root": nodes[first]}
+            adjacent = similarity.matches(contents)
+            for node, first, degree in zip(nodes, _first_reachable(adjacent), adjacent.sum(axis=1)):
+                yield {"group": group, "node": node, "root": nodes[first], "degree": degree}
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[part] for batch in batches for part in slices(batch["payload"]))
@@ -125,7 +151,7 @@ def _tile_roots(tiles: DataFrame, payloads: DataFrame, similarity: Similarity) -
         .repartition("group", "tile")
         .sortWithinPartitions("group", "tile", F.desc("is_anchor"), "node")
         .select("group", "tile", "node", "payload")
-        .mapInArrow(solve, "group bigint, node bigint, root bigint")
+        .mapInArrow(solve, "group bigint, node bigint, root bigint, degree bigint")
     )
 
 

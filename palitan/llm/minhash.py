@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from palitan.llm import batches
 
+SHINGLE_BYTES = 8
+
 # A signature keeps the low 16 bits of each minimum (Li and Koenig, 2010).
 _MINIMUM = np.dtype("<u2")
 _SHINGLES_AT_ONCE = 512

@@ -4,17 +4,20 @@
 2. Those that share a band of their signatures, and agree on enough of the rest, are connected
    into neighbourhoods.
 3. Only the documents of neighbourhoods are read again, and linked by their exact similarity.
+
+A large group of similar but unlinked documents, such as pages around one long passage, would take
+quadratic time. It passes step 2 as a whole, and step 3 splits it by its rarest shingles.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from palitan.llm.components import connected_components
 from palitan.llm.frames import join_ids
-from palitan.llm.linking import Similarity, spanning_links
-from palitan.llm.minhash import MinHash, shingle_items, signature_items
+from palitan.llm.linking import Similarity, link_groups
+from palitan.llm.minhash import SHINGLE_BYTES, MinHash, shingle_items, signature_items
 from palitan.runtime import write_out
 
 
@@ -75,16 +78,15 @@ def _neighbourhoods(originals: DataFrame, sketches: DataFrame, minhash: MinHash)
     groups = write_out(shared.select("group", "node").distinct())
 
     agreement = Fraction(minhash.min_agreement, 2 * minhash.n_hashes - minhash.min_agreement)
-    links = spanning_links(
-        groups.withColumn("n_bytes", F.lit(2 * minhash.n_hashes)),
-        join_ids(sketches, groups.select("node").distinct(), "left_semi").selectExpr(
-            "node", "signature AS payload"
-        ),
+    signatures = join_ids(sketches, groups.select("node").distinct(), "left_semi")
+    links, unsettled = link_groups(
+        groups.selectExpr("*", f"{2 * minhash.n_hashes} AS n_bytes", "0 AS degree"),
+        signatures.selectExpr("node", "signature AS payload"),
         Similarity(signature_items, agreement),
     )
-    stars = connected_components(links)
-    members = stars.selectExpr("root AS group", "explode(array(node, root)) AS node")
-    return write_out(members.distinct())
+    if unsettled is not None:
+        links = links.union(_stars(unsettled, "group", F.min("node")))
+    return _as_groups(links)
 
 
 def _confirmed_links(nearby: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -92,4 +94,47 @@ def _confirmed_links(nearby: DataFrame, texts: DataFrame, minhash: MinHash) -> D
     sets = write_out(wanted.select("node", minhash.shingles(F.col("text")).alias("payload")))
     sizes = sets.groupBy("node").agg(F.sum(F.octet_length("payload")).alias("n_bytes"))
     exact = Similarity(shingle_items, Fraction(minhash.threshold).limit_denominator(10**6))
-    return spanning_links(nearby.join(sizes, "node"), sets, exact)
+
+    groups = nearby.join(sizes, "node").withColumn("degree", F.lit(0))
+    links, unsettled = link_groups(groups, sets, exact)
+    if unsettled is None:
+        return links
+    split = _by_rare_shingles(sets.join(unsettled, "node", "left_semi"), exact.threshold)
+    groups = split.join(unsettled.drop("group"), "node")
+    return links.union(link_groups(groups, sets, exact, settle_all=True).links)
+
+
+def _by_rare_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Split sets into groups between which no link is possible (Xiao et al., 2008).
+
+    With shingles ordered from the rarest, the first one that two linked sets share lies within a
+    share of ``1 - threshold`` of each, and of ``(1 - threshold) / (1 + threshold)`` of the smaller.
+    """
+    starts = f"sequence(1, length(payload), {SHINGLE_BYTES})"
+    hashes = f"transform({starts}, i -> xxhash64(substring(payload, i, {SHINGLE_BYTES})))"
+    shingles = sets.where("length(payload) > 0").selectExpr(
+        "node", f"length(payload) div {SHINGLE_BYTES} AS size", f"explode({hashes}) AS shingle"
+    )
+    ranked = shingles.join(write_out(shingles.groupBy("shingle").count()), "shingle").selectExpr(
+        "*", "dense_rank() OVER (PARTITION BY node ORDER BY count, shingle) - 1 AS n_rarer"
+    )
+
+    def is_within(share: Fraction) -> Column:
+        return F.expr(f"n_rarer * {share.denominator}L <= size * {share.numerator}L")
+
+    rarest = write_out(ranked.where(is_within(1 - threshold)).where("count > 1"))
+    centre = F.min(F.when(is_within((1 - threshold) / (1 + threshold)), F.col("node")))
+    return _as_groups(_stars(rarest, "shingle", centre))
+
+
+def _stars(members: DataFrame, key: str, centre: Column) -> DataFrame:
+    """A link from each ``node`` to the aggregated ``centre`` of the nodes with its key."""
+    centres = write_out(members.groupBy(key).agg(centre.alias("root")))
+    return members.join(centres, key).select("node", "root")
+
+
+def _as_groups(links: DataFrame) -> DataFrame:
+    """Each linked ``node`` with the least one of its component as ``group``."""
+    roots = connected_components(links)
+    members = roots.selectExpr("root AS group", "explode(array(node, root)) AS node")
+    return write_out(members.distinct())
