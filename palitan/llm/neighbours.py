@@ -7,8 +7,10 @@ broadcast, and candidate pairs exist only inside a task's matrix product.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, groupby, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -20,8 +22,10 @@ from palitan.runtime import write_out
 # A bucket with more corpus rows, or more queries, is cut into tiles of about this many of each.
 TILE_ROWS = 2048
 
-_ROWS_AT_ONCE = 512
+_ROWS_AT_ONCE = 256
+_MATCHES_AT_ONCE = 500_000
 _MATCHES = "query_id bigint, vec_id bigint, distance double"
+_MATCH = np.dtype([("query_id", np.int64), ("vec_id", np.int64), ("distance", np.float64)])
 
 
 @dataclass(frozen=True)
@@ -63,15 +67,21 @@ def nearest_neighbours(
     asked = write_out(queries.withColumn("cell", _cells(index, n_probes)))
     stored, asked = (rows.withColumn("cell", F.explode("cell")) for rows in (stored, asked))
     splits = write_out(_splits(stored, "n_row_parts").join(_splits(asked, "n_query_parts"), "cell"))
-    stored = _tiled(stored.join(splits, "cell"), "row_part", "query_part")
-    asked = _tiled(asked.join(splits, "cell"), "query_part", "row_part")
-
-    def rerank(some_queries: pa.Table, rows: pa.Table) -> pa.Table:
-        return _nearest(some_queries, rows, n_dims, search.k)
-
-    tile = ["cell", "row_part", "query_part"]
-    matches = asked.groupBy(*tile).cogroup(stored.groupBy(*tile)).applyInArrow(rerank, _MATCHES)
-    return _ranked(matches, search.k)
+    stored, asked = stored.join(splits, "cell"), asked.join(splits, "cell")
+    found = write_out(_search(stored, asked, n_dims, search.k))
+
+    # A query whose buckets held too few rows is compared with all rows, as if in one cell.
+    answered = found.where(F.col("rank") == search.k).select("query_id")
+    starved = write_out(queries.join(answered.toDF("vec_id"), "vec_id", "left_anti"))
+    if not (n_starved := starved.count()) or not n_rows:
+        return found
+    one_cell = {
+        "cell": F.lit(0),
+        "n_row_parts": _n_parts(F.lit(n_rows)),
+        "n_query_parts": _n_parts(F.lit(n_starved)),
+    }
+    rest = _search(corpus.withColumns(one_cell), starved.withColumns(one_cell), n_dims, search.k)
+    return found.join(answered, "query_id", "left_semi").union(rest)
 
 
 def exact_neighbours(
@@ -108,9 +118,8 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, n_dims: int) -> np.ndarray:
 
 def _exact(corpus: DataFrame, queries: pa.Table, n_dims: int, k: int) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), TILE_ROWS):
-                yield from _nearest(queries, batch.slice(first, TILE_ROWS), n_dims, k).to_batches()
+        tiles = (b.slice(i, TILE_ROWS) for b in batches for i in range(0, len(b), TILE_ROWS))
+        return _merged(chain.from_iterable(_nearest(queries, rows, n_dims, k) for rows in tiles), k)
 
     return _ranked(corpus.mapInArrow(scan, _MATCHES), k)
 
@@ -156,40 +165,86 @@ def _cells(index: CrossPolytopes, n_probes: int) -> Column:
     return cells("embedding")
 
 
+def _n_parts(n_rows: Column) -> Column:
+    return F.ceil(n_rows / TILE_ROWS)
+
+
 def _splits(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias(name))
+    return rows.groupBy("cell").agg(_n_parts(F.count("*")).alias(name))
+
+
+def _search(stored: DataFrame, asked: DataFrame, n_dims: int, k: int) -> DataFrame:
+    """Rank the rows that share a ``cell`` with each query, one tile at a time."""
+
+    def rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matches = (_nearest(*sides, n_dims, k) for sides in _tiles(batches))
+        return _merged(chain.from_iterable(matches), k)
+
+    rows = _tiled(stored, "row_part", "query_part").union(_tiled(asked, "query_part", "row_part"))
+    tiles = rows.repartition("tile").sortWithinPartitions("tile")
+    return _ranked(tiles.mapInArrow(rerank, _MATCHES), k)
 
 
 def _tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
     """Deal rows into their ``own`` side's parts, with a copy for each part of the ``other``."""
-    return rows.selectExpr(
-        "vec_id AS vec_id",
-        "embedding AS embedding",
-        "cell AS cell",
+    copies = rows.selectExpr(
+        "*",
         f"pmod(xxhash64(vec_id), n_{own}s) AS {own}",
         f"explode(sequence(0L, n_{other}s - 1)) AS {other}",
     )
+    tile = F.xxhash64("cell", "row_part", "query_part").alias("tile")
+    return copies.select(tile, F.lit(own == "query_part").alias("is_query"), "vec_id", "embedding")
+
+
+def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, pa.Table]]:
+    """The queries and the corpus rows of each tile, from batches that are sorted by tile."""
+
+    def runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        ends = pc.run_end_encode(batch["tile"]).run_ends.to_pylist()
+        return (batch[start:end] for start, end in pairwise([0, *ends]))
+
+    for _, parts in groupby(chain.from_iterable(map(runs, batches)), lambda run: run["tile"][0]):
+        tile = pa.Table.from_batches(parts)
+        yield tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"]))
 
 
-def _nearest(queries: pa.Table, rows: pa.Table | pa.RecordBatch, n_dims: int, k: int) -> pa.Table:
-    """Each query's ``k`` nearest ids among the rows of one tile."""
-    query_ids, row_ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
-    vectors = _matrix(rows["embedding"], n_dims)
+def _nearest(
+    queries: pa.Table, rows: pa.Table | pa.RecordBatch, n_dims: int, k: int
+) -> Iterator[np.ndarray]:
+    """Matches with exact distances that include each query's ``k`` nearest ids in one tile."""
+    if not len(rows):
+        return
+    row_ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["embedding"], n_dims)
     # Repeated ids must not crowd out others, so as many more rows are kept.
     n_kept = min(k + len(row_ids) - len(np.unique(row_ids)), len(row_ids))
-    found = [(query_ids[:0], row_ids[:0], np.empty(0))]
-    for first in range(0, len(queries) if n_kept else 0, _ROWS_AT_ONCE):
-        ids = query_ids[first : first + _ROWS_AT_ONCE]
-        asked = _matrix(queries["embedding"].slice(first, _ROWS_AT_ONCE), n_dims)
-        query, row = _shortlist(asked, vectors, ids[:, None] != row_ids, n_kept)
-        distance = np.empty(len(query))
-        for start in range(0, len(query), TILE_ROWS):
-            some = slice(start, start + TILE_ROWS)
-            distance[some] = np.sqrt(np.square(asked[query[some]] - vectors[row[some]]).sum(axis=1))
-        order = np.lexsort([row_ids[row], distance, query])
-        best = order[np.arange(len(query)) - np.searchsorted(query, query) < n_kept]
-        found.append((ids[query[best]], row_ids[row[best]], distance[best]))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "distance"])
+    for some in queries.to_batches(_ROWS_AT_ONCE):
+        query_ids, asked = some["vec_id"].to_numpy(), _matrix(some["embedding"], n_dims)
+        query, row = _shortlist(asked, vectors, query_ids[:, None] != row_ids, n_kept)
+        matches = np.empty(len(query), _MATCH)
+        matches["query_id"], matches["vec_id"] = query_ids[query], row_ids[row]
+        for first in range(0, len(query), TILE_ROWS):
+            pairs = slice(first, first + TILE_ROWS)
+            differences = asked[query[pairs]] - vectors[row[pairs]]
+            matches["distance"][pairs] = np.sqrt(np.square(differences).sum(axis=1))
+        yield matches
+
+
+def _merged(found: Iterator[np.ndarray], k: int) -> Iterator[pa.RecordBatch]:
+    """Reduce a task's matches, a bounded number at a time, to each query's best."""
+    waiting, n_waiting = [np.empty(0, _MATCH)], 0
+    for matches in found:
+        waiting.append(matches)
+        n_waiting += len(matches)
+        if n_waiting > _MATCHES_AT_ONCE:
+            yield _best(np.concatenate(waiting), k)
+            waiting, n_waiting = waiting[:1], 0
+    yield _best(np.concatenate(waiting), k)
+
+
+def _best(matches: np.ndarray, k: int) -> pa.RecordBatch:
+    ordered = pd.DataFrame(matches).sort_values(["distance", "vec_id"])
+    best = ordered.drop_duplicates(["query_id", "vec_id"]).groupby("query_id").head(k)
+    return pa.RecordBatch.from_pandas(best, preserve_index=False)
 
 
 def _shortlist(
