@@ -69,7 +69,7 @@ class ByteBpe:
     def _encode(self, texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = None
         for part in batches.sliced(texts):
-            encoder = encoder or _text_encoder(json.loads(self._source))
+            encoder = encoder or text_encoder(json.loads(self._source))
             ids, offsets = encoder(part)
             yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
 
@@ -86,7 +86,8 @@ class ByteBpe:
             return pa.array([text.decode(errors="replace") for text in texts.to_pylist()])
 
 
-def _text_encoder(spec: dict) -> ChunkedEncoder:
+def text_encoder(spec: dict) -> ChunkedEncoder:
+    """The encoder for a parsed tokenizer file. It holds caches, so each task builds its own."""
     encode_word = BacktrackingEncoder(spec["model"]["vocab"], _merges(spec)).encode
     split_words = ByteLevel(add_prefix_space=False).pre_tokenize_str
     special = {token["content"]: token["id"] for token in spec["added_tokens"]}

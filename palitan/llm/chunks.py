@@ -9,8 +9,8 @@ from palitan.llm import batches
 
 ID_BYTES = 4
 
-# About 70 MB of remembered chunks.
-_MAX_REMEMBERED = 500_000
+_MAX_REMEMBERED_BYTES = 80 * 2**20
+_ENTRY_BYTES = 120
 
 _BLANK = ord(" ")
 _IS_LETTER = np.array([byte < 128 and chr(byte).isalpha() for byte in range(256)])
@@ -28,6 +28,7 @@ class ChunkedEncoder:
     def __init__(self, encode_chunks: Callable[[list[str]], Iterable[bytes]]) -> None:
         self._encode_chunks = encode_chunks
         self._ids_of: dict[str, bytes] = {}
+        self._n_bytes = 0
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where those of each text start. Null counts as empty."""
@@ -41,11 +42,13 @@ class ChunkedEncoder:
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         ids_of = self._ids_of
-        if len(ids_of) > _MAX_REMEMBERED:
+        if self._n_bytes > _MAX_REMEMBERED_BYTES:
             ids_of.clear()
+            self._n_bytes = 0
         chunks = distinct.to_numpy(zero_copy_only=False).tolist()
         unseen = [chunk for chunk in chunks if chunk not in ids_of]
         ids_of.update(zip(unseen, self._encode_chunks(unseen), strict=True))
+        self._n_bytes += _ENTRY_BYTES * len(unseen) + ID_BYTES * sum(map(len, unseen))
         return pa.array([ids_of[chunk] for chunk in chunks], pa.large_binary())
 
 

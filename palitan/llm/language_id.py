@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from palitan.llm import batches
@@ -88,10 +88,15 @@ def with_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
     def identify(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (_identify(part, models) for part in batches.sliced(texts))
 
-    with_letters = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
+    with_letters = F.when(has_letter("text"), F.col("text"))
     return with_fields(docs, identify(with_letters), ["lang_pred", "lang_score"])
 
 
+def has_letter(text: str) -> Column:
+    """Whether a text has a letter of any script."""
+    return F.col(text).rlike(r"\p{L}")
+
+
 def _uniform(trie: PieceTrie, n_models: int) -> np.ndarray:
     return np.full((n_models, len(trie.pieces)), -np.log(len(trie.pieces)))
 

@@ -56,6 +56,11 @@ class QualityModel:
     typical_saving: float
     sigmoid: Sigmoid
 
+    @property
+    def has_seen_both(self) -> bool:
+        """Whether there were good and bad examples, without which the scores tell nothing."""
+        return bool(self.dictionaries.good and self.dictionaries.bad)
+
 
 def fit_quality(
     docs: DataFrame, labels: DataFrame, docs_per_class: int = 3000, blocks_per_class: int = 6000

@@ -50,7 +50,11 @@ def starter_findings(
     Random strings are secrets under a credential's name, and vendors' keys are secrets anywhere.
     Digests under other names, placeholders, numbers, identifiers and addresses are not.
     """
-    draw = _Draws(dictionary)
+    draw = _Draws()
+    known = F.split(F.lit(" ".join(dictionary)), " ")
+    places = F.array(*(draw.below(len(dictionary)) for _ in range(3)))
+    rows = spark.range(n_findings).withColumn("words", F.transform(places, lambda i: known[i]))
+
     as_secret = draw.one_of(*[draw.assignment(_SECRET_NAMES)] * 3, draw.text(_SECRET_LEADS))
     named_hash = F.concat(draw.text(_HASH_NAMES), F.lit(" "))
     as_hash = draw.one_of(draw.assignment(_HASH_NAMES), named_hash)
@@ -67,7 +71,7 @@ def starter_findings(
     ]
     labels, leads, values = zip(*kinds)
     kind = draw.below(len(kinds)) + 1
-    findings = spark.range(n_findings).select(
+    findings = rows.select(
         draw.text(_PATHS).alias("path"),
         F.elt(kind, *leads).alias("before"),
         F.elt(kind, *values).alias("value"),
@@ -78,10 +82,10 @@ def starter_findings(
 
 
 class _Draws:
-    """Independent pseudo-random columns, each a function of the row's ``id``."""
+    """Independent pseudo-random columns, made from a row's ``id`` and its three ``words``."""
 
-    def __init__(self, dictionary: Sequence[str]) -> None:
-        self._dictionary, self._n_drawn = dictionary, 0
+    def __init__(self) -> None:
+        self._n_drawn = 0
 
     def below(self, limit: int) -> Column:
         self._n_drawn += 1
@@ -136,4 +140,4 @@ class _Draws:
         return F.left(letters, self.below(longest - shortest + 1) + shortest)
 
     def _words(self, form: str) -> Column:
-        return F.format_string(form, *(self.text(self._dictionary) for _ in range(form.count("%"))))
+        return F.format_string(form, *(F.col("words")[i] for i in range(form.count("%"))))

@@ -106,7 +106,9 @@ def with_block_score(pages: DataFrame, model: UrlModel) -> DataFrame:
     key, margin = unused_name(), unused_name()
     addresses = pages.select(_address().alias("address")).distinct()
     margins = _margins(addresses.withColumn(key, F.unhex(F.md5("address"))), model, key)
-    joined = pages.join(margins.toDF(key, margin), F.unhex(F.md5(_address())) == F.col(key))
+    # Spark can split the join of a very common URL only if the other side is a plain table.
+    scores = write_out(margins.toDF(key, margin))
+    joined = pages.join(scores, F.unhex(F.md5(_address())) == F.col(key))
     return joined.withColumn("block_score", model.sigmoid(F.col(margin))).drop(key, margin)
 
 
