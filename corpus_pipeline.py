@@ -24,10 +24,13 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are not clearly in one of the languages that ``lang`` teaches.
 
-    Null and empty texts and those without a letter go. A null ``lang`` is no reason to go.
+    Null and empty texts and those without a letter go. A null ``lang`` is no reason to go, and if
+    no row has one, all texts with a letter stay.
     """
     pieces = language_id.read_pieces(tokenizer_file(settings.PIECE_TOKENIZER))
     models = language_id.fit_languages(docs, pieces)
+    if not models.languages:
+        return docs.where(language_id.has_letter("text")).select(COLUMNS)
     judged = language_id.with_language(on_all_cores(docs, "doc_id"), models)
     return judged.where(F.col("lang_score") >= settings.MIN_LANGUAGE_SCORE).select(COLUMNS)
 
@@ -35,11 +38,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that resemble those that the folder's labels call bad, and empty ones.
 
-    Only a document that is more likely bad than good goes, so without labels all others stay.
+    Unless the labels give both good and bad examples, only null and empty texts go.
     """
     model = quality_classifier.fit_quality(docs, LABELS.read(spark, sf_dir))
+    if not model.has_seen_both:
+        return docs.where("text != ''").select(COLUMNS)
     scored = quality_classifier.with_quality(docs, model)
-    return scored.where("quality_score >= 0.5").select(COLUMNS)
+    return scored.where(F.col("quality_score") >= settings.MIN_QUALITY_SCORE).select(COLUMNS)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
