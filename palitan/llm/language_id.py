@@ -23,7 +23,9 @@ from palitan.runtime import cached
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
-_SMOOTHING = 0.05
+# Every model spreads this share evenly over all pieces. Added counts would instead make unseen
+# pieces likeliest in whichever language has the least training text.
+_EVEN_SHARE = 1e-3
 _PARTS_PER_LATTICE = 16_384
 # A longer word is scored whole, but in parts of this many bytes, which no piece spans.
 _PART_BYTES = 96
@@ -143,9 +145,10 @@ def _refit(models: LanguageModels, word_counts: DataFrame) -> LanguageModels:
 
     expected = word_counts.mapInArrow(expect, "cell bigint, uses double")
     totals = expected.groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
-    smoothed = np.full(models.log_probs.shape, _SMOOTHING)
-    smoothed.flat[totals["cell"].to_numpy()] += totals["uses"].to_numpy()
-    return replace(models, log_probs=np.log(smoothed / smoothed.sum(axis=1, keepdims=True)))
+    counts = np.zeros(models.log_probs.shape)
+    counts.flat[totals["cell"].to_numpy()] = totals["uses"].to_numpy()
+    learned = (1 - _EVEN_SHARE) * counts / counts.sum(axis=1, keepdims=True)
+    return replace(models, log_probs=np.log(learned + _EVEN_SHARE / len(models.trie.pieces)))
 
 
 def _identify(texts: pa.Array, models: LanguageModels) -> pa.StructArray:
