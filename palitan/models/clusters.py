@@ -13,9 +13,7 @@ from palitan.runtime import checkpoint
 MIN_RETURNS = 30
 FEATURES = ("mean_move", "drift", "alert_share")
 
-# A start is good enough when no cluster is empty and at most this share of the spread remains.
-MAX_REMAINING_SPREAD = 0.5
-MAX_STARTS = 8
+MAX_STARTS = 32
 
 
 def risk_profiles(quotes: DataFrame, threshold_pct: float = ALERT_THRESHOLD_PCT) -> DataFrame:
@@ -34,8 +32,14 @@ def risk_profiles(quotes: DataFrame, threshold_pct: float = ALERT_THRESHOLD_PCT)
     return profiles.where(f"n_returns >= {MIN_RETURNS}").drop("n_returns")
 
 
-def cluster_profiles(profiles: DataFrame, n_clusters: int = 5) -> DataFrame:
-    """Add a ``cluster_id`` from k-means on the standardised profiles, run until nothing moves."""
+def cluster_profiles(
+    profiles: DataFrame, n_clusters: int = 5, max_spread: float = 0.6
+) -> DataFrame:
+    """Add a ``cluster_id`` from k-means on the standardised profiles, run until nothing moves.
+
+    No cluster is empty, and at most the share ``max_spread`` of the squared distances to the
+    overall mean remains within the clusters. If no start achieves that, the job fails.
+    """
     saved = checkpoint(profiles)
     summary = saved.selectExpr(
         "count(*) AS n_pairs",
@@ -48,18 +52,15 @@ def cluster_profiles(profiles: DataFrame, n_clusters: int = 5) -> DataFrame:
 
     scores = [(F.col(f) - summary[f].mean) / summary[f].sd for f in FEATURES if summary[f].sd > 0]
     points = saved.withColumn("features", array_to_vector(F.array(*scores)))
-    model = _best_start(points, k, total_spread=summary.n_pairs * len(scores))
+    model = _first_good_start(points, k, max_cost=max_spread * summary.n_pairs * len(scores))
     return model.transform(points).drop("features")
 
 
-def _best_start(points: DataFrame, k: int, total_spread: float) -> KMeansModel:
+def _first_good_start(points: DataFrame, k: int, max_cost: float) -> KMeansModel:
     """Try seeds until one is good enough, as k-means can settle in a poor local optimum."""
-    tried = []
     for seed in range(MAX_STARTS):
         kmeans = KMeans(k=k, seed=seed, initSteps=2 + seed, maxIter=1000, tol=1e-9)
         model = kmeans.setPredictionCol("cluster_id").fit(points)
-        n_empty, spread = model.summary.clusterSizes.count(0), model.summary.trainingCost
-        tried.append((n_empty, spread, seed, model))
-        if not n_empty and spread <= MAX_REMAINING_SPREAD * total_spread:
-            break
-    return min(tried)[-1]
+        if all(model.summary.clusterSizes) and model.summary.trainingCost <= max_cost:
+            return model
+    raise ValueError(f"{MAX_STARTS} starts gave no {k} tight clusters; allow more, or more spread")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from palitan.operators.monthly import monthly_means
 
 PERIOD = 12
+MIN_SEASON_MONTHS = 2 * PERIOD
 
 # Each calendar month's effect is smoothed over this many years.
 SEASONAL_SPAN = 11
@@ -17,23 +18,29 @@ INNER_PASSES = 2
 
 _SCHEMA = (
     "currency_pair string, month date, avg_rate double, trend double, seasonal double,"
-    " remainder double, weight double"
+    " remainder double, weight double, has_season boolean"
 )
 
 
 def seasonal_decomposition(series: DataFrame, seasonal_span: int = SEASONAL_SPAN) -> DataFrame:
     """Each monthly mean as ``trend + seasonal + remainder``.
 
-    ``weight`` is how much the month counted, from 1 down to 0 for an outlier. A pair with less
-    than two full years has no season.
+    ``weight`` is how much the month counted, from 1 down to 0 for an outlier. A season cannot be
+    told from less than two full years: such a pair has ``has_season`` false and a null
+    ``seasonal``, and is split into trend and remainder only.
     """
 
     def decompose_pair(pair: pd.DataFrame) -> pd.DataFrame:
         pair = pair.sort_values("month")
         rates = pair["avg_rate"].to_numpy()
         trend, seasonal, weights = stl(rates, seasonal_span)
+        has_season = len(rates) >= MIN_SEASON_MONTHS
         return pair.assign(
-            trend=trend, seasonal=seasonal, remainder=rates - trend - seasonal, weight=weights
+            trend=trend,
+            seasonal=seasonal if has_season else None,
+            remainder=rates - trend - seasonal,
+            weight=weights,
+            has_season=has_season,
         )
 
     return monthly_means(series).groupBy("currency_pair").applyInPandas(decompose_pair, _SCHEMA)
@@ -49,7 +56,7 @@ def stl(
         if robust_pass:
             weights = _robustness(values - trend - seasonal, noise=1e-9 * np.abs(values).max())
         for _ in range(INNER_PASSES):
-            if len(values) >= 2 * PERIOD:
+            if len(values) >= MIN_SEASON_MONTHS:
                 seasonal = _season(values - trend, weights, seasonal_span)
             trend = loess(values - seasonal, weights, trend_span)
     return trend, seasonal, weights
