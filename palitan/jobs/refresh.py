@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from palitan.jobs.load import new_load_id
 from palitan.operators.lookup import Lookup
-from palitan.operators.monthly import real_rate_mart
+from palitan.operators.monthly import deflated_months
 from palitan.operators.series import (
     by_pair,
     daily_series,
@@ -22,6 +22,7 @@ from palitan.operators.volatility import volatility_mart
 from palitan.runtime import cached, run_together
 from palitan.sources.tables import (
     HOME_CPI,
+    MARTS,
     RATES,
     REAL_RATE_MART,
     TREND_MART,
@@ -38,19 +39,22 @@ _CONTROLLED_COLUMNS = {
 }
 
 _DAILY_MARTS = {TREND_MART: trend_mart, VOLATILITY_MART: volatility_mart}
+# The date of each month's price index is stored too, as it orders a month that has two.
+_DATED_REAL_RATES = REAL_RATE_MART.with_columns(*REAL_RATE_MART.origin)
 
 
 def refresh_marts(loads: DataFrame, cpi: DataFrame, warehouse: Warehouse, as_of: date) -> None:
     """Rebuild the three marts through ``as_of``, cleaning the loads once for all of them.
 
-    A mart that fails keeps its earlier content and fails the job.
+    A mart that fails keeps its earlier content and fails the job. The marts may then disagree, so
+    none is served or exported until a refresh succeeds.
     """
-    builders = {**_DAILY_MARTS, REAL_RATE_MART: partial(real_rate_mart, cpi=cpi)}
+    builders = {**_DAILY_MARTS, _DATED_REAL_RATES: partial(deflated_months, cpi=cpi)}
 
     def rebuild(mart: Table, series: DataFrame) -> None:
         warehouse.replace(mart, builders[mart](series))
 
-    with cached(quotes_through(loads, as_of)) as quotes:
+    with warehouse.changing(*MARTS), cached(quotes_through(loads, as_of)) as quotes:
         series = fill_calendar(quotes, as_of)
         run_together(warehouse.spark, *(partial(rebuild, mart, series) for mart in builders))
 
@@ -62,11 +66,12 @@ def refresh_from_warehouse(warehouse: Warehouse, as_of: date) -> None:
 
 def update_marts(warehouse: Warehouse, touched: DataFrame, as_of: date) -> None:
     """Update marts that were built through ``as_of``, after the ``touched`` rates were written."""
-    run_together(
-        warehouse.spark,
-        *(partial(update_daily_mart, warehouse, mart, touched, as_of) for mart in _DAILY_MARTS),
-        partial(_update_real_rates, warehouse, touched, as_of),
-    )
+    with warehouse.changing(*MARTS):
+        run_together(
+            warehouse.spark,
+            *(partial(update_daily_mart, warehouse, mart, touched, as_of) for mart in _DAILY_MARTS),
+            partial(_update_real_rates, warehouse, touched, as_of),
+        )
 
 
 def update_daily_mart(
@@ -111,6 +116,7 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 def _update_real_rates(warehouse: Warehouse, touched: DataFrame, as_of: date) -> None:
     pairs = Lookup(touched.select("currency_pair").distinct(), ["currency_pair"])
     series = daily_series(pairs.join(warehouse.read(RATES), "left_semi"), as_of)
-    fresh = real_rate_mart(series, warehouse.read(HOME_CPI))
-    others = pairs.join(warehouse.read(REAL_RATE_MART), "left_anti")
-    warehouse.replace(REAL_RATE_MART, others.unionByName(fresh))
+    warehouse.recover(REAL_RATE_MART)
+    others = pairs.join(warehouse.read(_DATED_REAL_RATES), "left_anti")
+    fresh = deflated_months(series, warehouse.read(HOME_CPI)).select(others.columns)
+    warehouse.replace(_DATED_REAL_RATES, others.union(fresh))

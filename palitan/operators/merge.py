@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Where records and documents feed one table, this column holds the best row of the kind that lost.
+RUNNER_UP = "runner_up"
+
 
 def last_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], keep_first: Sequence[str] = ()
@@ -34,29 +37,36 @@ def upsert(
     keep_first: Sequence[str] = (),
     unless_older: bool = False,
     unless_equal: Sequence[str] = (),
+    is_small: bool = False,
 ) -> DataFrame:
-    """The ``stored`` table with the last ``incoming`` row of each key, by ``order``, merged in.
+    """The ``stored`` table with the ``incoming`` rows, which have each key once, merged in.
 
-    Both have the same columns; without an order, ``incoming`` must have each key once. An incoming
-    row replaces the stored one, ``unless_older`` in that order, and unless it equals it in all the
-    columns of ``unless_equal``. Columns in ``keep_first`` keep the value that the key had first.
+    Both have the same columns. An incoming row replaces the stored one, ``unless_older`` by
+    ``order``, and unless it equals it in all the columns of ``unless_equal``. Columns in
+    ``keep_first`` keep the value that the key had first. If the batch ``is_small``, its keys are
+    broadcast, and the stored rows that it does not touch are neither joined nor shuffled.
     """
-    if order:
-        incoming = last_per_key(incoming, key, order, keep_first)
+    if is_small:
+        touched = among(stored, incoming, key, "left_semi", is_small)
+        merged = upsert(touched, incoming, key, order, keep_first, unless_older, unless_equal)
+        return among(stored, incoming, key, "left_anti", is_small).unionByName(merged)
+
     old, new = (
         rows.selectExpr(f"true AS has_{side}", *(f"{c} AS {side}_{c}" for c in stored.columns))
         for side, rows in (("old", stored), ("new", incoming))
     )
-    same_key = F.expr(" AND ".join(f"old_{name} <=> new_{name}" for name in key))
+    paired = old.join(new, F.expr(" AND ".join(f"old_{c} <=> new_{c}" for c in key)), "full")
+    is_older = f"{_row('old', order)} > {_row('new', order)}"
+    if RUNNER_UP in stored.columns:
+        paired = _contested(paired, stored.schema[RUNNER_UP].dataType.names, order, unless_older)
+        is_older = "is_older"
 
     reasons_to_stay = ["has_new IS NULL"]
     if unless_older:
-        reasons_to_stay.append(f"{_row('old', order)} > {_row('new', order)}")
+        reasons_to_stay.append(is_older)
     if unless_equal:
         reasons_to_stay.append(f"{_row('old', unless_equal)} = {_row('new', unless_equal)}")
-    decided = old.join(new, same_key, "full").selectExpr(
-        "*", f"has_old AND ({' OR '.join(reasons_to_stay)}) AS old_stays"
-    )
+    decided = paired.selectExpr("*", f"has_old AND ({' OR '.join(reasons_to_stay)}) AS old_stays")
 
     def chosen(name: str) -> str:
         keeps_old = "has_old" if name in keep_first else "old_stays"
@@ -65,6 +75,46 @@ def upsert(
     return decided.selectExpr(*map(chosen, stored.columns))
 
 
+def among(
+    rows: DataFrame, others: DataFrame, key: Sequence[str], how: str, is_small: bool = False
+) -> DataFrame:
+    """A semi or anti join in which null equals null. Keys known to be few are broadcast."""
+    keys = others.selectExpr(*(f"{name} AS other_{name}" for name in key))
+    is_same = F.expr(" AND ".join(f"{name} <=> other_{name}" for name in key))
+    return rows.join(F.broadcast(keys) if is_small else keys, is_same, how)
+
+
+def _contested(
+    paired: DataFrame, columns: Sequence[str], order: Sequence[str], unless_older: bool
+) -> DataFrame:
+    """Set each new row against the stored row of the other kind: a document's or a record's.
+
+    Each kind has its own ``order``. Between the best of each, the later ``loaded_at`` wins, and the
+    record on a tie. A later run may have been fetched earlier, which gives the win back to a record
+    that had lost, so the loser is kept. A row that comes again leaves the outcome as it was.
+    """
+    old, new = (_row(side, columns) for side in ("old", "new"))
+    sides = paired.selectExpr(
+        "*", "has_old AND (old_run_id IS NULL) != (new_run_id IS NULL) AS other_leads"
+    ).selectExpr(
+        "*",
+        f"IF(other_leads, old_{RUNNER_UP}, {old}) AS own",
+        f"IF(other_leads, {old}, old_{RUNNER_UP}) AS other",
+    )
+    own_place = f"struct({', '.join(f'own.{name} AS {name}' for name in order)})"
+    other_is_later = """IF(new_run_id IS NULL, other.loaded_at > new_loaded_at,
+                           other.loaded_at >= new_loaded_at)"""
+    other_wins = f"IF({own_place} = {_row('new', order)}, other_leads, {other_is_later})"
+    judged = sides.selectExpr(
+        "*",
+        f"{own_place} > {_row('new', order)} AS is_older",
+        f"{unless_older} AND {other_wins} AS other_wins",
+    )
+    outcome = {name: f"IF(other_wins, other.{name}, new_{name})" for name in columns}
+    outcome[RUNNER_UP] = f"IF(other_wins, {new}, other)"
+    return judged.withColumns({f"new_{name}": F.expr(value) for name, value in outcome.items()})
+
+
 def _row(side: str, columns: Sequence[str]) -> str:
     """One side's columns as a struct. There, null equals null and is less than all else."""
     return f"struct({', '.join(f'{side}_{name} AS {name}' for name in columns)})"

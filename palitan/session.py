@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Rates compress well, so even a small shuffle partition is worth a task of its own.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The partitions of a table are too few to be worth listing in a job of their own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # A century of one pair's days fits a window's plain in-memory buffer.
     "spark.sql.windowExec.buffer.in.memory.threshold": "40000",
 }

@@ -1,7 +1,8 @@
 """The tables that the jobs own."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+from palitan.operators.merge import RUNNER_UP
 from palitan.sources import inputs
 
 # The partitioning of tables that are always written whole.
@@ -14,7 +15,8 @@ class Table:
 
     ``partition`` is a SQL expression that gives every row of a key the same small whole number.
     ``origin`` declares further columns that record where a merged row came from, and that readers
-    do not see. An upsert leaves the columns in ``keep_first`` as they were first stored.
+    do not see. An upsert leaves the columns in ``keep_first`` as they were first stored. Files
+    are sorted by ``file_order``, which lets a filter on those columns skip most of them.
     """
 
     name: str
@@ -23,26 +25,46 @@ class Table:
     partition: str = ONE_PARTITION
     origin: tuple[str, ...] = ()
     keep_first: tuple[str, ...] = ()
+    file_order: tuple[str, ...] = ()
 
+    def with_columns(self, *columns: str) -> "Table":
+        """The same table, seen with further stored columns."""
+        return replace(self, schema=", ".join([self.schema, *columns]))
+
+
+PAIR_BUCKETS = 8
 
 _PAIR_AND_DAY = ("rate_date", "currency_pair")
 _BY_YEAR = "year(rate_date)"
+_BY_HALF_YEAR = "10 * year(rate_date) + IF(month(rate_date) <= 6, 1, 2)"
+_BY_PAIR = f"pmod(hash(currency_pair), {PAIR_BUCKETS})"
+# A usual batch holds recent days of many pairs, and all first days of months of a few, from their
+# monthly pages. Kept apart like this, either touches only a small part of the table.
+_AS_RATES_ARRIVE = f"IF(day(rate_date) = 1, {_BY_PAIR}, {_BY_HALF_YEAR})"
+
 _FROM_RECORD = ("record_id bigint",)
 _FROM_DOCUMENT = ("run_id bigint", "step int", "doc_id bigint", "row_pos int")
 
+
+def _from_either(schema: str) -> tuple[str, ...]:
+    """The origin of a row that records and documents compete for, with the one that lost."""
+    columns = _FROM_RECORD + _FROM_DOCUMENT
+    return (*columns, f"{RUNNER_UP} struct<{', '.join([schema, *columns])}>")
+
+
 RATES = Table(
     "fx_daily",
     inputs.RATE_LOADS.schema,
     _PAIR_AND_DAY,
-    _BY_YEAR,
-    origin=_FROM_RECORD + _FROM_DOCUMENT,
+    _AS_RATES_ARRIVE,
+    origin=_from_either(inputs.RATE_LOADS.schema),
 )
 CROSS_RATES = Table(
     "cross_rates",
     inputs.CROSS_RATES.schema,
     ("rate_date", "base_currency"),
-    _BY_YEAR,
-    origin=_FROM_RECORD + _FROM_DOCUMENT,
+    _BY_HALF_YEAR,
+    origin=_from_either(inputs.CROSS_RATES.schema),
 )
 HOME_CPI = Table(
     "cpi_monthly",
@@ -56,7 +78,8 @@ RAW_TABLES = (RATES, CROSS_RATES, HOME_CPI)
 
 def _rejects_of(records: inputs.Input) -> Table:
     schema = f"{records.schema}, reject_reason string"
-    return Table(f"rejected_{records.name}", schema, ("record_id",), "year(received_at)")
+    key = ("record_id",)
+    return Table(f"rejected_{records.name}", schema, key, "year(received_at)", file_order=key)
 
 
 REJECTED_RATES = _rejects_of(inputs.RATE_RECORDS)
@@ -68,6 +91,7 @@ REJECTED_CELLS = Table(
     " label string, cell string, reject_reason string",
     ("doc_id", "row_pos", "cell_pos"),
     "year(fetched_at)",
+    file_order=("doc_id",),
 )
 
 TREND_MART = Table(
@@ -78,6 +102,7 @@ TREND_MART = Table(
     " change_90d_pct decimal(18,4), year int, month int",
     _PAIR_AND_DAY,
     _BY_YEAR,
+    file_order=("currency_pair", "rate_date"),
 )
 VOLATILITY_MART = Table(
     "volatility_mart",
@@ -85,6 +110,7 @@ VOLATILITY_MART = Table(
     " annualized_vol double, vol_regime string, log_return double",
     _PAIR_AND_DAY,
     _BY_YEAR,
+    file_order=("currency_pair", "rate_date"),
 )
 # A month with two price indexes comes twice, so this mart has no key and is only ever replaced.
 REAL_RATE_MART = Table(
@@ -92,6 +118,8 @@ REAL_RATE_MART = Table(
     "currency_pair string, month date, nominal_rate decimal(12,4), real_rate decimal(18,4),"
     " inflation_gap decimal(18,4), cpi_index decimal(10,4), inflation_pct decimal(8,4)",
     key=(),
+    origin=("period_date date",),
+    file_order=("currency_pair", "month"),
 )
 MARTS = (TREND_MART, VOLATILITY_MART, REAL_RATE_MART)
 
@@ -100,12 +128,13 @@ ALERTS = Table(
     "currency_pair string, rate_date date, triggered boolean, today_rate double,"
     " yesterday_rate double, change_pct double, message string",
     _PAIR_AND_DAY,
-    _BY_YEAR,
+    _AS_RATES_ARRIVE,
 )
 CARD_QUOTES = Table(
     "card_quotes",
     "slot date, currency_pair string, rate_date date, rate decimal(12,4), loaded_at timestamp",
     ("slot", "currency_pair"),
+    _BY_PAIR,
 )
 CARDS = Table(
     "cards",
@@ -113,6 +142,7 @@ CARDS = Table(
     " avg_30d decimal(12,4), ytd_low decimal(12,4), ytd_high decimal(12,4),"
     " change_30d_pct decimal(18,4)",
     ("currency_pair",),
+    _BY_PAIR,
 )
 BOOKINGS = Table(
     "bookings",
@@ -126,6 +156,7 @@ FETCH_LOG = Table(
     "doc_id bigint, kind string, fetch_date date, body_bytes bigint",
     ("fetch_date", "doc_id"),
     "year(fetch_date)",
+    file_order=("fetch_date",),
 )
 FETCH_HEALTH = Table(
     "fetch_health",
@@ -138,6 +169,7 @@ FAILURE_LOG = Table(
     "doc_id bigint, kind string, currency_pair string, fetch_date date, fetched_at timestamp",
     ("fetch_date", "doc_id"),
     "year(fetch_date)",
+    file_order=("fetch_date",),
 )
 FAILURE_DAYS = Table(
     "failure_days",

@@ -2,14 +2,15 @@
 
 Writes use Spark's dynamic partition overwrite: a job's files are staged and replace the old ones
 only once all its tasks have succeeded. A table can therefore be rewritten from its own rows, lost
-executors recompute from intact files, and a failed job leaves the table as it was. Each table
-takes one writer at a time.
+executors recompute from intact files, and a failed job leaves the table as it was. If the
+application is killed while the partitions are swapped, readers take the rest from where it is
+staged, and the next writer finishes the swap. Each table takes one writer at a time.
 """
 
-import dataclasses
 import re
 import secrets
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from posixpath import basename, dirname
 from typing import NamedTuple
@@ -18,31 +19,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from palitan.operators.merge import upsert
+from palitan.functions.dates import date_sql
+from palitan.operators.merge import among, last_per_key, upsert
 from palitan.runtime import scratch_folder
 from palitan.sources.folders import Folder
 from palitan.sources.tables import APPENDED_TABLES, ONE_PARTITION, Table
 
 PARTITION = "part"
 
+# The keys of a batch of up to this many rows are broadcast.
+SMALL_BATCH_ROWS = 20_000
+
 # The loads that added a row and that last wrote it.
 _LOAD_STAMPS = ("created_by string", "updated_by string")
 
 
+class HalfWrittenError(OSError):
+    """A job is changing a table, or stopped while it did."""
+
+
 class Extent(NamedTuple):
-    """Where some rows fall in a table: their partitions and their range of its first key column."""
+    """Where some rows fall in a table: their partitions and their range of its first key column.
+
+    In a log that is keyed by date, the ``days`` themselves are listed too.
+    """
 
     n_rows: int
     partitions: list[int]
     low: date | int | str | None
     high: date | int | str | None
+    days: list[date] | None = None
 
     @classmethod
     def of(cls, table: Table, rows: DataFrame) -> "Extent":
-        """Measure ``rows``. Partitions are years, so they are few at any volume."""
-        key_range = (f"min({table.key[0]})", f"max({table.key[0]})")
-        summary = rows.selectExpr("count(*)", f"collect_set({table.partition})", *key_range)
-        return cls(*summary.first())
+        """Measure ``rows``. The calendar bounds the number of partitions and days."""
+        first = table.key[0]
+        measures = ["count(*)", f"collect_set({table.partition})", f"min({first})", f"max({first})"]
+        if table in APPENDED_TABLES and (first, "date") in rows.dtypes:
+            measures.append(f"collect_set({first})")
+        return cls(*rows.selectExpr(*measures).first())
 
 
 class Warehouse:
@@ -75,23 +90,55 @@ class Warehouse:
         for table in tables:
             self._folder(table).create()
 
+    def require_whole(self, *tables: Table) -> None:
+        """Fail if one of the tables is absent, or if a change to it is not complete."""
+        for table in tables:
+            if not self._folder(table).exists():
+                raise FileNotFoundError(f"there is no {table.name} in {self.root}")
+            if self._unfinished_commits(table) or self._folder(table, "_changing").exists():
+                raise HalfWrittenError(f"{table.name} is half-written; let its job run to the end")
+
+    @contextmanager
+    def changing(self, *tables: Table) -> Iterator[None]:
+        """Count tables that must agree with each other as half-written until the block succeeds."""
+        for table in tables:
+            if (settled := self._folder(table, "_settled")).exists():
+                settled.move_to(f"{self.path(table)}/_changing")
+            self._folder(table, "_changing").create()
+        yield
+        for table in tables:
+            self._folder(table, "_changing").move_to(f"{self.path(table)}/_settled")
+
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """The table, or some partitions of it, with its declared schema; empty if it is absent."""
-        if not self._folder(table).exists():
+        paths = self._partition_paths(table, partitions)
+        if not paths:
             return self._no_rows(table)
-        rows = self.spark.read.schema(f"{table.schema}, {PARTITION} int").parquet(self.path(table))
-        if partitions is not None:
-            rows = rows.where(F.col(PARTITION).isin(*partitions))
-        return rows.drop(PARTITION)
+        return self.spark.read.schema(table.schema).parquet(*paths)
+
+    def read_newest(self, table: Table) -> DataFrame:
+        """The last partition with rows of a table that is partitioned by time."""
+        for path in reversed(self._partition_paths(table)):
+            if not (rows := self.spark.read.schema(table.schema).parquet(path)).isEmpty():
+                return rows
+        return self._no_rows(table)
+
+    def read_with_origin(self, table: Table) -> DataFrame:
+        """The table with the columns that say where its rows came from."""
+        return self.read(table.with_columns(*table.origin))
 
     def read_within(self, table: Table, extent: Extent) -> DataFrame:
         """The rows within an extent. Other partitions and row groups are skipped unread."""
-        in_range = F.col(table.key[0]).between(extent.low, extent.high)
-        return self.read(table, extent.partitions).where(in_range)
+        rows, first = self.read(table, extent.partitions), table.key[0]
+        if extent.days:
+            return rows.where(f"{first} IN ({', '.join(map(date_sql, extent.days))})")
+        return rows.where(F.col(first).between(extent.low, extent.high))
 
-    def read_written(self, table: Table, load_id: str) -> DataFrame:
+    def read_written(
+        self, table: Table, load_id: str, partitions: Collection[int] | None = None
+    ) -> DataFrame:
         """The rows that this load was the last to write."""
-        stamped = self.read(_with_history(table))
+        stamped = self.read(_with_history(table), partitions)
         return stamped.where(F.col("updated_by") == load_id).to(_schema_of(table))
 
     def read_outcomes(
@@ -106,11 +153,23 @@ class Warehouse:
         stamped = self.read(_with_history(table), partitions)
         return stamped.select(*_schema_of(table).names, outcome.alias("outcome"))
 
+    def recover(self, table: Table) -> None:
+        """Finish a killed commit. A table's writer calls this before it reads the table.
+
+        Nothing is deleted: the partitions that are replaced stay in the hidden staging folder.
+        """
+        for staging in self._unfinished_commits(table):
+            for staged in Folder(self.spark, staging).find(f"{PARTITION}=*"):
+                if (replaced := self._folder(table, basename(staged))).exists():
+                    replaced.move_to(f"{staging}/replaced-{basename(staged)}")
+                Folder(self.spark, staged).move_to(f"{self.path(table)}/{basename(staged)}")
+            Folder(self.spark, f"{staging}/_SUCCESS").move_to(f"{staging}/_RECOVERED")
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self._finish_killed_commit(table)
+        self.recover(table)
         # A partition that still has its mark after the write was not replaced, so it is emptied.
-        for partition in self._folder(table).find(f"{PARTITION}=*"):
+        for partition in self._partition_paths(table):
             Folder(self.spark, f"{partition}/_outdated").create()
         self.replace_partitions(table, rows)
         for mark in self._folder(table).find(f"{PARTITION}=*/_outdated"):
@@ -130,11 +189,12 @@ class Warehouse:
     ) -> Extent:
         """Merge a batch into the partitions that it touches. Without rows nothing is written.
 
-        ``rows`` is read twice, so it should be cached.
+        ``rows`` is read more than once, so it should be cached.
         """
         extent = Extent.of(table, rows)
         if extent.n_rows:
-            self.merge(table, rows, extent.partitions, order, load_id, unless_older=unless_older)
+            options = {"unless_older": unless_older, "is_small": extent.n_rows <= SMALL_BATCH_ROWS}
+            self.merge(table, rows, extent.partitions, order, load_id, **options)
         return extent
 
     def merge(
@@ -147,25 +207,31 @@ class Warehouse:
         *,
         unless_older: bool = False,
         unless_equal: bool = False,
+        is_small: bool = False,
     ) -> None:
         """Rewrite the table, or ``partitions`` that cover all ``rows``, with the rows merged in.
 
         The last row of each key by ``order`` replaces the stored one and is stamped with
         ``load_id``. On request, a row that is older than the stored one or equal to it does not.
+        Without an order, ``rows`` must have each key once.
         """
-        self._finish_killed_commit(table)
+        self.recover(table)
         full = _with_history(table)
-        stamp = F.lit(load_id).cast("string")
-        values = [name for name in _schema_of(table).names if name not in table.key]
-        merged = upsert(
-            self.read(full, partitions),
-            rows.withColumns({"created_by": stamp, "updated_by": stamp}).to(_schema_of(full)),
-            table.key,
-            order,
-            keep_first=[*table.keep_first, "created_by"],
-            unless_older=unless_older,
-            unless_equal=values if unless_equal else (),
-        )
+        stamps = dict.fromkeys(["created_by", "updated_by"], F.lit(load_id).cast("string"))
+        latest = last_per_key(rows, table.key, order, table.keep_first) if order else rows
+        merged = latest.withColumns(stamps).to(_schema_of(full))
+        if self._partition_paths(table, partitions):
+            values = [name for name in _schema_of(table).names if name not in table.key]
+            merged = upsert(
+                self.read(full, partitions),
+                merged,
+                table.key,
+                order,
+                keep_first=[*table.keep_first, "created_by"],
+                unless_older=unless_older,
+                unless_equal=values if unless_equal else (),
+                is_small=is_small,
+            )
         self.replace_partitions(full, merged)
 
     def insert_new(self, table: Table, rows: DataFrame) -> Extent:
@@ -175,14 +241,14 @@ class Warehouse:
         """
         extent = Extent.of(table, rows)
         if extent.n_rows:
-            self._finish_killed_commit(table)
-            unseen = rows.join(self.read_within(table, extent), list(table.key), "left_anti")
+            self.recover(table)
+            unseen = among(rows, self.read_within(table, extent), table.key, "left_anti")
             self._write(table, unseen, "append")
         return extent
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that gains files with every append into few, larger ones."""
-        self._finish_killed_commit(table)
+        self.recover(table)
         if self._folder(table).exists():
             self.replace_partitions(table, self.read(table))
 
@@ -195,18 +261,19 @@ class Warehouse:
         self._load_note(table, load_id).create()
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
+        self.recover(table)
         typed = rows.to(_schema_of(table))
         # Rebalancing splits large partitions and merges small ones into files of a good size.
         balanced = typed.selectExpr("*", f"{table.partition} AS {PARTITION}").hint(
             "rebalance", *([] if table.partition == ONE_PARTITION else [PARTITION])
         )
-        if table in APPENDED_TABLES:
-            # Sorted files let a range of keys skip most of them.
-            balanced = balanced.sortWithinPartitions(PARTITION, *table.key)
+        if table.file_order:
+            balanced = balanced.sortWithinPartitions(PARTITION, *table.file_order)
         options = {
             "partitionOverwriteMode": "dynamic",
             # Under the default attempt number, an append would also commit what a killed one left.
             "mapreduce.job.application.attempt.id": secrets.randbelow(2**31),
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
         }
         # Measures hardly repeat, so building dictionaries of them would be wasted time.
         for name, kind in typed.dtypes:
@@ -218,16 +285,21 @@ class Warehouse:
         typed_null = f"CAST(NULL AS array<struct<{table.schema}>>)"
         return self.spark.range(1).selectExpr(f"inline({typed_null})").limit(0)
 
-    def _folder(self, table: Table) -> Folder:
-        return Folder(self.spark, self.path(table))
+    def _folder(self, table: Table, *inside: str) -> Folder:
+        return Folder(self.spark, "/".join([self.path(table), *inside]))
 
-    def _finish_killed_commit(self, table: Table) -> None:
-        """Restore a partition that a killed job had removed but not yet replaced with its own."""
-        for marker in self._folder(table).find(".spark-staging-*/_SUCCESS"):
-            for staged in Folder(self.spark, dirname(marker)).find(f"{PARTITION}=*"):
-                target = f"{self.path(table)}/{basename(staged)}"
-                if not Folder(self.spark, target).exists():
-                    Folder(self.spark, staged).move_to(target)
+    def _unfinished_commits(self, table: Table) -> list[str]:
+        """The staging folders of writes whose tasks all succeeded, but whose swap did not end."""
+        return [dirname(marker) for marker in self._folder(table).find(".spark-staging-*/_SUCCESS")]
+
+    def _partition_paths(self, table: Table, wanted: Collection[int] | None = None) -> list[str]:
+        """Where the current files of each partition are, in the order of the partitions."""
+        path_of = {
+            int(path.rpartition("=")[2]): path
+            for folder in (self.path(table), *self._unfinished_commits(table))
+            for path in Folder(self.spark, folder).find(f"{PARTITION}=*")
+        }
+        return [path_of[number] for number in sorted(path_of) if wanted is None or number in wanted]
 
     def _load_note(self, table: Table, load_id: str) -> Folder:
         if not re.fullmatch(r"\w[\w.-]*", load_id):
@@ -241,5 +313,4 @@ def _schema_of(table: Table) -> StructType:
 
 def _with_history(table: Table) -> Table:
     """The table as merges see it. The added columns read as null in files written without them."""
-    schema = ", ".join([table.schema, *table.origin, *_LOAD_STAMPS])
-    return dataclasses.replace(table, schema=schema)
+    return table.with_columns(*table.origin, *_LOAD_STAMPS)

@@ -8,12 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 from palitan.defaults import ALERT_THRESHOLD_PCT
 from palitan.functions.dates import date_sql
 from palitan.jobs.ingest import ingest
-from palitan.jobs.load import RATE_FEED, Feed, LoadReport, load_records, new_load_id
+from palitan.jobs.load import RATE_FEED, Feed, LoadReport, load_records
 from palitan.operators.alerts import alert_history
+from palitan.operators.merge import among, last_per_key
 from palitan.operators.series import usable
 from palitan.operators.trend import latest_trend, trend_horizon
+from palitan.runtime import cached_batch
 from palitan.sources.tables import ALERTS, CARD_QUOTES, CARDS, RATES
-from palitan.sources.warehouse import Warehouse
+from palitan.sources.warehouse import SMALL_BATCH_ROWS, Extent, Warehouse
 from palitan.streaming.runner import start
 
 
@@ -55,6 +57,26 @@ def stream_load(
     return start(records, warehouse, feed.records.name, apply_batch, every)
 
 
+def stream_corrected_rates(
+    documents: DataFrame, records: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Ingest documents as they land, together with the rate records that correct them.
+
+    Of a key's last document and last record, the one that was loaded later stands, and the record
+    on a tie. Both feeds run in one query, so the table keeps a single writer.
+    """
+    arrivals = documents.selectExpr("struct(*) AS document").unionByName(
+        records.selectExpr("struct(*) AS record"), allowMissingColumns=True
+    )
+
+    def apply_batch(batch: DataFrame) -> None:
+        landed, sent = (batch.where(f"{c} IS NOT NULL").select(f"{c}.*") for c in batch.columns)
+        ingest(landed, warehouse, unless_older=True)
+        load_records(RATE_FEED, sent, warehouse, unless_older=True)
+
+    return start(arrivals, warehouse, "corrected_rates", apply_batch, every)
+
+
 def stream_cards(
     loads: DataFrame, warehouse: Warehouse, as_of: date, every: str | None = None
 ) -> StreamingQuery:
@@ -62,34 +84,44 @@ def stream_cards(
 
     A revision may take back a year's low, so the cards are recomputed from stored quotes. Only
     the quotes that a card can depend on are kept: older history shares one slot per pair. When
-    the job is restarted with a later ``as_of``, its next batch moves all cards on to that day.
+    the job is restarted with a later ``as_of``, its next batch moves all cards on to that day and
+    folds the days that no longer matter. Other batches rewrite only the buckets of their pairs.
     """
     order = ("rate_date", "loaded_at", "rate")
     slot = f"greatest(rate_date, {date_sql(trend_horizon(as_of))}) AS slot"
 
-    def apply_batch(batch: DataFrame) -> None:
-        load_id = new_load_id()
-        slotted = usable(batch).selectExpr(slot, "currency_pair", *order)
-        warehouse.merge(CARD_QUOTES, slotted, order=order, load_id=load_id, unless_older=True)
+    def folded(quotes: DataFrame) -> DataFrame:
+        slotted = quotes.selectExpr(slot, "currency_pair", *order)
+        return last_per_key(slotted, CARD_QUOTES.key, order)
 
-        touched = warehouse.read_written(CARD_QUOTES, load_id)
-        todays_cards = warehouse.read(CARDS).where(f"rate_date = {date_sql(as_of)}")
-        still_current = todays_cards.join(touched, "currency_pair", "left_anti")
-        quotes = warehouse.read(CARD_QUOTES).join(still_current, "currency_pair", "left_anti")
-        warehouse.merge(CARDS, latest_trend(quotes, as_of), load_id=load_id)
+    def apply_batch(batch: DataFrame) -> None:
+        warehouse.recover(CARD_QUOTES)
+        outdated = warehouse.read(CARDS).where(f"rate_date != {date_sql(as_of)}")
+        with cached_batch(folded(usable(batch))) as arrived:
+            due = arrived.select("currency_pair").union(outdated.select("currency_pair"))
+            buckets = Extent.of(CARDS, due).partitions
+            quotes = folded(warehouse.read(CARD_QUOTES, buckets).unionByName(arrived))
+            warehouse.replace_partitions(CARD_QUOTES, quotes)
+        cards = latest_trend(warehouse.read(CARD_QUOTES, buckets), as_of)
+        warehouse.replace_partitions(CARDS, cards)
 
     return start(loads, warehouse, "cards", apply_batch, every)
 
 
 def _judge_again(warehouse: Warehouse, report: LoadReport, threshold_pct: float) -> None:
     """Upsert the alerts of the rates that a load wrote, and of the rates that follow them."""
-    load_id, years = report.load_id, report.submitted[RATES].partitions
-    # A New Year's Day is judged against the year before.
-    judged_years = {year + step for year in years for step in (0, 1)}
-    rates = warehouse.read_outcomes(RATES, load_id, judged_years | {year - 1 for year in years})
+    written = warehouse.read_written(RATES, report.load_id, report.submitted[RATES].partitions)
+    neighbours = "explode(array(date_sub(rate_date, 1), rate_date, date_add(rate_date, 1)))"
+    around = written.selectExpr("currency_pair", f"{neighbours} AS rate_date")
+    extent = Extent.of(RATES, around)
+    is_small = extent.n_rows <= SMALL_BATCH_ROWS
+
+    stored = warehouse.read_outcomes(RATES, report.load_id, extent.partitions)
+    rates = among(stored, around, RATES.key, "left_semi", is_small)
     since_yesterday = (
         "(PARTITION BY currency_pair ORDER BY rate_date RANGE BETWEEN 1 PRECEDING AND CURRENT ROW)"
     )
     marked = rates.selectExpr("*", f"bool_or(outcome != 'kept') OVER {since_yesterday} AS is_due")
     alerts = alert_history(marked, threshold_pct, keep=["is_due"]).where("is_due")
-    warehouse.merge(ALERTS, alerts, judged_years, load_id=load_id)
+    with cached_batch(alerts) as due:
+        warehouse.upsert(ALERTS, due, (), report.load_id)

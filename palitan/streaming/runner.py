@@ -1,8 +1,9 @@
 """Starting a stream against a warehouse, and replaying a stored table through one."""
 
-from collections.abc import Callable
+import itertools
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from palitan.runtime import SHUFFLE_SETTING, scratch_folder, task_count
@@ -41,6 +42,28 @@ def start(
         spark.conf.set(SHUFFLE_SETTING, configured)
 
 
+class Inbox:
+    """A scratch folder that stored rows of ``source`` are delivered to, and the stream of them."""
+
+    def __init__(self, spark: SparkSession, source: Input) -> None:
+        self._spark, self._folder = spark, scratch_folder(spark, "replay")
+        self._numbers = itertools.count()
+        Folder(spark, f"{self._folder}/inbox").create()
+        self.stream = source.read_stream(spark, f"{self._folder}/inbox")
+
+    def deliveries(self, rows: DataFrame, together: str, n_deliveries: int) -> Iterator[None]:
+        """Deliver one part of ``rows`` at each step, in no order of time.
+
+        Rows that agree in ``together`` are in the same part.
+        """
+        waiting = f"{self._folder}/waiting-{next(self._numbers)}"
+        parts = rows.selectExpr("*", f"pmod(xxhash64({together}), {n_deliveries}) AS delivery")
+        parts.write.partitionBy("delivery").parquet(waiting)
+        for part in Folder(self._spark, waiting).find("delivery=*"):
+            Folder(self._spark, part).move_to(f"{self._folder}/inbox/{next(self._numbers)}")
+            yield
+
+
 def replay(
     rows: DataFrame,
     source: Input,
@@ -50,17 +73,8 @@ def replay(
 ) -> None:
     """Feed stored ``rows`` of ``source`` through a streaming job, to build its tables from history.
 
-    The rows are cut into deliveries, in no order of time; rows that agree in ``together`` share
-    one. The job is started for each delivery, and resumes where it stopped.
+    The job is started for each of the :meth:`Inbox.deliveries`, and resumes where it stopped.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "replay")
-    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    deliveries = rows.selectExpr("*", f"pmod(xxhash64({together}), {n_deliveries}) AS delivery")
-    deliveries.write.partitionBy("delivery").parquet(waiting)
-
-    Folder(spark, inbox).create()
-    stream = source.read_stream(spark, inbox)
-    for number, delivery in enumerate(Folder(spark, waiting).find("delivery=*")):
-        Folder(spark, delivery).move_to(f"{inbox}/{number}")
-        start_job(stream).awaitTermination()
+    inbox = Inbox(rows.sparkSession, source)
+    for _ in inbox.deliveries(rows, together, n_deliveries):
+        start_job(inbox.stream).awaitTermination()
