@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from palitan.runtime import checkpoint, task_count
+from palitan.runtime import cached, checkpoint, task_count
 
 BROADCAST_LIMIT_BYTES = 128 * 2**20
 
@@ -25,11 +25,11 @@ class Lookup:
     def __init__(self, rows: DataFrame, key: Sequence[str]) -> None:
         self._rows, self._key = checkpoint(rows), list(key)
         n_bytes = self._rows.selectExpr(f"coalesce(sum({_row_bytes(rows)}), 0)").first()[0]
-        self._is_small = n_bytes <= BROADCAST_LIMIT_BYTES
+        self.is_small = n_bytes <= BROADCAST_LIMIT_BYTES
 
     def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """Join ``facts`` to the lookup: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
-        if self._is_small:
+        if self.is_small:
             return facts.join(F.broadcast(self._rows), self._key, how)
 
         hot_keys = None if facts.isStreaming else self._hot_keys(facts)
@@ -44,10 +44,11 @@ class Lookup:
 
     def _hot_keys(self, facts: DataFrame) -> DataFrame:
         """The keys with more than one task's share of rows. They are fewer than the tasks."""
-        counts = facts.groupBy(self._key_hash().alias("key_hash")).count()
-        share = facts.count() // task_count(facts.sparkSession) + 1
-        hot = counts.where(f"count > {share}")
-        return checkpoint(hot.selectExpr("key_hash", f"ceil(count / {share}) AS splits"))
+        with cached(facts.groupBy(self._key_hash().alias("key_hash")).count()) as counts:
+            n_facts = counts.selectExpr("coalesce(sum(count), 0)").first()[0]
+            share = n_facts // task_count(facts.sparkSession) + 1
+            hot = counts.where(f"count > {share}")
+            return checkpoint(hot.selectExpr("key_hash", f"ceil(count / {share}) AS splits"))
 
     def _with_splits(self, rows: DataFrame, hot_keys: DataFrame | None) -> DataFrame:
         if hot_keys is None:

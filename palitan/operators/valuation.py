@@ -43,6 +43,21 @@ class RateHistory:
         rate = from_ticks(f"get(block_ticks, datediff({day}, block_start))")
         return found.select(*rows.columns, rate.alias(name))
 
+    def with_rates_on(self, rows: DataFrame, **days: str) -> DataFrame:
+        """Add a rate for each of the named ``days`` to distinct ``rows``.
+
+        Broadcast joins can be chained for free. Where rows must be shuffled, each is sent once per
+        day through a single join and put together again.
+        """
+        if self._blocks.is_small:
+            for name, day in days.items():
+                rows = self.with_rate_on(rows, day, name)
+            return rows
+        legs = rows.selectExpr("*", f"posexplode(array({', '.join(days.values())})) AS (leg, day)")
+        rates = (f"max(IF(leg = {leg}, found, NULL)) AS {name}" for leg, name in enumerate(days))
+        priced = self.with_rate_on(legs, "day", "found")
+        return priced.groupBy(rows.columns).agg(*map(F.expr, rates))
+
     def stretches(self, rows: DataFrame, first_day: str, last_day: str) -> DataFrame:
         """Cut each row's range of days into the stretches that the series has, one per block.
 
@@ -80,8 +95,9 @@ def historical_values(contracts: DataFrame, history: RateHistory, as_of: date) -
 
     A contract that is not yet due is valued at the rate of ``as_of``.
     """
-    signed = history.with_rate_on(contracts, "signed_date", "signed_rate")
-    return history.with_rate_on(signed, _due_by(as_of), "due_rate").selectExpr(
+    terms = contracts.select("contract_id", "currency_pair", "amount", "signed_date", "due_date")
+    priced = history.with_rates_on(terms, signed_rate="signed_date", due_rate=_due_by(as_of))
+    return priced.selectExpr(
         "contract_id",
         "signed_rate",
         "due_rate",
@@ -102,6 +118,62 @@ def monthly_bookings(contracts: DataFrame, history: RateHistory) -> DataFrame:
     )
 
 
+def monthly_revaluation(contracts: DataFrame, series: DataFrame, as_of: date) -> DataFrame:
+    """Per exporter and month: the book's opening and closing values, and the gains in between.
+
+    A contract enters a month at the previous close or at its signing day's rate, and leaves it at
+    its payment day's rate, which realises the gain, or at the close. The month of ``as_of`` closes
+    on that day. Contracts with a missing term, or without a rate when signed, take no part.
+    """
+    by_month = "(PARTITION BY currency_pair ORDER BY month)"
+    months = (
+        series.groupBy("currency_pair", month_of("rate_date"))
+        .agg(
+            F.expr("min(rate_date) AS first_day"),
+            F.expr("max(rate_date) AS close"),
+            collect_in_order("ticks", "rate_date").alias("ticks"),
+        )
+        .selectExpr(
+            "*",
+            f"min(first_day) OVER {by_month} AS series_start",
+            f"lag(element_at(ticks, -1)) OVER {by_month} AS opening_ticks",
+        )
+    )
+    last_day = _due_by(as_of)
+    n_later = f"int(months_between(trunc({last_day}, 'month'), trunc(signed_date, 'month')))"
+    held = (
+        contracts.where("exporter_id IS NOT NULL AND amount IS NOT NULL")
+        .where(f"signed_date <= {last_day}")
+        .selectExpr("*", f"explode(sequence(0, {n_later})) AS age")
+        .selectExpr("*", "add_months(trunc(signed_date, 'month'), age) AS month")
+    )
+    entry = "IF(age = 0, get(ticks, datediff(signed_date, first_day)), opening_ticks)"
+    leaving = "get(ticks, datediff(least(due_date, close), first_day))"
+    valued = (
+        Lookup(months, ["currency_pair", "month"])
+        .join(held, "inner")
+        .where("signed_date >= series_start")
+        .withColumns({"rate_in": from_ticks(entry), "rate_out": from_ticks(leaving)})
+        .selectExpr(
+            *("exporter_id", "month", "age", "due_date <= close AS is_settled"),
+            f"{pesos('amount * rate_in')} AS value_in",
+            f"{pesos('amount * rate_out')} AS value_out",
+        )
+    )
+    sums = {
+        "opening_php": "IF(age > 0, value_in, 0)",
+        "booked_php": "IF(age = 0, value_in, 0)",
+        "settled_php": "IF(is_settled, value_out, 0)",
+        "closing_php": "IF(is_settled, 0, value_out)",
+        "realised_gain": "IF(is_settled, value_out - value_in, 0)",
+        "unrealised_gain": "IF(is_settled, 0, value_out - value_in)",
+    }
+    return valued.groupBy("exporter_id", "month").agg(
+        F.expr("count(*) AS n_contracts"),
+        *(F.expr(f"sum({value}) AS {name}") for name, value in sums.items()),
+    )
+
+
 def margin_erosion(contracts: DataFrame, history: RateHistory, as_of: date) -> DataFrame:
     """Per contract, its worst margin while it was open and the days on which it made a loss.
 

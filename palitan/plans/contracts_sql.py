@@ -86,3 +86,28 @@ SELECT exporter_id, max(n) AS n_positions, -min(gain) AS worst_loss, -max(gain)
        -avg(gain) AS expected_shortfall
 FROM scenarios WHERE place <= 19 GROUP BY exporter_id
 """
+
+MONTHLY_REVALUATION = f"""
+WITH series AS MATERIALIZED ({SERIES}),
+held AS (
+    SELECT c.*, s.rate AS signed_rate, unnest(generate_series(
+               date_trunc('month', signed_date), least(due_date, {TODAY}), INTERVAL 1 MONTH
+           ))::DATE AS month
+    FROM ({WIDE_CONTRACTS}) c
+    JOIN series s ON s.currency_pair = c.currency_pair AND s.rate_date = signed_date
+    WHERE exporter_id IS NOT NULL AND amount IS NOT NULL AND due_date >= signed_date),
+valued AS (
+    SELECT exporter_id, month, signed_date < month AS is_old, due_date = e.rate_date AS is_paid,
+           {pesos("amount * if(signed_date < month, b.rate, signed_rate)")} AS v0,
+           {pesos("amount * e.rate")} AS v1
+    FROM held h
+    LEFT JOIN series b ON b.currency_pair = h.currency_pair AND b.rate_date = month - 1
+    JOIN series e ON e.currency_pair = h.currency_pair
+                 AND e.rate_date = least(due_date, last_day(month), {TODAY}))
+SELECT exporter_id, month, count(*) AS n_contracts,
+       sum(if(is_old, v0, 0)) AS opening_php, sum(if(is_old, 0, v0)) AS booked_php,
+       sum(if(is_paid, v1, 0)) AS settled_php, sum(if(is_paid, 0, v1)) AS closing_php,
+       sum(if(is_paid, v1 - v0, 0)) AS realised_gain,
+       sum(if(is_paid, 0, v1 - v0)) AS unrealised_gain
+FROM valued GROUP BY ALL
+"""
