@@ -4,20 +4,22 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from palitan import defaults, plans
-from palitan.jobs import export, ingest, load, refresh
+from palitan.clock import today
+from palitan.jobs import export, ingest, load, publish, refresh
+from palitan.jobs.serve import Dashboard
 from palitan.operators import alerts, quality, reports
-from palitan.operators.series import daily_series, staged_rates
+from palitan.operators.series import daily_series
 from palitan.operators.valuation import RateHistory
 from palitan.session import build_session
 from palitan.sources import inputs, landing
-from palitan.sources.tables import APPENDED_TABLES, CROSS_RATES, HOME_CPI, MARTS, RATES, RAW_TABLES
-from palitan.sources.warehouse import Warehouse
+from palitan.sources.tables import APPENDED_TABLES, RATES, RAW_TABLES
+from palitan.sources.warehouse import HalfWrittenError, Warehouse
 from palitan.streaming import bookings, monitors, rates
 
 FEEDS = {"rates": load.RATE_FEED, "cross-rates": load.CROSS_RATE_FEED, "cpi": load.CPI_FEED}
@@ -61,6 +63,11 @@ _ARGUMENTS = {
     "--end": {**_DAY, "required": True},
     "--as-of": {**_DAY, "help": "the day to report on (default: today in UTC)"},
     "--pairs": {"nargs": "+", "default": defaults.MAJOR_PAIRS, "help": "the pairs to expect"},
+    "--pair": {"help": "the only pair to show, such as USD/PHP"},
+    "--years": {"type": int, "nargs": 2, "metavar": ("FIRST", "LAST"), "help": "of the chart"},
+    "--contracts": {"help": "a Parquet file or folder of contracts to value"},
+    **{f"--{name}": {"help": f"a Parquet file or folder of {name} records"} for name in FEEDS},
+    "--corrections": {"help": "for the ingest stream, a second inbox with rate records"},
     "--threshold": {"type": float, "default": defaults.ALERT_THRESHOLD_PCT, "help": "in percent"},
     "--format": {"choices": export.FORMATS, "default": "parquet"},
     "--every": {"help": "keep polling at this interval, such as '1 minute'"},
@@ -76,7 +83,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("palitan").setLevel(logging.INFO)
     try:
         return args.run(args) or 0
-    except (AnalysisException, FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, HalfWrittenError, ValueError) as error:
         parser.error(str(error))
 
 
@@ -88,7 +95,7 @@ def _parser() -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
-        command.set_defaults(run=run, as_of=datetime.now(UTC).date())
+        command.set_defaults(run=run, as_of=today())
 
     loads_documents = ("documents", "--warehouse", "--layout")
     ingest_options = ("--mode", "--first-year", "--load-id", "--skip-refresh", "--as-of")
@@ -98,9 +105,14 @@ def _parser() -> ArgumentParser:
     add("refresh", _refresh, "--warehouse", "--as-of", "--after-load")
     add("check", _check, "--warehouse", "--as-of", "--pairs")
     add("status", _status, "--warehouse", "--as-of", "--rows")
-    add("alert", _alert, "--warehouse", "--as-of", "--threshold", "--rows")
-    add("export", _export, "out_dir", "--warehouse", "--format", "--as-of")
-    add("stream", _stream, "job", "inbox", "--warehouse", "--every", "--as-of", "--threshold")
+    add("alert", _alert, "--warehouse", "--as-of", "--pair", "--threshold", "--rows")
+    dashboard_options = ("--pair", "--years", "--threshold", "--contracts", "--rows")
+    add("dashboard", _dashboard, "--warehouse", *dashboard_options)
+    add("export", _export, "out_dir", "--warehouse", "--format")
+    feeds = (f"--{name}" for name in FEEDS)
+    add("publish", _publish, "out_dir", "--warehouse", "--format", "--as-of", *feeds)
+    stream_options = ("--every", "--as-of", "--threshold", "--corrections")
+    add("stream", _stream, "job", "inbox", "--warehouse", *stream_options)
     add("compact", _compact, "--warehouse")
     add("plans", _list_plans)
     add("run", _run, "plan", "data_dir", "--as-of", "--out", "--rows")
@@ -122,6 +134,12 @@ def _documents(args: Namespace) -> DataFrame:
     return LAYOUTS[args.layout](spark, args.documents)
 
 
+def _rows(source: inputs.Input, path: str) -> DataFrame:
+    spark = build_session()
+    source.require_columns(spark, path)
+    return source.read_path(spark, path)
+
+
 def _ingest(args: Namespace) -> None:
     """Ingest landed documents, then rebuild the marts."""
     ingest.daily_run(
@@ -142,10 +160,8 @@ def _backfill(args: Namespace) -> None:
 
 def _load(args: Namespace) -> None:
     """Validate and upsert a batch of records."""
-    spark, feed = build_session(), FEEDS[args.feed]
-    feed.records.require_columns(spark, args.records)
-    records = feed.records.read_path(spark, args.records)
-    load.load_records(feed, records, _warehouse(args))
+    feed = FEEDS[args.feed]
+    load.load_records(feed, _rows(feed.records, args.records), _warehouse(args))
 
 
 def _refresh(args: Namespace) -> None:
@@ -159,10 +175,7 @@ def _refresh(args: Namespace) -> None:
 
 def _check(args: Namespace) -> int:
     """Run the declared checks on the stored marts; the status is 1 if any fails."""
-    warehouse = _existing_warehouse(args)
-    staged = staged_rates(warehouse.read(RATES), args.as_of)
-    relations = {"staged_rates": staged, **{mart.name: warehouse.read(mart) for mart in MARTS}}
-    results = quality.quality_report(relations, quality.declared_checks(args.pairs)).collect()
+    results = publish.check_stored(_existing_warehouse(args), args.as_of, args.pairs)
     for relation, column, check, failures in results:
         print(f"{'FAIL' if failures else 'ok':4} {relation}.{column} {check}: {failures}")
     return int(any(result.failures for result in results))
@@ -179,14 +192,37 @@ def _status(args: Namespace) -> None:
 def _alert(args: Namespace) -> None:
     """Check every pair's move since yesterday, showing triggered alerts first."""
     stored = _existing_warehouse(args).read(RATES)
+    if args.pair is not None:
+        stored = stored.where(stored.currency_pair == args.pair)
     checked = alerts.daily_alert_check(stored, args.as_of, args.threshold)
     checked.orderBy(checked.triggered.desc(), "currency_pair").show(args.rows, truncate=False)
 
 
+def _dashboard(args: Namespace) -> None:
+    """Show the cards, the cross-rate board, the chart and contract values from the stored marts."""
+    years = tuple(args.years or (defaults.FIRST_CHART_YEAR, args.as_of.year))
+    dashboard = Dashboard(_existing_warehouse(args), years, args.threshold, args.pair)
+    parts = [dashboard.cards(), dashboard.board(), dashboard.chart()]
+    parts = [part.orderBy(part.rate_date.desc(), "currency_pair") for part in parts]
+    if args.contracts:
+        values = dashboard.contract_values(_rows(inputs.CONTRACTS, args.contracts))
+        parts.append(values.orderBy("contract_id"))
+    for part in parts:
+        part.show(args.rows, truncate=False)
+
+
 def _export(args: Namespace) -> None:
-    """Export the report's four datasets."""
-    tables = map(_existing_warehouse(args).read, (RATES, HOME_CPI, CROSS_RATES))
-    export.export_report(*tables, args.out_dir, args.as_of, args.format)
+    """Export the report's four datasets from the stored marts."""
+    export.export_stored(_existing_warehouse(args), args.out_dir, args.format)
+
+
+def _publish(args: Namespace) -> int:
+    """Load records, then refresh, check and export; the status is 1 if a mart fails a check."""
+    paths = {feed: getattr(args, name.replace("-", "_")) for name, feed in FEEDS.items()}
+    records = {feed: _rows(feed.records, path) for feed, path in paths.items() if path}
+    warehouse = _warehouse(args) if records else _existing_warehouse(args)
+    manifest = publish.load_and_publish(records, warehouse, args.out_dir, args.as_of, args.format)
+    return int(not manifest.where("failed_checks > 0").isEmpty())
 
 
 def _stream(args: Namespace) -> None:
@@ -194,14 +230,19 @@ def _stream(args: Namespace) -> None:
     warehouse = _warehouse(args)
     source, start_job = STREAMS[args.job]
     options = {"every": args.every}
-    if args.job == "alerts":
+    streams = [source.read_stream(warehouse.spark, args.inbox)]
+    if args.corrections:
+        if args.job != "ingest":
+            raise ValueError("only the ingest stream takes --corrections")
+        streams.append(inputs.RATE_RECORDS.read_stream(warehouse.spark, args.corrections))
+        start_job = rates.stream_corrected_rates
+    elif args.job == "alerts":
         options["threshold_pct"] = args.threshold
     elif args.job == "cards":
         options["as_of"] = args.as_of
     elif args.job == "bookings":
         options["history"] = RateHistory(daily_series(warehouse.read(RATES), args.as_of))
-    stream = source.read_stream(warehouse.spark, args.inbox)
-    start_job(stream, warehouse, **options).awaitTermination()
+    start_job(*streams, warehouse, **options).awaitTermination()
 
 
 def _compact(args: Namespace) -> None:

@@ -1,7 +1,5 @@
 """Business constants. Most of them are the defaults of keyword arguments."""
 
-from datetime import date
-
 # Values of the ``source`` column.
 DAILY_PAGE_SOURCE = "bsp_rerb"
 MONTHLY_PAGE_SOURCE = "bsp_table12"
@@ -33,7 +31,3 @@ REPORT_MONTHS = 60
 
 # The first year that the trend chart shows.
 FIRST_CHART_YEAR = 2020
-
-# The day that the ready-made plans report on unless they are given another. Nothing but the
-# command line reads the clock, so every result can be reproduced.
-REPORT_DATE = date(2025, 10, 15)

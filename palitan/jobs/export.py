@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from palitan.defaults import REPORT_DAYS
 from palitan.operators import reports
 from palitan.operators.monthly import deflated_months
-from palitan.operators.series import fill_calendar, quotes_through
+from palitan.operators.series import by_pair, fill_calendar, quotes_through
 from palitan.operators.trend import trend_horizon, trend_mart
 from palitan.operators.volatility import volatility_mart
 from palitan.runtime import cached, run_together
+from palitan.sources.tables import CROSS_RATES, MARTS, REAL_RATE_MART, TREND_MART, VOLATILITY_MART
+from palitan.sources.warehouse import Warehouse
 
 # Options under which each format gives back exactly what was written.
 FORMATS = {
@@ -39,6 +41,7 @@ class Dataset:
     symbol: str
     day: str
     rate: str
+    measure: str = "NULL"
 
 
 MONTHLY_SUMMARY = Dataset(
@@ -48,6 +51,7 @@ MONTHLY_SUMMARY = Dataset(
     symbol="currency_pair",
     day="month",
     rate="avg_rate",
+    measure="avg_volatility",
 )
 RECENT_DAILY_RATES = Dataset(
     "recent_daily_rates",
@@ -57,6 +61,7 @@ RECENT_DAILY_RATES = Dataset(
     symbol="currency_pair",
     day="rate_date",
     rate="rate",
+    measure="avg_30d",
 )
 RECENT_REAL_RATES = Dataset(
     "recent_real_rates",
@@ -65,6 +70,7 @@ RECENT_REAL_RATES = Dataset(
     symbol="currency_pair",
     day="month",
     rate="nominal_rate",
+    measure="real_rate",
 )
 LATEST_CROSS_RATES = Dataset(
     "latest_cross_rates",
@@ -84,26 +90,28 @@ def export_report(
     as_of: date,
     file_format: str = "parquet",
 ) -> None:
-    """Write each dataset in reading order to a folder of its name, replacing an earlier one."""
-    options = _options(file_format)
-
-    def write(dataset: Dataset, rows: DataFrame) -> None:
-        rows.write.save(f"{out_dir}/{dataset.name}", file_format, mode="overwrite", **options)
-
-    # A pair stays in one partition from here on, so sorting within partitions orders its rows.
+    """Build the datasets from raw tables, and write them as :func:`export_stored` does."""
     with cached(quotes_through(loads, as_of)) as quotes:
         series = fill_calendar(quotes, as_of)
         recent = fill_calendar(quotes, as_of, trend_horizon(as_of - timedelta(days=REPORT_DAYS)))
-        summary = reports.monthly_summary(volatility_mart(series))
-        daily = reports.recent_daily_rates(trend_mart(recent))
-        real = reports.recent_real_rates(deflated_months(series, cpi))
-        ordered = {
-            MONTHLY_SUMMARY: summary.sortWithinPartitions("currency_pair", "month"),
-            RECENT_DAILY_RATES: daily.sortWithinPartitions("currency_pair", F.desc("rate_date")),
-            RECENT_REAL_RATES: real.sortWithinPartitions("currency_pair", F.desc("month")),
-            LATEST_CROSS_RATES: reports.latest_cross_rates(cross_rates).orderBy("base_currency"),
-        }
-        run_together(loads.sparkSession, *(partial(write, *entry) for entry in ordered.items()))
+        marts = trend_mart(recent), volatility_mart(series), deflated_months(series, cpi)
+        _write_datasets(*marts, cross_rates, out_dir, file_format)
+
+
+def export_stored(warehouse: Warehouse, out_dir: str, file_format: str = "parquet") -> None:
+    """Write each dataset in reading order to a folder of its name, replacing an earlier one.
+
+    The datasets come from the stored marts, so they show what was last refreshed and checked.
+    """
+    warehouse.require_whole(*MARTS, CROSS_RATES)
+    _write_datasets(
+        warehouse.read(TREND_MART),
+        by_pair(warehouse.read(VOLATILITY_MART)),
+        warehouse.read_with_origin(REAL_RATE_MART),
+        warehouse.read_newest(CROSS_RATES),
+        out_dir,
+        file_format,
+    )
 
 
 def read_dataset(
@@ -124,12 +132,38 @@ def manifest(spark: SparkSession, out_dir: str, file_format: str = "parquet") ->
             F.expr(f"min({dataset.day}) AS first_date"),
             F.expr(f"max({dataset.day}) AS last_date"),
             F.expr(f"CAST(sum({dataset.rate}) AS DECIMAL(38, 4)) AS rate_sum"),
+            F.expr(f"round(double(sum({dataset.measure})), 6) AS measure_sum"),
         )
         for dataset in DATASETS
     )
     return reduce(DataFrame.unionByName, entries)
 
 
+def _write_datasets(
+    trend: DataFrame,
+    volatility: DataFrame,
+    months: DataFrame,
+    cross_rates: DataFrame,
+    out_dir: str,
+    file_format: str,
+) -> None:
+    """``volatility`` must be partitioned by pair, as the other marts are once they are ranked."""
+    options = _options(file_format)
+
+    def write(dataset: Dataset, rows: DataFrame) -> None:
+        rows.write.save(f"{out_dir}/{dataset.name}", file_format, mode="overwrite", **options)
+
+    summary = reports.monthly_summary(volatility)
+    daily, real = reports.recent_daily_rates(trend), reports.recent_real_rates(months)
+    ordered = {
+        MONTHLY_SUMMARY: summary.sortWithinPartitions("currency_pair", "month"),
+        RECENT_DAILY_RATES: daily.sortWithinPartitions("currency_pair", F.desc("rate_date")),
+        RECENT_REAL_RATES: real.sortWithinPartitions("currency_pair", F.desc("month")),
+        LATEST_CROSS_RATES: reports.latest_cross_rates(cross_rates).orderBy("base_currency"),
+    }
+    run_together(trend.sparkSession, *(partial(write, *entry) for entry in ordered.items()))
+
+
 def _options(file_format: str) -> Mapping[str, str]:
     if file_format not in FORMATS:
         raise ValueError(f"unknown format {file_format!r}; choose from {', '.join(FORMATS)}")

@@ -2,7 +2,8 @@
 
 Each function takes a session and the folder, as described in :mod:`palitan.sources.inputs`, and
 returns a DataFrame. Plans that run a job do so in a temporary warehouse and never change their
-input. A ``*_sql`` module states the results of its neighbour in DuckDB SQL, for the tests.
+input. A plan with an ``as_of`` reports on today unless it is given a day. A ``*_sql`` module states
+the results of its neighbour in DuckDB SQL, for the tests.
 """
 
 import importlib

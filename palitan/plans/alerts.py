@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from palitan.defaults import ALERT_THRESHOLD_PCT, REPORT_DATE
+from palitan.clock import today
+from palitan.defaults import ALERT_THRESHOLD_PCT
 from palitan.operators import alerts, exposure
 from palitan.operators.trend import latest_trend
 from palitan.plans.common import read_quotes, read_series
@@ -15,45 +16,51 @@ from palitan.sources.inputs import ALERT_RULES, CONTRACTS, RATE_LOADS
 def daily_alert_check(
     spark: SparkSession,
     data_dir: str,
-    as_of: date = REPORT_DATE,
+    as_of: date | None = None,
     threshold_pct: float = ALERT_THRESHOLD_PCT,
 ) -> DataFrame:
     """Whether each pair moved by the threshold since yesterday, with the alert's wording."""
+    as_of = as_of or today()
     return alerts.daily_alert_check(RATE_LOADS.read(spark, data_dir), as_of, threshold_pct)
 
 
 def alert_history(
     spark: SparkSession,
     data_dir: str,
-    as_of: date = REPORT_DATE,
+    as_of: date | None = None,
     threshold_pct: float = ALERT_THRESHOLD_PCT,
 ) -> DataFrame:
     """The daily check replayed for every pair and quoted date."""
+    as_of = as_of or today()
     return alerts.alert_history(read_quotes(spark, data_dir, as_of), threshold_pct)
 
 
 def alert_threshold_sweep(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """How often each selectable threshold would have fired for each pair."""
+    as_of = as_of or today()
     return alerts.threshold_sweep(read_quotes(spark, data_dir, as_of), as_of)
 
 
-def subscriber_alerts(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def subscriber_alerts(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Every user's own threshold applied to the history of their pair."""
+    as_of = as_of or today()
     rules = spread(ALERT_RULES.read(spark, data_dir), "rule_id")
     return alerts.subscriber_alerts(rules, read_series(spark, data_dir, as_of))
 
 
-def due_notifications(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def due_notifications(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The users to notify today, because their pair moved by their own threshold."""
+    as_of = as_of or today()
     latest = latest_trend(RATE_LOADS.read(spark, data_dir), as_of)
     return alerts.due_notifications(ALERT_RULES.read(spark, data_dir), latest)
 
 
 def alert_contract_impact(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """For every past alert, the contracts and exporters it hit and the pesos it moved."""
+    as_of = as_of or today()
     contracts = CONTRACTS.read(spark, data_dir)
     return exposure.alert_impact(alert_history(spark, data_dir, as_of), contracts)

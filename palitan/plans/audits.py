@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from palitan.defaults import REPORT_DATE
+from palitan.clock import today
 from palitan.operators import quality, reconcile, revisions, series, sketches, timeliness
 from palitan.plans.common import read_quotes
 from palitan.sources.inputs import CROSS_RATES, HOME_CPI, RATE_LOADS
@@ -16,24 +16,28 @@ def warehouse_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.raw_table_status(*tables)
 
 
-def quality_report(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def quality_report(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The declared checks, run on the staged series and the three marts."""
+    as_of = as_of or today()
     loads, cpi = RATE_LOADS.read(spark, data_dir), HOME_CPI.read(spark, data_dir)
     return quality.quality_report(quality.built_relations(loads, cpi, as_of))
 
 
-def raw_quality_report(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def raw_quality_report(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Per source, what cleaning has to remove from the raw log."""
+    as_of = as_of or today()
     return quality.raw_quality_report(RATE_LOADS.read(spark, data_dir), as_of)
 
 
-def series_coverage(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def series_coverage(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Each pair's date bounds, staleness and gaps, to decide what needs a backfill."""
+    as_of = as_of or today()
     return quality.series_coverage(read_quotes(spark, data_dir, as_of), as_of)
 
 
-def suspect_quotes(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def suspect_quotes(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Valid quotes that lie far from their neighbours, such as slipped decimal points."""
+    as_of = as_of or today()
     quotes = series.staged_rates(RATE_LOADS.read(spark, data_dir), as_of, fill=False)
     return quality.suspect_quotes(series.with_ticks(quotes))
 
@@ -49,9 +53,10 @@ def monthly_mean_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def cross_rate_reconciliation(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """Every stored cross rate against the same currency's daily series."""
+    as_of = as_of or today()
     cross_rates, quotes = CROSS_RATES.read(spark, data_dir), read_quotes(spark, data_dir, as_of)
     return reconcile.cross_rate_reconciliation(cross_rates, quotes, as_of)
 
@@ -62,9 +67,10 @@ def rate_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_end_restatements(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """Each month-end rate as it was known at the close, beside the rate after all revisions."""
+    as_of = as_of or today()
     return timeliness.month_end_restatements(RATE_LOADS.read(spark, data_dir), as_of)
 
 

@@ -5,9 +5,8 @@ reads views named after the input tables. DuckDB divides decimals in floating po
 results are worked out on 128-bit integers in units of 0.0001.
 """
 
-from palitan.defaults import REPORT_DATE
-
-TODAY = f"DATE '{REPORT_DATE}'"
+# The day for which the SQL states the plans' results.
+TODAY = "DATE '2025-10-15'"
 BY_DATE = "PARTITION BY currency_pair ORDER BY rate_date"
 MONTH = "date_trunc('month', rate_date)::DATE"
 

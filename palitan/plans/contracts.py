@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from palitan.defaults import REPORT_DATE
+from palitan.clock import today
 from palitan.operators import exposure, sketches, valuation
 from palitan.operators.trend import latest_trend
 from palitan.plans.common import read_series
@@ -12,52 +12,68 @@ from palitan.runtime import spread
 from palitan.sources.inputs import CONTRACTS, RATE_LOADS
 
 
-def contract_valuation(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def contract_valuation(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Every contract at the current rate, the 30-day mean and the year's low and high."""
+    as_of = as_of or today()
     contracts = CONTRACTS.read(spark, data_dir).select("contract_id", "currency_pair", "amount")
     latest = latest_trend(RATE_LOADS.read(spark, data_dir), as_of)
     return valuation.with_current_values(contracts, latest).drop("amount")
 
 
 def contract_historical_value(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """Every contract at the rates of its signing and payment days, with the exchange gain."""
+    as_of = as_of or today()
     history = valuation.RateHistory(read_series(spark, data_dir, as_of))
     return valuation.historical_values(CONTRACTS.read(spark, data_dir), history, as_of)
 
 
 def contract_margin_erosion(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """How far rate swings cut each contract's margin while it was open."""
+    as_of = as_of or today()
     history = valuation.RateHistory(read_series(spark, data_dir, as_of))
     contracts = spread(CONTRACTS.read(spark, data_dir), "contract_id")
     return valuation.margin_erosion(contracts, history, as_of)
 
 
-def contract_break_even(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def contract_break_even(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """How far the rate may fall before each open contract stops covering its cost."""
+    as_of = as_of or today()
     latest = latest_trend(RATE_LOADS.read(spark, data_dir), as_of)
     return exposure.break_even(CONTRACTS.read(spark, data_dir), latest, as_of)
 
 
-def exporter_exposure(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def exporter_exposure(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Each exporter's open contracts in pesos, with the pair that weighs most."""
+    as_of = as_of or today()
     latest = latest_trend(RATE_LOADS.read(spark, data_dir), as_of)
     return exposure.exporter_exposure(CONTRACTS.read(spark, data_dir), latest, as_of)
 
 
+def exporter_monthly_revaluation(
+    spark: SparkSession, data_dir: str, as_of: date | None = None
+) -> DataFrame:
+    """Each exporter's month-end close, with the realised and the unrealised exchange gain."""
+    as_of = as_of or today()
+    series = read_series(spark, data_dir, as_of)
+    return valuation.monthly_revaluation(CONTRACTS.read(spark, data_dir), series, as_of)
+
+
 def exporter_value_at_risk(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """What each exporter's open contracts could lose in 30 days, going by the past year."""
+    as_of = as_of or today()
     contracts, loads = CONTRACTS.read(spark, data_dir), RATE_LOADS.read(spark, data_dir)
     return exposure.value_at_risk(contracts, loads, as_of)
 
 
 def approx_contract_quantiles(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """The distribution of contract values in pesos, per pair and for the whole book."""
+    as_of = as_of or today()
     return sketches.contract_quantiles(contract_valuation(spark, data_dir, as_of))

@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from palitan.defaults import FIRST_HISTORY_YEAR, REPORT_DATE
+from palitan.clock import today
+from palitan.defaults import FIRST_HISTORY_YEAR
 from palitan.jobs import ingest, load
 from palitan.operators import reports, validate
 from palitan.plans.common import (
@@ -73,9 +74,10 @@ def backfill_history(
     spark: SparkSession,
     data_dir: str,
     start: date = date(FIRST_HISTORY_YEAR, 1, 1),
-    end: date = REPORT_DATE,
+    end: date | None = None,
 ) -> DataFrame:
     """The rate table after a backfill from history payloads, with what became of each row."""
+    end = end or today()
     warehouse = starting_warehouse(spark, data_dir, RATES)
     report = ingest.backfill(landed_documents(spark, data_dir), warehouse, start, end)
     return warehouse.read_outcomes(RATES, report.load_id)
@@ -95,8 +97,9 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ingest_and_refresh(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def ingest_and_refresh(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The daily run from end to end, shown by the main measures of the marts that it wrote."""
+    as_of = as_of or today()
     warehouse = starting_warehouse(spark, data_dir, *RAW_TABLES)
     ingest.daily_run(landed_documents(spark, data_dir), warehouse, as_of)
     trend, volatility = warehouse.read(TREND_MART), warehouse.read(VOLATILITY_MART)

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from palitan.defaults import REPORT_DATE
+from palitan.clock import today
 from palitan.operators import comovement, moves, sketches, volatility
 from palitan.plans.common import read_quotes, read_series
 from palitan.plans.marts import volatility_mart
@@ -12,53 +12,62 @@ from palitan.sources.inputs import RATE_LOADS
 
 
 def implied_dollar_rates(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """Every pair restated against the dollar."""
+    as_of = as_of or today()
     return moves.implied_dollar_rates(read_series(spark, data_dir, as_of))
 
 
-def top_daily_movers(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def top_daily_movers(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The five pairs that moved most on each day."""
+    as_of = as_of or today()
     return moves.top_daily_movers(read_quotes(spark, data_dir, as_of))
 
 
-def yearly_drawdown(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def yearly_drawdown(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The worst fall of each rate within each year."""
+    as_of = as_of or today()
     return moves.yearly_drawdown(read_series(spark, data_dir, as_of))
 
 
-def rate_swings(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def rate_swings(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The peaks and troughs between swings of five percent."""
+    as_of = as_of or today()
     return moves.rate_swings(read_quotes(spark, data_dir, as_of))
 
 
-def regime_spells(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def regime_spells(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """How long each pair's calm and turbulent stretches lasted."""
+    as_of = as_of or today()
     return volatility.regime_spells(volatility_mart(spark, data_dir, as_of))
 
 
-def ewma_volatility(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def ewma_volatility(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Exponentially weighted volatility of returns, comparable across pairs."""
+    as_of = as_of or today()
     return volatility.ewma_volatility(read_quotes(spark, data_dir, as_of))
 
 
 def approx_move_quantiles(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """The distribution of move sizes across all pairs in each year."""
+    as_of = as_of or today()
     return sketches.move_quantiles(read_quotes(spark, data_dir, as_of))
 
 
 def closest_moving_pairs(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """For every pair, the three others that moved most like it over the past year."""
+    as_of = as_of or today()
     vectors = comovement.return_vectors(RATE_LOADS.read(spark, data_dir), as_of)
     return comovement.closest_peers(vectors)
 
 
-def currency_blocs(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def currency_blocs(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Groups of currencies that move together, directly or through others."""
+    as_of = as_of or today()
     vectors = comovement.return_vectors(RATE_LOADS.read(spark, data_dir), as_of)
     return comovement.currency_blocs(vectors)

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from palitan.defaults import REPORT_DATE
+from palitan.clock import today
 from palitan.jobs import load, refresh
 from palitan.operators import monthly, series, trend, volatility
 from palitan.plans.common import read_quotes, read_series, stored_marts
@@ -21,67 +21,78 @@ def deduped_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.current_rates(RATE_LOADS.read(spark, data_dir))
 
 
-def staged_rates(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def staged_rates(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """One gapless daily series per pair, with the source of each day."""
+    as_of = as_of or today()
     return series.staged_rates(RATE_LOADS.read(spark, data_dir), as_of)
 
 
-def quoted_rates(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def quoted_rates(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The staged series without its filled days, for uses that must not see a carried rate."""
+    as_of = as_of or today()
     return series.staged_rates(RATE_LOADS.read(spark, data_dir), as_of, fill=False)
 
 
-def trend_mart(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def trend_mart(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Daily rolling means, yearly range and percent changes of every pair."""
+    as_of = as_of or today()
     return trend.trend_mart(read_series(spark, data_dir, as_of))
 
 
-def volatility_mart(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def volatility_mart(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Daily rolling volatility, its regime and the log return of every pair."""
+    as_of = as_of or today()
     return volatility.volatility_mart(read_series(spark, data_dir, as_of))
 
 
-def real_rate_mart(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def real_rate_mart(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The monthly nominal and inflation-adjusted rate of every pair."""
+    as_of = as_of or today()
     cpi = HOME_CPI.read(spark, data_dir)
     return monthly.real_rate_mart(read_series(spark, data_dir, as_of), cpi)
 
 
 def real_rate_base_month(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, base_month: date = BASE_MONTH
+    spark: SparkSession, data_dir: str, as_of: date | None = None, base_month: date = BASE_MONTH
 ) -> DataFrame:
     """The real-rate mart of the pairs that have the base month, rebased to it."""
+    as_of = as_of or today()
     cpi = HOME_CPI.read(spark, data_dir)
     return monthly.rebased_real_rates(read_series(spark, data_dir, as_of), cpi, base_month)
 
 
 def real_rate_cpi_differential(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """Monthly rates adjusted for both home and foreign inflation."""
+    as_of = as_of or today()
     home, abroad = HOME_CPI.read(spark, data_dir), FOREIGN_CPI.read(spark, data_dir)
     return monthly.inflation_differential(RATE_LOADS.read(spark, data_dir), home, abroad, as_of)
 
 
-def trading_day_metrics(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def trading_day_metrics(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Trend and volatility over quoted days only."""
+    as_of = as_of or today()
     return volatility.trading_day_metrics(read_quotes(spark, data_dir, as_of))
 
 
-def running_year_range(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def running_year_range(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The year-to-date low and high of every pair on every day, without looking ahead."""
+    as_of = as_of or today()
     return trend.running_year_range(read_series(spark, data_dir, as_of))
 
 
-def refresh_marts(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def refresh_marts(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Build and store the three marts, and give control totals of what was stored."""
+    as_of = as_of or today()
     return refresh.control_totals(stored_marts(spark, data_dir, as_of))
 
 
 def incremental_mart_refresh(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """Store the trend mart, load the waiting rate records, and list the mart rows that change."""
+    as_of = as_of or today()
     warehouse = Warehouse.temporary(spark)
     with cached(series.by_pair(deduped_rates(spark, data_dir))) as rates:
         old_mart = trend.trend_mart(series.fill_calendar(series.with_ticks(rates), as_of))

@@ -1,72 +1,84 @@
 """Forecasts and other fitted models."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from palitan.defaults import REPORT_DATE
+from palitan.clock import today
 from palitan.models import alert_risk, bands, basket, clusters, eras, forecast, garch, seasonal
 from palitan.plans.common import read_quotes, read_series
 from palitan.plans.marts import volatility_mart
 from palitan.sources.inputs import CONTRACTS
 
-# The alert model learns from the quotes before this day and scores the rest.
-TRAINING_CUTOFF = date(2025, 7, 1)
 
-
-def rate_forecast(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def rate_forecast(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Every pair's rate over the next 30 days, from a mean-reverting model."""
+    as_of = as_of or today()
     models = forecast.fit_models(read_series(spark, data_dir, as_of), as_of)
     return forecast.rate_forecast(models, as_of)
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def forecast_backtest(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The forecast's error at past month ends, beside that of assuming no change."""
+    as_of = as_of or today()
     return forecast.backtest(read_series(spark, data_dir, as_of))
 
 
 def contract_forecast_value(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """Every unpaid contract at the rate forecast for its payment day."""
+    as_of = as_of or today()
     models = forecast.fit_models(read_series(spark, data_dir, as_of), as_of)
     return forecast.contract_forecast(CONTRACTS.read(spark, data_dir), models, as_of)
 
 
 def alert_risk_model(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession, data_dir: str, as_of: date | None = None, cutoff: date | None = None
 ) -> DataFrame:
-    """For each quote from the cut-off on, the chance given beforehand that it would alert."""
+    """For each quote since the last quarter began, the chance given beforehand of an alert."""
+    as_of = as_of or today()
+    cutoff = cutoff or _quarter_start(_quarter_start(as_of) - timedelta(days=1))
     return alert_risk.alert_risk(read_quotes(spark, data_dir, as_of), cutoff)
 
 
-def garch_volatility(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def garch_volatility(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """A volatility-clustering model of every pair, and the volatility of its next quote."""
+    as_of = as_of or today()
     return garch.garch_volatility(read_quotes(spark, data_dir, as_of))
 
 
-def basket_weights(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def basket_weights(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The mix of dollar, euro, yen and pound that each other currency follows."""
+    as_of = as_of or today()
     return basket.basket_weights(read_quotes(spark, data_dir, as_of))
 
 
-def cluster_pairs(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def cluster_pairs(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Pairs in five risk profiles, by size of moves, drift and frequency of alerts."""
+    as_of = as_of or today()
     return clusters.cluster_profiles(clusters.risk_profiles(read_quotes(spark, data_dir, as_of)))
 
 
-def learned_regimes(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def learned_regimes(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Each pair's own bands of low, moderate and high volatility."""
+    as_of = as_of or today()
     return bands.learned_regimes(volatility_mart(spark, data_dir, as_of))
 
 
-def level_shifts(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def level_shifts(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Each pair's monthly history in eras of a steady level."""
+    as_of = as_of or today()
     return eras.level_shifts(read_series(spark, data_dir, as_of))
 
 
 def seasonal_decomposition(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """Each pair's monthly rate as trend, yearly season and remainder."""
+    as_of = as_of or today()
     return seasonal.seasonal_decomposition(read_series(spark, data_dir, as_of))
+
+
+def _quarter_start(day: date) -> date:
+    return date(day.year, day.month - (day.month - 1) % 3, 1)

@@ -4,66 +4,68 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from palitan.defaults import (
-    ALERT_THRESHOLD_PCT,
-    FIRST_CHART_YEAR,
-    REPORT_DATE,
-    REPORT_DAYS,
-    REPORT_MONTHS,
-)
-from palitan.jobs import export
+from palitan.clock import today
+from palitan.defaults import ALERT_THRESHOLD_PCT, FIRST_CHART_YEAR, REPORT_DAYS, REPORT_MONTHS
+from palitan.jobs import export, ingest, load, publish
+from palitan.jobs.serve import Dashboard
 from palitan.operators import monthly, reports, trend, volatility
-from palitan.plans.common import read_series, stored_marts
+from palitan.plans.common import landed_documents, read_series, starting_warehouse, stored_marts
 from palitan.plans.marts import volatility_mart
 from palitan.runtime import scratch_folder
-from palitan.sources.inputs import CROSS_RATES, HOME_CPI, RATE_LOADS
-from palitan.sources.tables import REAL_RATE_MART, TREND_MART, VOLATILITY_MART
+from palitan.sources.inputs import CONTRACTS, CROSS_RATES, HOME_CPI, RATE_LOADS
+from palitan.sources.tables import RAW_TABLES, REAL_RATE_MART, TREND_MART, VOLATILITY_MART
 
 
 def kpi_snapshot(
     spark: SparkSession,
     data_dir: str,
-    as_of: date = REPORT_DATE,
+    as_of: date | None = None,
     threshold_pct: float = ALERT_THRESHOLD_PCT,
 ) -> DataFrame:
     """The metric cards and the alert banner of every pair."""
+    as_of = as_of or today()
     latest = trend.latest_trend(RATE_LOADS.read(spark, data_dir), as_of)
     return reports.kpi_snapshot(latest, threshold_pct)
 
 
-def monthly_summary(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def monthly_summary(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The monthly mean, low, high and average volatility of every pair."""
+    as_of = as_of or today()
     return reports.monthly_summary(volatility_mart(spark, data_dir, as_of))
 
 
 def six_month_volatility(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """Monthly rates with their six-month rolling volatility and regime."""
+    as_of = as_of or today()
     return volatility.six_month_volatility(read_series(spark, data_dir, as_of))
 
 
 def recent_daily_rates(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, n_rows: int = REPORT_DAYS
+    spark: SparkSession, data_dir: str, as_of: date | None = None, n_rows: int = REPORT_DAYS
 ) -> DataFrame:
     """The newest trend rows of every pair."""
+    as_of = as_of or today()
     first_day = as_of - timedelta(days=n_rows)
     recent = trend.trend_since(RATE_LOADS.read(spark, data_dir), first_day, as_of)
     return reports.recent_daily_rates(recent, n_rows)
 
 
 def recent_real_rates(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, n_rows: int = REPORT_MONTHS
+    spark: SparkSession, data_dir: str, as_of: date | None = None, n_rows: int = REPORT_MONTHS
 ) -> DataFrame:
     """The newest real-rate rows of every pair."""
+    as_of = as_of or today()
     since = (as_of - timedelta(days=31 * n_rows)).replace(day=1)
     series = read_series(spark, data_dir, as_of, since)
     months = monthly.deflated_months(series, HOME_CPI.read(spark, data_dir))
     return reports.recent_real_rates(months, n_rows)
 
 
-def latest_rates(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def latest_rates(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The newest real quote of every pair, where it came from and how old it is."""
+    as_of = as_of or today()
     return reports.latest_rates(RATE_LOADS.read(spark, data_dir), as_of)
 
 
@@ -75,11 +77,12 @@ def latest_cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def trend_overlay(
     spark: SparkSession,
     data_dir: str,
-    as_of: date = REPORT_DATE,
+    as_of: date | None = None,
     years: tuple[int, int] | None = None,
     show_real_rate: bool = True,
 ) -> DataFrame:
     """Store the marts and read the chart's series from them, for a range of years."""
+    as_of = as_of or today()
     first, last = years or (FIRST_CHART_YEAR, as_of.year)
     warehouse = stored_marts(spark, data_dir, as_of)
     return reports.trend_overlay(
@@ -91,9 +94,30 @@ def trend_overlay(
     )
 
 
-def export_report(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def export_report(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Export the report to a temporary folder and give the manifest of what was written."""
+    as_of = as_of or today()
     out_dir = scratch_folder(spark, "report")
     tables = (source.read(spark, data_dir) for source in (RATE_LOADS, HOME_CPI, CROSS_RATES))
     export.export_report(*tables, out_dir, as_of)
-    return export.manifest(spark, out_dir)
+    return export.manifest(spark, out_dir).drop("measure_sum")
+
+
+def load_and_publish(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """Load all waiting records, refresh, check and export the marts, and give the manifest."""
+    as_of = as_of or today()
+    warehouse = starting_warehouse(spark, data_dir, *RAW_TABLES)
+    feeds = (load.RATE_FEED, load.CROSS_RATE_FEED, load.CPI_FEED)
+    records = {feed: feed.records.read(spark, data_dir) for feed in feeds}
+    return publish.load_and_publish(records, warehouse, scratch_folder(spark, "report"), as_of)
+
+
+def serve_dashboard(
+    spark: SparkSession, data_dir: str, as_of: date | None = None, pair: str | None = None
+) -> DataFrame:
+    """Do the daily run, then sum up each pair's dashboard as served from the stored tables."""
+    as_of = as_of or today()
+    warehouse = starting_warehouse(spark, data_dir, *RAW_TABLES)
+    ingest.daily_run(landed_documents(spark, data_dir), warehouse, as_of)
+    dashboard = Dashboard(warehouse, (FIRST_CHART_YEAR, as_of.year), pair=pair)
+    return dashboard.overview(CONTRACTS.read(spark, data_dir))

@@ -3,18 +3,19 @@
 from collections.abc import Callable
 from datetime import date
 from functools import partial
+from itertools import chain, zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from palitan.defaults import REPORT_DATE
+from palitan.clock import today
 from palitan.operators.valuation import RateHistory
 from palitan.plans.common import landed_documents, read_series, stack_rate_tables
 from palitan.sources import tables
 from palitan.sources.inputs import CONTRACTS, DOCUMENTS, RATE_LOADS, RATE_RECORDS, Input
 from palitan.sources.warehouse import Warehouse
 from palitan.streaming import bookings, monitors, rates
-from palitan.streaming.runner import replay
+from palitan.streaming.runner import Inbox, replay
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,16 +37,34 @@ def stream_load_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(records, RATE_RECORDS, "record_id", rates.stream_load).read(tables.RATES)
 
 
-def stream_latest_kpis(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def stream_corrected_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rate table after documents and records have streamed in and all runs were replayed."""
+    warehouse, documents = Warehouse.temporary(spark), landed_documents(spark, data_dir)
+    landed, sent = Inbox(spark, DOCUMENTS), Inbox(spark, RATE_RECORDS)
+    side_by_side = zip_longest(
+        landed.deliveries(documents, "run_id", 2),
+        sent.deliveries(RATE_RECORDS.read(spark, data_dir), "record_id", 2),
+    )
+    for _ in chain(side_by_side, landed.deliveries(documents, "run_id", 2)):
+        rates.stream_corrected_rates(landed.stream, sent.stream, warehouse).awaitTermination()
+    return warehouse.read_with_origin(tables.RATES).selectExpr(
+        *("rate_date", "currency_pair", "rate", "source", "loaded_at"),
+        "IF(run_id IS NULL, 'record', 'document') AS origin",
+    )
+
+
+def stream_latest_kpis(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Every pair's metric cards after the log of loads has streamed in."""
+    as_of = as_of or today()
     loads, job = RATE_LOADS.read(spark, data_dir), partial(rates.stream_cards, as_of=as_of)
     return _replayed(loads, RATE_LOADS, "loaded_at", job).read(tables.CARDS).drop("rate_date")
 
 
 def stream_contract_bookings(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """The booked totals per pair and month after the contracts have streamed in."""
+    as_of = as_of or today()
     history = RateHistory(read_series(spark, data_dir, as_of))
     job = partial(bookings.stream_bookings, history=history)
     contracts = CONTRACTS.read(spark, data_dir)

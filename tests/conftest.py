@@ -3,11 +3,13 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from palitan.clock import fix_today
 from palitan.operators import lookup
 from palitan.session import build_session
 from palitan.sources.warehouse import Warehouse
 from tests.support.awkward import write_awkward_tables
 from tests.support.compare import Sql
+from tests.support.rows import REPORT_DATE
 
 AWKWARD = "awkward"
 
@@ -26,6 +28,11 @@ def pytest_generate_tests(metafunc):
         metafunc.parametrize("data_dir", names, indirect=True, scope="session")
 
 
+@pytest.fixture(autouse=True)
+def fixed_day():
+    fix_today(REPORT_DATE)
+
+
 @pytest.fixture(scope="session")
 def spark():
     # The zone is far from UTC on purpose: no result may depend on it.

@@ -6,9 +6,8 @@ from datetime import UTC, date, datetime, time, timedelta
 
 import pyarrow.parquet as pq
 
-from palitan.defaults import REPORT_DATE
 from palitan.sources import inputs
-from tests.support.rows import arrow_table
+from tests.support.rows import REPORT_DATE, arrow_table
 
 SOURCES = ("bsp_rerb", "bsp_rerb", "frankfurter", "bsp_table12", "manual")
 PAIRS = ("USD/PHP", "USD/PHP", "EUR/PHP", "JPY/PHP", "TIE/PHP", "BIG/PHP", "NEW/PHP", "usd/php")

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from palitan.sources.inputs import RATE_LOADS, Input
 
+# The day on which the test tables end.
+REPORT_DATE = date(2025, 10, 15)
+
 _COLUMN = re.compile(r"(\w+) (\w+)(?:\((\d+),(\d+)\))?")
 _TYPES = {
     "bigint": pa.int64(),

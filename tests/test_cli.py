@@ -49,7 +49,7 @@ def test_a_day_of_commands(spark, palitan, saved, warehouse, tmp_path, capsys, c
     assert "Peso weakened by 2.00%" in capsys.readouterr().out
     assert palitan("status", *TODAY) == 0
     assert "57.1200" in capsys.readouterr().out
-    assert palitan("export", tmp_path / "report", "--format", "csv", *TODAY) == 0
+    assert palitan("export", tmp_path / "report", "--format", "csv") == 0
     assert manifest(spark, str(tmp_path / "report"), "csv").count() == 3
 
     untracked = (1, "2024-01-01", "XTS/PHP", 2.0, "manual", "2024-01-02")
@@ -67,6 +67,22 @@ def test_a_day_of_commands(spark, palitan, saved, warehouse, tmp_path, capsys, c
     assert tuples(warehouse.read(tables.BOOKINGS)) == [("XTS/PHP", date(2024, 1, 1), 1, 0, 20)]
     assert palitan("compact") == 0
 
+    capsys.readouterr()
+    assert palitan("dashboard", "--pair", "XTS/PHP", "--contracts", contracts) == 0
+    shown = capsys.readouterr().out
+    assert "20.00" in shown and "USD/PHP" not in shown
+
+
+def test_a_stream_with_corrections_and_its_report(spark, palitan, saved, tmp_path):
+    page = (1, 1, "daily_html", "USD/PHP", "2024-01-02", quote_page("2024-01-02", 5.6))
+    records = saved(inputs.RATE_RECORDS, [(1, "2024-01-02", "USD/PHP", 56, "manual", "2024-01-03")])
+    documents = saved(inputs.DOCUMENTS, [page])
+    assert palitan("stream", "ingest", documents, "--corrections", records) == 0
+    index = saved(inputs.CPI_RECORDS, [(1, "2024-01-01", 112.0, None, None, "2024-01-03")])
+    assert palitan("publish", tmp_path / "report", "--cpi", index, *TODAY) == 0
+    sums = tuples(manifest(spark, str(tmp_path / "report")), "dataset", "rate_sum", "measure_sum")
+    assert sums[1:] == [("recent_daily_rates", 56, 56), ("recent_real_rates", 56, 50)]
+
 
 @pytest.mark.parametrize(
     ("command", "complaint"),

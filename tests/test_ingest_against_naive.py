@@ -5,15 +5,25 @@ from datetime import date
 
 import pytest
 
-from palitan.defaults import REPORT_DATE
 from palitan.operators import extract
-from palitan.plans import alerts_sql, common_sql, documents, loading, marts_sql, streams
+from palitan.plans import (
+    alerts_sql,
+    common_sql,
+    contracts_sql,
+    documents,
+    loading,
+    loading_sql,
+    marts_sql,
+    reports,
+    reports_sql,
+    streams,
+)
 from palitan.plans.common import damaged_documents
 from palitan.runtime import cached
-from palitan.sources.inputs import RATE_LOADS
+from palitan.sources.inputs import CROSS_RATES, RATE_LOADS
 from tests.support import naive_ingest
 from tests.support.compare import Sql, assert_same_rows, tuples
-from tests.support.rows import arrow_table
+from tests.support.rows import REPORT_DATE, arrow_table
 
 FIELD_OF_COLUMN = {"currency_pair": "symbol", "base_currency": "symbol", "php_rate": "rate"}
 REJECT_COLUMNS = "doc_id run_id fetched_at kind row_pos cell_pos label cell reject_reason".split()
@@ -186,3 +196,33 @@ def test_streamed_alerts(spark, data_dir, ingested):
     on_every_date = alerts_sql.alerts_on("SELECT currency_pair, rate_date FROM rates")
     expected = Sql(data_dir, fx_daily=rates).table(on_every_date)
     assert_same_rows(streams.stream_alerts(spark, data_dir), expected)
+
+
+def test_corrected_rates(spark, data_dir, sql, ingested):
+    winners = {key: (*values, "document") for key, values in ingested["fx_daily"].items()}
+    for day, pair, *values in map(dict.values, sql.dicts(loading_sql.LAST_ACCEPTED_RATES)):
+        if (day, pair) not in winners or values[2] >= winners[day, pair][2]:
+            winners[day, pair] = (*values, "record")
+    assert_same_rows(streams.stream_corrected_rates(spark, data_dir), rows_of(winners))
+
+
+def test_served_dashboard(spark, data_dir, ingested, stored):
+    merged = {
+        source.name: arrow_table(source, rows_of(stored[source.name] | ingested[source.name]))
+        for source in (RATE_LOADS, CROSS_RATES)
+    }
+    expected = Sql(data_dir, **merged).table(
+        f"""SELECT k.* EXCLUDE (rate_date, direction), vol_30d, php_rate AS board_rate,
+                   coalesce(chart_rows, 0) AS chart_rows, chart_real_sum,
+                   coalesce(n_contracts, 0) AS n_contracts, value_now, year_swing
+            FROM ({reports_sql.KPI_SNAPSHOT}) k
+            JOIN ({marts_sql.VOLATILITY_MART}) USING (currency_pair, rate_date)
+            LEFT JOIN (SELECT currency_pair, count(*) chart_rows, sum(real_rate) chart_real_sum
+                       FROM ({reports_sql.TREND_OVERLAY}) GROUP BY ALL) USING (currency_pair)
+            LEFT JOIN (SELECT currency_pair, count(*) n_contracts, sum(value_now) value_now,
+                              sum(year_swing) year_swing
+                       FROM ({contracts_sql.CURRENT_VALUES}) GROUP BY ALL) USING (currency_pair)
+            LEFT JOIN ({reports_sql.LATEST_CROSS_RATES})
+                   ON base_currency || '/PHP' = k.currency_pair"""
+    )
+    assert_same_rows(reports.serve_dashboard(spark, data_dir), expected)

@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -15,8 +16,9 @@ from palitan.operators import extract
 from palitan.operators.reports import latest_cross_rates
 from palitan.operators.series import current_rates
 from palitan.sources import inputs, landing, tables
-from palitan.sources.warehouse import Warehouse
+from palitan.sources.warehouse import HalfWrittenError, Warehouse
 from tests.support.compare import assert_same_rows, tuples
+from tests.support.faults import kill_commit
 from tests.support.rows import daily_loads, frame, instant, quote_page
 
 AS_OF = date(2024, 1, 3)
@@ -74,15 +76,46 @@ def test_loading_twice_changes_nothing_and_keeps_each_reject_once(spark, warehou
         assert tuples(rejects, "rate", "reject_reason") == [(-1, "rate")]
 
 
-def test_an_upsert_rewrites_only_the_years_that_it_touches(spark, warehouse):
+def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, warehouse):
     warehouse.replace(tables.RATES, daily_loads(spark, date(2023, 12, 31), USD=[50, 51, 52]))
     before = data_files(warehouse.path(tables.RATES))
     load.load_records(load.RATE_FEED, rate_records(spark, ("2024-01-01", 60)), warehouse)
     untouched = before & data_files(warehouse.path(tables.RATES))
-    assert {os.path.dirname(name) for name in untouched} == {"part=2023"}
+    assert {os.path.dirname(name) for name in untouched} == {"part=20232", "part=20241"}
     assert tuples(warehouse.read(tables.RATES), "rate") == [(50,), (52,), (60,)]
 
 
+def test_a_monthly_and_a_daily_page_rewrite_under_a_tenth_of_the_rates(spark, warehouse):
+    n_days, codes = 3_200, ["USD", *(f"XA{letter}" for letter in "ABCDEFGHIJK")]
+    stored = daily_loads(spark, date(2017, 1, 1), **dict.fromkeys(codes, [50] * n_days))
+    warehouse.replace(tables.RATES, stored)
+    folder = warehouse.path(tables.RATES)
+    before = data_files(folder)
+
+    years = "".join(f"<tr><td>{year}</td>{'<td>55</td>' * 12}</tr>" for year in range(2017, 2025))
+    pages = [
+        (1, 1, "monthly_html", "USD/PHP", "2025-10-02", f"<table>{years}</table>"),
+        (2, 1, "daily_html", "USD/PHP", "2025-10-02", quote_page("2025-10-02", 56)),
+    ]
+    ingest.ingest(frame(spark, inputs.DOCUMENTS, pages), warehouse)
+    rewritten = (pq.read_metadata(f"{folder}/{name}") for name in data_files(folder) - before)
+    assert sum(file.num_rows for file in rewritten) < n_days * len(codes) / 10
+    counts = tuples(warehouse.read(tables.RATES).groupBy("rate").count())
+    assert counts == [(50, n_days * len(codes) - 97), (55, 96), (56, 1)]
+
+
+@pytest.mark.parametrize("small_batch_rows", [0, 100])
+def test_a_batch_merges_alike_whether_or_not_it_is_broadcast(
+    spark, warehouse, monkeypatch, small_batch_rows
+):
+    monkeypatch.setattr("palitan.sources.warehouse.SMALL_BATCH_ROWS", small_batch_rows)
+    warehouse.replace(tables.RATES, daily_loads(spark, date(2024, 1, 2), USD=[50, 51]))
+    records = rate_records(spark, ("2024-01-03", 60), ("2024-01-04", 61))
+    report = load.load_records(load.RATE_FEED, records, warehouse)
+    outcomes = tuples(warehouse.read_outcomes(tables.RATES, report.load_id), "rate", "outcome")
+    assert outcomes == [(50, "kept"), (60, "replaced"), (61, "inserted")]
+
+
 def test_compaction_keeps_the_rows_in_fewer_files(spark, warehouse):
     for n_records in (1, 2, 3):
         records = rate_records(spark, *[("2024-01-01", -1)] * n_records)
@@ -101,15 +134,39 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     assert tuples(warehouse.read(tables.RATES)) == tuples(rates)
 
 
-def test_a_partition_that_a_killed_commit_removed_is_restored(spark, warehouse):
-    warehouse.replace(tables.RATES, daily_loads(spark, date(2023, 12, 31), USD=[50, 51]))
-    staging = Path(warehouse.path(tables.RATES), ".spark-staging-killed")
-    staging.mkdir()
-    (staging / "_SUCCESS").touch()
-    (staging.parent / "part=2024").rename(staging / "part=2024")
-
-    load.load_records(load.RATE_FEED, rate_records(spark, ("2024-01-02", 60)), warehouse)
-    assert tuples(warehouse.read(tables.RATES), "rate") == [(50,), (51,), (60,)]
+def test_a_killed_commit_is_read_whole_and_finished_by_the_next_write(spark, warehouse):
+    warehouse.replace(tables.RATES, daily_loads(spark, date(2023, 12, 31), USD=[1, 2, 3]))
+    folder = Path(warehouse.path(tables.RATES))
+    old_partition = shutil.copytree(folder / "part=20232", folder.with_name("old"))
+    warehouse.replace(tables.RATES, daily_loads(spark, date(2023, 12, 31), USD=[50, 51, 52]))
+    staging = kill_commit(warehouse, tables.RATES)
+    old_partition.rename(folder / "part=20232")
+
+    assert tuples(warehouse.read(tables.RATES), "rate") == [(50,), (51,), (52,)]
+    with pytest.raises(HalfWrittenError):
+        warehouse.require_whole(tables.RATES)
+    load.load_records(load.RATE_FEED, rate_records(spark, ("2024-01-03", 60)), warehouse)
+    assert tuples(warehouse.read(tables.RATES), "rate") == [(50,), (51,), (52,), (60,)]
+    assert not (staging / "_SUCCESS").exists()
+    warehouse.require_whole(tables.RATES)
+
+
+def test_marts_are_updated_rightly_after_killed_commits_on_every_table(spark, warehouse):
+    stored = daily_loads(spark, date(2023, 12, 31), USD=[50, 51], EUR=[60, 61, 62, 63])
+    warehouse.replace(tables.RATES, stored)
+    index = [("2024-01-01", 125, None, "psa_openstat", None)]
+    warehouse.replace(tables.HOME_CPI, frame(spark, inputs.HOME_CPI, index))
+    refresh.refresh_from_warehouse(warehouse, AS_OF)
+    report = load.load_records(load.RATE_FEED, rate_records(spark, ("2024-01-02", 55)), warehouse)
+    rebuilt = Warehouse.temporary(spark)
+    refresh.refresh_marts(*map(warehouse.read, (tables.RATES, tables.HOME_CPI)), rebuilt, AS_OF)
+
+    for table in (tables.RATES, tables.HOME_CPI, *tables.MARTS):
+        kill_commit(warehouse, table)
+    refresh.update_marts(warehouse, warehouse.read_written(tables.RATES, report.load_id), AS_OF)
+    warehouse.require_whole(*tables.MARTS)
+    for mart in tables.MARTS:
+        assert tuples(warehouse.read(mart)) == tuples(rebuilt.read(mart))
 
 
 def test_what_a_killed_append_left_behind_is_not_counted(spark, warehouse):
@@ -147,7 +204,8 @@ def test_hostile_bodies_do_not_stop_an_ingest(spark, documents, warehouse):
         '{"rates":' * 50_000 + "1" + "}" * 50_000,
         '{"date": "' + " " * 400_000,
         '{"date": "2024-01-05", "rates": {"PHP": ' + "9" * 5_000 + "}}",
-        "<table>" + "<tr><td>x<td>y" * 500,
+        "<table>" + "<tr><td>x<td>y" * 30_000,
+        "<table>" + "<tr>" * 20_000 + "<td>x</td><td>" + "y" * 200_000,
         quote_page("9" * 100_000, "9" * 100_000),
     ]
     cases = enumerate(itertools.product(extract.SCHEDULED_KINDS, bodies), start=100)
@@ -156,6 +214,16 @@ def test_hostile_bodies_do_not_stop_an_ingest(spark, documents, warehouse):
     assert report.n_submitted == 3
 
 
+def test_an_unreadable_document_is_rejected_once_however_often_it_comes(spark, warehouse):
+    # Made-up responses of a source that is down.
+    bodies = [("daily_html", "<p>Back shortly</p>"), ("latest_json", '{"message": "not found"}')]
+    rows = [(i, 1, kind, "USD/PHP", "2024-01-03", body) for i, (kind, body) in enumerate(bodies)]
+    for _ in range(2):
+        ingest.ingest(frame(spark, inputs.DOCUMENTS, rows * 2), warehouse)
+    rejects = tuples(warehouse.read(tables.REJECTED_CELLS), "doc_id", "row_pos", "reject_reason")
+    assert rejects == [(0, None, "unreadable_body"), (1, None, "no_usable_rows")]
+
+
 def test_bad_arguments_fail_before_anything_is_written(documents, warehouse):
     with pytest.raises(ValueError, match="unknown mode"):
         ingest.ingest(documents, warehouse, "everything")
@@ -205,6 +273,8 @@ def test_a_failed_refresh_fails_the_daily_run_but_keeps_the_rates(documents, war
     with pytest.raises(Exception, match="broken.parquet"):
         ingest.daily_run(documents, warehouse, AS_OF)
     assert tuples(warehouse.read(tables.RATES), "rate") == [(55,)]
+    with pytest.raises(HalfWrittenError):
+        warehouse.require_whole(tables.TREND_MART)
 
 
 def test_a_refresh_leaves_no_rows_of_an_earlier_one(spark, warehouse):

@@ -7,19 +7,20 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from palitan.defaults import REPORT_DATE
 from palitan.models import alert_risk, bands, basket, clusters, eras, seasonal
 from palitan.operators.series import quotes_through
 from palitan.plans import audits, contracts, markets, modelling
 from palitan.plans.common_sql import BY_DATE, QUOTES
 from palitan.plans.contracts_sql import CURRENT_VALUES
 from palitan.plans.marts_sql import MONTHLY_TOTALS, VOLATILITY_MART
+from palitan.sources.inputs import RATE_LOADS
 from tests.support.compare import assert_same_rows, dicts, tuples
-from tests.support.rows import daily_loads
+from tests.support.rows import REPORT_DATE, arrow_table, daily_loads
 
 MONTHLY_MEANS = f"SELECT *, month AS rate_date, total / n / 1e4 AS mean FROM ({MONTHLY_TOTALS})"
 
@@ -135,6 +136,13 @@ def test_there_is_a_cluster_per_distinct_profile_up_to_five(spark, n_distinct):
     assert sorted(label for label, _ in labelled) == list(range(n_distinct))
 
 
+def test_clusters_that_cannot_be_tight_enough_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "MAX_STARTS", 2)
+    profiles = spark.range(12).selectExpr(*(f"double(id) AS {name}" for name in clusters.FEATURES))
+    with pytest.raises(ValueError, match="no 2 tight clusters"):
+        clusters.cluster_profiles(profiles, n_clusters=2, max_spread=0.1)
+
+
 def test_alert_risk_scores_every_later_quote(spark, data_dir, sql):
     result = modelling.alert_risk_model(spark, data_dir)
     cases = f"""
@@ -239,13 +247,32 @@ def test_seasonal_parts_add_up_to_each_monthly_mean(spark, data_dir, sql):
     result = modelling.seasonal_decomposition(spark, data_dir).selectExpr(
         "currency_pair",
         "month",
-        "trend + seasonal + remainder AS mean",
+        "trend + coalesce(seasonal, 0) + remainder AS mean",
         "weight BETWEEN 0 AND 1 AS ok",
     )
     expected = sql.table(f"SELECT currency_pair, month, mean, true AS ok FROM ({MONTHLY_MEANS})")
     assert_same_rows(result, expected)
 
 
+def test_a_planted_season_is_found_and_a_short_series_is_marked(spark, tmp_path):
+    def season(month):
+        return 1.5 * math.sin(month * math.pi / 6)
+
+    rows = [
+        (day, pair, 50 + n / 20 + season(day.month), "manual", None)
+        for pair, n_months in {"OLD/PHP": 96, "TWO/PHP": 24, "NEW/PHP": 23}.items()
+        for n in range(96 - n_months, 96)
+        for day in [date(2017 + n // 12, n % 12 + 1, 1)]
+    ]
+    pq.write_table(arrow_table(RATE_LOADS, rows), RATE_LOADS.path(str(tmp_path)))
+    parts = modelling.seasonal_decomposition(spark, str(tmp_path), date(2024, 12, 31))
+    found = tuples(parts, "currency_pair", "month", "seasonal", "has_season")
+    assert len(found) == len(rows)
+    for pair, month, *estimate in found:
+        planted = [pytest.approx(season(month.month), abs=0.01), True]
+        assert estimate == ([None, False] if pair == "NEW/PHP" else planted)
+
+
 @pytest.mark.parametrize("n_months", [96, 125])
 def test_stl_recovers_a_planted_trend_and_season_despite_outliers(n_months):
     months = np.arange(n_months)

@@ -67,6 +67,7 @@ SQL_OF_PLAN = {
     contracts.contract_margin_erosion: contracts_sql.MARGIN_EROSION,
     contracts.contract_break_even: contracts_sql.BREAK_EVEN,
     contracts.exporter_exposure: contracts_sql.EXPORTER_EXPOSURE,
+    contracts.exporter_monthly_revaluation: contracts_sql.MONTHLY_REVALUATION,
     contracts.exporter_value_at_risk: contracts_sql.VALUE_AT_RISK,
     audits.warehouse_status: audits_sql.RAW_TABLE_STATUS,
     audits.quality_report: audits_sql.QUALITY_REPORT,
@@ -106,6 +107,7 @@ PLANS_WITH_LOOKUPS = [
     contracts.contract_historical_value,
     contracts.contract_margin_erosion,
     contracts.exporter_exposure,
+    contracts.exporter_monthly_revaluation,
     contracts.exporter_value_at_risk,
     markets.currency_blocs,
     modelling.contract_forecast_value,

@@ -9,11 +9,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from palitan.defaults import REPORT_DATE
 from palitan.operators import comovement, lookup, revisions, trend, volatility
 from palitan.operators.components import component_roots
 from palitan.operators.lookup import Lookup
 from palitan.operators.series import daily_series, quotes_through
+from palitan.operators.valuation import RateHistory, historical_values
 from palitan.plans import (
     alerts,
     audits,
@@ -25,9 +25,9 @@ from palitan.plans import (
     reports,
 )
 from palitan.runtime import cached, task_count
-from palitan.sources.inputs import RATE_LOADS
+from palitan.sources.inputs import CONTRACTS, RATE_LOADS
 from tests.support.compare import Sql, assert_same_rows, tuples
-from tests.support.rows import arrow_table, daily_loads, instant
+from tests.support.rows import REPORT_DATE, arrow_table, daily_loads, instant
 
 
 def physical_plan(frame, capsys):
@@ -71,6 +71,22 @@ def test_a_salted_lookup_spreads_a_hot_key_over_tasks(spark, settings, hot_key):
     assert max(sizes.field("counts").to_pylist()) < 9_000
 
 
+@pytest.mark.usefixtures("nothing_fits_a_broadcast")
+def test_historical_values_read_the_contracts_only_twice(spark, awkward_dir):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    contracts = CONTRACTS.read(spark, awkward_dir)
+    history = RateHistory(daily_series(RATE_LOADS.read(spark, awkward_dir), REPORT_DATE))
+    watched = contracts.mapInArrow(counted, contracts.schema)
+    n_contracts = len(tuples(historical_values(watched, history, REPORT_DATE)))
+    assert n_read.value == 2 * n_contracts
+
+
 @pytest.mark.parametrize("shape", ["chain", "star", "random"])
 def test_components_equal_a_union_of_sets(spark, shape):
     rng = random.Random(1)

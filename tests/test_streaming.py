@@ -8,13 +8,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from palitan.jobs.ingest import ingest
 from palitan.jobs.load import RATE_FEED, load_records
+from palitan.operators import fetches
 from palitan.operators.series import daily_series
 from palitan.operators.valuation import RateHistory
+from palitan.plans import loading_sql, streams_sql
 from palitan.sources import inputs, tables
 from palitan.sources.warehouse import Warehouse
 from palitan.streaming import bookings, monitors, rates
-from tests.support.compare import tuples
+from palitan.streaming.runner import Inbox
+from tests.support.compare import Sql, assert_same_rows, tuples
 from tests.support.rows import arrow_table, daily_loads, frame, instant, quote_page
 
 
@@ -64,6 +68,47 @@ def test_a_late_run_adds_its_own_keys_but_never_undoes_a_newer_run(spark, delive
     assert tuples(warehouse.read(tables.RATES), "rate") == [(42,), (59,), (70,)]
 
 
+@pytest.mark.parametrize("received_at", ["2024-06-02", "2024-05-01"], ids=["later", "earlier"])
+def test_a_run_that_comes_again_leaves_a_correction(spark, deliver, warehouse, received_at):
+    land = partial(deliver, rates.stream_ingest, inputs.DOCUMENTS)
+    land([daily_page(1, "2024-01-02", 5.6)])
+    correction = [(1, "2024-01-02", "USD/PHP", 56.0, "manual", received_at)]
+    load_records(RATE_FEED, frame(spark, inputs.RATE_RECORDS, correction), warehouse)
+    land([daily_page(1, "2024-01-02", 5.6)])
+    assert tuples(warehouse.read(tables.RATES), "rate") == [(56,)]
+
+
+def test_documents_and_records_give_the_same_rate_in_every_order_of_arrival(spark, warehouse):
+    # The later run was fetched earlier. So the later record beats it, but not the earlier run.
+    candidates = [("run", 1, "10:00"), ("run", 2, "08:00")]
+    candidates += [("record", 3, "08:00"), ("record", 4, "07:00")]
+    orders = list(itertools.permutations(candidates))
+    for step in range(len(candidates)):
+        pages, records = [], []
+        for n, (kind, rate, time) in enumerate((order[step] for order in orders), start=2):
+            row_id, day, at = 10 * n + rate, f"2024-01-{n:02}", f"2024-06-01 {time}"
+            if kind == "run":
+                pages.append((row_id, rate, "daily_html", "USD/PHP", at, quote_page(day, rate)))
+            else:
+                records.append((row_id, day, "USD/PHP", rate, "manual", at))
+        ingest(frame(spark, inputs.DOCUMENTS, pages), warehouse, unless_older=True)
+        sent = frame(spark, inputs.RATE_RECORDS, records)
+        load_records(RATE_FEED, sent, warehouse, unless_older=True)
+    assert tuples(warehouse.read(tables.RATES), "rate") == [(3,)] * len(orders)
+
+
+def test_a_long_page_with_nothing_closed_is_read_to_its_end(deliver, warehouse):
+    # Made-up damage: every cell holds the rest of the page, so only the last row reads as a quote.
+    rows = "<tr><td>2024-01-03<td>56.1234" * 14_000
+    page = f"<table><tr><th>Rates{rows}<tr><td>2024-01-04</td><td>57"
+    unclosed = (2, 2, "daily_html", "USD/PHP", "2024-06-01", page)
+    deliver(rates.stream_ingest, inputs.DOCUMENTS, [daily_page(1, "2024-01-02", 56), unclosed])
+    assert tuples(warehouse.read(tables.RATES), "rate") == [(56,), (57,)]
+    texts = tuples(warehouse.read(tables.REJECTED_CELLS), "label", "cell")
+    assert len(texts) == 14_000
+    assert sum(len(label + cell) for label, cell in texts) < len(page)
+
+
 def test_late_and_revised_quotes_correct_the_next_days_alert_across_a_new_year(deliver, warehouse):
     def alerts_after(page, **options):
         deliver(rates.stream_alerts, inputs.DOCUMENTS, [page], **options)
@@ -102,6 +147,7 @@ def test_a_revised_low_leaves_no_trace_on_the_cards(deliver, warehouse):
 
     deliver(partial(rates.stream_cards, as_of=date(2025, 1, 1)), inputs.RATE_LOADS, [])
     assert tuples(warehouse.read(tables.CARDS), "ytd_low", "ytd_high") == [(56, 56)]
+    assert tuples(warehouse.read(tables.CARD_QUOTES), "rate") == [(56,)]
 
 
 def test_a_batch_of_bookings_that_runs_twice_counts_once(spark, deliver, warehouse):
@@ -126,6 +172,38 @@ def test_a_document_that_comes_again_counts_once(deliver, warehouse):
     assert tuples(health) == [("cross_html", date(2024, 1, 1), 2, 1, 0, 3)]
 
 
+def test_late_documents_recount_only_their_own_days(deliver, monkeypatch):
+    land = partial(deliver, monitors.stream_fetch_health, inputs.DOCUMENTS)
+    land([failed_fetch(day, f"2024-01-0{day}") for day in range(1, 10)])
+    recounted, count = [], fetches.daily_health
+
+    def watched(log):
+        recounted.extend(day.day for (day,) in tuples(log, "fetch_date"))
+        return count(log)
+
+    monkeypatch.setattr(fetches, "daily_health", watched)
+    land([failed_fetch(11, "2024-01-01"), failed_fetch(19, "2024-01-09")])
+    assert recounted == [1, 1, 9, 9]
+
+
+@pytest.mark.parametrize(
+    ("job", "source", "table", "query"),
+    [
+        (rates.stream_load, inputs.RATE_RECORDS, tables.RATES, loading_sql.LAST_ACCEPTED_RATES),
+        (monitors.stream_outages, inputs.DOCUMENTS, tables.OUTAGES, streams_sql.OUTAGES),
+    ],
+    ids=["rates", "outages"],
+)
+def test_a_whole_table_that_comes_again_changes_nothing(
+    spark, awkward_dir, warehouse, job, source, table, query
+):
+    inbox, rows = Inbox(spark, source), source.read(spark, awkward_dir)
+    for n_deliveries in (1, 2):
+        for _ in inbox.deliveries(rows, rows.columns[0], n_deliveries):
+            job(inbox.stream, warehouse).awaitTermination()
+    assert_same_rows(warehouse.read(table), Sql(awkward_dir).table(query))
+
+
 def test_a_late_failure_joins_two_outages(deliver, warehouse):
     land = partial(deliver, monitors.stream_outages, inputs.DOCUMENTS)
     eight_days_apart = [failed_fetch(1, "2024-01-01"), failed_fetch(2, "2024-01-09")]
