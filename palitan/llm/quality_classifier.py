@@ -18,7 +18,7 @@ from palitan.runtime import cached, write_out
 # Texts are compressed block by block. In one long frame a text's own start would soon be a better
 # dictionary than either of ours, and the difference would fade.
 BLOCK_BYTES = 1024
-DICTIONARY_BYTES = 64_000
+DICTIONARY_BYTES = 110 * 1024
 
 _LEVEL = 3
 _FOLDS = 4
@@ -94,7 +94,9 @@ def fit_quality(
         typical = scored.selectExpr("coalesce(median(saved / size), 0)").first()[0]
         margin = _margin(F.col("saved"), F.col("size"), typical)
         sigmoid = fit_sigmoid(scored.select("label", margin.alias("margin")))
-    return QualityModel(_dictionaries(blocks), typical, sigmoid)
+    # Sampling thins the larger class more, so the odds are moved back to those of all labels.
+    intercept = sigmoid.intercept + _log_odds(usable) - _log_odds(chosen)
+    return QualityModel(_dictionaries(blocks), typical, Sigmoid(sigmoid.slope, intercept))
 
 
 def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -113,6 +115,10 @@ def _margin(saved: Column, size: Column, typical_saving: float) -> Column:
     return (saved + _PRIOR_BYTES * typical_saving) / (size + _PRIOR_BYTES)
 
 
+def _log_odds(labelled: DataFrame) -> float:
+    return labelled.selectExpr("ln((count_if(label) + 1) / (count_if(NOT label) + 1))").first()[0]
+
+
 def _blocks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, offsets = batches.byte_view(texts)
     cuts, owner = batches.cut_segments(offsets, BLOCK_BYTES)
@@ -133,7 +139,7 @@ def _dictionaries(blocks: Sequence[Row]) -> Dictionaries:
 def _dictionary(blocks: list[bytes]) -> bytes:
     """A trained dictionary, or the text itself where there is too little to train on."""
     try:
-        trained = zstandard.train_dictionary(DICTIONARY_BYTES, blocks, k=200, d=8, level=_LEVEL)
+        trained = zstandard.train_dictionary(DICTIONARY_BYTES, blocks, k=100, d=8, level=_LEVEL)
     except zstandard.ZstdError:
         return b"".join(blocks)
     return trained.as_bytes()

@@ -59,6 +59,13 @@ def test_too_few_examples_give_their_smoothed_share(spark, marks, expected):
     assert with_quality(documents(spark, ["x"]), model).first()[-1] == pytest.approx(expected)
 
 
+def test_scores_follow_the_share_of_all_labels_and_not_of_the_sample(spark):
+    docs = documents(spark, [prose(seed, 30) for seed in range(1_000)])
+    arbitrary = labels(spark, [int(doc_id % 10 > 0) for doc_id in range(1_000)])
+    scored = with_quality(docs, fit_quality(docs, arbitrary, docs_per_class=100))
+    assert np.median(tuples(scored, "quality_score")) == pytest.approx(0.9, abs=0.04)
+
+
 def test_a_planted_sigmoid_is_recovered(spark):
     rows = spark.range(50_000).selectExpr("randn(1) AS margin")
     curve = fit_sigmoid(rows.selectExpr("*", "rand(2) < 1 / (1 + exp(1 - 3 * margin)) AS label"))
