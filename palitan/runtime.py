@@ -1,5 +1,7 @@
 """Scratch space, lineage cuts and concurrent actions, all safe against lost executors."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -29,6 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="palitan-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
