@@ -25,21 +25,22 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     """For each row its ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
     The component id is the least ``doc_id`` that links lead to, and that document is the one kept.
-    A ``text`` that is null or has no words is linked with nothing. Rows with the same ``doc_id``
-    are taken for one document and all get its answer. A row with a null id is linked with nothing,
+    A ``text`` that is null or has no words is linked with nothing. A ``doc_id`` names one text,
+    and each copy of its row gets its answer. A row with a null id is linked with nothing,
     has a null component and is kept. Further columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), "text")
     sketched = texts.select("node", minhash.sketch(F.col("text")).alias("sketch"))
     sketches = write_out(sketched.select("node", "sketch.*"))
-    distinct_sets = write_out(
-        sketches.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("node").alias("node"))
+    originals = write_out(
+        sketches.where("n_shingles > 0 AND node IS NOT NULL")
+        .groupBy("fingerprint", "signature")
+        .agg(F.min("node").alias("node"))
     )
-    originals = sketches.join(distinct_sets, ["node", "fingerprint"], "left_semi")
-    nearby = _neighbourhoods(originals, sketches, minhash)
+    nearby = _neighbourhoods(originals, minhash)
     roots = connected_components(_confirmed_links(nearby, texts, minhash))
 
-    root_of_set = distinct_sets.join(roots, "node", "left").select(
+    root_of_set = originals.join(roots, "node", "left").select(
         "fingerprint", F.coalesce("root", "node").alias("root")
     )
     component = F.when(F.col("node").isNotNull(), F.least("root", "node"))
@@ -66,7 +67,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     return untouched.union(join_ids(docs, repeated, "left_semi").dropDuplicates(["doc_id"]))
 
 
-def _neighbourhoods(originals: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
+def _neighbourhoods(originals: DataFrame, minhash: MinHash) -> DataFrame:
     """Each ``node`` that has a likely partner, with a ``group`` that holds all its partners."""
     entries = write_out(
         originals.select("node", F.explode(minhash.buckets(F.col("signature"))).alias("bucket"))
@@ -78,7 +79,7 @@ def _neighbourhoods(originals: DataFrame, sketches: DataFrame, minhash: MinHash)
     groups = write_out(shared.select("group", "node").distinct())
 
     agreement = Fraction(minhash.min_agreement, 2 * minhash.n_hashes - minhash.min_agreement)
-    signatures = join_ids(sketches, groups.select("node").distinct(), "left_semi")
+    signatures = join_ids(originals, groups.select("node").distinct(), "left_semi")
     links, unsettled = link_groups(
         groups.selectExpr("*", f"{2 * minhash.n_hashes} AS n_bytes", "0 AS degree"),
         signatures.selectExpr("node", "signature AS payload"),
@@ -91,7 +92,8 @@ def _neighbourhoods(originals: DataFrame, sketches: DataFrame, minhash: MinHash)
 
 def _confirmed_links(nearby: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     wanted = join_ids(texts, nearby.select("node"), "left_semi")
-    sets = write_out(wanted.select("node", minhash.shingles(F.col("text")).alias("payload")))
+    shingled = wanted.select("node", minhash.shingles(F.col("text")).alias("payload"))
+    sets = write_out(shingled.distinct())
     sizes = sets.groupBy("node").agg(F.sum(F.octet_length("payload")).alias("n_bytes"))
     exact = Similarity(shingle_items, Fraction(minhash.threshold).limit_denominator(10**6))
 

@@ -1,4 +1,4 @@
-"""The tables of a corpus folder, which are always read with the schemas declared here."""
+"""The tables of a corpus folder."""
 
 from palitan.sources.inputs import Input
 
