@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from palitan.llm.forest import Forest, fit_forest
 from palitan.llm.frames import let, sample_per_class, with_fields
+from palitan.runtime import write_out
 
 MASK = "[SECRET]"
 CONTEXT_CHARS = 48
@@ -72,7 +73,8 @@ def fit_secret_model(
         F.col("is_secret").alias("label"),
         F.array(*features).alias("features"),
     )
-    return SecretModel(fit_forest(examples, len(features)), dictionary)
+    # Saved, so that the dictionary is not part of the plan of every level of the trees.
+    return SecretModel(fit_forest(write_out(examples), len(features)), dictionary)
 
 
 def find_secrets(
