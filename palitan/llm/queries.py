@@ -23,6 +23,7 @@ from palitan.llm.settings import (
     URL_RULES,
     WORD_TOKENIZER,
     tokenizer_file,
+    use_small_batches,
 )
 from palitan.llm.starter_findings import starter_model
 from palitan.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
@@ -31,10 +32,10 @@ from palitan.llm.url_filter import judge_urls
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document, learned from three quarters of them."""
-    docs = DOCUMENTS.read(spark, data_dir)
+    docs = _documents(spark, data_dir)
     pieces = language_id.read_pieces(tokenizer_file(PIECE_TOKENIZER))
     models = language_id.fit_languages(docs.where(~_held_out(4)), pieces)
-    return language_id.with_language(on_all_cores(docs, "doc_id"), models).select(
+    return language_id.with_language(docs, models).select(
         "doc_id", _held_out(4), "lang_pred", F.col("lang_score").alias("score")
     )
 
@@ -113,12 +114,14 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings of each one whose id is divisible by 100."""
-    vectors = EMBEDDINGS.read(spark, data_dir)
+    # Vectors are read in the precision that they were stored in.
+    vectors = spark.read.parquet(EMBEDDINGS.path(data_dir))
     found = nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
     return found.withColumnRenamed("distance", "score")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_batches(spark)
     return on_all_cores(DOCUMENTS.read(spark, data_dir), "doc_id")
 
 

@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import SparkSession
+
 from palitan.llm.url_filter import ALLOW, BLOCK, Rule
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -20,6 +22,17 @@ URL_RULES = (
     Rule(BLOCK, "com", "/de/"),
 )
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 4 MB at a time, unless the session has its own limit.
+
+    A batch is held several times over outside the executor's heap. Results do not depend on it.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in ``folder``, by default the one that ``TOKENIZER_DIR`` names.
