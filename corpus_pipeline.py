@@ -13,7 +13,7 @@ from palitan.llm.frames import on_all_cores
 from palitan.llm.near_duplicates import drop_near_duplicates
 from palitan.llm.packing import pack_documents
 from palitan.llm.secret_scan import redact_secrets
-from palitan.llm.settings import tokenizer_file
+from palitan.llm.settings import tokenizer_file, use_small_batches
 from palitan.llm.starter_findings import starter_model
 from palitan.llm.tables import DOCUMENTS, LABELS
 from palitan.runtime import write_out
@@ -27,6 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null and empty texts and those without a letter go. A null ``lang`` is no reason to go, and if
     no row has one, all texts with a letter stay.
     """
+    use_small_batches(spark)
     pieces = language_id.read_pieces(tokenizer_file(settings.PIECE_TOKENIZER))
     models = language_id.fit_languages(docs, pieces)
     if not models.languages:
@@ -40,6 +41,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Unless the labels give both good and bad examples, only null and empty texts go.
     """
+    use_small_batches(spark)
     model = quality_classifier.fit_quality(docs, LABELS.read(spark, sf_dir))
     if not model.has_seen_both:
         return docs.where("text != ''").select(COLUMNS)
@@ -52,6 +54,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A repeated row stays once. Documents without words or without an id are in no group.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs.select(COLUMNS))
 
 
@@ -64,6 +67,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's token ids in sequences of 4,096. A null text is only its end token."""
+    use_small_batches(spark)
     return pack_documents(docs, tokenizer_file(settings.WORD_TOKENIZER), settings.END_ID)
 
 
