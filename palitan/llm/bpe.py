@@ -104,7 +104,7 @@ def text_encoder(spec: dict) -> ChunkedEncoder:
                     ids += encode_word(word)
         return struct.pack(f"<{len(ids)}i", *ids)
 
-    return ChunkedEncoder(lambda chunks: map(encode_chunk, chunks))
+    return ChunkedEncoder(lambda chunks: zip(chunks, map(encode_chunk, chunks)))
 
 
 def _merges(spec: dict) -> list[list[str]]:

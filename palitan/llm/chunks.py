@@ -1,9 +1,10 @@
 """Tokenizing texts one distinct word at a time, which is many times faster than text by text."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from tokenizers import Tokenizer
 
 from palitan.llm import batches
 
@@ -12,6 +13,9 @@ ID_BYTES = 4
 _MAX_REMEMBERED_BYTES = 80 * 2**20
 _ENTRY_BYTES = 120
 
+_CHUNKS_PER_CALL = 256
+_PROBE = "It's one,  two.\nThree, 4.5 été ...and more. "
+
 _BLANK = ord(" ")
 _IS_LETTER = np.array([byte < 128 and chr(byte).isalpha() for byte in range(256)])
 _MAY_START_CHUNK = np.isin(np.arange(256), list(b" ,."))
@@ -22,10 +26,10 @@ class ChunkedEncoder:
 
     A chunk starts at a blank that follows anything but white space, and at a comma or full stop
     that follows an ASCII letter. Pre-tokenizers that separate words from punctuation cut at these
-    places too. ``encode_chunks`` gives each chunk's ids as little-endian 32-bit numbers.
+    places too. ``encode_chunks`` pairs each chunk with its ids as little-endian 32-bit numbers.
     """
 
-    def __init__(self, encode_chunks: Callable[[list[str]], Iterable[bytes]]) -> None:
+    def __init__(self, encode_chunks: Callable[[list[str]], Iterable[tuple[str, bytes]]]) -> None:
         self._encode_chunks = encode_chunks
         self._ids_of: dict[str, bytes] = {}
         self._n_bytes = 0
@@ -47,11 +51,57 @@ class ChunkedEncoder:
             self._n_bytes = 0
         chunks = distinct.to_numpy(zero_copy_only=False).tolist()
         unseen = [chunk for chunk in chunks if chunk not in ids_of]
-        ids_of.update(zip(unseen, self._encode_chunks(unseen), strict=True))
+        ids_of.update(self._encode_chunks(unseen))
         self._n_bytes += _ENTRY_BYTES * len(unseen) + ID_BYTES * sum(map(len, unseen))
         return pa.array([ids_of[chunk] for chunk in chunks], pa.large_binary())
 
 
+def library_encoder(settings: str) -> ChunkedEncoder:
+    """An encoder that gets its ids from the ``tokenizers`` library, given a tokenizer as JSON."""
+    tokenizer = Tokenizer.from_str(settings)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    # No chunk comes twice, and the library never frees its own cache, so workers would grow.
+    if hasattr(tokenizer.model, "_resize_cache"):
+        tokenizer.model._resize_cache(0)
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    vocabulary = tokenizer.get_vocab()
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_word[[n for text, n in vocabulary.items() if suffix and text.endswith(suffix)]] = True
+
+    def one_by_one(chunks: list[str]) -> list[bytes]:
+        found = tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
+        return _cut(np.array(found.ids, "<i4"), np.searchsorted(found.word_ids, range(len(chunks))))
+
+    def as_one_text(words: list[str]) -> list[bytes]:
+        """Twice as fast, where every word leaves exactly one token that ends a word."""
+        (found,) = tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)
+        ids = np.array(found.ids, "<i4")
+        ends = np.flatnonzero(ends_word[ids]) + 1
+        return _cut(ids, np.append(0, ends[:-1])) if len(ends) == len(words) else one_by_one(words)
+
+    def encode_chunks(chunks: list[str]) -> Iterator[tuple[str, bytes]]:
+        words, others = [], []
+        for chunk in chunks:
+            is_word = suffix and chunk[0] == " " and chunk[1:].isalpha()
+            (words if is_word else others).append(chunk)
+        for group, encode in ((words, as_one_text), (others, one_by_one)):
+            for first in range(0, len(group), _CHUNKS_PER_CALL):
+                some = group[first : first + _CHUNKS_PER_CALL]
+                yield from zip(some, encode(some), strict=True)
+
+    encoder = ChunkedEncoder(encode_chunks)
+    by_chunks, _ = encoder(pa.array([_PROBE]))
+    if by_chunks.tolist() != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+        raise ValueError("the tokenizer's ids for a word depend on the text around it")
+    return encoder
+
+
+def _cut(ids: np.ndarray, starts: np.ndarray) -> list[bytes]:
+    parts = batches.from_bytes(ids, ID_BYTES * np.append(starts, len(ids)))
+    return parts.to_numpy(zero_copy_only=False).tolist()
+
+
 def _chunk_starts(data: np.ndarray) -> np.ndarray:
     at = np.flatnonzero(_MAY_START_CHUNK[data[3:]]) + 3
     last, second_last, third_last = data[at - 1], data[at - 2], data[at - 3]

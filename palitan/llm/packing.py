@@ -2,21 +2,19 @@
 
 import math
 from collections.abc import Iterator, Sequence
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from palitan.llm import batches
-from palitan.llm.chunks import ID_BYTES, ChunkedEncoder
+from palitan.llm.chunks import ID_BYTES, ChunkedEncoder, library_encoder
 
 _PIECE = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 # What a piece weighs besides its text, so that a group of empty documents is bounded too.
 _ROW_BYTES = 64
-_CHUNKS_PER_CALL = 256
-_PROBE = "It's one,  two.\nThree, 4.5 été ...and more. "
 
 
 def pack_documents(
@@ -37,20 +35,14 @@ def pack_documents(
     ``doc_tokens``, its ``ids`` as little-endian 32-bit numbers, its ``sequence_id`` and its
     ``offset`` there. Sequence ids are unique but not consecutive. A null or empty text is just the
     end id, rows with a repeated or null ``doc_id`` are packed like others, and further columns are
-    ignored. The tokenizer must treat words singly; one that does not is refused.
+    ignored. The tokenizer must treat words singly; one that does not fails the job.
     """
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    by_chunks, _ = _encoder(tokenizer)(pa.array([_PROBE]))
-    if by_chunks.tolist() != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
-        raise ValueError("the tokenizer's ids for a word depend on the text around it")
-    settings = tokenizer.to_str()
+    settings = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in rows:
-            encoder = encoder or _encoder(Tokenizer.from_str(settings))
+            encoder = encoder or library_encoder(settings)
             for part in batches.slices(batch["text"]):
                 yield _pieces(batch[part], encoder, end_id, capacity)
 
@@ -103,18 +95,6 @@ def first_fit(lengths: Sequence[int], capacity: int) -> Iterator[tuple[int, int]
             room[node] = max(room[2 * node], room[2 * node + 1])
 
 
-def _encoder(tokenizer: Tokenizer) -> ChunkedEncoder:
-    def encode_chunks(chunks: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(chunks), _CHUNKS_PER_CALL):
-            some = chunks[first : first + _CHUNKS_PER_CALL]
-            found = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, "<i4").tobytes()
-            starts = (ID_BYTES * np.searchsorted(found.word_ids, range(len(some) + 1))).tolist()
-            yield from (ids[start:end] for start, end in zip(starts, starts[1:]))
-
-    return ChunkedEncoder(encode_chunks)
-
-
 def _pieces(
     docs: pa.RecordBatch, encoder: ChunkedEncoder, end_id: int, capacity: int
 ) -> pa.RecordBatch:
