@@ -4,6 +4,8 @@ import duckdb
 import pytest
 
 from palitan.llm import tables
+from palitan.llm.settings import WORD_TOKENIZER, tokenizer_file
+from palitan.llm.starter_findings import starter_model
 
 
 @pytest.fixture(scope="session")
@@ -23,3 +25,8 @@ def corpus(corpus_dir):
 @pytest.fixture(scope="session")
 def texts(corpus):
     return dict(corpus.sql("SELECT doc_id, text FROM documents ORDER BY doc_id").fetchall())
+
+
+@pytest.fixture(scope="session")
+def secret_model(spark):
+    return starter_model(spark, tokenizer_file(WORD_TOKENIZER))

@@ -13,6 +13,11 @@ from tests.support.compare import tuples
 TOKEN = "7c1e94b0d25f83a6e0b94d17c3f58a2e6b0d419f"
 
 
+@pytest.fixture(autouse=True)
+def forest_grown_once(monkeypatch, secret_model):
+    monkeypatch.setattr(corpus_pipeline, "starter_model", lambda *_: secret_model)
+
+
 def save_labels(spark, folder, qualities):
     rows = [(doc_id, quality, 0) for doc_id, quality in enumerate(qualities)]
     spark.createDataFrame(rows, LABELS.schema).write.parquet(LABELS.path(folder))
