@@ -1,9 +1,11 @@
 """Checks and profiles of the raw tables, the staged series and the marts."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +17,8 @@ from palitan.functions.text import is_pair
 from palitan.functions.windows import BY_DATE
 from palitan.operators.monthly import real_rate_mart
 from palitan.operators.series import fill_calendar, mark_filled_days, staged_rates, with_ticks
-from palitan.operators.trend import trend_mart
-from palitan.operators.volatility import volatility_mart
+from palitan.operators.trend import with_trend, with_year_range
+from palitan.operators.volatility import with_volatility
 
 
 @dataclass(frozen=True)
@@ -49,12 +51,14 @@ def declared_checks(pairs: Sequence[str] = MAJOR_PAIRS) -> dict[str, Checks]:
 
 
 def built_relations(loads: DataFrame, cpi: DataFrame, as_of: date) -> dict[str, DataFrame]:
-    """The staged series and the three marts by name. A query over all scans the log once."""
+    """The staged series and the three marts by name. A query over all scans the log once.
+
+    The three daily relations have the same rows, so they are one frame with the columns of all.
+    """
     series = fill_calendar(with_ticks(staged_rates(loads, as_of, fill=False)), as_of)
+    daily = with_volatility(with_trend(with_year_range(with_ticks(mark_filled_days(series)))))
     return {
-        "staged_rates": mark_filled_days(series),
-        "trend_mart": trend_mart(series),
-        "volatility_mart": volatility_mart(series),
+        **dict.fromkeys(["staged_rates", "trend_mart", "volatility_mart"], daily),
         "real_rate_mart": real_rate_mart(series, cpi),
     }
 
@@ -62,10 +66,15 @@ def built_relations(loads: DataFrame, cpi: DataFrame, as_of: date) -> dict[str,
 def quality_report(
     relations: Mapping[str, DataFrame], checks: Mapping[str, Checks] | None = None
 ) -> DataFrame:
-    """One row per check of the named relations, with its number of failures."""
+    """One row per check of the named relations, with its number of failures.
+
+    Names that stand for the same frame are checked in one pass.
+    """
     checks = checks or declared_checks()
-    reports = (_run_checks(name, relation, checks[name]) for name, relation in relations.items())
-    return reduce(DataFrame.unionByName, reports)
+    checks_of_frame = defaultdict(dict)
+    for name, relation in relations.items():
+        checks_of_frame[relation][name] = checks[name]
+    return reduce(DataFrame.unionByName, starmap(_run_checks, checks_of_frame.items()))
 
 
 def raw_quality_report(loads: DataFrame, as_of: date) -> DataFrame:
@@ -160,24 +169,28 @@ def suspect_quotes(quotes: DataFrame, reach: int = 5, tolerance_pct: float = 20)
     )
 
 
-def _run_checks(name: str, relation: DataFrame, checks: Checks) -> DataFrame:
-    """All checks of a relation in one pass."""
-    failures = {(column, "not_null"): F.count_if(F.isnull(column)) for column in checks.not_null}
-    for column, values in checks.accepted_values.items():
-        stray = F.when(~F.col(column).isin(*values), F.col(column))
-        failures[column, "accepted_values"] = F.count_distinct(stray)
-    for column in checks.unique:
-        # A repeated value is counted at its second row, in the order that marts are built in.
-        in_order = f"(PARTITION BY currency_pair ORDER BY {column})"
-        previous, before_that = (f"lag({column}, {n}) OVER {in_order}" for n in (1, 2))
-        is_second = f"{column} = {previous} AND NOT ({column} <=> {before_that})"
-        relation = relation.selectExpr("*", f"{is_second} AS {column}_repeats")
-        failures[column, "unique"] = F.count_if(f"{column}_repeats")
+def _run_checks(relation: DataFrame, checks_by_name: Mapping[str, Checks]) -> DataFrame:
+    """All checks of a frame in one pass."""
+    failures, repeats = {}, {}
+    for name, checks in checks_by_name.items():
+        for column in checks.not_null:
+            failures[name, column, "not_null"] = F.expr(f"count_if({column} IS NULL)")
+        for column, values in checks.accepted_values.items():
+            stray = F.when(~F.col(column).isin(*values), F.col(column))
+            failures[name, column, "accepted_values"] = F.count_distinct(stray)
+        for column in checks.unique:
+            # A repeated value is counted at its second row, in the order that marts are built in.
+            in_order = f"(PARTITION BY currency_pair ORDER BY {column})"
+            previous, before_that = (f"lag({column}, {n}) OVER {in_order}" for n in (1, 2))
+            is_second = f"{column} = {previous} AND NOT ({column} <=> {before_that})"
+            repeats[f"{column}_repeats"] = F.expr(is_second)
+            failures[name, column, "unique"] = F.count_if(f"{column}_repeats")
 
     rows = ", ".join(
         f"'{name}', '{column}', '{check}', counts[{place}]"
-        for place, (column, check) in enumerate(failures)
+        for place, (name, column, check) in enumerate(failures)
     )
-    return relation.agg(F.array(*failures.values()).alias("counts")).selectExpr(
+    counts = relation.withColumns(repeats).agg(F.array(*failures.values()).alias("counts"))
+    return counts.selectExpr(
         f"stack({len(failures)}, {rows}) AS (relation, column_name, check_name, failures)"
     )
