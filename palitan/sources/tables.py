@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass, replace
 
+from palitan.defaults import FIRST_HISTORY_YEAR
 from palitan.operators.merge import RUNNER_UP
 from palitan.sources import inputs
 
@@ -32,11 +33,13 @@ class Table:
         return replace(self, schema=", ".join([self.schema, *columns]))
 
 
-PAIR_BUCKETS = 8
+PAIR_BUCKETS = 4
 
 _PAIR_AND_DAY = ("rate_date", "currency_pair")
 _BY_YEAR = "year(rate_date)"
-_BY_HALF_YEAR = "10 * year(rate_date) + IF(month(rate_date) <= 6, 1, 2)"
+# No source reaches back before the first year of history, so earlier years share a partition.
+_BY_HALF_YEAR = f"""IF(year(rate_date) < {FIRST_HISTORY_YEAR}, {FIRST_HISTORY_YEAR}0,
+                       10 * year(rate_date) + IF(month(rate_date) <= 6, 1, 2))"""
 _BY_PAIR = f"pmod(hash(currency_pair), {PAIR_BUCKETS})"
 # A usual batch holds recent days of many pairs, and all first days of months of a few, from their
 # monthly pages. Kept apart like this, either touches only a small part of the table.
