@@ -3,6 +3,7 @@
 import json
 import math
 from dataclasses import dataclass
+from random import Random
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,9 +68,11 @@ def fit_forest(
         .repartition(examples.sparkSession.sparkContext.defaultParallelism, "tree")
     )
     forest = Forest([[0]] * n_trees, [[0]] * n_trees, [[0.5, 0.5]] * n_trees)
+    random = Random(seed)
     with cached(bags):
         for _ in range(depth):
-            forest = _deepened(forest, _best_splits(bags, forest, n_features, seed).collect())
+            tried = _features_to_try(forest, n_features, random)
+            forest = _deepened(forest, _best_splits(bags, forest, tried).collect())
     return forest
 
 
@@ -87,19 +90,23 @@ def _poisson(hashed: Column) -> Column:
     return count
 
 
-def _best_splits(bags: DataFrame, forest: Forest, n_features: int, seed: int) -> DataFrame:
-    """For each node of the lowest level, its best split and the positive share on either side."""
-    draws = F.transform(
-        F.sequence(F.lit(0), F.lit(n_features - 1)),
-        lambda feature: F.xxhash64(F.lit(seed), "tree", "node", feature),
-    )
+def _features_to_try(forest: Forest, n_features: int, random: Random) -> list[list[list[int]]]:
+    """A random few features for each node of the lowest level; none if it holds only one class."""
     n_tried = math.ceil(math.sqrt(n_features))
+    return [
+        [random.sample(range(n_features), n_tried if 0 < share < 1 else 0) for share in lowest]
+        for lowest in (shares[2**forest.depth :] for shares in forest.share)
+    ]
+
+
+def _best_splits(bags: DataFrame, forest: Forest, tried: list[list[list[int]]]) -> DataFrame:
+    """For each node with features to try, its best split and the positive share on either side."""
+    features = _table(tried, "array<int>")[F.col("tree")][F.col("node") - 2**forest.depth]
     histograms = (
         bags.withColumn("node", forest.leaf(F.col("features"), F.col("tree")))
-        .selectExpr("tree", "node", "label", "weight", "posexplode(features) AS (feature, value)")
-        .groupBy("tree", "node", "feature", "value")
+        .withColumn("feature", F.explode(features))
+        .groupBy("tree", "node", "feature", F.expr("features[feature] AS value"))
         .agg(F.sum("weight").alias("n"), F.expr("sum(if(label, weight, 0)) AS hits"))
-        .where(F.get(draws, F.col("feature")) <= F.sort_array(draws)[n_tried - 1])
     )
     whole = Window.partitionBy("tree", "node", "feature")
     n_left, hits_left = (F.sum(name).over(whole.orderBy("value")) for name in ("n", "hits"))
