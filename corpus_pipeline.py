@@ -5,18 +5,21 @@ but the last return the columns of the documents table and drop any others. An e
 through every stage.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palitan.llm import language_id, quality_classifier, settings
 from palitan.llm.frames import on_all_cores
 from palitan.llm.near_duplicates import drop_near_duplicates
-from palitan.llm.packing import pack_documents
+from palitan.llm.packing import pack_documents, sequences
 from palitan.llm.secret_scan import redact_secrets
 from palitan.llm.settings import tokenizer_file, use_small_batches
 from palitan.llm.starter_findings import starter_model
 from palitan.llm.tables import DOCUMENTS, LABELS
 from palitan.runtime import write_out
+from palitan.session import build_session
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -86,3 +89,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = write_out(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Write the packed sequences of a corpus folder."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("out_dir", help="a new folder for the sequences")
+    parser.add_argument("--pad-id", type=int, default=0, help="the id that fills up a sequence")
+    args = parser.parse_args(argv)
+    pieces = run(build_session("corpus-pipeline"), args.corpus_dir)
+    sequences(pieces, args.pad_id).write.parquet(args.out_dir)
+
+
+if __name__ == "__main__":
+    main()
