@@ -58,4 +58,6 @@ def test_without_anything_to_learn_from_all_prose_is_packed(spark, tmp_path, tex
     ids = [None, 1, 2][: len(texts)]
     documents(spark, texts, ids).write.parquet(DOCUMENTS.path(str(tmp_path)))
     save_labels(spark, str(tmp_path), [])
-    assert tuples(corpus_pipeline.run(spark, str(tmp_path)), "doc_id") == [(i,) for i in ids[:2]]
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "sequences")])
+    packed = spark.read.parquet(str(tmp_path / "sequences")).selectExpr("explode(doc_ids)")
+    assert tuples(packed) == [(i,) for i in ids[:2]]
