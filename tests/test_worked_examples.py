@@ -171,7 +171,7 @@ def table(*rows):
             "monthly_html",
             table(["2015", "45.50"], ["2024", "-", "1,056.25"]),
             [(date(2024, 2, 1), "USD/PHP", D("1056.25"))],
-            [("2024", "-", "rate")],
+            [("2024", "-", "placeholder")],
         ),
         (
             "cross_html",
