@@ -19,8 +19,12 @@ from palitan.runtime import write_out
 MASK = "[SECRET]"
 CONTEXT_CHARS = 48
 
+# The published prefixes of some vendors' keys.
+KEY_PREFIXES = ("AIza", "AKIA", "ghp_", "glpat-", "hf_", "npm_", "sk-", "sk_live_", "xoxb-")
+
 _PRIVATE_KEY = r"(?<=PRIVATE KEY-----\s)[A-Za-z0-9+/=\s]{40,}(?=\s-----END)"
-_LONG_TOKEN = r"(?<![\w+/.-])(?=[\w+/.-]{16})(?=[\w+/.-]*?(?:\d|[a-z][A-Z]))[\w+/.-]*[\w+/-]={0,2}"
+_UNLIKE_A_WORD = r"(?=[\w+/.-]*?(?:\d|[a-z][A-Z]|[A-Z]{20}))"
+_LONG_TOKEN = rf"(?<![\w+/.-])(?=[\w+/.-]{{16}}){_UNLIKE_A_WORD}[\w+/.-]*[\w+/-]={{0,2}}"
 _ASSIGNED_VALUE = r"""(?<=[=:] ?["']?)(?!//)[^\s"'`<>()\[\]{},;=@]{8,}+={0,2}"""
 # The look-behind passes quickly over the inside of words, where no candidate starts.
 CANDIDATE = rf"(?<!\w)(?:{_PRIVATE_KEY}|{_ASSIGNED_VALUE}|{_LONG_TOKEN})"
@@ -173,6 +177,7 @@ def _features(finding: Column, path: Column, dictionary: Sequence[str]) -> list[
         transitions(r"\d(?=\d)"),
         transitions(r"[A-Za-z0-9](?=[-_./:])"),
         transitions(r"(.)(?=\1)"),
+        value.rlike(f"^(?:{'|'.join(KEY_PREFIXES)})"),
         F.floor(20 * _chars_in_words(value, dictionary) / length),
         F.lower(path).rlike(_SAMPLE_PATH),
         F.lower(path).rlike(_SETTINGS_PATH),

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palitan.llm.secret_scan import SecretModel, fit_secret_model, read_dictionary
+from palitan.llm.secret_scan import KEY_PREFIXES, SecretModel, fit_secret_model, read_dictionary
 from palitan.runtime import write_out
 
 # Names under which credentials and other values are assigned, and the forms of an assignment.
@@ -27,8 +27,7 @@ _PATHS = (
     "", "", "web", "forum/thread", "src/client.py", ".env", "config/settings.yml", "deploy/app.tf",
     "tests/test_login.py", "docs/setup.md", "README.md", "examples/basic.js", "yarn.lock",
 )
-# Public prefixes of vendors' keys, and what documentation writes in place of a key.
-_KEY_PREFIXES = ("ghp_", "glpat-", "sk-", "sk_live_", "xoxb-", "AIza", "hf_", "npm_")
+# What documentation writes in place of a key.
 _PLACEHOLDERS = (
     "YOUR_API_KEY_HERE", "your-access-token", "changeme", "replace_with_secret", "password",
     "xxxxxxxxxxxxxxxxxxxx", "XXXXXXXX", "00000000000000000000", "************", "os.environ.get",
@@ -109,7 +108,7 @@ class _Draws:
         return F.base64(F.unhex(F.left(self._hex(), 2 * self.below(42) + 30)))
 
     def vendor_key(self) -> Column:
-        mixed = F.concat(self.text(_KEY_PREFIXES), self._alphanumeric(20, 48))
+        mixed = F.concat(self.text(KEY_PREFIXES), self._alphanumeric(20, 48))
         capitals = F.concat(F.lit("AKIA"), F.upper(self._alphanumeric(16, 16)))
         return self.one_of(mixed, mixed, capitals)
 
@@ -125,7 +124,9 @@ class _Draws:
     def identifier(self) -> Column:
         snake = self._words("%s_%s_%s")
         camel = F.replace(F.initcap(self._words("%s %s %s")), F.lit(" "))
-        return self.one_of(snake, F.upper(snake), camel, self._words("%s.%s"), self._words("%s%s"))
+        joined, prefixed = self._words("%s%s%s"), F.concat(self.text(("hf_", "npm_", "sk-")), snake)
+        capitals = F.upper(self.one_of(snake, joined))
+        return self.one_of(snake, camel, joined, prefixed, capitals, self._words("%s.%s"))
 
     def address(self) -> Column:
         forms = ("%s%s.", "%s%s%s", "%s/%s/%s_v", "%s-%s-1.", "%s.%s")

@@ -1,11 +1,13 @@
 """The corpus pipeline, stage by stage."""
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from palitan.llm.secret_scan import MASK
 from palitan.llm.tables import DOCUMENTS, LABELS
 from palitan.runtime import write_out
+from tests.llm import naive
 from tests.llm.corpus import documents, junk, prose, with_clashes
 from tests.support.compare import tuples
 
@@ -53,6 +55,17 @@ def test_each_stage_takes_out_what_it_should_and_nothing_else(spark, tmp_path):
     assert tuples(docs, "doc_id", "text", "n_chars") == [(i, t, len(t)) for i, t in expected]
 
 
+def test_a_run_keeps_the_good_originals_and_drops_the_bad(spark, corpus_dir, corpus, texts):
+    packed = {doc_id for (doc_id,) in tuples(corpus_pipeline.run(spark, corpus_dir), "doc_id")}
+    groups = naive.near_duplicate_groups(texts, 5, 0.8)
+    assert len({root for doc_id, _, root, _ in groups if doc_id in packed}) == len(packed)
+
+    quality = dict(corpus.sql("SELECT doc_id, quality FROM labels").fetchall())
+    originals = [doc_id for doc_id, *_, kept in groups if kept]
+    good, bad = ([i in packed for i in originals if quality.get(i) == label] for label in (1, 0))
+    assert np.mean(good) >= 0.98 and np.mean(bad) <= 0.05
+
+
 @pytest.mark.parametrize("texts", [[], [prose(1), prose(2), None]], ids=["empty", "unlabelled"])
 def test_without_anything_to_learn_from_all_prose_is_packed(spark, tmp_path, texts):
     ids = [None, 1, 2][: len(texts)]
