@@ -4,15 +4,14 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from palitan.llm import batches
 
 ID_BYTES = 4
 
-_MAX_REMEMBERED_BYTES = 80 * 2**20
-_ENTRY_BYTES = 120
-
+_MAX_REMEMBERED_BYTES = 24 * 2**20
 _CHUNKS_PER_CALL = 256
 _PROBE = "It's one,  two.\nThree, 4.5 été ...and more. "
 
@@ -31,8 +30,7 @@ class ChunkedEncoder:
 
     def __init__(self, encode_chunks: Callable[[list[str]], Iterable[tuple[str, bytes]]]) -> None:
         self._encode_chunks = encode_chunks
-        self._ids_of: dict[str, bytes] = {}
-        self._n_bytes = 0
+        self._forget()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where those of each text start. Null counts as empty."""
@@ -45,15 +43,22 @@ class ChunkedEncoder:
         return ids.view("<i4"), id_offsets[np.searchsorted(cuts, text_offsets)] // ID_BYTES
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        ids_of = self._ids_of
-        if self._n_bytes > _MAX_REMEMBERED_BYTES:
-            ids_of.clear()
-            self._n_bytes = 0
-        chunks = distinct.to_numpy(zero_copy_only=False).tolist()
-        unseen = [chunk for chunk in chunks if chunk not in ids_of]
-        ids_of.update(self._encode_chunks(unseen))
-        self._n_bytes += _ENTRY_BYTES * len(unseen) + ID_BYTES * sum(map(len, unseen))
-        return pa.array([ids_of[chunk] for chunk in chunks], pa.large_binary())
+        if self._chunks.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
+            self._forget()
+        place = pc.index_in(distinct, self._chunks).fill_null(-1).to_numpy().copy()
+        unseen = distinct.filter(place < 0)
+        place[place < 0] = len(self._chunks) + np.arange(len(unseen))
+
+        texts = unseen.to_numpy(zero_copy_only=False).tolist()
+        ids_of = dict(self._encode_chunks(texts))
+        new_ids = pa.array([ids_of[text] for text in texts], self._ids.type)
+        self._chunks = pa.concat_arrays([self._chunks, unseen])
+        self._ids = pa.concat_arrays([self._ids, new_ids])
+        return self._ids.take(place)
+
+    def _forget(self) -> None:
+        """Two parallel arrays remember chunks in a quarter of the memory of a dictionary."""
+        self._chunks, self._ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
 
 
 def library_encoder(settings: str) -> ChunkedEncoder:

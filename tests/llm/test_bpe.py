@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from palitan.llm import bpe, queries
+from palitan.llm import bpe, chunks, queries
 from palitan.llm.backtracking import BacktrackingEncoder
 from palitan.llm.settings import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
 from tests.llm.corpus import FRAGMENTS, LONG_TEXTS, ODD_TEXTS, documents, untouched, with_clashes
@@ -58,6 +58,13 @@ def test_any_texts_encode_as_in_the_library(encoder, library, some_texts):
     assert found == [library.encode(text, add_special_tokens=False).ids for text in some_texts]
 
 
+def test_forgetting_known_chunks_changes_no_id(encoder, monkeypatch):
+    texts = pa.array(ODD_TEXTS)
+    remembered, _ = encoder(texts)
+    monkeypatch.setattr(chunks, "_MAX_REMEMBERED_BYTES", 0)
+    assert encoder(texts)[0].tolist() == remembered.tolist()
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_backtracking_equals_merging_for_any_merges(seed):
     rng, tokens, merges = random.Random(seed), ["a", "b", "c"], []
