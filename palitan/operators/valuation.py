@@ -155,7 +155,10 @@ def monthly_revaluation(contracts: DataFrame, series: DataFrame, as_of: date) ->
         .where("signed_date >= series_start")
         .withColumns({"rate_in": from_ticks(entry), "rate_out": from_ticks(leaving)})
         .selectExpr(
-            *("exporter_id", "month", "age", "due_date <= close AS is_settled"),
+            "exporter_id",
+            "month",
+            "age",
+            "due_date <= close AS is_settled",
             f"{pesos('amount * rate_in')} AS value_in",
             f"{pesos('amount * rate_out')} AS value_out",
         )

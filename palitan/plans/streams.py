@@ -48,7 +48,11 @@ def stream_corrected_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in chain(side_by_side, landed.deliveries(documents, "run_id", 2)):
         rates.stream_corrected_rates(landed.stream, sent.stream, warehouse).awaitTermination()
     return warehouse.read_with_origin(tables.RATES).selectExpr(
-        *("rate_date", "currency_pair", "rate", "source", "loaded_at"),
+        "rate_date",
+        "currency_pair",
+        "rate",
+        "source",
+        "loaded_at",
         "IF(run_id IS NULL, 'record', 'document') AS origin",
     )
 
