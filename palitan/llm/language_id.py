@@ -57,11 +57,11 @@ def fit_languages(
     """Learn piece probabilities from ``text`` and ``lang`` by expectation-maximisation.
 
     At most ``docs_per_language`` whole documents of each language are used, chosen by a hash of
-    ``doc_id``. Rows without a ``lang`` or without words teach nothing, and a repeated row counts
-    each time. With no usable row the result has no languages.
+    ``doc_id`` and text. Rows without a ``lang`` or without words teach nothing, and a repeated row
+    counts each time. With no usable row the result has no languages.
     """
-    labelled = docs.select("doc_id", "lang", "text")
-    sample = sample_per_class(labelled, "lang", ["doc_id"], docs_per_language, MAX_LANGUAGES)
+    labelled, key = docs.select("doc_id", "lang", "text"), ["doc_id", "text"]
+    sample = sample_per_class(labelled, "lang", key, docs_per_language, MAX_LANGUAGES)
     n_cores = docs.sparkSession.sparkContext.defaultParallelism
     word_counts = (
         sample.mapInArrow(_count_words, "lang string, word string, n bigint")

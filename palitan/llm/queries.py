@@ -78,8 +78,17 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts of words and repeats, its failing lines, and whether it is kept."""
     return with_rule_verdict(_documents(spark, data_dir)).select(
         "doc_id",
-        *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
-        *("base_failed", "kept", "n_navigation", "n_boilerplate", "n_punctuation", "lost_share"),
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "n_navigation",
+        "n_boilerplate",
+        "n_punctuation",
+        "lost_share",
         F.sha2("clean_text", 256).alias("clean_sha256"),
     )
 
@@ -98,8 +107,14 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     model = lm_scoring.fit_corpus_model(docs.where(~_held_out(7)))
     train_tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
     return lm_scoring.score_texts(docs, model).select(
-        *("doc_id", _held_out(7), "n_tokens", "n_known", train_tokens),
-        *("base_score", "score", "perplexity"),
+        "doc_id",
+        _held_out(7),
+        "n_tokens",
+        "n_known",
+        train_tokens,
+        "base_score",
+        "score",
+        "perplexity",
     )
 
 
