@@ -95,8 +95,8 @@ def find_secrets(
         "doc_id",
         F.coalesce(path, F.lit("")).alias("path"),
         F.xxhash64("text").alias("text_hash"),
-        _candidates(F.col("text")).alias("found"),
-    ).selectExpr("doc_id", "path", "text_hash", "posexplode(found) AS (place, finding)")
+        F.posexplode(_candidates(F.col("text"))).alias("place", "finding"),
+    )
     # Copies are counted first, so a window holds the candidates of a single text.
     distinct = found.groupBy(*found.columns).agg(F.count("*").alias("n_copies"))
     in_text = Window.partitionBy("doc_id", "path", "text_hash").orderBy("place")
