@@ -8,7 +8,7 @@ hub to its many links.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from palitan.runtime import write_out
+from palitan.llm.frames import write_ids
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,9 +19,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.toDF("one", "other").where("one != other")
     edges = ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root")
-    edges = write_out(edges.distinct())
+    edges = write_ids(edges.distinct())
     while not _forms_stars(edges):
-        edges = write_out(_small_star(_large_star(edges)))
+        edges = write_ids(_small_star(_large_star(edges)))
     return edges
 
 

@@ -6,6 +6,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from palitan.runtime import write_out
+
 # A hash table of this many ids takes about 50 MB.
 MAX_BROADCAST_IDS = 1_000_000
 
@@ -59,6 +61,14 @@ def sample_per_class(
     return thinned.withColumn(place, F.expr(order)).where(F.col(place) <= per_class).drop(place)
 
 
+def write_ids(rows: DataFrame) -> DataFrame:
+    """Save a narrow table of ids in the shared folder, in a few files per core.
+
+    Shuffles are sized for texts, so a file for each of their partitions would be nearly empty.
+    """
+    return write_out(rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def join_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """Semi- or anti-join wide ``rows`` to one column of ids, unshuffled if the ids are few."""
     is_small = ids.count() <= MAX_BROADCAST_IDS

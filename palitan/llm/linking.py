@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from palitan.llm.batches import slices
+from palitan.llm.frames import write_ids
 from palitan.runtime import write_out
 
 BLOCK_BYTES = 4 * 2**20
@@ -65,8 +66,8 @@ def link_groups(
     """
     n_blocks = F.ceil(_total_weight() / BLOCK_BYTES)
     sizes = groups.groupBy("group").agg(F.count("*").alias("n"), n_blocks.alias("n_blocks"))
-    members = write_out(
-        groups.join(write_out(sizes), "group").withColumn("block", _dealt("block", "n_blocks"))
+    members = write_ids(
+        groups.join(write_ids(sizes), "group").withColumn("block", _dealt("block", "n_blocks"))
     )
     tiles = members.selectExpr("group", "node", "false AS is_anchor", "block AS tile")
     crowds = members.where("n_blocks > 1")
@@ -76,8 +77,8 @@ def link_groups(
     roots = write_out(_tile_roots(tiles.union(_anchors(crowds)), payloads, similarity))
     best = roots.groupBy("group", "node").agg(F.min("root"), F.max("degree"))
     best = best.toDF("group", "node", "root", "degree")
-    crowds = write_out(crowds.drop("degree").join(best, ["group", "node"]))
-    crowds = write_out(_with_strays(crowds))
+    crowds = write_ids(crowds.drop("degree").join(best, ["group", "node"]))
+    crowds = write_ids(_with_strays(crowds))
 
     is_due = F.lit(settle_all) | (F.col("n_stray_blocks") <= MAX_STRAY_BLOCKS)
     roots = roots.union(_tile_roots(_stray_tiles(crowds.where(is_due)), payloads, similarity))
@@ -114,7 +115,7 @@ def _with_strays(crowds: DataFrame) -> DataFrame:
         F.expr("max(struct(weight, root)).root AS main"),
         F.expr(f"ceil((sum(weight) - max(weight)) / {BLOCK_BYTES}) AS n_stray_blocks"),
     )
-    with_strays = crowds.join(write_out(groups.where("n_stray_blocks > 0")), "group")
+    with_strays = crowds.join(write_ids(groups.where("n_stray_blocks > 0")), "group")
     return with_strays.withColumn("is_stray", F.expr("root != main"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from palitan.llm.components import connected_components
-from palitan.llm.frames import join_ids
+from palitan.llm.frames import join_ids, write_ids
 from palitan.llm.linking import Similarity, link_groups
 from palitan.llm.minhash import SHINGLE_BYTES, MinHash, shingle_items, signature_items
 from palitan.runtime import write_out
@@ -75,8 +75,8 @@ def _neighbourhoods(originals: DataFrame, minhash: MinHash) -> DataFrame:
     # A bucket is named after its members, so near copies that meet in many bands are compared once.
     members_hash = F.xxhash64(F.sum(F.xxhash64("node").cast("decimal(20)")))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("n"), members_hash.alias("group"))
-    shared = entries.join(write_out(buckets.where("n > 1")), "bucket")
-    groups = write_out(shared.select("group", "node").distinct())
+    shared = entries.join(write_ids(buckets.where("n > 1")), "bucket")
+    groups = write_ids(shared.select("group", "node").distinct())
 
     agreement = Fraction(minhash.min_agreement, 2 * minhash.n_hashes - minhash.min_agreement)
     signatures = join_ids(originals, groups.select("node").distinct(), "left_semi")
@@ -139,4 +139,4 @@ def _as_groups(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with the least one of its component as ``group``."""
     roots = connected_components(links)
     members = roots.selectExpr("root AS group", "explode(array(node, root)) AS node")
-    return write_out(members.distinct())
+    return write_ids(members.distinct())
