@@ -22,7 +22,9 @@ MONTH_NAMES = (
     "JANUARY FEBRUARY MARCH APRIL MAY JUNE JULY AUGUST SEPTEMBER OCTOBER NOVEMBER DECEMBER"
 ).split()
 
+_CLEAN_CODE = r"\A[A-Z/]*+\z"
 _NUMERAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_USUAL_RATE = r"\A[1-9][0-9]{0,6}+\.[0-9]++\z"
 _YEAR = r"\A0*+[0-9]{1,4}\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _DASHED_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
@@ -44,7 +46,9 @@ def parse_code(text: str) -> str:
     stripped = f"btrim({text}, '{WHITE_SPACE}')"
     # Each JVM takes seconds to set up Unicode case mapping, which plain ASCII can do without.
     is_ascii = f"octet_length({stripped}) = length({stripped})"
-    return f"IF({is_ascii}, {_ascii_upper(stripped)}, upper({stripped}))"
+    # Testing that a code is clean already costs far less than cleaning it.
+    return f"""CASE WHEN {text} RLIKE r'{_CLEAN_CODE}' THEN {text}
+                    WHEN {is_ascii} THEN {_ascii_upper(stripped)} ELSE upper({stripped}) END"""
 
 
 def is_pair(text: str) -> Column:
@@ -56,7 +60,8 @@ def parse_rate(text: str) -> str:
     """A positive ASCII decimal numeral, rounded half away from zero to four places."""
     # The test as a double keeps absurd exponents away from decimal arithmetic.
     is_rate = f"{text} RLIKE r'{_NUMERAL}' AND try_cast({text} AS DOUBLE) BETWEEN 1e-5 AND 1e8"
-    return f"IF({is_rate}, try_cast({text} AS DECIMAL(12, 4)), NULL)"
+    is_usual = f"{text} RLIKE r'{_USUAL_RATE}'"
+    return f"IF({is_usual} OR {is_rate}, try_cast({text} AS DECIMAL(12, 4)), NULL)"
 
 
 def parse_year(text: str) -> str:

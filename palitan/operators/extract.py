@@ -48,18 +48,21 @@ PLACEHOLDERS = ("", "-", "\N{EN DASH}", "\N{EM DASH}")
 _PAYLOAD_READERS = {LATEST_PAYLOAD: payloads.latest_rows, HISTORY_PAYLOAD: payloads.history_rows}
 _DOCUMENT = ("doc_id", "run_id", "kind", "fetched_at")
 _ROWS = pa.list_(pa.list_(pa.string()))
+# Python's garbage collector keeps visiting every row until it has been handed over to Arrow.
+_BODIES_AT_ONCE = 128
 
 
 class _Layout(NamedTuple):
     """How one kind of document makes records of a row's ``label`` and each following ``cell``.
 
-    ``holds_rates`` is a SQL test of a ``row``, with its ``row_pos`` and ``cells``.
+    ``numeral`` is the text to read as the rate. ``holds_rates`` is a SQL test of a ``row``, with
+    its ``row_pos`` and ``cells``.
     """
 
     source: str
     rate_date: Column
     symbol: Column
-    rate: Column
+    numeral: Column
     holds_rates: str = "true"
     n_rates: int = 1
     step: int = 1
@@ -103,7 +106,8 @@ def extract_records(
     cells = _rate_rows(documents, layouts).select(
         "*", F.expr("get(cells, 0) AS label"), rate_cells.alias("cell_pos", "cell")
     )
-    parsed = cells.withColumns({part: by_kind(part) for part in ("rate_date", "symbol", "rate")})
+    parts = cells.withColumns({part: by_kind(part) for part in ("rate_date", "symbol", "numeral")})
+    parsed = parts.withColumn("rate", F.expr(parse_rate("numeral")))
     reject_reason = f"""CASE WHEN NOT is_readable THEN 'unreadable_body'
                              WHEN row_pos IS NULL THEN 'no_usable_rows'
                              WHEN rate_date IS NULL THEN 'rate_date'
@@ -183,26 +187,26 @@ def _is_kind(*kinds: str) -> Column:
 
 
 def _layout(kind: str, first_year: int, cross_currencies: Sequence[str]) -> _Layout:
-    pair, label = F.when(is_pair("currency_pair"), F.col("currency_pair")), "get(row.cells, 0)"
+    pair, label = F.col("currency_pair"), "get(row.cells, 0)"
     if kind in _PAYLOAD_READERS:
-        day, rate = F.expr(parse_iso_date("label")), F.expr(parse_rate("cell"))
-        return _Layout(defaults.FALLBACK_SOURCE, day, pair, rate)
+        day, text = F.expr(parse_iso_date("label")), F.col("cell")
+        return _Layout(defaults.FALLBACK_SOURCE, day, pair, text)
 
-    rate = F.expr(parse_rate("replace(cell, ',', '')"))
+    text = F.expr("replace(cell, ',', '')")
     if kind == DAILY_PAGE:
         # A lone cell is a note, unless it is a date that has lost its rate.
         is_quote = f"size(row.cells) > 1 OR {parse_page_date(label)} IS NOT NULL"
         day, below_heading = F.expr(parse_page_date("label")), f"row.row_pos > 0 AND ({is_quote})"
-        return _Layout(defaults.DAILY_PAGE_SOURCE, day, pair, rate, below_heading)
+        return _Layout(defaults.DAILY_PAGE_SOURCE, day, pair, text, below_heading)
     if kind == MONTHLY_PAGE:
         month = F.expr(f"make_date({parse_year('label')}, coalesce(cell_pos, 0) + 1, 1)")
         is_year = f"{parse_year(label)} >= {first_year}"
-        return _Layout(defaults.MONTHLY_PAGE_SOURCE, month, pair, rate, is_year, n_rates=12, step=2)
+        return _Layout(defaults.MONTHLY_PAGE_SOURCE, month, pair, text, is_year, n_rates=12, step=2)
     if kind == CROSS_PAGE:
         codes = ", ".join(map(repr, cross_currencies))
         is_tracked = f"length({label}) <= 3 AND array_contains(array({codes}), {parse_code(label)})"
         day = utc_date("fetched_at")
-        return _Layout(defaults.CROSS_PAGE_SOURCE, day, clean_code("label"), rate, is_tracked)
+        return _Layout(defaults.CROSS_PAGE_SOURCE, day, clean_code("label"), text, is_tracked)
     raise ValueError(f"unknown kind of document {kind!r}")
 
 
@@ -215,8 +219,12 @@ def _rate_rows(documents: DataFrame, layouts: dict[str, _Layout]) -> DataFrame:
 
     @F.arrow_udf("array<array<string>>")
     def read_bodies(kinds: pa.Array, bodies: pa.Array) -> pa.Array:
-        found = zip(kinds.to_pylist(), bodies.to_pylist())
-        return pa.array([readers[kind](body) for kind, body in found], _ROWS)
+        parts = [pa.array([], _ROWS)]
+        for start in range(0, len(bodies), _BODIES_AT_ONCE):
+            few = (c.slice(start, _BODIES_AT_ONCE) for c in (kinds, bodies))
+            found = zip(*(column.to_numpy(zero_copy_only=False) for column in few))
+            parts.append(pa.array([readers[kind](body) for kind, body in found], _ROWS))
+        return pa.concat_arrays(parts)
 
     tests = " ".join(f"WHEN '{kind}' THEN {layout.holds_rates}" for kind, layout in layouts.items())
     numbered = "transform(rows, (cells, row_pos) -> struct(row_pos, cells))"
@@ -227,6 +235,7 @@ def _rate_rows(documents: DataFrame, layouts: dict[str, _Layout]) -> DataFrame:
             clean_code("currency_pair").alias("currency_pair"),
             read_bodies("kind", "body").alias("rows"),
         )
+        .withColumn("currency_pair", F.when(is_pair("currency_pair"), F.col("currency_pair")))
         .selectExpr(
             "* EXCEPT (rows)",
             "rows IS NOT NULL AS is_readable",

@@ -3,10 +3,11 @@
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,6 +18,13 @@ from palitan.sources.folders import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
+# A cache keeps the settings that the session had when it was declared.
+_BATCH_CACHE_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+_SETTINGS_LOCK = threading.Lock()
+
 T = TypeVar("T")
 
 
@@ -73,9 +81,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def cached_batch(rows: DataFrame) -> AbstractContextManager[DataFrame]:
-    """Cache a shuffle's output in few partitions, which Spark does not merge under a cache."""
-    return cached(rows.coalesce(task_count(rows.sparkSession)))
+@contextmanager
+def cached_batch(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache a shuffle's output for a block, in no more partitions than its size calls for.
+
+    A batch is read a few times and then dropped, so it is not worth compressing.
+    """
+    spark = rows.sparkSession
+    with _settings(spark, _BATCH_CACHE_SETTINGS):
+        batch = rows.coalesce(task_count(spark)).persist()
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
@@ -103,5 +121,19 @@ def spread(scan: DataFrame, *key: str) -> DataFrame:
     return scan.repartition(n_cores, *key) if 2 * scan.rdd.getNumPartitions() <= n_cores else scan
 
 
+@contextmanager
+def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a block. Threads take turns, so that none restores another's values."""
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name) for name in values}
+        try:
+            for name, value in values.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"

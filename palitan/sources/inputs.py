@@ -8,10 +8,15 @@ from pyspark.sql.types import StructType
 
 @dataclass(frozen=True)
 class Input:
-    """A Parquet table that the jobs read but do not own."""
+    """A Parquet table that the jobs read but do not own.
+
+    Where each row is much work, a replay delivers files of ``rows_per_file``, which Spark can deal
+    evenly over the cores. Zero leaves the files as large as they come.
+    """
 
     name: str
     schema: str
+    rows_per_file: int = 0
 
     def path(self, data_dir: str) -> str:
         """Where a folder of input tables keeps this one."""
@@ -63,6 +68,7 @@ DOCUMENTS = Input(
     "landed_docs",
     "doc_id bigint, run_id bigint, kind string, currency_pair string, fetched_at timestamp,"
     " body string",
+    rows_per_file=10_000,
 )
 DAMAGED_DOCUMENTS = Input("damaged_docs", DOCUMENTS.schema)
 RATE_RECORDS = Input(

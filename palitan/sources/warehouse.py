@@ -4,11 +4,13 @@ Writes use Spark's dynamic partition overwrite: a job's files are staged and rep
 only once all its tasks have succeeded. A table can therefore be rewritten from its own rows, lost
 executors recompute from intact files, and a failed job leaves the table as it was. If the
 application is killed while the partitions are swapped, readers take the rest from where it is
-staged, and the next writer finishes the swap. Each table takes one writer at a time.
+staged, and the next writer finishes the swap. Each table takes one writer at a time; threads that
+merge into a table through the same :class:`Warehouse` take turns.
 """
 
 import re
 import secrets
+import threading
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
@@ -68,6 +70,7 @@ class Warehouse:
             raise ValueError(f"Spark would read the path {root} as a pattern")
         self.spark = spark
         self.root = root.rstrip("/")
+        self._merge_locks: dict[str, threading.Lock] = {}
 
     @classmethod
     def existing(cls, spark: SparkSession, root: str) -> "Warehouse":
@@ -215,24 +218,25 @@ class Warehouse:
         ``load_id``. On request, a row that is older than the stored one or equal to it does not.
         Without an order, ``rows`` must have each key once.
         """
-        self.recover(table)
         full = _with_history(table)
         stamps = dict.fromkeys(["created_by", "updated_by"], F.lit(load_id).cast("string"))
         latest = last_per_key(rows, table.key, order, table.keep_first) if order else rows
         merged = latest.withColumns(stamps).to(_schema_of(full))
-        if self._partition_paths(table, partitions):
-            values = [name for name in _schema_of(table).names if name not in table.key]
-            merged = upsert(
-                self.read(full, partitions),
-                merged,
-                table.key,
-                order,
-                keep_first=[*table.keep_first, "created_by"],
-                unless_older=unless_older,
-                unless_equal=values if unless_equal else (),
-                is_small=is_small,
-            )
-        self.replace_partitions(full, merged)
+        with self._merge_locks.setdefault(table.name, threading.Lock()):
+            self.recover(table)
+            if self._partition_paths(table, partitions):
+                values = [name for name in _schema_of(table).names if name not in table.key]
+                merged = upsert(
+                    self.read(full, partitions),
+                    merged,
+                    table.key,
+                    order,
+                    keep_first=[*table.keep_first, "created_by"],
+                    unless_older=unless_older,
+                    unless_equal=values if unless_equal else (),
+                    is_small=is_small,
+                )
+            self.replace_partitions(full, merged)
 
     def insert_new(self, table: Table, rows: DataFrame) -> Extent:
         """Append the rows whose key is not stored yet.

@@ -13,7 +13,7 @@ from palitan.operators.alerts import alert_history
 from palitan.operators.merge import among, last_per_key
 from palitan.operators.series import usable
 from palitan.operators.trend import latest_trend, trend_horizon
-from palitan.runtime import cached_batch
+from palitan.runtime import cached_batch, run_together
 from palitan.sources.tables import ALERTS, CARD_QUOTES, CARDS, RATES
 from palitan.sources.warehouse import SMALL_BATCH_ROWS, Extent, Warehouse
 from palitan.streaming.runner import start
@@ -63,7 +63,8 @@ def stream_corrected_rates(
     """Ingest documents as they land, together with the rate records that correct them.
 
     Of a key's last document and last record, the one that was loaded later stands, and the record
-    on a tie. Both feeds run in one query, so the table keeps a single writer.
+    on a tie. Both feeds run in one query, so the table keeps a single writer. The order of
+    their merges does not matter, so records are loaded while the documents are still being read.
     """
     arrivals = documents.selectExpr("struct(*) AS document").unionByName(
         records.selectExpr("struct(*) AS record"), allowMissingColumns=True
@@ -71,8 +72,11 @@ def stream_corrected_rates(
 
     def apply_batch(batch: DataFrame) -> None:
         landed, sent = (batch.where(f"{c} IS NOT NULL").select(f"{c}.*") for c in batch.columns)
-        ingest(landed, warehouse, unless_older=True)
-        load_records(RATE_FEED, sent, warehouse, unless_older=True)
+        run_together(
+            warehouse.spark,
+            lambda: ingest(landed, warehouse, unless_older=True),
+            lambda: load_records(RATE_FEED, sent, warehouse, unless_older=True),
+        )
 
     return start(arrivals, warehouse, "corrected_rates", apply_batch, every)
 

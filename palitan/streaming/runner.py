@@ -47,7 +47,7 @@ class Inbox:
 
     def __init__(self, spark: SparkSession, source: Input) -> None:
         self._spark, self._folder = spark, scratch_folder(spark, "replay")
-        self._numbers = itertools.count()
+        self._numbers, self._rows_per_file = itertools.count(), source.rows_per_file
         Folder(spark, f"{self._folder}/inbox").create()
         self.stream = source.read_stream(spark, f"{self._folder}/inbox")
 
@@ -58,7 +58,8 @@ class Inbox:
         """
         waiting = f"{self._folder}/waiting-{next(self._numbers)}"
         parts = rows.selectExpr("*", f"pmod(xxhash64({together}), {n_deliveries}) AS delivery")
-        parts.write.partitionBy("delivery").parquet(waiting)
+        writer = parts.write.option("maxRecordsPerFile", self._rows_per_file)
+        writer.partitionBy("delivery").parquet(waiting)
         for part in Folder(self._spark, waiting).find("delivery=*"):
             Folder(self._spark, part).move_to(f"{self._folder}/inbox/{next(self._numbers)}")
             yield

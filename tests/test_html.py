@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from palitan.functions import html
 from palitan.functions.html import read_leading_cells, read_table_rows
 from tests.support import naive_ingest
 
@@ -85,3 +86,38 @@ def test_leading_cells_of_unclosed_elements_grow_with_the_page(rows):
 )
 def test_a_long_cell_keeps_its_meaning(cell, shown):
     assert read_leading_cells(f"<table><tr><td>{cell}", 1) == [[shown]]
+
+
+FLAT_PAGE = (
+    *("<!DOCTYPE html>", "<div>", "<b>", "<!-- <table><tr><td>old</td></tr></table> -->"),
+    *("<script>'<table><tr><td>no'</script>", "<TABLE border=1 id='a'>", "<tbody>", "<tr>"),
+    *("<th>", "Day", "</th>", "</tr>", "\n", '<TR class="odd">', "<td>", "May 5, 2024", "</td>"),
+    *("<td>", " 5", "<span>", "<b>", "6 ", "</b>", "</span>", "<!-- seen -->", "&#46;1", "</TD >"),
+    *("<td>", "</td>", "</tr>", "</tbody>", "</table>", "<table>", "<tr>", "<td>", "₱ ", "</td>"),
+    *("</tr>", "</table>", "</b>", "</div>"),
+)
+
+
+def test_a_flat_page_is_read_without_walking_its_tags(monkeypatch):
+    monkeypatch.delattr(html, "_spans")
+    assert read_leading_cells("".join(FLAT_PAGE), 2) == [[], ["May 5, 2024", "56.1"], ["₱"]]
+    padded = f"<table><tr><td>{'0' * 99}2024</td><td>&#{'0' * 5000}53;6</td></tr></table>"
+    assert read_leading_cells(padded, 2) == [["2024", "56"]]
+
+
+def test_a_flat_page_with_one_piece_changed_keeps_the_cells_of_its_rows():
+    for piece in (*PIECES, "", "<", "<tbody>", "</tbody>", "<track>", "<!-->", "<!--->", "<!--"):
+        for at in range(len(FLAT_PAGE) + 1):
+            for rest in (FLAT_PAGE[at:], FLAT_PAGE[at + 1 :]):
+                page = "".join((*FLAT_PAGE[:at], piece, *rest))
+                assert read_leading_cells(page, 3) == [row[:3] for row in read_table_rows(page)]
+
+
+@pytest.mark.parametrize("opening", ["", "<table><tr><td>"])
+@pytest.mark.parametrize(
+    "piece", ["<a ", "<a b='", '<td a="', "<!--", "<script ", "<b>", "<table></table>", "</td><td>"]
+)
+def test_finding_that_a_page_is_not_flat_takes_linear_time(opening, piece):
+    started = time.monotonic()
+    read_leading_cells(opening + piece * 100_000 + "<td>", 2)
+    assert time.monotonic() - started < 5

@@ -41,3 +41,12 @@ def test_one_failing_action_does_not_cut_the_others_short(spark):
     with pytest.raises(ZeroDivisionError):
         runtime.run_together(spark, lambda: 1 / 0, lambda: counts.append(spark.range(5).count()))
     assert counts == [5]
+
+
+def test_a_small_batch_is_cached_in_one_partition_and_leaves_the_settings(spark):
+    setting = "spark.sql.inMemoryColumnarStorage.compressed"
+    with runtime.cached_batch(spark.range(1_000).selectExpr("id % 500 AS k").distinct()) as batch:
+        assert batch.count() == 500
+        assert batch.rdd.getNumPartitions() == 1
+        assert spark.conf.get(setting) == "true"
+    assert not batch.storageLevel.useMemory

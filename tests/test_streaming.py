@@ -1,6 +1,7 @@
 """The streams under late, repeated and interrupted deliveries."""
 
 import itertools
+import threading
 from datetime import date
 from functools import partial
 
@@ -17,7 +18,7 @@ from palitan.plans import loading_sql, streams_sql
 from palitan.sources import inputs, tables
 from palitan.sources.warehouse import Warehouse
 from palitan.streaming import bookings, monitors, rates
-from palitan.streaming.runner import Inbox
+from palitan.streaming.runner import Inbox, start
 from tests.support.compare import Sql, assert_same_rows, tuples
 from tests.support.rows import arrow_table, daily_loads, frame, instant, quote_page
 
@@ -97,6 +98,40 @@ def test_documents_and_records_give_the_same_rate_in_every_order_of_arrival(spar
     assert tuples(warehouse.read(tables.RATES), "rate") == [(3,)] * len(orders)
 
 
+def test_documents_and_records_of_a_batch_load_side_by_side_and_lose_nothing(
+    spark, warehouse, monkeypatch
+):
+    both_ready, merge = threading.Barrier(2, timeout=60), Warehouse.merge
+
+    def merge_at_once(*args, **options):
+        both_ready.wait()
+        merge(*args, **options)
+
+    monkeypatch.setattr(Warehouse, "merge", merge_at_once)
+    pages = [daily_page(1, "2024-01-02", 51), daily_page(2, "2024-01-03", 5.2)]
+    records = [(n, f"2024-01-0{n}", "USD/PHP", 49 + n, "manual", "2024-06-02") for n in (3, 4)]
+    streams = []
+    for source, rows in ((inputs.DOCUMENTS, pages), (inputs.RATE_RECORDS, records)):
+        inbox = Inbox(spark, source)
+        next(inbox.deliveries(frame(spark, source, rows), "currency_pair", 1))
+        streams.append(inbox.stream)
+    rates.stream_corrected_rates(*streams, warehouse).awaitTermination()
+    assert tuples(warehouse.read(tables.RATES), "rate") == [(51,), (52,), (53,)]
+
+
+def test_documents_of_one_split_are_delivered_in_files_that_spread_over_tasks(spark, warehouse):
+    fetched = frame(spark, inputs.DOCUMENTS, [failed_fetch(n, "2024-01-01") for n in range(25_000)])
+    inbox, sizes = Inbox(spark, inputs.DOCUMENTS), []
+    next(inbox.deliveries(fetched.coalesce(1), "run_id", 1))
+
+    def measure(batch):
+        sizes.extend(tuples(batch.groupBy("file_name").count(), "count"))
+
+    files = inbox.stream.select("_metadata.file_name")
+    start(files, warehouse, "sizes", measure).awaitTermination()
+    assert sorted(sizes) == [(5_000,), (10_000,), (10_000,)]
+
+
 def test_a_long_page_with_nothing_closed_is_read_to_its_end(deliver, warehouse):
     # Made-up damage: every cell holds the rest of the page, so only the last row reads as a quote.
     rows = "<tr><td>2024-01-03<td>56.1234" * 14_000
